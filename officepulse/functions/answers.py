@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from officepulse.functions.literals import constant
+from officepulse.functions.literals import TEXTS, constant
 from officepulse.rules import ReportRules
 
 # The cleaned fields in output order, and the most characters that each may hold.
@@ -35,16 +33,29 @@ def survey_stage(question: Column) -> Column:
     return F.coalesce(*(F.when(question.startswith(f"{s} - "), s) for s in SURVEY_STAGES))
 
 
-def merge_answers(answers: Column, questions: Sequence[str], null_tokens: Iterable[str]) -> Column:
-    """Glue together a chat's answers to ``questions``, in that order; empty if it gave none."""
-    missing = constant(list(null_tokens), "array<string>")
+def answers_for(answer_field: str, rules: ReportRules) -> Column:
+    """Those of a chat's ``answers`` that feed one standard field, in the order of the rules."""
+    questions = rules.questions_for(answer_field)
+    asked, missing = constant(questions, TEXTS), constant(rules.null_tokens, TEXTS)
+
+    def counts(given: Column) -> Column:
+        is_asked = F.array_contains(asked, given["question"])
+        return is_asked & ~F.array_contains(missing, given["answer"])
+
+    def precedes(one: Column, other: Column) -> Column:
+        first, second = (F.array_position(asked, given["question"]) for given in (one, other))
+        return (first - second).cast("int")
+
+    # The sort is stable, so several answers to one question keep their order.
+    relevant = F.filter("answers", counts)
+    in_order = F.array_sort(relevant, precedes) if len(questions) > 1 else relevant
+    return in_order["answer"]
 
-    def given_to(question: Column) -> Column:
-        return F.filter(
-            answers, lambda a: (a["question"] == question) & ~F.array_contains(missing, a["answer"])
-        )["answer"]
 
-    return F.concat_ws("", F.flatten(F.transform(constant(questions, "array<string>"), given_to)))
+def merged_answer(answer_field: str, rules: ReportRules) -> Column:
+    """A field's answers glued together without a separator, before they are cut to its width."""
+    text = F.concat_ws("", answers_for(answer_field, rules))
+    return format_postcode(text) if answer_field == "postcode" else text
 
 
 def compact_upper(text: Column) -> Column:
@@ -74,9 +85,7 @@ def blank_missing(text: Column) -> Column:
 
 def cleaned_answer(answer_field: str, rules: ReportRules) -> Column:
     """One standard field, from the ``answers`` column of question and answer pairs. Never null."""
-    text = merge_answers(F.col("answers"), rules.questions_for(answer_field), rules.null_tokens)
-    if answer_field == "postcode":
-        text = format_postcode(text)
+    text = merged_answer(answer_field, rules)
     return blank_missing(truncate(text, ANSWER_WIDTHS[answer_field])).alias(answer_field)
 
 

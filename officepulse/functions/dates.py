@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
-from datetime import date, datetime
+import operator
+from collections.abc import Callable, Collection, Mapping
+from datetime import date, datetime, time
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from officepulse.periods import ONE_DAY, midnight
+from officepulse.functions.literals import constant
+from officepulse.periods import Period, midnight, unbroken_periods
 
 SECONDS_PER_DAY = 86_400
 
+_MAX_RANGES = 12
 _A_SUNDAY = date(1970, 1, 4)
 _YEAR, _CLOCK = r"((?!0000)\d{4})", r"(\d\d:\d\d:\d\d)"
 
@@ -47,21 +51,26 @@ def start_of(unit: str, moment: Column | str) -> Column:
 
 
 def on_days(day: Column, days: Collection[date]) -> Column:
-    """Whether a date is one of ``days``, as a range wherever possible so that scans can skip."""
-    if not days:
-        return F.lit(False)
-    first, last = min(days), max(days)
-    in_range = day.between(first, last)
-    return in_range if len(days) > (last - first).days else in_range & day.isin(sorted(days))
+    """Whether a date is one of ``days``, stated as ranges so that a scan can skip the others."""
+    return _in_ranges(day, days, lambda period: day.between(period.start, period.end))
 
 
 def during_days(moment: Column, days: Collection[date]) -> Column:
-    """Whether a timestamp falls on one of ``days``, with bounds that reach the scan."""
-    if not days:
-        return F.lit(False)
-    begun = moment >= instant(midnight(min(days)))
-    not_over = moment < instant(midnight(max(days) + ONE_DAY))
-    return begun & not_over & on_days(to_day(moment), days)
+    """Like :func:`on_days`, for a timestamp."""
+
+    def during(period: Period) -> Column:
+        last_instant = datetime.combine(period.end, time.max)
+        return moment.between(instant(midnight(period.start)), instant(last_instant))
+
+    return _in_ranges(to_day(moment), days, during)
+
+
+def _in_ranges(day: Column, days: Collection[date], within: Callable[[Period], Column]) -> Column:
+    periods = unbroken_periods(days)
+    if len(periods) <= _MAX_RANGES:
+        return reduce(operator.or_, map(within, periods), F.lit(False))
+    listed = F.array_contains(constant(sorted(days), "array<date>"), day)
+    return within(Period(periods[0].start, periods[-1].end)) & listed
 
 
 def first_midnight_from(moment: Column) -> Column:

@@ -2,11 +2,13 @@
 
 Spark's CSV reader needs one schema for all files and cannot skip a preamble. These expressions
 give arrays of any width instead. A quoted cell may hold separators, line breaks and doubled
-quotes. Every quantifier is possessive, so matching takes linear time and constant stack.
+quotes. Every repeated group is possessive, so a cell of any length needs no deeper stack.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 def _patterns(separator: str) -> tuple[str, str]:
     """Regular expressions for the separator and for one cell."""
     mark = rf"\x{{{ord(separator):x}}}"
-    return mark, rf'(?:"[^"]*+")*+[^{mark}\n]*+'
+    return mark, rf'(?:"[^"]*")*+[^{mark}\n]*'
 
 
 def split_records(text: Column, separator: str, skip_lines: int = 0) -> Column:
@@ -29,16 +31,20 @@ def split_records(text: Column, separator: str, skip_lines: int = 0) -> Column:
 
 
 def split_cells(record: Column, separator: str) -> Column:
-    """The cells of one record, without their quoting and otherwise untouched."""
+    """The cells of one record as written. Most are empty, so :func:`unquoted` is left for later."""
     mark, cell = _patterns(separator)
-    raw = F.regexp_extract_all(F.concat(record, F.lit(separator)), F.lit(f"({cell}){mark}"), 1)
-    return F.transform(raw, _unquoted)
+    return F.regexp_extract_all(F.concat(record, F.lit(separator)), F.lit(f"({cell}){mark}"), 1)
+
+
+def unquoted(cell: Column) -> Column:
+    """The text of a cell without its quoting, and otherwise untouched."""
+    inner = F.regexp_replace(cell, r'"(?:(?<=\A")|("?))', "$1")
+    return F.when(cell.startswith('"'), inner).otherwise(cell)
 
 
-def _unquoted(cell: Column) -> Column:
-    inner = F.substr(cell, F.lit(2), F.length(cell) - 2)
-    quoted = cell.startswith('"') & cell.endswith('"')
-    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
+def spellings(texts: Iterable[str]) -> list[str]:
+    """The ways in which a cell can be written that holds one of ``texts``: bare or quoted."""
+    return [cell for text in texts for cell in (text, '"' + text.replace('"', '""') + '"')]
 
 
 def number_repeats(names: Column) -> Column:

@@ -8,6 +8,8 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+TEXTS = "array<string>"
+
 
 def constant(value: object, data_type: str) -> Column:
     """A nested list or dict as one typed literal, which may be empty or hold nulls."""

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,12 +15,12 @@ def total(value: Column | str) -> Column:
 
 def totals(names: Iterable[str]) -> list[Column]:
     """The :func:`total` of each named column, under the same name."""
-    return [total(name).alias(name) for name in names]
+    return [F.expr(f"coalesce(sum(`{name}`), 0) AS `{name}`") for name in names]
 
 
 def added_up(names: Iterable[str]) -> Column:
     """The sum of several columns of one row."""
-    return reduce(operator.add, map(F.col, names))
+    return F.expr(" + ".join(f"`{name}`" for name in names))
 
 
 def wilson_interval(successes: Column, trials: Column, z: float) -> tuple[Column, Column]:

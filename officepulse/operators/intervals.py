@@ -18,24 +18,23 @@ def overlapping_pairs(periods: DataFrame, key: str, row_id: str, start: str, end
     do not overlap are never compared, however many a key has. No period may end before it starts.
     """
     bounds = F.array(
-        F.struct(F.col(start).alias("moment"), F.lit(1).alias("starts")),
-        F.struct(F.col(end).alias("moment"), F.lit(0).alias("starts")),
+        F.struct(F.col(start).alias("_moment"), F.lit(1).alias("_starts")),
+        F.struct(F.col(end).alias("_moment"), F.lit(0).alias("_starts")),
     )
-    events = periods.select(key, row_id, F.struct("*").alias("period"), F.inline(bounds))
-    order = [key, "moment", F.desc("starts"), row_id]
-    counted = with_running_total(events, order, "starts", "started")
-    numbered = counted.where(F.col("starts") == 1).select(
-        row_id, "period", F.col("started").alias("number")
-    )
-    reaches = counted.where(F.col("starts") == 0).select(row_id, F.col("started").alias("reach"))
+    events = periods.select("*", F.inline(bounds))
+    order = [key, "_moment", F.desc("_starts"), row_id]
+    counted = with_running_total(events, order, "_starts", "_number")
+    numbered = counted.where(F.col("_starts") == 1)
+    reaches = counted.where(F.col("_starts") == 0).select(row_id, F.col("_number").alias("_reach"))
     partners = with_each_number(
-        numbered.join(reaches, row_id), F.col("number") + 1, F.col("reach"), "partner"
+        numbered.join(reaches, row_id), F.col("_number") + 1, F.col("_reach"), "_partner"
     )
+    period = F.struct(*periods.columns)
     return lookup(
-        partners.select("partner", F.col("period").alias("earlier")),
-        numbered.select(F.col("number").alias("partner"), F.col("period").alias("later")),
-        "partner",
-    ).drop("partner")
+        partners.select("_partner", period.alias("earlier")),
+        numbered.select(F.col("_number").alias("_partner"), period.alias("later")),
+        "_partner",
+    ).drop("_partner")
 
 
 def uncovered_days(periods: DataFrame, key: str, first_day: str, last_day: str) -> DataFrame:

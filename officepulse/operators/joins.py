@@ -28,11 +28,12 @@ def lookup(
     """
     keys = [on] if isinstance(on, str) else list(on)
     if not nulls_match:
-        dimension = dimension.dropna(subset=keys)
+        filled = " AND ".join(f"`{key}` IS NOT NULL" for key in keys)
+        dimension = dimension.where(filled)
         if how in ("inner", "left_semi"):
-            rows = rows.dropna(subset=keys)
+            rows = rows.where(filled)
     twins = {key: f"_{key}_looked_up" for key in keys}
-    condition = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
+    condition = F.expr(" AND ".join(f"`{key}` <=> `{twin}`" for key, twin in twins.items()))
     return rows.join(dimension.withColumnsRenamed(twins), condition, how).drop(*twins.values())
 
 

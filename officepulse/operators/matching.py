@@ -26,7 +26,7 @@ def join_containing(names: DataFrame, name: str, stems: DataFrame, stem: str) ->
     lengths = stems.agg(F.collect_set(F.length(stem))).scalar()
     last_start = F.length(name) - F.col("_length") + 1
     substrings = (
-        spread(names, name)
+        spread(names)
         .withColumn("_length", F.explode(lengths))
         .where(last_start >= 1)
         .withColumn("_start", F.explode(F.sequence(F.lit(1), last_start)))
@@ -77,7 +77,7 @@ def _signed(rows: DataFrame, text: str, shifts: Sequence[Sequence[int]]) -> Data
         kept.append(F.substr(text, start + shift[stretch] + 1, end - start))
     layout = F.explode(constant(layouts, "array<struct<cuts:array<int>,shifts:array<int>>>"))
     return (
-        spread(rows, text)
+        spread(rows)
         .withColumn("_layout", layout)
         .where(known_length >= 0)
         .select(*rows.columns, F.xxhash64(known_length, cuts, *kept).alias("_signature"))

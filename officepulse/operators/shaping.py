@@ -52,7 +52,7 @@ def exclude_values(rows: DataFrame, column: str, values: Iterable[object]) -> Da
 
 def zero_fill(rows: DataFrame, measures: Iterable[str]) -> DataFrame:
     """Report 0 for measures that an outer join left null."""
-    return rows.withColumns({name: F.coalesce(name, F.lit(0)) for name in measures})
+    return rows.withColumns({name: F.expr(f"coalesce(`{name}`, 0)") for name in measures})
 
 
 def search(rows: DataFrame, column: str, pattern: str) -> DataFrame:
@@ -78,7 +78,7 @@ def rows_before_marker(
 def with_each_day(rows: DataFrame, days: Collection[date], name: str) -> DataFrame:
     """Repeat every row once per day. The days are generated in place; nothing is joined."""
     calendar = constant(sorted(days), "array<date>")
-    return spread(rows, *rows.columns).withColumn(name, F.explode(calendar))
+    return spread(rows).withColumn(name, F.explode(calendar))
 
 
 def on_every_day(
@@ -103,4 +103,4 @@ def with_each_number(rows: DataFrame, first: Column, last: Column, name: str) ->
     starts = F.sequence(first, last, F.lit(_NUMBERS_PER_BLOCK))
     blocks = rows.where(first <= last).withColumn("_block", F.explode(starts))
     numbers = F.sequence("_block", F.least(F.col("_block") + _NUMBERS_PER_BLOCK - 1, last))
-    return spread(blocks, *blocks.columns).withColumn(name, F.explode(numbers)).drop("_block")
+    return spread(blocks).withColumn(name, F.explode(numbers)).drop("_block")

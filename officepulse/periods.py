@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
+from itertools import groupby
 
 ONE_DAY = timedelta(days=1)
 
@@ -26,6 +27,12 @@ class Period(Collection[date]):
         return isinstance(day, date) and self.start <= day <= self.end
 
 
+def unbroken_periods(days: Iterable[date]) -> list[Period]:
+    """Any days as the fewest periods that hold exactly them, in time order."""
+    runs = groupby(enumerate(sorted(set(days))), lambda entry: entry[1].toordinal() - entry[0])
+    return [Period(run[0][1], run[-1][1]) for run in (list(entries) for _, entries in runs)]
+
+
 def midnight(day: date) -> datetime:
     """The first instant of a day, without a time zone."""
     return datetime.combine(day, time.min)
@@ -40,4 +47,4 @@ ACTIVITY_TO_RUN_DAY = Period(ACTIVITY_PERIOD.start, RUN_DAY)
 PREVIOUS_RUN_DAY = date(2022, 6, 1)
 FIRST_INGEST_CUTOFF = date(2022, 1, 1)
 HOLDOUT_START = date(2022, 4, 1)
-FORECAST_PERIOD = Period(date(2022, 6, 3), RUN_DAY - ONE_DAY)
+FORECAST_START = date(2022, 6, 3)

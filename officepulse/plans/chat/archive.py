@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from officepulse.functions.answers import cleaned_answers
+from officepulse.functions.answers import ANSWER_WIDTHS, answers_for, cleaned_answers, merged_answer
 from officepulse.functions.dates import start_of
 from officepulse.operators.joins import lookup
 from officepulse.operators.ranking import last_per_key, preview, top_per_group
@@ -40,6 +40,30 @@ def chat_answer_cleanup(spark: SparkSession, source: Source) -> DataFrame:
     return tables["chat_records"].select("pk_id", "engagement_id", *cleaned_answers(tables.rules))
 
 
+def chat_answer_losses(spark: SparkSession, source: Source) -> DataFrame:
+    """Per standard field, how often cleaning harms the archive's answers.
+
+    ``glued`` counts rows in which several answers run together, such as two postcodes, and
+    ``truncated`` those cut to the field's width, which loses ``lost_characters``.
+    """
+    tables = open_tables(spark, source, *ARCHIVE_TABLES)
+    fields = (
+        F.struct(
+            F.lit(field).alias("field"),
+            F.array_size(answers_for(field, tables.rules)).alias("parts"),
+            (F.length(merged_answer(field, tables.rules)) - width).alias("excess"),
+        )
+        for field, width in ANSWER_WIDTHS.items()
+    )
+    answered = tables["chat_records"].select(F.inline(F.array(*fields))).where(F.col("parts") > 0)
+    return answered.groupBy("field").agg(
+        F.count("*").alias("answered"),
+        F.count_if(F.col("parts") > 1).alias("glued"),
+        F.count_if(F.col("excess") > 0).alias("truncated"),
+        F.sum(F.greatest("excess", F.lit(0))).alias("lost_characters"),
+    )
+
+
 def chat_transcript_search(
     spark: SparkSession,
     source: Source,

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from officepulse.functions.text import clean_name, null_if_missing
+from officepulse.functions.text import clean_name
 from officepulse.operators.joins import missing_from
 from officepulse.operators.shaping import rows_before_marker, union_drifting
-from officepulse.sources.delimited import cell_under, read_records
+from officepulse.sources.delimited import cell_at, position_of, read_records
 from officepulse.sources.outputs import deliver_table, deliver_text
 from officepulse.sources.tables import Source, open_tables
 from officepulse.workspace import materialize, output_folder
@@ -33,14 +33,13 @@ def contact_sheet_read(spark: SparkSession, source: Source, output: str | None =
         read_records(tables.drop_folder(CONTACT_FOLDER).read(), "\t", skip_lines=1).select(
             "file_path",
             F.col("record_no").alias("row_no"),
-            cell_under(NAME_HEADER).alias("raw_name"),
+            cell_at(position_of(NAME_HEADER), tables.rules.null_tokens).alias("raw_name"),
         )
     )
     deliver_table(_rejected_sheets(records), f"{output_folder(spark, output)}/rejected_sheets")
     name = F.col("raw_name")
     offices = rows_before_marker(records, ["file_path"], "row_no", name == END_MARKER)
-    named = (F.col("row_no") > 0) & null_if_missing(name, tables.rules.null_tokens).isNotNull()
-    return offices.where(named).withColumn("lca", clean_name(name))
+    return offices.where(F.col("row_no") > 0).dropna().withColumn("lca", clean_name(name))
 
 
 def _rejected_sheets(records: DataFrame) -> DataFrame:

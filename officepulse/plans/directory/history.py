@@ -14,15 +14,13 @@ from officepulse.operators.joins import lookup, missing_from
 from officepulse.operators.ranking import first_per_key
 from officepulse.operators.shaping import union_drifting
 from officepulse.periods import ONE_DAY, RUN_DAY, midnight
+from officepulse.plans.directory.groups import directory_group
 from officepulse.sources.stored import StoredTable
 from officepulse.sources.tables import Source, open_tables
 from officepulse.workspace import output_folder
 
 OPEN_ENDED = datetime(2099, 12, 31)
 
-# What the directory writes for an office that is in no group.
-NO_GROUP_TEXTS = ("None", "NULL")
-
 
 def history_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """The runs of days that a code's history leaves uncovered between two covered days."""
@@ -72,12 +70,11 @@ def office_history_merge(
 
 def directory_snapshot(offices: DataFrame) -> DataFrame:
     """Per code, the ``lca`` and ``service_group`` of the first office that lists it."""
-    group = F.col("service_group")
     listings = offices.select(
         F.explode(split_codes(F.col("member_number"))).alias("old_membership_number"),
         "office_id",
         "lca",
-        F.when(~group.isin(*NO_GROUP_TEXTS), group).alias("service_group"),
+        directory_group().alias("service_group"),
     ).where(F.col("old_membership_number") != "")
     return first_per_key(listings, ["old_membership_number"], "office_id").drop("office_id")
 

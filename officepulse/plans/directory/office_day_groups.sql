@@ -1,7 +1,9 @@
 -- uses: office_calendar
--- The group of every office on every calendar day, and on any other day that has calls.
+-- The group of every office on every calendar day, the run day, and any other day that has calls.
 WITH days AS (
-    SELECT answered_date FROM office_calendar UNION SELECT answered_date FROM phone_daily
+    SELECT answered_date FROM office_calendar
+    UNION SELECT answered_date FROM phone_daily
+    UNION SELECT DATE '2022-07-01'
 ), matches AS (
     SELECT office_id, 'code' AS matched_by, history.*
     FROM offices

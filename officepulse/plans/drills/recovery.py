@@ -13,7 +13,9 @@ from officepulse.functions.answers import ANSWER_WIDTHS
 from officepulse.periods import FIRST_INGEST_CUTOFF, PREVIOUS_RUN_DAY, REPORTING_PERIOD, RUN_DAY
 from officepulse.plans.exports.incremental import ExportLedger
 from officepulse.plans.exports.parsing import EXPORT_FOLDER, EXPORT_TABLES
+from officepulse.plans.joint.feeds import feeds_where, loaded_by
 from officepulse.plans.joint.nightly import NightlyRun, run_nightly
+from officepulse.plans.joint.record import JOINT_TABLES
 from officepulse.plans.joint.refresh import refresh_joint_record
 from officepulse.sources.tables import Source, open_tables
 from officepulse.workspace import output_folder
@@ -49,8 +51,9 @@ def joint_record_refresh(
     run_day: date = RUN_DAY,
 ) -> DataFrame:
     """Store the joint record as it stood on ``first_run_day``, then refresh it for ``run_day``."""
-    tables, folder = open_tables(spark, source), output_folder(spark, output)
-    refresh_joint_record(spark, tables, folder, first_run_day)
+    tables, folder = open_tables(spark, source, *JOINT_TABLES), output_folder(spark, output)
+    as_they_stood = feeds_where(tables, loaded_by(first_run_day))
+    refresh_joint_record(spark, as_they_stood, folder, first_run_day)
     return refresh_joint_record(spark, tables, folder, run_day)
 
 

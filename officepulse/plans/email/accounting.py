@@ -1,4 +1,4 @@
-"""Where completed emails are lost or multiplied between the task and the office code."""
+"""Where completed emails are lost or multiplied on the way from the task to the office."""
 
 from __future__ import annotations
 
@@ -6,6 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from officepulse.functions.dates import start_of
+from officepulse.functions.statistics import total
+from officepulse.operators.joins import lookup
+from officepulse.plans.email.service_levels import (
+    EMAIL_TABLES,
+    email_location_daily,
+    location_routes,
+    office_routes,
+)
 from officepulse.plans.email.tasks import (
     CASE_TABLES,
     distinct_emails,
@@ -43,3 +51,27 @@ def email_task_accounting(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("month_start", outcome.alias("outcome"))
         .agg(F.sum("emails").alias("emails"), F.sum(linked_rows).alias("linked_rows"))
     )
+
+
+def email_routing_audit(spark: SparkSession, source: Source) -> DataFrame:
+    """Per location name and parent code, the number of offices that its emails are credited to.
+
+    ``surplus_emails`` is positive where emails count twice, as for a subsidiary and its parent,
+    and negative where they reach no office.
+    """
+    tables = open_tables(spark, source, *EMAIL_TABLES)
+    place = ["location_name", "member_number"]
+    sent = (
+        email_location_daily(spark, tables)
+        .where(F.col("closed_date").isNotNull())
+        .groupBy(*place)
+        .agg(F.sum("number_of_emails").alias("emails"))
+        .withColumn("route", F.explode(location_routes(tables.rules)))
+    )
+    routes = tables["offices"].select(F.explode(office_routes(tables.rules)).alias("route"))
+    return (
+        lookup(sent, routes.groupBy("route").count(), "route", "left")
+        .groupBy(*place, "emails")
+        .agg(total("count").alias("matched_offices"))
+        .withColumn("surplus_emails", F.col("emails") * (F.col("matched_offices") - 1))
+    )

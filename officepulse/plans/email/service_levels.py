@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from officepulse.functions.dates import start_of, to_day, within_target
-from officepulse.functions.literals import constant, translated
+from officepulse.functions.literals import TEXTS, constant, translated
 from officepulse.functions.statistics import totals
 from officepulse.functions.text import is_subsidiary, split_codes, tagged
 from officepulse.operators.joins import lookup
@@ -23,6 +23,7 @@ from officepulse.plans.email.tasks import (
     is_completed,
     with_assignee,
 )
+from officepulse.rules import ReportRules
 from officepulse.sources.outputs import deliver_text
 from officepulse.sources.tables import Source, Tables, open_tables
 from officepulse.workspace import materialize, output_folder
@@ -97,28 +98,33 @@ def email_location_daily(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def office_routes(rules: ReportRules) -> Column:
+    """The routes by which an office receives emails: a subsidiary's name, or else its codes."""
+    cell = F.col("member_number")
+    by_name = tagged("name", F.array_compact(F.array(translated(cell, rules.email_names))))
+    return F.when(is_subsidiary(cell), by_name).otherwise(tagged("code", split_codes(cell)))
+
+
+def location_routes(rules: ReportRules) -> Column:
+    """The routes by which a location sends emails: its parent's code, and names inside its own."""
+    names = constant(sorted(set(rules.email_names.values()) - {None}), TEXTS)
+    contained = F.filter(names, lambda name: F.col("location_name").contains(name))
+    return F.concat(tagged("code", F.array("member_number")), tagged("name", contained))
+
+
 def emails_credited_to_offices(tables: Tables) -> DataFrame:
     """The email measures per office, day and location; an office's rows are not yet added up.
 
     Offices and locations each list their routes, by code or by name, and meet in one equi-join.
     """
-    cell, email_names = F.col("member_number"), tables.rules.email_names
-    office_routes = F.when(
-        is_subsidiary(cell), tagged("name", F.array(translated(cell, email_names)))
-    ).otherwise(tagged("code", split_codes(cell)))
-    known_names = constant(sorted(set(email_names.values()) - {None}), "array<string>")
-    location_routes = F.concat(
-        tagged("code", F.array(cell)),
-        tagged("name", F.filter(known_names, lambda name: F.col("location_name").contains(name))),
-    )
     daily = email_location_daily(tables.spark, tables).where(F.col("closed_date").isNotNull())
     routed = daily.select(
-        F.explode(location_routes).alias("route"),
+        F.explode(location_routes(tables.rules)).alias("route"),
         F.col("closed_date").alias("answered_date"),
         *(F.col(summed).alias(measure) for measure, summed in EMAIL_MEASURES.items()),
     )
-    offices = tables["offices"].select("office_id", F.explode(office_routes).alias("route"))
-    return lookup(routed, offices, "route").drop("route")
+    route = F.explode(office_routes(tables.rules)).alias("route")
+    return lookup(routed, tables["offices"].select("office_id", route), "route").drop("route")
 
 
 def email_office_measures(spark: SparkSession, source: Source) -> DataFrame:

@@ -16,6 +16,9 @@ from officepulse.sources.tables import Tables
 CASE_LOOKUPS = ("task_lists", "staff_users", "locations")
 CASE_TABLES = ("tasks", *CASE_LOOKUPS)
 
+# What service levels need to know of a task.
+TASK_COLUMNS = ("id", "task_list_id", "user_id", "created_at", "closed_at", "task_status")
+
 TARGET_DAYS = 4
 FAST_TARGET_DAYS = 2
 

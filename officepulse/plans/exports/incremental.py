@@ -68,7 +68,7 @@ class ExportLedger:
             if not waiting and self._table.exists():
                 return
             more = len(waiting) > files_per_commit
-            files = folder.read([row.stored_name for row in waiting[:files_per_commit]])
+            files = folder.read_only(waiting[:files_per_commit])
             exports = ParsedExports.from_files(files, self._rules).stored("transcript")
             part = self._table.stage(
                 exports.cleaned("file_path", "record_no", this_run),
@@ -84,7 +84,7 @@ class ExportLedger:
             listing = listing.where(F.col("modified_at") < instant(midnight(arrived_before)))
         if self._table.exists():
             listing = listing.join(self.files(), "file_path", "left_anti")
-        return listing.select("stored_name").orderBy("stored_name")
+        return listing.orderBy("file_path")
 
 
 def ingest_new_exports(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from officepulse.functions.answers import cleaned_answers
 from officepulse.functions.dates import parse_timestamp
-from officepulse.functions.literals import constant
-from officepulse.functions.text import null_if_missing
-from officepulse.operators.shaping import blank_key
+from officepulse.functions.delimited import unquoted
+from officepulse.functions.literals import TEXTS, constant
+from officepulse.functions.statistics import total
+from officepulse.operators.shaping import blank_key, evaluated_once
 from officepulse.rules import ReportRules
-from officepulse.sources.delimited import cell_under, read_records
+from officepulse.sources.delimited import cell_at, position_of, read_records
 from officepulse.sources.schemas import CHAT_CORE_HEADERS
 from officepulse.sources.tables import Tables
 from officepulse.workspace import materialize
@@ -48,36 +49,22 @@ class ParsedExports:
     @classmethod
     def from_files(cls, files: DataFrame, rules: ReportRules) -> ParsedExports:
         """Parse rows of ``file_path`` and ``file_text`` in one pass, without a shuffle."""
-        is_header = F.col("record_no") == 0
-        recognised = F.array_contains("header", CHAT_CORE_HEADERS["start_utc"]).eqNullSafe(True)
-        values = F.transform("cells", lambda cell: null_if_missing(cell, rules.null_tokens))
-        records = (
-            read_records(files, ",", PREAMBLE_LINES)
-            .where(recognised | is_header)
-            .withColumn("values", F.when(~is_header, values))
-            .withColumns({name: cell_under(h, "values") for name, h in DECLARED_HEADERS.items()})
-            .withColumn("fault", _first_fault(recognised))
-            .withColumns({name: parse_timestamp(F.col(name)) for name in TIME_FAULTS})
-            .withColumn("filled", _filled_cells())
+        placed = constant(sorted({*DECLARED_HEADERS.values()} - {*rules.answer_fields}), TEXTS)
+        others = F.transform("header", lambda name, at: F.when(~F.array_contains(placed, name), at))
+        records = read_records(
+            files,
+            ",",
+            PREAMBLE_LINES,
+            recognised=F.coalesce(position_of(CHAT_CORE_HEADERS["start_utc"]) >= 0, F.lit(False)),
+            core_at=F.transform(constant(list(CHAT_CORE_HEADERS.values()), TEXTS), position_of),
+            transcript_at=position_of(DECLARED_HEADERS["transcript"]),
+            others_at=F.array_compact(others),
         )
-        placed = [name for name in DECLARED_HEADERS.values() if name not in rules.answer_fields]
-        shaped = records.select(
-            "file_path",
-            "record_no",
-            "fault.reason",
-            "fault.bad_value",
-            F.when(is_header, F.col("header")).alias("header"),
-            F.when(F.col("fault").isNotNull(), F.col("cells")).alias("cells"),
-            *DECLARED_HEADERS,
-            F.filter("filled", lambda cell: ~cell["question"].isin(placed)).alias("answers"),
-            F.col("filled.question").alias("filled_headers"),
-        )
-        return cls(shaped, rules)
+        return cls(_validated(_by_name(records, rules)), rules)
 
     def stored(self, *unneeded: str) -> ParsedExports:
         """Parse now and keep the result, for a job that takes several views of it."""
-        kept = self.records.drop("filled_headers", *unneeded)
-        return ParsedExports(materialize(kept), self.rules)
+        return ParsedExports(materialize(self.records.drop(*unneeded)), self.rules)
 
     def accepted(self) -> DataFrame:
         """The records that passed validation, repeats included."""
@@ -111,29 +98,63 @@ class ParsedExports:
         )
 
 
+def date_coverage(files: DataFrame) -> DataFrame:
+    """One row for a report on files: how many there are, their chats and the times they span."""
+    return files.agg(
+        F.count("*").alias("files"),
+        total("accepted").alias("chats"),
+        F.min("earliest_start").alias("earliest_start"),
+        F.max("latest_start").alias("latest_start"),
+    )
+
+
 def mapped_questions(spark: SparkSession, rules: ReportRules) -> DataFrame:
     """Every ``question`` that a rule expects the exports to have."""
-    questions = constant(list(rules.answer_fields), "array<string>")
-    return spark.tvf.explode(questions).toDF("question")
+    return spark.tvf.explode(constant(list(rules.answer_fields), TEXTS)).toDF("question")
 
 
 def _is_accepted() -> Column:
     return (F.col("record_no") > 0) & F.isnull("reason")
 
 
-def _first_fault(recognised: Column) -> Column:
+def _by_name(records: DataFrame, rules: ReportRules) -> DataFrame:
+    """Add the declared columns as text, and the other filled cells as ``answers``."""
+    is_record = F.col("record_no") > 0
+
+    def value(position: Column) -> Column:
+        return cell_at(position, rules.null_tokens)
+
+    def answer(position: Column) -> Column:
+        question = F.get("header", position)
+        return F.struct(question.alias("question"), value(position).alias("answer"))
+
+    written = F.filter("others_at", lambda position: F.get("cells", position) != "")
+    answers = F.filter(F.transform(written, answer), lambda given: given["answer"].isNotNull())
+    rest = {"transcript": value(F.col("transcript_at")), "answers": answers}
+    return (
+        records.where(F.col("recognised") | ~is_record)
+        .withColumn("core", evaluated_once(F.when(is_record, F.transform("core_at", value))))
+        .withColumns({name: F.when(is_record, content) for name, content in rest.items()})
+        .selectExpr("*", *(f"core[{at}] AS {name}" for at, name in enumerate(CHAT_CORE_HEADERS)))
+    )
+
+
+def _validated(records: DataFrame) -> DataFrame:
+    """Read the times and name each row's first fault. Only faulty rows keep their raw cells."""
+
     def fault(reason: str, bad_value: Column | None = None) -> Column:
         shown = F.lit(bad_value).cast("string")
         return F.struct(F.lit(reason).alias("reason"), shown.alias("bad_value"))
 
-    first = F.when(~recognised, fault("no_header"))
+    times = {name: parse_timestamp(F.col(name)) for name in TIME_FAULTS}
+    first = F.when(~F.col("recognised"), fault("no_header"))
     first = first.when(F.size("cells") > F.size("header"), fault("too_many_cells"))
     for name, reason in TIME_FAULTS.items():
-        text = F.col(name)
-        first = first.when(text.isNotNull() & parse_timestamp(text).isNull(), fault(reason, text))
-    return first
-
-
-def _filled_cells() -> Column:
-    pairs = F.arrays_zip(F.col("header").alias("question"), F.col("values").alias("answer"))
-    return F.filter(pairs, lambda pair: pair["answer"].isNotNull())
+        first = first.when(F.isnotnull(name) & times[name].isNull(), fault(reason, F.col(name)))
+    kept = {
+        "header": F.when(F.col("record_no") == 0, F.col("header")),
+        "cells": F.when(F.isnotnull("fault"), F.transform("cells", unquoted)),
+    }
+    place = ("file_path", "record_no", "fault.reason", "fault.bad_value")
+    checked = records.withColumn("fault", first).withColumns({**times, **kept})
+    return checked.selectExpr(*place, *kept, *DECLARED_HEADERS, "answers")

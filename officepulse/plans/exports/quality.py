@@ -9,17 +9,19 @@ from officepulse.functions.literals import is_one_of
 from officepulse.functions.statistics import total
 from officepulse.operators.joins import lookup
 from officepulse.operators.ordering import with_running_total
+from officepulse.operators.ranking import first_per_key
 from officepulse.operators.shaping import union_drifting
 from officepulse.plans.exports.parsing import (
     DECLARED_HEADERS,
     EXPORT_FOLDER,
     EXPORT_TABLES,
     ParsedExports,
+    date_coverage,
     mapped_questions,
 )
 from officepulse.sources.outputs import deliver_table
 from officepulse.sources.tables import Source, open_tables
-from officepulse.workspace import output_folder
+from officepulse.workspace import materialize, output_folder
 
 
 def export_file_audit(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -41,6 +43,35 @@ def export_file_audit(spark: SparkSession, source: Source, output: str | None =
     return deliver_table(audit, f"{output_folder(spark, output)}/file_audit")
 
 
+def export_date_coverage(spark: SparkSession, source: Source) -> DataFrame:
+    """One row for the whole export folder: its files, accepted chats, and first and last start."""
+    return date_coverage(ParsedExports.of(open_tables(spark, source, *EXPORT_TABLES)).files())
+
+
+def export_overlaps(spark: SparkSession, source: Source) -> DataFrame:
+    """Per export file, how many of its chats are new and how many an earlier file has delivered.
+
+    The ingest keeps repeats, so ``surplus_records`` is what each file adds to any double count. A
+    file with no ``new_chats`` is a copy. Files are ordered by arrival, then by path.
+    """
+    tables = open_tables(spark, source, *EXPORT_TABLES)
+    folder = tables.drop_folder(EXPORT_FOLDER)
+    accepted = ParsedExports.from_files(folder.read(), tables.rules).accepted()
+    deliveries = materialize(accepted.groupBy("file_path", "engagement_id").count().dropna())
+    dated = lookup(deliveries, folder.listing.select("file_path", "modified_at"), "file_path")
+    firsts = first_per_key(dated.drop("count"), ["engagement_id"], "modified_at", "file_path")
+    return (
+        union_drifting(deliveries, firsts)
+        .groupBy("file_path")
+        .agg(
+            F.sum("count").alias("records"),
+            F.count("count").alias("chats"),
+            F.count("modified_at").alias("new_chats"),
+        )
+        .withColumn("surplus_records", F.col("records") - F.col("new_chats"))
+    )
+
+
 def export_rejected_records(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
@@ -60,7 +91,9 @@ def export_header_drift(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source, *EXPORT_TABLES)
     folder, questions = tables.drop_folder(EXPORT_FOLDER), list(tables.rules.answer_fields)
     records = ParsedExports.from_files(folder.read(), tables.rules).records
-    named = F.explode_outer(F.coalesce("header", "filled_headers")).alias("header_name")
+    declared = (F.when(F.isnotnull(name), header) for name, header in DECLARED_HEADERS.items())
+    filled = F.array_union(F.array(*declared), "answers.question")
+    named = F.explode_outer(F.coalesce("header", filled)).alias("header_name")
     per_file = (
         records.where(F.isnull("reason"))
         .select("file_path", "record_no", named)

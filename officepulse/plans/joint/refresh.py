@@ -1,24 +1,18 @@
-"""Rows that arrive late: how late they are, what they change, and keeping up with them."""
+"""Rows that arrive late: what they change in the joint record, and keeping up with them."""
 
 from __future__ import annotations
 
-from datetime import date
+from collections.abc import Mapping
+from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from officepulse.functions.dates import instant, on_days, to_day
 from officepulse.functions.statistics import totals
-from officepulse.operators.percentiles import histogram
 from officepulse.operators.shaping import union_drifting
-from officepulse.periods import (
-    ONE_DAY,
-    PREVIOUS_RUN_DAY,
-    REPORTING_PERIOD,
-    RUN_DAY,
-    Period,
-    midnight,
-)
+from officepulse.periods import ONE_DAY, PREVIOUS_RUN_DAY, REPORTING_PERIOD, RUN_DAY, Period
+from officepulse.plans.joint.feeds import FEED_DAYS, feeds_where, loaded_by
 from officepulse.plans.joint.record import (
     ACTIVITY_TABLES,
     JOINT_TABLES,
@@ -32,19 +26,6 @@ from officepulse.sources.stored import DailyTable
 from officepulse.sources.tables import Source, Tables, open_tables
 from officepulse.workspace import output_folder
 
-# The feeds of the joint record, and the column that says which day a row belongs to.
-FEED_DAYS = {"phone_daily": "answered_date", "chat_daily": "chat_date", "tasks": "closed_at"}
-
-
-def loaded_by(run_day: date) -> Column:
-    """Whether a row had been delivered by the end of a day."""
-    return F.col("loaded_at") < instant(midnight(run_day + ONE_DAY))
-
-
-def feeds_where(tables: Tables, condition: Column) -> Tables:
-    """The same sources with only those rows of the three feeds that meet a condition."""
-    return tables.replacing(**{feed: tables[feed].where(condition) for feed in FEED_DAYS})
-
 
 def refresh_joint_record(
     spark: SparkSession,
@@ -56,28 +37,40 @@ def refresh_joint_record(
     """Bring the table ``<output>/joint_record`` up to the day before ``run_day``, and return it.
 
     Only days that are new, or to which a newly loaded row belongs, are computed and written; they
-    get ``run_day`` as ``refreshed_on``. The days and how far the feeds were read are one commit,
-    so repeating or restarting a run changes nothing. Run it after the day's loads have landed.
+    get ``run_day`` as ``refreshed_on``. The days and each feed's last ``loaded_at`` are one commit,
+    so repeating or restarting a run changes nothing.
     """
     tables = open_tables(spark, source, *JOINT_TABLES)
     stored = DailyTable(spark, f"{output_folder(spark, output)}/joint_record", "answered_date")
-    period, visible = Period(first_day, run_day - ONE_DAY), feeds_where(tables, loaded_by(run_day))
-    days = set(period) - stored.days()
-    if stored.exists():
-        last_run_day = date.fromisoformat(stored.notes()["loaded_by"])
-        if run_day <= last_run_day:
-            return stored.read()
-        days |= _days_with_rows(feeds_where(visible, ~loaded_by(last_run_day)), stored.days())
-    record = joint_record(visible, days).withColumn("refreshed_on", F.lit(run_day))
-    stored.replace_days(record, days, {"loaded_by": run_day})
+    read_up_to = {feed: datetime.fromisoformat(last) for feed, last in stored.notes().items()}
+    stored_days = stored.days()
+    days = set(Period(first_day, run_day - ONE_DAY)) - stored_days
+    for arrival in _new_arrivals(tables, read_up_to, stored_days):
+        days.update(arrival.days)
+        read_up_to[arrival.feed] = arrival.last_loaded_at
+    if days or not stored.exists():
+        record = joint_record(tables, days).withColumn("refreshed_on", F.lit(run_day))
+        stored.replace_days(record, days, read_up_to)
     return stored.read()
 
 
-def _days_with_rows(tables: Tables, among: set[date]) -> set[date]:
-    days = union_drifting(
-        *(tables[feed].select(to_day(column).alias("day")) for feed, column in FEED_DAYS.items())
+def _new_arrivals(
+    tables: Tables, read_up_to: Mapping[str, datetime], stored_days: set[date]
+) -> list[Row]:
+    """Per feed with new rows: its last load, and which of the stored days those rows belong to."""
+    new_rows = (
+        tables[feed]
+        .where(F.col("loaded_at") > instant(read_up_to.get(feed, datetime.min)))
+        .select(F.lit(feed).alias("feed"), to_day(column).alias("day"), "loaded_at")
+        for feed, column in FEED_DAYS.items()
+    )
+    stored_day = F.when(on_days(F.col("day"), stored_days), F.col("day"))
+    return (
+        union_drifting(*new_rows)
+        .groupBy("feed")
+        .agg(F.max("loaded_at").alias("last_loaded_at"), F.collect_set(stored_day).alias("days"))
+        .collect()
     )
-    return {row.day for row in days.where(on_days(F.col("day"), among)).distinct().collect()}
 
 
 def joint_record_restatements(
@@ -106,22 +99,3 @@ def joint_record_restatements(
         .where(F.col("difference") != 0)
         .select(*OFFICE_DAY, "channel", "published", restated, "difference")
     )
-
-
-def late_arrival_profile(spark: SparkSession, source: Source) -> DataFrame:
-    """How many days after the event each feed delivers its rows: how far a refresh must reach."""
-    feeds = {**FEED_DAYS, "chat_records": "start_utc"}
-    tables = open_tables(spark, source, *feeds)
-    lags = (
-        tables[feed].select(
-            F.lit(feed).alias("table_name"),
-            F.datediff(to_day("loaded_at"), to_day(column)).alias("lag_days"),
-        )
-        for feed, column in feeds.items()
-    )
-    return histogram(union_drifting(*lags).dropna(), ["table_name"], "lag_days").select(
-        "table_name",
-        "lag_days",
-        F.col("frequency").alias("source_rows"),
-        (F.col("at_most") / F.col("group_size")).alias("cumulative_share"),
-    )

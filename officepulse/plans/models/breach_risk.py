@@ -95,7 +95,8 @@ def score_breaches(emails: DataFrame, model: DataFrame) -> DataFrame:
 
     def rate(factor: str, prior: Column) -> Column:
         record, weight = F.col(f"{factor}_record"), PRIOR_EMAILS[factor]
-        return F.coalesce((record["breaches"] + weight * prior) / (record["emails"] + weight), prior)
+        blended = (record["breaches"] + weight * prior) / (record["emails"] + weight)
+        return F.coalesce(blended, prior)
 
     def odds(chance: Column) -> Column:
         return chance / (1 - chance)

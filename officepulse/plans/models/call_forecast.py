@@ -5,11 +5,13 @@ Days are numbered from the first forecast day, so the days to learn from are the
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from officepulse.functions.literals import constant
-from officepulse.periods import FORECAST_PERIOD, Period
+from officepulse.periods import FORECAST_START
 from officepulse.plans.phone.calls import inbound_calls_per_code
 from officepulse.sources.outputs import deliver_figures, deliver_table
 from officepulse.sources.tables import Source, open_tables
@@ -23,9 +25,10 @@ def call_volume_forecast(
     spark: SparkSession,
     source: Source,
     output: str | None = None,
-    period: Period = FORECAST_PERIOD,
+    since: date = FORECAST_START,
+    days: int = 28,
 ) -> DataFrame:
-    """Forecast every code's calls for each day of ``period``, from the days before it alone.
+    """Forecast every code's calls for ``days`` from ``since`` on, from earlier days alone.
 
     A day's forecast is the code's median for that weekday over the last year, scaled by how its
     last eight weeks compare with its usual week. Medians ignore surges and closures. Delivers
@@ -35,11 +38,11 @@ def call_volume_forecast(
     ahead, weekday = F.col("ahead"), F.col("ahead") % 7
     expected = F.get("pattern", weekday) * F.col("level")
     forecasts = (
-        _fitted(_histories(daily, period))
-        .withColumn("ahead", F.explode(constant(list(range(len(period))), "array<int>")))
+        _fitted(_histories(daily, since, days))
+        .withColumn("ahead", F.explode(constant(list(range(days)), "array<int>")))
         .select(
             "member_number",
-            F.date_add(F.lit(period.start), ahead).alias("forecast_date"),
+            F.date_add(F.lit(since), ahead).alias("forecast_date"),
             _calls_on(ahead).alias("actual_calls"),
             F.greatest(expected, F.lit(0.0)).alias("forecast_calls"),
             _calls_on(weekday - 7).alias("repeated_week_calls"),
@@ -51,10 +54,10 @@ def call_volume_forecast(
     return stored.drop("repeated_week_calls")
 
 
-def _histories(daily: DataFrame, period: Period) -> DataFrame:
+def _histories(daily: DataFrame, since: date, days: int) -> DataFrame:
     """One row per known code, with a map of ``calls`` that has at most an entry per needed day."""
-    day = F.datediff("answered_date", F.lit(period.start))
-    entry = F.when(day.between(-7 * PATTERN_WEEKS, len(period) - 1), F.struct(day, "calls"))
+    day = F.datediff("answered_date", F.lit(since))
+    entry = F.when(day.between(-7 * PATTERN_WEEKS, days - 1), F.struct(day, "calls"))
     histories = daily.groupBy("member_number").agg(
         F.min(day).alias("first_day"), F.map_from_entries(F.collect_list(entry)).alias("calls")
     )

@@ -5,9 +5,8 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, HashingTF, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,13 +21,13 @@ from officepulse.plans.models.evaluation import before, deliver_risks, fit_and_s
 from officepulse.sources.tables import Source, open_tables
 from officepulse.workspace import materialize_measured, output_folder
 
-CATEGORIES = ("chat_end_reason", "skill", "device", "agent_group")
+CATEGORIES = ("chat_end_reason", "skill", "device")
 
 # Labels and words are hashed, so the model keeps this size whatever the data holds.
-HASHED_FEATURES = 2**14
+HASHED_FEATURES = 2**8
 
-# The strength of the Gaussian prior that draws every coefficient towards zero.
-PRIOR_PRECISION = 10.0
+# The pull of every coefficient towards zero. It fades as the examples grow in number.
+SHRINKAGE = 40.0
 
 
 def chat_dissatisfaction_risk(
@@ -36,9 +35,9 @@ def chat_dissatisfaction_risk(
 ) -> DataFrame:
     """Score the chats from ``since`` on with a logistic regression on earlier, rated chats.
 
-    It uses the mood score, queue wait, how and where the chat ended, and all of the visitor's
+    It uses the mood score, queue wait, length, ending, skill, device and all of the visitor's
     words, but no survey answer. Delivers ``<output>/model``, ``scores`` and their ``quality``.
-    With nothing to learn from, every risk is one half.
+    Without examples of both verdicts there is no model, and every chat gets the base rate.
     """
     tables, folder = open_tables(spark, source, *ARCHIVE_TABLES), output_folder(spark, output)
     verdicts = constant({r: r not in SATISFIED_RATINGS for r in RATINGS}, "map<string,boolean>")
@@ -51,19 +50,22 @@ def chat_dissatisfaction_risk(
             before("start_utc", since).alias("earlier"),
             F.try_element_at(verdicts, rating).alias("dissatisfied"),
             "transcript",
-            *(value.alias(name) for name, value in _measurements().items()),
+            *(F.zeroifnull(value).alias(name) for name, value in _measurements().items()),
             *CATEGORIES,
         )
         .where(is_training | ~F.col("earlier"))
         .withColumn("words", F.array_distinct(words(said)))
         .drop("transcript"),
         examples=F.count_if(is_training),
+        dissatisfied=F.count_if(is_training & F.col("dissatisfied")),
     )
-    scored = chats.where(~F.col("earlier")).withColumn("risk", F.lit(0.5))
-    if seen["examples"]:
+    later = chats.where(~F.col("earlier"))
+    if 0 < seen["dissatisfied"] < seen["examples"]:
         training = chats.where(is_training).withColumn("label", F.col("dissatisfied").cast("int"))
-        model = fit_and_store(_stages(seen["examples"]), training, folder)
-        scored = model.transform(scored).withColumn("risk", vector_to_array("probability")[1])
+        scored = fit_and_store(_stages(seen["examples"]), training, folder).transform(later)
+    else:
+        base_rate = (seen["dissatisfied"] + 1) / (seen["examples"] + 2)
+        scored = later.withColumn("risk", F.lit(base_rate))
     scores = scored.select("engagement_id", "dissatisfied", "risk")
     return deliver_risks(scores, "dissatisfied", folder)
 
@@ -78,17 +80,15 @@ def _measurements() -> dict[str, Column]:
 
 
 def _stages(examples: int) -> Pipeline:
-    inputs = [*_measurements(), *CATEGORIES]
+    regression = GeneralizedLinearRegression(
+        family="binomial", regParam=SHRINKAGE / examples, tol=0.02, predictionCol="risk"
+    )
+    features = [*_measurements(), "labels", "wording"]
     return Pipeline(
         stages=[
-            FeatureHasher(inputCols=inputs, outputCol="facts", numFeatures=HASHED_FEATURES),
+            FeatureHasher(inputCols=[*CATEGORIES], outputCol="labels", numFeatures=HASHED_FEATURES),
             HashingTF(inputCol="words", outputCol="wording", numFeatures=HASHED_FEATURES),
-            VectorAssembler(inputCols=["facts", "wording"], outputCol="features"),
-            LogisticRegression(
-                family="binomial",
-                regParam=PRIOR_PRECISION / examples,
-                standardization=False,
-                tol=1e-4,
-            ),
+            VectorAssembler(inputCols=features, outputCol="features"),
+            regression,
         ]
     )

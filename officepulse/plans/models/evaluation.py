@@ -1,4 +1,4 @@
-"""Held-out evaluation. Models learn from the time before a day, and are judged on the time after."""
+"""Held-out evaluation: models learn from the time before a day, and are tested on the rest."""
 
 from __future__ import annotations
 

@@ -41,7 +41,8 @@ def survey_question_mapping(
         .agg(F.sum("count").alias("count"))
         .dropna()
     )
-    ranked = _ranked_fields(_as_mix(triples.where(unmapped), "question"), _as_mix(of_fields, "field"))
+    of_questions = triples.where(unmapped)
+    ranked = _ranked_fields(_as_mix(of_questions, "question"), _as_mix(of_fields, "field"))
     answers = texts.where(unmapped).groupBy("question").agg(
         total(F.when(F.col("answer").isNotNull(), F.col("count"))).alias("answers")
     )

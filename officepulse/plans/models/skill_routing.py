@@ -10,7 +10,7 @@ from pyspark.ml.feature import HashingTF, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from officepulse.functions.literals import constant
+from officepulse.functions.literals import TEXTS, constant
 from officepulse.functions.text import words
 from officepulse.functions.transcripts import visitor_messages
 from officepulse.periods import HOLDOUT_START
@@ -41,12 +41,12 @@ def chat_skill_routing(
         ),
         examples=F.count_if(is_training),
     )
-    chats = chats.withColumn("words", words(F.col("opening")))
+    chats = chats.withColumn("words", F.array_distinct(words(F.col("opening"))))
     routed, choice = chats.where(~F.col("earlier")), F.lit(None).cast("string")
     if seen["examples"]:
         training = chats.where(is_training).withColumnRenamed("skill", "known_skill")
         model = fit_and_store(_stages(), training, folder)
-        skills = constant(model.stages[0].labels, "array<string>")
+        skills = constant(model.stages[0].labels, TEXTS)
         routed, choice = model.transform(routed), F.get(skills, F.col("prediction").cast("int"))
     predictions = deliver_table(
         routed.select("engagement_id", "skill", choice.alias("predicted_skill")),
@@ -65,7 +65,7 @@ def _stages() -> Pipeline:
     return Pipeline(
         stages=[
             StringIndexer(inputCol="known_skill", outputCol="label"),
-            HashingTF(inputCol="words", outputCol="features", numFeatures=HASHED_WORDS, binary=True),
+            HashingTF(inputCol="words", outputCol="features", numFeatures=HASHED_WORDS),
             NaiveBayes(smoothing=0.01),
         ]
     )

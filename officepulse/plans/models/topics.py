@@ -11,7 +11,7 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from officepulse.functions.answers import merge_answers
+from officepulse.functions.answers import answers_for
 from officepulse.operators.joins import lookup
 from officepulse.plans.chat.archive import ARCHIVE_TABLES, chat_month, latest_chats
 from officepulse.sources.tables import Source, open_tables
@@ -33,10 +33,8 @@ def advice_topic_discovery(spark: SparkSession, source: Source, min_chats: int =
     for the most subject-like theme anywhere in its whole text, or for a null theme if it has none.
     """
     tables = open_tables(spark, source, *ARCHIVE_TABLES)
-    questions, null_tokens = tables.rules.questions_for("advice_topic"), tables.rules.null_tokens
     # Unlike in the cleaned field, the answers are kept apart and whole.
-    answers = (merge_answers(F.col("answers"), [question], null_tokens) for question in questions)
-    topic = F.concat_ws(". ", *answers).alias("topic")
+    topic = F.concat_ws(". ", answers_for("advice_topic", tables.rules)).alias("topic")
     texts = materialize(
         latest_chats(tables, chat_month(), "skill", topic)
         .groupBy(_key_phrases(F.col("topic")).alias("phrases"), "month_start", "skill")

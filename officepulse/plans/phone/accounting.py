@@ -9,7 +9,7 @@ from officepulse.functions.dates import start_of
 from officepulse.functions.literals import is_one_of
 from officepulse.functions.statistics import total, totals
 from officepulse.operators.joins import lookup
-from officepulse.plans.phone.calls import PHONE_TABLES, phone_codes
+from officepulse.plans.phone.calls import CALL_FLAGS, PHONE_TABLES, phone_codes
 from officepulse.sources.tables import Source, open_tables
 
 
@@ -19,11 +19,7 @@ def phone_call_accounting(spark: SparkSession, source: Source) -> DataFrame:
     ``source_calls`` add up to the phone system's total and ``reported_calls`` to the offices'.
     """
     tables = open_tables(spark, source, *PHONE_TABLES)
-    lacks_flag = (
-        F.isnull("outbound_any")
-        | F.isnull("within_office_hours")
-        | F.isnull("duration_greater_than_31")
-    )
+    lacks_flag = F.greatest(*map(F.isnull, CALL_FLAGS))
     per_code = (
         tables["phone_daily"]
         .groupBy(

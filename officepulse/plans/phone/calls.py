@@ -16,6 +16,16 @@ from officepulse.operators.shaping import exclude_values
 from officepulse.sources.tables import Source, Tables, open_tables
 
 PHONE_TABLES = ("phone_daily", "offices", "report_rules")
+CALL_FLAGS = ("outbound_any", "within_office_hours", "duration_greater_than_31")
+
+# What reports need to know of a phone row.
+PHONE_COLUMNS = (
+    "answered_date",
+    "member_number",
+    "answered_member",
+    *CALL_FLAGS,
+    "number_of_calls",
+)
 
 
 class Bucket(NamedTuple):
@@ -35,12 +45,8 @@ class Bucket(NamedTuple):
 
     def calls(self) -> Column:
         """The bucket's total over phone rows. A row with a null flag is in no bucket."""
-        belongs = (
-            (F.col("outbound_any") == self.outbound)
-            & (F.col("within_office_hours") == self.within_hours)
-            & (F.col("duration_greater_than_31") == self.long)
-        )
-        return total(F.when(belongs, F.col("number_of_calls"))).alias(self.column)
+        belongs = " AND ".join(f"{flag} = {value}" for flag, value in zip(CALL_FLAGS, self))
+        return F.expr(f"sum(if({belongs}, coalesce(number_of_calls, 0), 0)) AS {self.column}")
 
 
 BUCKETS = [Bucket(*flags) for flags in product((False, True), (True, False), (False, True))]

@@ -51,7 +51,7 @@ class Database:
     def read_table(self, table: str, split_by: str | None = None) -> DataFrame:
         """Read a table or view, in parallel ranges of the number or date column ``split_by``."""
         reader = self._reader().option("dbtable", table)
-        if split_by is None:
+        if split_by is None or self.connections == 1:
             return reader.load()
         column = self.quote(split_by)
         extent = f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {table}"
@@ -105,7 +105,7 @@ def in_process_database(spark: SparkSession) -> Iterator[Database]:
     url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
     java.sql.DriverManager.getConnection(f"{url};create=true").close()
     try:
-        yield Database(spark, {"url": url})
+        yield Database(spark, {"url": url}, connections=4)
     finally:
         try:
             java.sql.DriverManager.getConnection(f"{url};drop=true")

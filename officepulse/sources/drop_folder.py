@@ -6,16 +6,19 @@ spreads over the cluster file by file.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from officepulse.sources.schemas import NUMBER, TEXT, TIME, columns
 from officepulse.sources.storage import StoragePath, escape_pattern
-from officepulse.workspace import materialize, scratch_folder
+from officepulse.workspace import default_setting, materialize, parallelism, scratch_folder
 
 LISTING = columns(file_path=TEXT, stored_name=TEXT, size=NUMBER, modified_at=TIME)
 
@@ -23,6 +26,7 @@ LISTING = columns(file_path=TEXT, stored_name=TEXT, size=NUMBER, modified_at=TIM
 ANY_FILE_AGE = "36500d"
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def directly_in(file_path: Column, folder: str) -> Column:
@@ -69,20 +73,23 @@ class DropFolder:
         written = materialize(files.mapInArrow(_file_writer(folder), LISTING))
         return cls(name, folder, written.where(directly_in(F.col("file_path"), name)), True)
 
-    def read(self, stored_names: Sequence[str] | None = None) -> DataFrame:
-        """``file_path`` and ``file_text`` of every file, or of the named ones without any other."""
-        spark, listing = self.listing.sparkSession, self.listing
-        if stored_names is None:
-            present = StoragePath(spark.sparkContext, self.location).exists()
-            paths = [self.location] if present else []
-        else:
-            paths = [f"{self.location}/{stored_name}" for stored_name in stored_names]
-            listing = listing.where(F.col("stored_name").isin(list(stored_names)))
+    def read(self) -> DataFrame:
+        """``file_path`` and ``file_text`` of every file."""
+        present = StoragePath(self.listing.sparkSession.sparkContext, self.location).exists()
+        return self._read([self.location] if present else [], F.col("size") == 0)
+
+    def read_only(self, files: Sequence[Row]) -> DataFrame:
+        """Like :meth:`read` for some rows of the listing, without opening any other file."""
+        spark = self.listing.sparkSession
+        paths = [f"{self.location}/{file.stored_name}" for file in files]
+        empty = F.col("file_path").isin([file.file_path for file in files if file.size == 0])
+        with default_setting(spark, _LISTING_TASKS, parallelism(spark)):
+            return self._read(paths, empty)
+
+    def _read(self, paths: Sequence[str], is_empty: Column) -> DataFrame:
         # Spark's file sources pass over empty files, but an audit has to show them.
-        empty = listing.where(F.col("size") == 0).select("file_path", F.lit("").alias("file_text"))
-        if not paths:
-            return empty
-        reader = spark.read.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+        empty = self.listing.where(is_empty).select("file_path", F.lit("").alias("file_text"))
+        reader = self.listing.sparkSession.read.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
         binary = reader.load([escape_pattern(path) for path in paths])
         return _as_texts(binary, self.name, self.encoded_names).unionByName(empty)
 
@@ -104,14 +111,10 @@ def _as_texts(binary: DataFrame, folder: str, encoded_names: bool) -> DataFrame:
 
 
 def _file_writer(folder: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The task that writes files and lists them. Running it twice writes the same bytes again."""
-    target = folder.removeprefix("file:")
+    """The task that writes and lists files. Each appears whole, so the task can safely rerun."""
+    target = folder.removeprefix("file:").replace("s3a://", "s3://", 1)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from urllib.parse import quote
-
-        from pyarrow.fs import FileSystem
-
         def encode(part: str) -> str:
             # No name may hide from Spark's readers or climb out of the folder.
             safe = quote(part, safe=" ()").replace("_", "%5F")
@@ -123,9 +126,11 @@ def _file_writer(folder: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
             for path, text in zip(batch["file_path"], batch["file_text"]):
                 names.append("/".join(encode(part) for part in path.as_py().split("/")[1:]))
                 location = f"{root}/{names[-1]}"
+                draft = f"{root}/_{uuid.uuid4().hex}"
                 system.create_dir(location.rpartition("/")[0])
-                with system.open_output_stream(location, compression=None) as stream:
+                with system.open_output_stream(draft) as stream:
                     sizes.append(stream.write(text.as_buffer()))
+                system.move(draft, location)
             yield pa.record_batch(
                 {
                     "file_path": batch["file_path"],

@@ -6,6 +6,7 @@ import json
 import re
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from typing import Any, NamedTuple
 
@@ -53,6 +54,11 @@ class StoragePath:
                 name = status.getPath().getName()
                 yield FileEntry(name, status.getLen(), datetime(1970, 1, 1) + age)
 
+    def subfolders(self) -> list[str]:
+        """The names of the folders directly in this folder."""
+        entries = self._system.listStatus(self._path)
+        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+
     def last_matching(self, pattern: str) -> StoragePath | None:
         """The entry of this folder that sorts last among those matching a glob pattern."""
         wanted = StoragePath(self._context, f"{escape_pattern(self)}/{pattern}")
@@ -68,6 +74,16 @@ class StoragePath:
         self._system.deleteOnExit(child._path)
         return child
 
+    @contextmanager
+    def short_lived_child(self, prefix: str) -> Iterator[StoragePath]:
+        """Create a uniquely named subfolder, which alone is removed when the block ends."""
+        child = self / f"{prefix}-{uuid.uuid4().hex}"
+        self._system.mkdirs(child._path)
+        try:
+            yield child
+        finally:
+            self._system.delete(child._path, True)
+
     def rename(self, target: StoragePath) -> None:
         """Move this file or folder to ``target``, which must not exist."""
         if target.exists():

@@ -57,6 +57,12 @@ class StoredTable:
         head = self._head()
         return self._scan(head["schemas"], head["parts"], section)
 
+    def unused_parts(self) -> list[str]:
+        """The superseded or never committed folders, which are safe to expire between runs."""
+        in_force = {part["folder"] for part in self._head()["parts"]}
+        parts = (name for name in self._root.subfolders() if name.startswith("part-"))
+        return [f"{self._root}/{name}" for name in parts if name not in in_force]
+
     def require_new(self) -> None:
         """Fail if the table exists."""
         if self.exists():

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
 from functools import partial
 
@@ -30,6 +30,7 @@ class Tables:
         landing: a folder holding ``exports/`` and ``contacts/``. Without it, those files are
             taken from the ``landing_files`` table.
         known_rules: the business rules. Without them, they are read from ``report_rules``.
+        paths: where the tables that are plain Parquet lie, so that a stream can follow them.
     """
 
     spark: SparkSession
@@ -37,13 +38,14 @@ class Tables:
     landing: str | None = None
     known_rules: ReportRules | None = None
     conventions: Conventions = Conventions()
+    paths: Mapping[str, str] = field(default_factory=dict)
     _opened: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str | os.PathLike[str], **options) -> Tables:
         """Tables stored as ``<folder>/<name>.parquet``, each a file or a folder of files."""
-        prefix = escape_pattern(folder)
-        return cls(spark, lambda name: spark.read.parquet(f"{prefix}/{name}.parquet"), **options)
+        paths = {name: f"{escape_pattern(folder)}/{name}.parquet" for name in SCHEMAS}
+        return cls(spark, lambda name: spark.read.parquet(paths[name]), paths=paths, **options)
 
     def replacing(self, **frames: DataFrame) -> Tables:
         """The same sources with some tables given as DataFrames, such as database reads."""
@@ -51,6 +53,7 @@ class Tables:
             self,
             load=lambda name: frames[name] if name in frames else self[name],
             known_rules=None if "report_rules" in frames else self.known_rules,
+            paths={name: path for name, path in self.paths.items() if name not in frames},
         )
 
     def __getitem__(self, name: str) -> DataFrame:

@@ -14,6 +14,7 @@ from officepulse.periods import RUN_DAY
 from officepulse.plans.email.tasks import (
     CASE_LOOKUPS,
     TARGET_DAYS,
+    TASK_COLUMNS,
     email_age,
     email_lists,
     is_completed,
@@ -31,7 +32,7 @@ UNFINISHED_STATUSES = ("open", "in_progress")
 class BreachAlerts(LiveJob):
     """Appends one alert per email that was ``closed_late``, or is ``overdue`` on the run day."""
 
-    feeds = ("tasks",)
+    feeds = {"tasks": TASK_COLUMNS}
     static = CASE_LOOKUPS
 
     def __init__(self, tables: Tables, output: str, run_day: date = RUN_DAY):

@@ -1,7 +1,9 @@
-"""Backfill: bring a new live job up to date by feeding it stored tables in order of arrival."""
+"""Backfill: bring a new live job up to date by streaming whole stored tables through it."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+from datetime import datetime
 from functools import partial
 from itertools import pairwise
 
@@ -9,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from officepulse.functions.dates import instant
+from officepulse.plans.exports.parsing import EXPORT_FOLDER
 from officepulse.sources.storage import StoragePath
-from officepulse.sources.tables import Source, open_tables
-from officepulse.streaming.job import LiveJob, watch_table
+from officepulse.sources.tables import Source, Tables, open_tables
+from officepulse.streaming.job import FILES_PER_BATCH, LiveJob, Streams, watch_table
 from officepulse.workspace import output_folder, run_together, scratch_folder
 
-INSTALMENTS = 3
+MIN_BATCHES = 3
 
 
 def backfill(
@@ -22,39 +25,57 @@ def backfill(
     spark: SparkSession,
     source: Source,
     output: str | None = None,
-    instalments: int = INSTALMENTS,
+    batches: int = MIN_BATCHES,
     **job_options: object,
 ) -> DataFrame:
-    """Stream the whole of a job's feeds through it, and return its table.
+    """Stream the whole of a job's feeds through it in at least ``batches``, and return its table.
 
-    The rows arrive in instalments. The job is stopped after each and resumed for the next, just as
-    when it is run on a schedule. ``output`` must be a new folder.
+    Feeds stored as enough files are followed where they lie. Any others are copied out in
+    order of arrival, and the job is stopped and resumed between instalments, as on a schedule.
+    ``output`` must be a new folder.
     """
     tables = open_tables(spark, source, *job_type.feeds, *job_type.static)
     folder = output_folder(spark, output)
     if StoragePath(spark.sparkContext, f"{folder}/progress").exists():
         raise FileExistsError(f"a live job has already run in {folder}")
-    feeds = StoragePath(spark.sparkContext, scratch_folder(spark, "feeds"))
-    splits = (partial(_split, tables[n], f"{feeds}/due/{n}", instalments) for n in job_type.feeds)
+    new_job = partial(job_type, tables, folder, **job_options)
+    files_per_batch = min(_file_count(tables, feed) for feed in job_type.feeds) // batches
+    if files_per_batch or (tables.landing and "landing_files" in job_type.feeds):
+        runs = [new_job().source_streams(min(files_per_batch or 1, FILES_PER_BATCH))]
+    else:
+        runs = _instalments(tables, job_type, batches)
+    for streams in runs:
+        new_job().catch_up(streams)
+    return new_job().read()
+
+
+def _file_count(tables: Tables, feed: str) -> int:
+    if feed == "landing_files" and tables.landing:
+        return tables.drop_folder(EXPORT_FOLDER).listing.count()
+    return len(tables[feed].inputFiles()) if feed in tables.paths else 0
+
+
+def _instalments(tables: Tables, job_type: type[LiveJob], count: int) -> Iterator[Streams]:
+    """The same streams again and again, each time with one more instalment having arrived."""
+    spark, feeds = tables.spark, job_type.feeds
+    root = StoragePath(spark.sparkContext, scratch_folder(spark, "feeds"))
+    splits = (partial(_split, tables[f], feeds[f], f"{root}/due/{f}", count) for f in feeds)
     run_together(spark, *splits)
-    for number in range(instalments):
-        for name in job_type.feeds:
-            (feeds / f"due/{name}/{number}").rename(feeds / f"arrived/{name}/{number}")
-        streams = {n: watch_table(spark, n, f"{feeds}/arrived/{n}/*") for n in job_type.feeds}
-        job_type(tables, folder, **job_options).catch_up(streams)
-    return job_type(tables, folder, **job_options).read()
+    for number in range(count):
+        for feed in feeds:
+            (root / f"due/{feed}/{number}").rename(root / f"arrived/{feed}/{number}")
+        yield {feed: watch_table(spark, feed, f"{root}/arrived/{feed}/*") for feed in feeds}
 
 
-def _split(rows: DataFrame, folder: str, instalments: int) -> None:
-    """Write every row to one of several numbered folders, by when it arrived."""
+def _split(rows: DataFrame, columns: Sequence[str], folder: str, count: int) -> None:
+    """Write every row to one of ``count`` numbered folders, by when it arrived."""
     arrival = F.col("loaded_at" if "loaded_at" in rows.columns else "modified_at")
     first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
-    cuts = (
-        arrival >= instant(first + (last - first) * number / instalments) if first else F.lit(False)
-        for number in range(1, instalments)
-    )
+    first, last = first or datetime.max, last or datetime.max
+    moments = (first + (last - first) * number / count for number in range(1, count))
+    cuts = (arrival.isNotNull() & (arrival >= instant(moment)) for moment in moments)
     writes = (
-        partial(rows.where(reached & ~passed).write.parquet, f"{folder}/{number}")
+        partial(rows.where(reached & ~passed).select(*columns).write.parquet, f"{folder}/{number}")
         for number, (reached, passed) in enumerate(pairwise([F.lit(True), *cuts, F.lit(False)]))
     )
     run_together(rows.sparkSession, *writes)

@@ -17,6 +17,8 @@ from officepulse.sources.tables import Source, Tables
 from officepulse.streaming.backfill import backfill
 from officepulse.streaming.job import LiveJob, Streams, once_per_batch
 
+CHAT_IDENTITY = ("visitor_id", "engagement_id", "start_utc")
+
 RETURN_WINDOW = timedelta(hours=1)
 RETURNS = columns(
     visitor_id=TEXT, dropped_id=TEXT, dropped_start=TIME, return_id=TEXT, return_start=TIME
@@ -26,7 +28,7 @@ RETURNS = columns(
 class LatestChats(LiveJob):
     """Keeps each chat's row with the highest ``pk_id``, in whatever order its loads arrive."""
 
-    feeds = ("chat_records",)
+    feeds = {"chat_records": (*CHAT_IDENTITY, "pk_id", "skill", "answers", "loaded_at")}
 
     def __init__(self, tables: Tables, output: str):
         super().__init__(tables, output)
@@ -58,13 +60,14 @@ class LatestChats(LiveJob):
 
     def set_aside(self) -> DataFrame:
         """The rows that came without an engagement id."""
-        return self.spark.read.schema(SCHEMAS["chat_records"]).parquet(f"{self.output}/set_aside")
+        stored = self.spark.read.schema(SCHEMAS["chat_records"]).parquet(f"{self.output}/set_aside")
+        return stored.select(*self.feeds["chat_records"])
 
 
 class SlidingLoad(LiveJob):
     """Keeps the chats started and the longest wait per skill, for an hour every quarter hour."""
 
-    feeds = ("chat_records",)
+    feeds = {"chat_records": ("engagement_id", "start_utc", "skill", "chat_requested_time_utc")}
 
     def __init__(self, tables: Tables, output: str):
         super().__init__(tables, output)
@@ -100,18 +103,17 @@ class DroppedChatReturns(LiveJob):
     only with their neighbours in time, and its state is spread over all partitions.
     """
 
-    feeds = ("chat_records",)
+    feeds = {"chat_records": (*CHAT_IDENTITY, "chat_end_reason")}
 
     def writers(self, streams: Streams) -> dict[str, DataStreamWriter]:
-        identity = ["visitor_id", "engagement_id", "start_utc"]
-        chats = streams["chat_records"].dropna(subset=identity)
+        chats = streams["chat_records"].dropna(subset=CHAT_IDENTITY)
         hour = time_slot(F.col("start_utc"), int(RETURN_WINDOW.total_seconds()))
         dropped = (
             chats.where(F.col("chat_end_reason") == "Connection lost")
-            .select(*identity, F.explode(F.array(hour, hour + 1)))
+            .select(*CHAT_IDENTITY, F.explode(F.array(hour, hour + 1)))
             .toDF("visitor_id", "dropped_id", "dropped_start", "hour")
         )
-        later = chats.select(*identity, hour)
+        later = chats.select(*CHAT_IDENTITY, hour)
         returns = later.toDF("visitor_id", "return_id", "return_start", "hour")
         delay = F.col("return_start") - F.col("dropped_start")
         pairs = (

@@ -33,7 +33,7 @@ class ExportIngest(LiveJob):
     partitions of one sink, and so are committed together.
     """
 
-    feeds = ("landing_files",)
+    feeds = {"landing_files": ("file_path", "file_text")}
     static = ("report_rules",)
 
     def writers(self, streams: Streams) -> dict[str, DataStreamWriter]:

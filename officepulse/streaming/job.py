@@ -3,18 +3,18 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from officepulse.sources.drop_folder import ANY_FILE_AGE
+from officepulse.plans.exports.parsing import EXPORT_FOLDER
+from officepulse.sources.drop_folder import ANY_FILE_AGE, watch_folder
 from officepulse.sources.schemas import SCHEMAS
 from officepulse.sources.stored import Notes, StoredTable
 from officepulse.sources.tables import Tables
-from officepulse.workspace import parallelism
+from officepulse.workspace import default_setting, parallelism, scratch_for_block
 
 FILES_PER_BATCH = 10_000
 
@@ -22,13 +22,13 @@ Streams = Mapping[str, DataFrame]
 
 
 class LiveJob(ABC):
-    """A job that follows ``feeds`` and looks things up in ``static`` tables.
+    """A job that follows some columns of its ``feeds`` and looks things up in ``static`` tables.
 
     Its tables and progress are kept under ``output``. A job made with the same folder later on
     carries on from where this one stopped.
     """
 
-    feeds: ClassVar[tuple[str, ...]]
+    feeds: ClassVar[Mapping[str, Sequence[str]]]
     static: ClassVar[tuple[str, ...]] = ()
 
     def __init__(self, tables: Tables, output: str):
@@ -44,9 +44,21 @@ class LiveJob(ABC):
     def read(self) -> DataFrame:
         """The job's table as it stands."""
 
+    def source_streams(self, files_per_batch: int = FILES_PER_BATCH) -> Streams:
+        """Streams over the folders that the job's feeds are stored in."""
+
+        def watch(feed: str) -> DataFrame:
+            if feed == "landing_files" and self.tables.landing is not None:
+                return watch_folder(self.spark, self.tables.landing, EXPORT_FOLDER, files_per_batch)
+            return watch_table(self.spark, feed, self.tables.paths[feed], files_per_batch)
+
+        return {feed: watch(feed) for feed in self.feeds}
+
     def start(self, streams: Streams, **trigger: object) -> list[StreamingQuery]:
         """Start following the streams, with a trigger such as ``processingTime="5 minutes"``."""
-        with _state_partitions(self.spark, parallelism(self.spark)):
+        streams = {feed: streams[feed].select(*needed) for feed, needed in self.feeds.items()}
+        # A stream keeps the partition count it first starts with, and never coalesces it.
+        with default_setting(self.spark, "spark.sql.shuffle.partitions", parallelism(self.spark)):
             return [
                 writer.trigger(**trigger).start(checkpointLocation=f"{self.output}/progress/{name}")
                 for name, writer in self.writers(streams).items()
@@ -82,22 +94,10 @@ def once_per_batch(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch_id > table.notes().get("batch_id", -1):
-            change(batch, {"batch_id": batch_id})
+            with scratch_for_block(table.spark):
+                change(batch, {"batch_id": batch_id})
         else:
             # The batch still has to run, so that Spark's own state catches up with the table.
             batch.write.format("noop").mode("append").save()
 
     return apply
-
-
-@contextmanager
-def _state_partitions(spark: SparkSession, partitions: int) -> Iterator[None]:
-    """A stream keeps the partition count it first starts with, and never coalesces it."""
-    setting = "spark.sql.shuffle.partitions"
-    was_unset = spark.conf.get(setting, None) is None
-    spark.conf.set(setting, partitions)
-    try:
-        yield
-    finally:
-        if was_unset:
-            spark.conf.unset(setting)

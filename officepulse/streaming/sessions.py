@@ -18,6 +18,7 @@ from officepulse.operators.sessions import with_sessions
 from officepulse.sources.stored import KeyedTable, Notes, StoredTable
 from officepulse.sources.tables import Source, Tables
 from officepulse.streaming.backfill import backfill
+from officepulse.streaming.chats import CHAT_IDENTITY
 from officepulse.streaming.job import LiveJob, Streams, once_per_batch
 from officepulse.workspace import materialize_measured
 
@@ -41,7 +42,7 @@ def visits(chats: DataFrame) -> DataFrame:
 class VisitorSessions(LiveJob):
     """Keeps every visitor's sessions in ``<output>/sessions``, and the chats behind them."""
 
-    feeds = ("chat_records",)
+    feeds = {"chat_records": (*CHAT_IDENTITY, "skill")}
 
     def __init__(self, tables: Tables, output: str):
         super().__init__(tables, output)
@@ -49,8 +50,7 @@ class VisitorSessions(LiveJob):
         self._sessions = KeyedTable(self.spark, f"{output}/sessions", _SESSION[::-1])
 
     def writers(self, streams: Streams) -> dict[str, DataStreamWriter]:
-        identity = ["visitor_id", "engagement_id", "start_utc"]
-        chats = streams["chat_records"].dropna(subset=identity).select(*identity, "skill")
+        chats = streams["chat_records"].dropna(subset=CHAT_IDENTITY)
 
         def apply(batch: DataFrame, batch_id: int) -> None:
             once_per_batch(self._sessions, self._regroup)(batch, batch_id)

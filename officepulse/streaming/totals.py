@@ -17,19 +17,25 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from officepulse.functions.dates import to_day
 from officepulse.functions.statistics import totals
-from officepulse.operators.shaping import union_drifting
+from officepulse.operators.shaping import conform, union_drifting
 from officepulse.plans.directory.groups import GROUP_TABLES, office_days
 from officepulse.plans.email.service_levels import closed_date, service_flags
 from officepulse.plans.email.tasks import (
     CASE_LOOKUPS,
+    TASK_COLUMNS,
     email_rows,
     has_real_code,
     is_completed,
     with_assignee,
 )
+from officepulse.plans.joint.feeds import FEED_DAYS
 from officepulse.plans.joint.record import OFFICE_DAY, office_activity
-from officepulse.plans.joint.refresh import FEED_DAYS
-from officepulse.plans.phone.calls import CALL_MEASURES, headline_calls, phone_call_buckets
+from officepulse.plans.phone.calls import (
+    CALL_MEASURES,
+    PHONE_COLUMNS,
+    headline_calls,
+    phone_call_buckets,
+)
 from officepulse.sources.schemas import SCHEMAS
 from officepulse.sources.stored import KeyedTable, Notes
 from officepulse.sources.tables import Source, Tables
@@ -37,6 +43,8 @@ from officepulse.streaming.backfill import backfill
 from officepulse.streaming.job import LiveJob, Streams, once_per_batch
 from officepulse.workspace import materialize_measured
 
+CHAT_COLUMNS = ("chat_date", "lca", "source_view", "chats")
+
 
 class DailyTotals(LiveJob):
     """Keeps totals per ``keys``, of which the first is the day, in ``<output>/totals``."""
@@ -67,20 +75,20 @@ class DailyTotals(LiveJob):
         return dated.withColumns({"feed": F.lit(feed), "day": to_day(FEED_DAYS[feed])})
 
     def _add(self, batch: DataFrame, notes: Notes) -> None:
-        # Reading the batch back in the job's own session gives its joins adaptive execution.
-        rows, seen = materialize_measured(batch, self.spark, days=F.collect_set("day"))
-        feeds = {
-            feed: rows.where(F.col("feed") == feed).select(*SCHEMAS[feed].names)
-            for feed in self.feeds
-        }
-        increments = self.increments(self.tables.replacing(**feeds), seen["days"])
-        self._table.add(increments, seen["days"], notes)
+        if "tasks" in self.feeds:
+            # A stateful batch must run just once, and has no adaptive execution in its own session.
+            batch, seen = materialize_measured(batch, self.spark, days=F.collect_set("day"))
+            days = seen["days"]
+        else:
+            days = [row.day for row in batch.select("day").distinct().collect()]
+        feeds = {f: conform(batch.where(F.col("feed") == f), SCHEMAS[f]) for f in self.feeds}
+        self._table.add(self.increments(self.tables.replacing(**feeds), days), days, notes)
 
 
 class JointActivity(DailyTotals):
     """Each office's daily headline calls, emails and chats, from all three feeds."""
 
-    feeds = ("phone_daily", "chat_daily", "tasks")
+    feeds = {"phone_daily": PHONE_COLUMNS, "chat_daily": CHAT_COLUMNS, "tasks": TASK_COLUMNS}
     static = ("offices", "report_rules", *CASE_LOOKUPS)
     keys = ("answered_date", "office_id")
 
@@ -92,7 +100,7 @@ class JointActivity(DailyTotals):
 class GroupCalls(DailyTotals):
     """Each service group's eight daily call counts, by the group on the day of the call."""
 
-    feeds = ("phone_daily",)
+    feeds = {"phone_daily": PHONE_COLUMNS}
     static = GROUP_TABLES
     keys = ("answered_date", "service_group")
 
@@ -104,7 +112,7 @@ class GroupCalls(DailyTotals):
 class EmailServiceLevels(DailyTotals):
     """Each office code's daily emails and service-level hits, every task counting once."""
 
-    feeds = ("tasks",)
+    feeds = {"tasks": TASK_COLUMNS}
     static = CASE_LOOKUPS
     keys = ("closed_date", "member_number")
 

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from pathlib import Path
 from typing import Any, TypeVar
@@ -19,6 +21,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 Result = TypeVar("Result")
 
+_block_folder: ContextVar[StoragePath | None] = ContextVar("block_folder", default=None)
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside this application's own process, as on a laptop."""
@@ -27,17 +31,33 @@ def runs_in_one_process(spark: SparkSession) -> bool:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new path under ``spark.checkpoint.dir`` that lasts until the application ends.
+    """A new path under ``spark.checkpoint.dir`` that lasts until the application ends."""
+    return f"{_block_folder.get() or _scratch_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_for_block(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space that this thread takes inside the block as soon as the block ends."""
+    with _scratch_root(spark).short_lived_child("block") as folder:
+        token = _block_folder.set(folder)
+        try:
+            yield
+        finally:
+            _block_folder.reset(token)
+
 
-    Only a single-process session may leave the setting unset: on a cluster, a machine's own
-    temporary folder is invisible to other executors and is lost with the machine.
+def _scratch_root(spark: SparkSession) -> StoragePath:
+    """Only a single-process session may leave the shared folder unset.
+
+    On a cluster, a machine's own temporary folder is invisible to the other executors and is lost
+    with the machine.
     """
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
         if not runs_in_one_process(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         shared = f"file:{Path(tempfile.gettempdir()).as_posix()}"
-    return f"{_application_folder(spark.sparkContext, shared)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    return _application_folder(spark.sparkContext, shared)
 
 
 @cache
@@ -78,13 +98,26 @@ def parallelism(spark: SparkSession) -> int:
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Hash rows over the whole cluster ahead of a step that multiplies them.
+    """Deal rows out over the cluster, by ``keys`` if given, ahead of a step that multiplies them.
 
     Adaptive execution sizes tasks by their input, so it would leave such a step to a few tasks.
     """
     return rows.repartition(parallelism(rows.sparkSession), *keys)
 
 
+@contextmanager
+def default_setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
+    """Give a setting a value for the length of a block, unless the session has set it itself."""
+    if spark.conf.get(name, None) is not None:
+        yield
+        return
+    spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions side by side, and return their results in order."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:

@@ -52,12 +52,6 @@ def answers_for(answer_field: str, rules: ReportRules) -> Column:
     return in_order["answer"]
 
 
-def merged_answer(answer_field: str, rules: ReportRules) -> Column:
-    """A field's answers glued together without a separator, before they are cut to its width."""
-    text = F.concat_ws("", answers_for(answer_field, rules))
-    return format_postcode(text) if answer_field == "postcode" else text
-
-
 def compact_upper(text: Column) -> Column:
     """Text in upper case and without spaces; other white space stays."""
     return F.replace(F.upper(text), F.lit(" "))
@@ -84,8 +78,10 @@ def blank_missing(text: Column) -> Column:
 
 
 def cleaned_answer(answer_field: str, rules: ReportRules) -> Column:
-    """One standard field, from the ``answers`` column of question and answer pairs. Never null."""
-    text = merged_answer(answer_field, rules)
+    """One standard field: its answers glued together, formatted and cut. Never null."""
+    text = F.concat_ws("", answers_for(answer_field, rules))
+    if answer_field == "postcode":
+        text = format_postcode(text)
     return blank_missing(truncate(text, ANSWER_WIDTHS[answer_field])).alias(answer_field)
 
 

@@ -78,14 +78,10 @@ def subtree_totals(nodes: DataFrame, weights: Sequence[str]) -> DataFrame:
         if seen["open"] == 0 or (seen["fed"] == before and seen["unsettled"] == 0):
             break
         before = seen["fed"]
-    cycles = sums.groupBy("cycle").agg(*(F.sum(w).alias(f"cycle_{w}") for w in weights))
+    cycles = sums.groupBy("cycle").agg(*(F.sum(w).alias(f"subtree_{w}") for w in weights))
     on_cycle = F.col("fed") & F.col("up").isNotNull()
-    placed = sums.withColumn("cycle", F.when(on_cycle, F.col("cycle")))
-    return lookup(placed, cycles, "cycle", "left").select(
-        "id",
-        *weights,
-        *(F.coalesce(f"cycle_{w}", f"subtree_{w}").alias(f"subtree_{w}") for w in weights),
-    )
+    shared = lookup(sums.where(on_cycle).select("id", *weights, "cycle"), cycles, "cycle")
+    return sums.where(~on_cycle).select(*shared.columns).union(shared).drop("cycle")
 
 
 def _sum_twice_as_deep(sums: DataFrame, weights: Sequence[str]) -> DataFrame:

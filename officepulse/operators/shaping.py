@@ -6,12 +6,13 @@ from collections.abc import Collection, Iterable, Sequence
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from officepulse.functions.literals import constant, is_one_of
 from officepulse.functions.statistics import totals
+from officepulse.operators.joins import lookup
 from officepulse.workspace import spread
 
 _NUMBERS_PER_BLOCK = 10_000
@@ -70,8 +71,8 @@ def rows_before_marker(
 
     Positions must be consecutive. A sheet without a marker gives no rows.
     """
-    marker = F.min(F.when(is_marker, F.col(position))).over(Window.partitionBy(*sheet))
-    marked = records.withColumn("_marker", marker)
+    markers = records.where(is_marker).groupBy(*sheet).agg(F.min(position).alias("_marker"))
+    marked = lookup(records, markers, sheet)
     return marked.where(F.col(position) < F.col("_marker") - gap).drop("_marker")
 
 

@@ -5,12 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from officepulse.functions.answers import ANSWER_WIDTHS, answers_for, cleaned_answers, merged_answer
+from officepulse.functions.answers import (
+    ANSWER_WIDTHS,
+    answers_for,
+    cleaned_answers,
+    format_postcode,
+)
 from officepulse.functions.dates import start_of
+from officepulse.functions.literals import constant
 from officepulse.operators.joins import lookup
 from officepulse.operators.ranking import last_per_key, preview, top_per_group
 from officepulse.operators.shaping import search
 from officepulse.sources.tables import Source, Tables, open_tables
+from officepulse.workspace import widened
 
 ARCHIVE_TABLES = ("chat_records", "report_rules")
 
@@ -29,6 +36,11 @@ def latest_chats(tables: Tables, *columns: Column | str) -> DataFrame:
     return last_per_key(narrow, ["engagement_id"], "pk_id")
 
 
+def for_text_work(tables: Tables) -> Tables:
+    """The same sources with the archive on all cores, for a report that parses every transcript."""
+    return tables.replacing(chat_records=widened(tables["chat_records"]))
+
+
 def chat_month() -> Column:
     """The first day of the month in which a chat started."""
     return start_of("month", "start_utc").alias("month_start")
@@ -37,7 +49,8 @@ def chat_month() -> Column:
 def chat_answer_cleanup(spark: SparkSession, source: Source) -> DataFrame:
     """The eight standard answer fields of every archived row, cleaned by today's rules."""
     tables = open_tables(spark, source, *ARCHIVE_TABLES)
-    return tables["chat_records"].select("pk_id", "engagement_id", *cleaned_answers(tables.rules))
+    records = widened(tables["chat_records"])
+    return records.select("pk_id", "engagement_id", *cleaned_answers(tables.rules))
 
 
 def chat_answer_losses(spark: SparkSession, source: Source) -> DataFrame:
@@ -47,18 +60,20 @@ def chat_answer_losses(spark: SparkSession, source: Source) -> DataFrame:
     ``truncated`` those cut to the field's width, which loses ``lost_characters``.
     """
     tables = open_tables(spark, source, *ARCHIVE_TABLES)
-    fields = (
-        F.struct(
-            F.lit(field).alias("field"),
-            F.array_size(answers_for(field, tables.rules)).alias("parts"),
-            (F.length(merged_answer(field, tables.rules)) - width).alias("excess"),
-        )
-        for field, width in ANSWER_WIDTHS.items()
+    given = (answers_for(field, tables.rules).alias(field) for field in ANSWER_WIDTHS)
+    text = F.concat_ws("", "parts")
+    merged = F.when(F.col("field") == "postcode", format_postcode(text)).otherwise(text)
+    width = constant(ANSWER_WIDTHS, "map<string,int>")[F.col("field")]
+    answered = (
+        widened(tables["chat_records"])
+        .select(*given)
+        .unpivot([], list(ANSWER_WIDTHS), "field", "parts")
+        .where(F.array_size("parts") > 0)
+        .withColumn("excess", F.length(merged) - width)
     )
-    answered = tables["chat_records"].select(F.inline(F.array(*fields))).where(F.col("parts") > 0)
     return answered.groupBy("field").agg(
         F.count("*").alias("answered"),
-        F.count_if(F.col("parts") > 1).alias("glued"),
+        F.count_if(F.array_size("parts") > 1).alias("glued"),
         F.count_if(F.col("excess") > 0).alias("truncated"),
         F.sum(F.greatest("excess", F.lit(0))).alias("lost_characters"),
     )

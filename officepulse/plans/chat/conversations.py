@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from officepulse.functions.transcripts import reply_delays, seconds_into_chat, split_messages
-from officepulse.plans.chat.archive import latest_chats
+from officepulse.plans.chat.archive import for_text_work, latest_chats
 from officepulse.sources.tables import Source, open_tables
 
 
@@ -33,7 +33,7 @@ def chat_reply_times(spark: SparkSession, source: Source) -> DataFrame:
     """Per office and skill, how long a visitor waits from first writing to the adviser's reply."""
     delays = reply_delays(F.col("transcript")).alias("delays")
     return (
-        latest_chats(open_tables(spark, source), "agent_group", "skill", delays)
+        latest_chats(for_text_work(open_tables(spark, source)), "agent_group", "skill", delays)
         .where(F.col("delays.replies") > 0)
         .groupBy("agent_group", "skill")
         .agg(

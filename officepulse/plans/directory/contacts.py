@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from officepulse.functions.text import clean_name
 from officepulse.operators.joins import missing_from
 from officepulse.operators.shaping import rows_before_marker, union_drifting
-from officepulse.sources.delimited import cell_at, position_of, read_records
 from officepulse.sources.outputs import deliver_table, deliver_text
+from officepulse.sources.records import cell_at, position_of, read_records
 from officepulse.sources.tables import Source, open_tables
 from officepulse.workspace import materialize, output_folder
 

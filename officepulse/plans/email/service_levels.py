@@ -58,7 +58,7 @@ def email_sla_extract(spark: SparkSession, source: Source, output: str | None =
     """
     tables = open_tables(spark, source, *CASE_TABLES)
     closed = (
-        email_rows(tables)
+        email_rows(tables["tasks"], tables)
         .where(is_completed())
         .select("user_id", "list_copies", *service_flags(), closed_date())
         .dropna()
@@ -79,7 +79,13 @@ def email_location_daily(spark: SparkSession, source: Source) -> DataFrame:
     An email counts once, but its hits count once per combination of repeated rows.
     """
     tables = open_tables(spark, source, *CASE_TABLES)
-    per_user = (
+    placed = with_assignee(_completed_per_user(tables), tables)
+    return placed.groupBy("closed_date", "location_name", "member_number").agg(*_linked_totals())
+
+
+def _completed_per_user(tables: Tables) -> DataFrame:
+    """Summing per user and day before any join leaves a shared triage login one row a day."""
+    return (
         distinct_emails(tables, is_completed(), "user_id", closed_date(), *service_flags())
         .groupBy("user_id", "closed_date")
         .agg(
@@ -87,15 +93,12 @@ def email_location_daily(spark: SparkSession, source: Source) -> DataFrame:
             *(F.sum(F.col(flag) * F.col("copies")).alias(flag) for flag in SERVICE_FLAGS),
         )
     )
+
+
+def _linked_totals() -> list[Column]:
     link_copies = F.coalesce("link_copies", F.lit(1))
-    return (
-        with_assignee(per_user, tables)
-        .groupBy("closed_date", "location_name", "member_number")
-        .agg(
-            F.sum("number_of_emails").alias("number_of_emails"),
-            *(F.sum(F.col(flag) * link_copies).alias(flag) for flag in SERVICE_FLAGS),
-        )
-    )
+    hits = (F.sum(F.col(flag) * link_copies).alias(flag) for flag in SERVICE_FLAGS)
+    return [F.sum("number_of_emails").alias("number_of_emails"), *hits]
 
 
 def office_routes(rules: ReportRules) -> Column:
@@ -113,18 +116,21 @@ def location_routes(rules: ReportRules) -> Column:
 
 
 def emails_credited_to_offices(tables: Tables) -> DataFrame:
-    """The email measures per office, day and location; an office's rows are not yet added up.
+    """The email measures per office, day and route; an office's rows are not yet added up.
 
-    Offices and locations each list their routes, by code or by name, and meet in one equi-join.
+    Offices and assignees each list their routes, by code or by name, and meet in one equi-join.
     """
-    daily = email_location_daily(tables.spark, tables).where(F.col("closed_date").isNotNull())
-    routed = daily.select(
-        F.explode(location_routes(tables.rules)).alias("route"),
-        F.col("closed_date").alias("answered_date"),
-        *(F.col(summed).alias(measure) for measure, summed in EMAIL_MEASURES.items()),
+    senders = assignees(tables).select(
+        "user_id", "link_copies", F.explode(location_routes(tables.rules)).alias("route")
+    )
+    per_route = (
+        lookup(_completed_per_user(tables).where(F.isnotnull("closed_date")), senders, "user_id")
+        .groupBy("route", F.col("closed_date").alias("answered_date"))
+        .agg(*_linked_totals())
+        .withColumnsRenamed({summed: measure for measure, summed in EMAIL_MEASURES.items()})
     )
     route = F.explode(office_routes(tables.rules)).alias("route")
-    return lookup(routed, tables["offices"].select("office_id", route), "route").drop("route")
+    return lookup(per_route, tables["offices"].select("office_id", route), "route").drop("route")
 
 
 def email_office_measures(spark: SparkSession, source: Source) -> DataFrame:

@@ -6,10 +6,13 @@ can either ignore them or multiply by them as a plain SQL join would.
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from officepulse.functions.dates import working_days
+from officepulse.functions.literals import constant
 from officepulse.operators.joins import lookup
 from officepulse.sources.tables import Tables
 
@@ -38,19 +41,23 @@ def has_real_code(tables: Tables) -> Column:
     return F.col("member_number") != tables.conventions.placeholder_code
 
 
-def email_lists(tables: Tables) -> DataFrame:
-    """One row per ``task_list_id`` that holds emails, with its number of ``list_copies``."""
-    return (
-        tables["task_lists"]
-        .where(F.col("title") == tables.conventions.email_list_title)
-        .groupBy(F.col("id").alias("task_list_id"))
-        .agg(F.count("*").alias("list_copies"))
-    )
-
+def email_rows(tasks: DataFrame, tables: Tables) -> DataFrame:
+    """The task rows on an email list, copies included, with the ``list_copies`` of that list.
 
-def email_rows(tables: Tables) -> DataFrame:
-    """The task rows on an email list, copies included, with the ``list_copies`` of that list."""
-    return lookup(tables["tasks"], email_lists(tables), "task_list_id")
+    The usual handful of lists becomes a filter that reaches the scan. Only many lists are joined.
+    """
+    if tables.email_list_rows is None:
+        lists = (
+            tables["task_lists"]
+            .where(F.col("title") == tables.conventions.email_list_title)
+            .groupBy(F.col("id").alias("task_list_id"))
+            .agg(F.count("*").alias("list_copies"))
+        )
+        return lookup(tasks, lists, "task_list_id")
+    copies = Counter(tables.email_list_rows)
+    ids, counts = (constant(list(part), "array<bigint>") for part in (copies, copies.values()))
+    on_list = tasks.where(F.col("task_list_id").isin(list(copies)))
+    return on_list.withColumn("list_copies", F.map_from_arrays(ids, counts)[F.col("task_list_id")])
 
 
 def distinct_emails(tables: Tables, condition: Column, *columns: Column | str) -> DataFrame:
@@ -58,7 +65,7 @@ def distinct_emails(tables: Tables, condition: Column, *columns: Column | str) -
 
     Only the columns asked for are shuffled, and by task id, which spreads evenly.
     """
-    emails = email_rows(tables).where(condition)
+    emails = email_rows(tables["tasks"], tables).where(condition)
     return emails.groupBy("id", *columns).agg(F.sum("list_copies").alias("copies"))
 
 

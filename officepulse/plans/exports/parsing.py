@@ -14,7 +14,7 @@ from officepulse.functions.literals import TEXTS, constant
 from officepulse.functions.statistics import total
 from officepulse.operators.shaping import blank_key, evaluated_once
 from officepulse.rules import ReportRules
-from officepulse.sources.delimited import cell_at, position_of, read_records
+from officepulse.sources.records import TextFiles, cell_at, position_of, read_records
 from officepulse.sources.schemas import CHAT_CORE_HEADERS
 from officepulse.sources.tables import Tables
 from officepulse.workspace import materialize
@@ -47,8 +47,8 @@ class ParsedExports:
         return cls.from_files(tables.drop_folder(EXPORT_FOLDER).read(), tables.rules)
 
     @classmethod
-    def from_files(cls, files: DataFrame, rules: ReportRules) -> ParsedExports:
-        """Parse rows of ``file_path`` and ``file_text`` in one pass, without a shuffle."""
+    def from_files(cls, files: TextFiles, rules: ReportRules) -> ParsedExports:
+        """Parse and validate some files, each by its own header."""
         placed = constant(sorted({*DECLARED_HEADERS.values()} - {*rules.answer_fields}), TEXTS)
         others = F.transform("header", lambda name, at: F.when(~F.array_contains(placed, name), at))
         records = read_records(

@@ -14,7 +14,7 @@ from officepulse.functions.literals import TEXTS, constant
 from officepulse.functions.text import words
 from officepulse.functions.transcripts import visitor_messages
 from officepulse.periods import HOLDOUT_START
-from officepulse.plans.chat.archive import latest_chats
+from officepulse.plans.chat.archive import for_text_work, latest_chats
 from officepulse.plans.models.evaluation import before, fit_and_store
 from officepulse.sources.outputs import deliver_figures, deliver_table
 from officepulse.sources.tables import Source, open_tables
@@ -31,14 +31,12 @@ def chat_skill_routing(
     Delivers ``<output>/model``, the ``predictions`` and their ``quality``. Chats in which the
     visitor wrote nothing are left out. With nothing to learn from, every prediction is null.
     """
-    folder = output_folder(spark, output)
+    tables, folder = for_text_work(open_tables(spark, source)), output_folder(spark, output)
     opening = F.get(visitor_messages(F.col("transcript")), 0).alias("opening")
     earlier = before("start_utc", since).alias("earlier")
     is_training = F.col("earlier") & F.col("skill").isNotNull()
     chats, seen = materialize_measured(
-        latest_chats(open_tables(spark, source), "skill", earlier, opening).dropna(
-            subset=["earlier", "opening"]
-        ),
+        latest_chats(tables, "skill", earlier, opening).dropna(subset=["earlier", "opening"]),
         examples=F.count_if(is_training),
     )
     chats = chats.withColumn("words", F.array_distinct(words(F.col("opening"))))

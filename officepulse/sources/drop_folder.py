@@ -1,14 +1,10 @@
-"""Folders into which other systems drop text files, read as one row per file.
-
-The files have preambles and line breaks inside quoted cells, so none can be split; the work
-spreads over the cluster file by file.
-"""
+"""Folders into which other systems drop text files."""
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -16,9 +12,10 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from officepulse.sources.records import TextFiles
 from officepulse.sources.schemas import NUMBER, TEXT, TIME, columns
 from officepulse.sources.storage import StoragePath, escape_pattern
-from officepulse.workspace import default_setting, materialize, parallelism, scratch_folder
+from officepulse.workspace import default_setting, materialize_measured, parallelism, scratch_folder
 
 LISTING = columns(file_path=TEXT, stored_name=TEXT, size=NUMBER, modified_at=TIME)
 
@@ -44,70 +41,87 @@ class DropFolder:
         name: the folder's own name, with which every ``file_path`` starts.
         location: where the folder is stored.
         listing: one row per file: ``file_path``, ``stored_name``, ``size`` and ``modified_at``.
+        largest: the size of the largest file.
         encoded_names: whether stored names are percent-encoded.
+        whole_file_bytes: the size above which a file is read by several tasks instead of one.
     """
 
     name: str
     location: str
     listing: DataFrame
+    largest: int
     encoded_names: bool = False
+    whole_file_bytes: int = 32 * 2**20
 
     @classmethod
     def open(cls, spark: SparkSession, root: str, name: str) -> DropFolder:
         """An existing folder. Names starting with ``_`` or ``.`` count as unfinished uploads."""
         folder = StoragePath(spark.sparkContext, root) / name
-        entries = [
-            dict(zip(LISTING.names, (f"{name}/{entry.name}", *entry)))
-            for entry in folder.files()
-            if not entry.name.startswith(("_", "."))
-        ]
-        rows = pa.Table.from_pylist(entries) if entries else []
-        return cls(name, str(folder), spark.createDataFrame(rows, LISTING))
+        entries = [entry for entry in folder.files() if not entry.name.startswith(("_", "."))]
+        rows = [dict(zip(LISTING.names, (f"{name}/{entry.name}", *entry))) for entry in entries]
+        listing = spark.createDataFrame(pa.Table.from_pylist(rows) if rows else [], LISTING)
+        return cls(name, str(folder), listing, max((entry.size for entry in entries), default=0))
 
     @classmethod
     def unpack(cls, landing_files: DataFrame, name: str) -> DropFolder:
         """Lay out one folder of a table of files in shared scratch space, from the executors."""
-        spark = landing_files.sparkSession
-        folder = f"{scratch_folder(spark, 'landing')}/{name}"
+        folder = f"{scratch_folder(landing_files.sparkSession, 'landing')}/{name}"
         files = landing_files.where(F.col("file_path").startswith(f"{name}/"))
-        written = materialize(files.mapInArrow(_file_writer(folder), LISTING))
-        return cls(name, folder, written.where(directly_in(F.col("file_path"), name)), True)
-
-    def read(self) -> DataFrame:
-        """``file_path`` and ``file_text`` of every file."""
-        present = StoragePath(self.listing.sparkSession.sparkContext, self.location).exists()
-        return self._read([self.location] if present else [], F.col("size") == 0)
-
-    def read_only(self, files: Sequence[Row]) -> DataFrame:
-        """Like :meth:`read` for some rows of the listing, without opening any other file."""
+        written = files.mapInArrow(_file_writer(folder), LISTING)
+        listing, seen = materialize_measured(
+            written.where(directly_in(F.col("file_path"), name)), largest=F.max("size")
+        )
+        return cls(name, folder, listing, seen["largest"] or 0, encoded_names=True)
+
+    def read(self) -> TextFiles:
+        """The contents of every file."""
+        return self._read([self.location] if self.largest else [], F.col("size") == 0)
+
+    def read_only(self, files: Sequence[Row]) -> TextFiles:
+        """The contents of some files of the listing, without opening any other."""
         spark = self.listing.sparkSession
         paths = [f"{self.location}/{file.stored_name}" for file in files]
         empty = F.col("file_path").isin([file.file_path for file in files if file.size == 0])
+        chosen = replace(self, largest=max((file.size for file in files), default=0))
         with default_setting(spark, _LISTING_TASKS, parallelism(spark)):
-            return self._read(paths, empty)
+            return chosen._read(paths, empty)
 
-    def _read(self, paths: Sequence[str], is_empty: Column) -> DataFrame:
+    def _read(self, paths: Sequence[str], is_empty: Column) -> TextFiles:
+        spark, patterns = self.listing.sparkSession, [escape_pattern(path) for path in paths]
+        file_path = _file_path(self.name, self.encoded_names)
+        is_large = F.col("_metadata.file_size") > self.whole_file_bytes
+        binary = spark.read.format("binaryFile").schema(_BINARY_FILE_SCHEMA).load(patterns)
         # Spark's file sources pass over empty files, but an audit has to show them.
-        empty = self.listing.where(is_empty).select("file_path", F.lit("").alias("file_text"))
-        reader = self.listing.sparkSession.read.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-        binary = reader.load([escape_pattern(path) for path in paths])
-        return _as_texts(binary, self.name, self.encoded_names).unionByName(empty)
+        empty = self.listing.where(is_empty).select("file_path", F.lit(""))
+        whole = binary.where(~is_large).select(file_path, _file_text()).union(empty)
+        if self.largest <= self.whole_file_bytes:
+            return TextFiles(whole)
+        large = spark.read.text(patterns, lineSep="\n").where(is_large)
+        lines = large.select(
+            file_path,
+            F.col("value").alias("line"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("order"),
+        )
+        return TextFiles(whole, lines)
 
 
 def watch_folder(spark: SparkSession, root: str, name: str, files_per_batch: int) -> DataFrame:
     """A stream of ``file_path`` and ``file_text`` for each non-empty file arriving in a folder."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
-    return _as_texts(reader.load(f"{root}/{name}"), name, encoded_names=False)
+    return reader.load(f"{root}/{name}").select(_file_path(name), _file_text())
 
 
-def _as_texts(binary: DataFrame, folder: str, encoded_names: bool) -> DataFrame:
-    stored_name = F.substring_index("path", "/", -1)
+def _file_path(folder: str, encoded_names: bool = False) -> Column:
+    """Spark gives a file's name as part of a URL, in which a plus sign stands for itself."""
+    stored_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     file_name = F.url_decode(stored_name) if encoded_names else stored_name
-    return binary.select(
-        F.concat(F.lit(f"{folder}/"), file_name).alias("file_path"),
-        F.col("content").cast("string").alias("file_text"),
-    )
+    return F.concat(F.lit(f"{folder}/"), file_name).alias("file_path")
+
+
+def _file_text() -> Column:
+    return F.col("content").cast("string").alias("file_text")
 
 
 def _file_writer(folder: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

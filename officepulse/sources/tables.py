@@ -5,9 +5,10 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from officepulse.operators.shaping import conform
 from officepulse.rules import Conventions, ReportRules
@@ -16,6 +17,8 @@ from officepulse.sources.schemas import SCHEMAS
 from officepulse.sources.storage import escape_pattern
 from officepulse.workspace import run_together
 
+MAX_EMAIL_LIST_ROWS = 100
+
 
 class MissingColumns(ValueError):
     """A source table lacks columns that its schema declares."""
@@ -49,12 +52,15 @@ class Tables:
 
     def replacing(self, **frames: DataFrame) -> Tables:
         """The same sources with some tables given as DataFrames, such as database reads."""
-        return replace(
+        other = replace(
             self,
             load=lambda name: frames[name] if name in frames else self[name],
             known_rules=None if "report_rules" in frames else self.known_rules,
             paths={name: path for name, path in self.paths.items() if name not in frames},
         )
+        if "task_lists" not in frames and "email_list_rows" in vars(self):
+            other.email_list_rows = self.email_list_rows
+        return other
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
@@ -72,12 +78,21 @@ class Tables:
             self.known_rules = ReportRules.from_table(self["report_rules"])
         return self.known_rules
 
+    @cached_property
+    def email_list_rows(self) -> list[int] | None:
+        """The id of each ``task_lists`` row that holds emails; ``None`` if there are very many."""
+        lists = self["task_lists"].where(F.col("title") == self.conventions.email_list_title)
+        rows = lists.select("id").take(MAX_EMAIL_LIST_ROWS + 1)
+        return [row.id for row in rows] if len(rows) <= MAX_EMAIL_LIST_ROWS else None
+
     def require(self, *names: str) -> Tables:
         """Open and check the named tables now, so a job fails before it has written anything."""
 
         def prepare(name: str) -> object:
             if name == "landing_files" and self.landing is not None:
                 return self.landing
+            if name == "task_lists":
+                return self.email_list_rows
             return self.rules if name == "report_rules" else self[name]
 
         run_together(self.spark, *(partial(prepare, name) for name in dict.fromkeys(names)))

@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from officepulse.functions.dates import working_days
-from officepulse.operators.joins import lookup
 from officepulse.periods import RUN_DAY
 from officepulse.plans.email.tasks import (
     CASE_LOOKUPS,
     TARGET_DAYS,
     TASK_COLUMNS,
     email_age,
-    email_lists,
+    email_rows,
     is_completed,
     with_assignee,
 )
@@ -43,14 +42,13 @@ class BreachAlerts(LiveJob):
     def writers(self, streams: Streams) -> dict[str, DataStreamWriter]:
         unfinished = F.col("task_status").isin(*UNFINISHED_STATUSES)
         age_so_far = working_days("created_at", F.lit(self._run_day))
-        # Only late tasks are remembered, which keeps the state small.
+        # Only late emails are remembered, which keeps the state small.
         late = (
-            streams["tasks"]
+            email_rows(streams["tasks"], self.tables)
             .select(
                 F.col("id").alias("task_id"),
                 F.when(is_completed(), "closed_late").otherwise("overdue").alias("alert"),
                 F.when(is_completed(), email_age()).when(unfinished, age_so_far).alias("age_days"),
-                "task_list_id",
                 "user_id",
             )
             .where(F.col("age_days") > TARGET_DAYS)
@@ -62,8 +60,7 @@ class BreachAlerts(LiveJob):
         return self._table.read()
 
     def _raise(self, late: DataFrame, notes: Notes) -> None:
-        emails = lookup(materialize(late, self.spark), email_lists(self.tables), "task_list_id")
-        alerts = with_assignee(emails, self.tables)
+        alerts = with_assignee(materialize(late, self.spark), self.tables)
         self._table.append(alerts.select("task_id", "alert", "age_days", "member_number"), notes)
 
 

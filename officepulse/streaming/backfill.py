@@ -7,7 +7,7 @@ from datetime import datetime
 from functools import partial
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from officepulse.functions.dates import instant
@@ -15,7 +15,7 @@ from officepulse.plans.exports.parsing import EXPORT_FOLDER
 from officepulse.sources.storage import StoragePath
 from officepulse.sources.tables import Source, Tables, open_tables
 from officepulse.streaming.job import FILES_PER_BATCH, LiveJob, Streams, watch_table
-from officepulse.workspace import output_folder, run_together, scratch_folder
+from officepulse.workspace import output_folder, run_together, scratch_folder, widened
 
 MIN_BATCHES = 3
 
@@ -74,8 +74,12 @@ def _split(rows: DataFrame, columns: Sequence[str], folder: str, count: int) ->
     first, last = first or datetime.max, last or datetime.max
     moments = (first + (last - first) * number / count for number in range(1, count))
     cuts = (arrival.isNotNull() & (arrival >= instant(moment)) for moment in moments)
-    writes = (
-        partial(rows.where(reached & ~passed).select(*columns).write.parquet, f"{folder}/{number}")
-        for number, (reached, passed) in enumerate(pairwise([F.lit(True), *cuts, F.lit(False)]))
-    )
-    run_together(rows.sparkSession, *writes)
+
+    def write(number: int, reached: Column, passed: Column) -> None:
+        instalment = rows.where(reached & ~passed).select(*columns)
+        if "file_text" in columns:
+            instalment = widened(instalment)
+        instalment.write.parquet(f"{folder}/{number}")
+
+    bounds = enumerate(pairwise([F.lit(True), *cuts, F.lit(False)]))
+    run_together(rows.sparkSession, *(partial(write, number, *span) for number, span in bounds))

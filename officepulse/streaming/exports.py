@@ -11,6 +11,7 @@ from officepulse.functions.answers import ANSWER_WIDTHS, cleaned_answers
 from officepulse.operators.shaping import blank_key
 from officepulse.plans.exports.parsing import EXPORT_FOLDER, TIME_FAULTS, ParsedExports
 from officepulse.sources.drop_folder import directly_in
+from officepulse.sources.records import TextFiles
 from officepulse.sources.schemas import CHAT_CORE_HEADERS, NUMBER, TEXT, TIME, columns
 from officepulse.sources.tables import Source
 from officepulse.streaming.backfill import backfill
@@ -41,7 +42,7 @@ class ExportIngest(LiveJob):
         faulty = F.col("reason").isNotNull()
         section = F.when(faulty, "quarantine").otherwise("chats").alias("section")
         records = (
-            ParsedExports.from_files(files, self.tables.rules)
+            ParsedExports.from_files(TextFiles(files), self.tables.rules)
             .records.where(faulty | (F.col("record_no") > 0))
             .select("*", blank_key(), *cleaned_answers(self.tables.rules), section)
             .select(*_STORED.names)

@@ -66,12 +66,11 @@ class DailyTotals(LiveJob):
     def read(self) -> DataFrame:
         return self._table.read()
 
-    @staticmethod
-    def _new_rows(feed: str, stream: DataFrame) -> DataFrame:
+    def _new_rows(self, feed: str, stream: DataFrame) -> DataFrame:
         """Repeated phone and chat rows all count, but a task counts once across all batches."""
         dated = stream.dropna(subset=[FEED_DAYS[feed]])
         if feed == "tasks":
-            dated = dated.where(is_completed()).dropDuplicates(["id"])
+            dated = email_rows(dated, self.tables).where(is_completed()).dropDuplicates(["id"])
         return dated.withColumns({"feed": F.lit(feed), "day": to_day(FEED_DAYS[feed])})
 
     def _add(self, batch: DataFrame, notes: Notes) -> None:
@@ -118,7 +117,7 @@ class EmailServiceLevels(DailyTotals):
 
     def increments(self, batch: Tables, days: Collection[date]) -> DataFrame:
         per_user = (
-            email_rows(batch)
+            batch["tasks"]
             .select("user_id", closed_date(), *service_flags())
             .groupBy("user_id", "closed_date")
             .agg(

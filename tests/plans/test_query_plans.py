@@ -10,7 +10,7 @@ from officepulse import Tables
 from officepulse.catalog import reports
 from officepulse.periods import REPORTING_PERIOD
 from officepulse.plans.joint.record import joint_record
-from tests.support import final_plan, settings
+from tests.support import assert_as_defined, final_plan, settings
 
 REPORTS = reports()
 
@@ -44,6 +44,13 @@ def test_the_period_reaches_each_scan_and_unused_columns_do_not(joint_plan, feed
     assert not any("loaded_at" in scan for scan in scans)
 
 
+def test_a_few_email_lists_are_a_filter_and_many_a_join(spark, awkward, joint_plan, monkeypatch):
+    assert all("In(task_list_id" in scan for scan in scans_of(joint_plan, "tasks"))
+    monkeypatch.setattr("officepulse.sources.tables.MAX_EMAIL_LIST_ROWS", 1)
+    for name in ("email_sla_extract", "stream_sla_breach_alerts"):
+        assert_as_defined(REPORTS[name](spark, awkward), name, awkward)
+
+
 @pytest.mark.parametrize("name", ["chat_wait_by_hour", "top_start_pages", "chat_review_sample"])
 def test_archive_reports_leave_the_long_texts_unread(spark, awkward, name):
     with settings(spark, NOTHING_IS_SMALL):

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date, datetime
+from random import Random
 
 import pytest
 from hypothesis import given
@@ -13,15 +15,17 @@ from pyspark.sql.types import StructType
 
 from officepulse.functions.delimited import unquoted
 from officepulse.plans.phone.transfers import dump_rows
-from officepulse.sources.delimited import read_records, read_sheets
+from officepulse.sources.drop_folder import DropFolder
 from officepulse.sources.outputs import deliver_text
-from tests.support import delimited, frame, rows_of
+from officepulse.sources.records import TextFiles, read_records, read_sheets
+from tests.support import delimited, frame, rows_of, settings
 
 RECORDS = st.lists(st.lists(st.text('a,\t"\n\\ 😟', max_size=6), min_size=1), min_size=8)
 
 
 def files(spark, *texts):
-    return frame(spark, "file_path string, file_text string", [("f", text) for text in texts])
+    rows = [("f", text) for text in texts]
+    return TextFiles(frame(spark, "file_path string, file_text string", rows))
 
 
 @hypothesis_settings(max_examples=12, deadline=None, database=None, derandomize=True)
@@ -33,6 +37,29 @@ def test_any_records_are_read_back_as_written(spark, records, separator, line_en
     assert rows_of(cells) == list(enumerate(records))
 
 
+@pytest.mark.parametrize(("block_bytes", "skip_lines"), [(61, 1), (1000, 1), (1000, 0)])
+def test_large_files_read_in_blocks_give_the_same_records(spark, tmp_path, block_bytes, skip_lines):
+    draw = Random(5)
+    cells = ["", "a", '"', "b,c", "\n", "d\n\n😟", "line\n" * 40]
+    records = [draw.choices(cells, k=draw.randrange(4)) for _ in range(120)]
+    title = "\ufeff" + 'an odd " in the title\r\n' * skip_lines
+    texts = {
+        "small": "x\ny",
+        "unix + more": title + delimited(records, line_end="\n").rstrip("\n"),
+        "windows": title + delimited([[], ["Q", "Q"], *records]),
+        "no records": title + "\n" * 200,
+    }
+    (tmp_path / "in").mkdir()
+    for name, text in texts.items():
+        (tmp_path / "in" / name).write_bytes(text.encode())
+    folder = DropFolder.open(spark, str(tmp_path), "in")
+    expected = rows_of(read_records(folder.read(), ",", skip_lines))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": str(block_bytes)}):
+        in_blocks = replace(folder, whole_file_bytes=100).read()
+        assert in_blocks.whole.count() == 1 and in_blocks.lines.rdd.getNumPartitions() > 10
+        assert rows_of(read_records(in_blocks, ",", skip_lines)) == expected
+
+
 def test_repeated_headers_are_numbered(spark):
     read = read_records(files(spark, '\ufeffQ,"a\r\nb",Q,"a\nb",Q'), ",")
     assert rows_of(read, "header") == [(["Q", "a\nb", "Q.1", "a\nb.1", "Q.2"],)]

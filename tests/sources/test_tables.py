@@ -40,7 +40,7 @@ def test_a_real_folder_gives_its_own_finished_files(spark, tmp_path):
         (tmp_path / "exports" / name).write_text(text, encoding="utf-8")
         os.utime(tmp_path / "exports" / name, (arrival, arrival))
     folder = DropFolder.open(spark, str(tmp_path), "exports")
-    assert rows_of(folder.read()) == [("exports/a %41.gz", "é"), ("exports/empty", "")]
+    assert rows_of(folder.read().whole) == [("exports/a %41.gz", "é"), ("exports/empty", "")]
     assert rows_of(folder.listing, "modified_at") == [(datetime(2022, 7, 1, 2),)] * 2
 
 
@@ -48,5 +48,5 @@ def test_an_unpacked_path_cannot_leave_its_folder(spark, tmp_path):
     outside = f"exports/{'../' * 30}{tmp_path}/escaped"
     files = [{"file_path": path, "file_text": "x"} for path in (outside, "exports/.")]
     folder = tables_of(spark, landing_files=files).drop_folder("exports")
-    assert rows_of(folder.read()) == [("exports/.", "x")]
+    assert rows_of(folder.read().whole) == [("exports/.", "x")]
     assert list(tmp_path.iterdir()) == []

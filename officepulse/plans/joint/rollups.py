@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from officepulse.functions.dates import start_of, working_days
 from officepulse.functions.literals import constant
 from officepulse.functions.statistics import added_up, totals
-from officepulse.operators.shaping import on_every_day
+from officepulse.operators.shaping import on_every_day, union_drifting
 from officepulse.periods import ONE_DAY, REPORTING_PERIOD, Period
 from officepulse.plans.joint.record import (
     ACTIVITY_TABLES,
@@ -54,8 +54,15 @@ def group_monthly_rollup(
         .when(F.grouping("office_id") == 1, "group")
         .otherwise("office")
     )
-    rolled_up = per_office.rollup(*levels).agg(total_level.alias("total_level"), *totals(measures))
-    return rolled_up.select("total_level", *levels, *measures)
+    # A rollup of nothing has no rows at all, so a row of zeros makes sure of the network's.
+    zeros = per_office.where("false").agg(*totals(measures))
+    return (
+        union_drifting(per_office, zeros)
+        .rollup(*levels)
+        .agg(total_level.alias("total_level"), *totals(measures))
+        .where((F.col("office_days") > 0) | (F.col("total_level") == "network"))
+        .select("total_level", *levels, *measures)
+    )
 
 
 def office_weekly_channel_mix(

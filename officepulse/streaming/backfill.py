@@ -11,10 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from officepulse.functions.dates import instant
-from officepulse.plans.exports.parsing import EXPORT_FOLDER
 from officepulse.sources.storage import StoragePath
 from officepulse.sources.tables import Source, Tables, open_tables
-from officepulse.streaming.job import FILES_PER_BATCH, LiveJob, Streams, watch_table
+from officepulse.streaming.job import LiveJob, Streams, watch_table
 from officepulse.workspace import output_folder, run_together, scratch_folder, widened
 
 MIN_BATCHES = 3
@@ -30,18 +29,17 @@ def backfill(
 ) -> DataFrame:
     """Stream the whole of a job's feeds through it in at least ``batches``, and return its table.
 
-    Feeds stored as enough files are followed where they lie. Any others are copied out in
-    order of arrival, and the job is stopped and resumed between instalments, as on a schedule.
-    ``output`` must be a new folder.
+    Feeds stored as enough files are followed where they lie, and the job can later carry on from
+    there. Any others are copied out in order of arrival, and the job is stopped and resumed
+    between these instalments, as on a schedule. ``output`` must be a new folder.
     """
     tables = open_tables(spark, source, *job_type.feeds, *job_type.static)
     folder = output_folder(spark, output)
     if StoragePath(spark.sparkContext, f"{folder}/progress").exists():
         raise FileExistsError(f"a live job has already run in {folder}")
     new_job = partial(job_type, tables, folder, **job_options)
-    files_per_batch = min(_file_count(tables, feed) for feed in job_type.feeds) // batches
-    if files_per_batch or (tables.landing and "landing_files" in job_type.feeds):
-        runs = [new_job().source_streams(min(files_per_batch or 1, FILES_PER_BATCH))]
+    if new_job().can_follow_in(max(batches, 2)):
+        runs = [new_job().source_streams(batches)]
     else:
         runs = _instalments(tables, job_type, batches)
     for streams in runs:
@@ -49,12 +47,6 @@ def backfill(
     return new_job().read()
 
 
-def _file_count(tables: Tables, feed: str) -> int:
-    if feed == "landing_files" and tables.landing:
-        return tables.drop_folder(EXPORT_FOLDER).listing.count()
-    return len(tables[feed].inputFiles()) if feed in tables.paths else 0
-
-
 def _instalments(tables: Tables, job_type: type[LiveJob], count: int) -> Iterator[Streams]:
     """The same streams again and again, each time with one more instalment having arrived."""
     spark, feeds = tables.spark, job_type.feeds

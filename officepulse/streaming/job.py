@@ -44,16 +44,22 @@ class LiveJob(ABC):
     def read(self) -> DataFrame:
         """The job's table as it stands."""
 
-    def source_streams(self, files_per_batch: int = FILES_PER_BATCH) -> Streams:
-        """Streams over the folders that the job's feeds are stored in."""
+    def source_streams(self, min_batches: int = 1) -> Streams:
+        """Streams over the folders of the job's feeds, taking what is there in ``min_batches``."""
 
         def watch(feed: str) -> DataFrame:
-            if feed == "landing_files" and self.tables.landing is not None:
+            share = self._stored_files(feed) // min_batches if min_batches > 1 else FILES_PER_BATCH
+            files_per_batch = max(min(share, FILES_PER_BATCH), 1)
+            if self._is_drop_folder(feed):
                 return watch_folder(self.spark, self.tables.landing, EXPORT_FOLDER, files_per_batch)
             return watch_table(self.spark, feed, self.tables.paths[feed], files_per_batch)
 
         return {feed: watch(feed) for feed in self.feeds}
 
+    def can_follow_in(self, batches: int) -> bool:
+        """Whether every feed is a folder that a stream can take in that many batches."""
+        return all(self._is_drop_folder(f) or self._stored_files(f) >= batches for f in self.feeds)
+
     def start(self, streams: Streams, **trigger: object) -> list[StreamingQuery]:
         """Start following the streams, with a trigger such as ``processingTime="5 minutes"``."""
         streams = {feed: streams[feed].select(*needed) for feed, needed in self.feeds.items()}
@@ -74,6 +80,15 @@ class LiveJob(ABC):
             for query in queries:
                 query.stop()
 
+    def _stored_files(self, feed: str) -> int:
+        """How many files of a feed there are for a stream to follow."""
+        if self._is_drop_folder(feed):
+            return self.tables.drop_folder(EXPORT_FOLDER).listing.count()
+        return len(self.tables[feed].inputFiles()) if feed in self.tables.paths else 0
+
+    def _is_drop_folder(self, feed: str) -> bool:
+        return feed == "landing_files" and self.tables.landing is not None
+
 
 def watch_table(
     spark: SparkSession, name: str, path: str, files_per_batch: int = FILES_PER_BATCH

@@ -18,7 +18,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from officepulse.functions.dates import to_day
 from officepulse.functions.statistics import totals
 from officepulse.operators.shaping import conform, union_drifting
-from officepulse.plans.directory.groups import GROUP_TABLES, office_days
+from officepulse.operators.validity import join_valid_on
+from officepulse.plans.directory.groups import GROUP_TABLES, group_claims
 from officepulse.plans.email.service_levels import closed_date, service_flags
 from officepulse.plans.email.tasks import (
     CASE_LOOKUPS,
@@ -33,8 +34,8 @@ from officepulse.plans.joint.record import OFFICE_DAY, office_activity
 from officepulse.plans.phone.calls import (
     CALL_MEASURES,
     PHONE_COLUMNS,
+    calls_credited_to_offices,
     headline_calls,
-    phone_call_buckets,
 )
 from officepulse.sources.schemas import SCHEMAS
 from officepulse.sources.stored import KeyedTable, Notes
@@ -104,7 +105,8 @@ class GroupCalls(DailyTotals):
     keys = ("answered_date", "service_group")
 
     def increments(self, batch: Tables, days: Collection[date]) -> DataFrame:
-        grouped = phone_call_buckets(self.spark, batch).join(office_days(batch, days), OFFICE_DAY)
+        calls, groups = calls_credited_to_offices(batch), group_claims(batch, days)
+        grouped = join_valid_on(calls, groups, ["office_id"], "answered_date")
         return grouped.groupBy(*self.keys).agg(*totals(CALL_MEASURES))
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import re
 from collections.abc import Sequence
 from datetime import date
 from typing import Any
@@ -38,9 +39,12 @@ def build_parser() -> argparse.ArgumentParser:
     follow.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
     _add_common_options(follow)
     for name, report in sorted(reports().items()):
-        description = inspect.getdoc(report)
+        description = re.sub(r":\w+:(?=`)|`", "", inspect.getdoc(report))
         command = commands.add_parser(
-            name, help=description.splitlines()[0], description=description
+            name,
+            help=description.splitlines()[0],
+            description=description,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         _add_common_options(command)
         for parameter, default in _parameters(report).items():

@@ -69,14 +69,14 @@ class ExportLedger:
                 return
             more = len(waiting) > files_per_commit
             files = folder.read_only(waiting[:files_per_commit])
-            exports = ParsedExports.from_files(files, self._rules).stored("transcript")
-            part = self._table.stage(
-                exports.cleaned("file_path", "record_no", this_run),
+            exports = ParsedExports.from_files(files, self._rules).cleaned().stored()
+            change = self._table.stage(
+                exports.chats("file_path", "record_no", this_run),
+                notes=None if more else {"finished_runs": run_no},
                 files=exports.files().select("*", this_run),
                 quarantine=exports.quarantine(),
             )
-            notes = {} if more else {"finished_runs": run_no}
-            yield partial(self._table.commit_staged, part, notes)
+            yield partial(self._table.commit, change)
 
     def _waiting(self, folder: DropFolder, arrived_before: date | None) -> DataFrame:
         listing = folder.listing

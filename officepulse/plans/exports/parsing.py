@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from officepulse.functions.answers import cleaned_answers
+from officepulse.functions.answers import ANSWER_WIDTHS, cleaned_answers
 from officepulse.functions.dates import parse_timestamp
 from officepulse.functions.delimited import unquoted
 from officepulse.functions.literals import TEXTS, constant
@@ -62,9 +63,14 @@ class ParsedExports:
         )
         return cls(_validated(_by_name(records, rules)), rules)
 
-    def stored(self, *unneeded: str) -> ParsedExports:
+    def cleaned(self) -> CleanedExports:
+        """The same records with the eight cleaned fields in place of answers and transcript."""
+        records = self.records.select("*", *cleaned_answers(self.rules))
+        return CleanedExports(records.drop("answers", "transcript"), self.rules)
+
+    def stored(self) -> Self:
         """Parse now and keep the result, for a job that takes several views of it."""
-        return ParsedExports(materialize(self.records.drop(*unneeded)), self.rules)
+        return replace(self, records=materialize(self.records))
 
     def accepted(self) -> DataFrame:
         """The records that passed validation, repeats included."""
@@ -74,11 +80,6 @@ class ParsedExports:
         """A blank key and the 30 core columns of every accepted record."""
         return self.accepted().select(blank_key(), *CHAT_CORE_HEADERS)
 
-    def cleaned(self, *leading: Column | str) -> DataFrame:
-        """The ``leading`` columns, then the core and the eight cleaned answers."""
-        answers = cleaned_answers(self.rules)
-        return self.accepted().select(*leading, blank_key(), *CHAT_CORE_HEADERS, *answers)
-
     def quarantine(self) -> DataFrame:
         """The rejected files and bad records, each with its place, reason and raw cells."""
         faulty = self.records.where(F.col("reason").isNotNull())
@@ -98,6 +99,14 @@ class ParsedExports:
         )
 
 
+class CleanedExports(ParsedExports):
+    """Parsed exports whose answers have been cleaned into the eight standard fields."""
+
+    def chats(self, *leading: Column | str) -> DataFrame:
+        """The ``leading`` columns, the core and the eight answers of every accepted record."""
+        return self.accepted().select(*leading, blank_key(), *CHAT_CORE_HEADERS, *ANSWER_WIDTHS)
+
+
 def date_coverage(files: DataFrame) -> DataFrame:
     """One row for a report on files: how many there are, their chats and the times they span."""
     return files.agg(

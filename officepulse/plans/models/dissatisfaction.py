@@ -73,7 +73,7 @@ def chat_dissatisfaction_risk(
 def _measurements() -> dict[str, Column]:
     """Numbers scaled so that 0 is ordinary, which is also what a missing one counts as."""
     return {
-        "mood": F.col("mcs") / 25,
+        "mood": F.when(F.col("mcs").between(-100, 100), F.col("mcs") / 25),
         "wait": F.log((queue_wait() + 1) / 60),
         "length": F.log(F.col("length_seconds") / 600),
     }

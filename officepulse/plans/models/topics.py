@@ -22,6 +22,9 @@ MAX_THEME_WORDS = 4
 # Ways of declining to answer, which are no more a subject than the language's stop words are.
 NON_ANSWERS = ("none", "nothing", "unsure")
 
+# Stop words that are subjects in an advice office.
+SUBJECT_WORDS = ("will",)
+
 _WORD = r"[\p{L}\p{M}]++(?:['-][\p{L}\p{M}]++)*+"
 _BREAK = "|"
 
@@ -59,7 +62,8 @@ def advice_topic_discovery(spark: SparkSession, source: Source, min_chats: int =
 
 def _key_phrases(text: Column) -> Column:
     """The distinct runs of content words in a text, sorted."""
-    stop_words = [*StopWordsRemover.loadDefaultStopWords("english"), *NON_ANSWERS]
+    english = StopWordsRemover.loadDefaultStopWords("english")
+    stop_words = sorted({*english, *NON_ANSWERS} - {*SUBJECT_WORDS})
     tokens = F.regexp_extract_all(F.lower(text), F.lit(rf"({_WORD})|[^ ]"), 1)
     marked = F.transform(tokens, lambda t: F.when(t.isin("", *stop_words), _BREAK).otherwise(t))
     runs = F.regexp_extract_all(F.concat_ws(" ", marked), F.lit(rf"{_WORD}(?: {_WORD})*+"), 0)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from officepulse.sources.records import TextFiles
 from officepulse.sources.schemas import NUMBER, TEXT, TIME, columns
 from officepulse.sources.storage import StoragePath, escape_pattern
-from officepulse.workspace import default_setting, materialize_measured, parallelism, scratch_folder
+from officepulse.workspace import listing_in_few_tasks, materialize_measured, scratch_folder
 
 LISTING = columns(file_path=TEXT, stored_name=TEXT, size=NUMBER, modified_at=TIME)
 
@@ -23,14 +24,14 @@ LISTING = columns(file_path=TEXT, stored_name=TEXT, size=NUMBER, modified_at=TIM
 ANY_FILE_AGE = "36500d"
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+# Otherwise a subfolder with a name like "year=2021" is read as a partition, in place of the files.
+_NO_PARTITIONS = {"recursiveFileLookup": True}
 
 
 def directly_in(file_path: Column, folder: str) -> Column:
     """Whether a relative path names a file of ``folder`` itself, not of a subfolder."""
-    return file_path.startswith(f"{folder}/") & ~F.substr(
-        file_path, F.lit(len(folder) + 2)
-    ).contains("/")
+    return file_path.rlike(rf"\A\Q{folder}\E/[^/]*\z")
 
 
 @dataclass(frozen=True)
@@ -79,24 +80,23 @@ class DropFolder:
 
     def read_only(self, files: Sequence[Row]) -> TextFiles:
         """The contents of some files of the listing, without opening any other."""
-        spark = self.listing.sparkSession
         paths = [f"{self.location}/{file.stored_name}" for file in files]
         empty = F.col("file_path").isin([file.file_path for file in files if file.size == 0])
         chosen = replace(self, largest=max((file.size for file in files), default=0))
-        with default_setting(spark, _LISTING_TASKS, parallelism(spark)):
+        with listing_in_few_tasks(self.listing.sparkSession):
             return chosen._read(paths, empty)
 
     def _read(self, paths: Sequence[str], is_empty: Column) -> TextFiles:
         spark, patterns = self.listing.sparkSession, [escape_pattern(path) for path in paths]
-        file_path = _file_path(self.name, self.encoded_names)
+        file_path, is_own = _file_path(self.name, self.encoded_names), _lies_in(self.location)
         is_large = F.col("_metadata.file_size") > self.whole_file_bytes
-        binary = spark.read.format("binaryFile").schema(_BINARY_FILE_SCHEMA).load(patterns)
+        binary = spark.read.load(patterns, "binaryFile", _BINARY_FILE_SCHEMA, **_NO_PARTITIONS)
         # Spark's file sources pass over empty files, but an audit has to show them.
         empty = self.listing.where(is_empty).select("file_path", F.lit(""))
-        whole = binary.where(~is_large).select(file_path, _file_text()).union(empty)
+        whole = binary.where(is_own & ~is_large).select(file_path, _file_text()).union(empty)
         if self.largest <= self.whole_file_bytes:
             return TextFiles(whole)
-        large = spark.read.text(patterns, lineSep="\n").where(is_large)
+        large = spark.read.text(patterns, lineSep="\n", **_NO_PARTITIONS).where(is_own & is_large)
         lines = large.select(
             file_path,
             F.col("value").alias("line"),
@@ -108,9 +108,15 @@ class DropFolder:
 
 def watch_folder(spark: SparkSession, root: str, name: str, files_per_batch: int) -> DataFrame:
     """A stream of ``file_path`` and ``file_text`` for each non-empty file arriving in a folder."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
-    return reader.load(f"{root}/{name}").select(_file_path(name), _file_text())
+    location = str(StoragePath(spark.sparkContext, root) / name)
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
+    binary = reader.load(location, "binaryFile", _BINARY_FILE_SCHEMA, **_NO_PARTITIONS)
+    return binary.where(_lies_in(location)).select(_file_path(name), _file_text())
+
+
+def _lies_in(location: str) -> Column:
+    """Whether a file is in a folder itself. Spark applies this to its listing, before any read."""
+    return F.size(F.split("_metadata.file_path", "/+")) == len(re.split("/+", location)) + 1
 
 
 def _file_path(folder: str, encoded_names: bool = False) -> Column:

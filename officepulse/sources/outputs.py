@@ -2,7 +2,7 @@
 
 Readers always look in ``<folder>/current``. A delivery is written beside it and moved in only when
 it is complete, so a failed job leaves the last one in place. Nothing is deleted: earlier deliveries
-are kept under ``<folder>/_earlier`` for the storage's own retention policy to expire.
+are kept under ``<folder>/_earlier``, so what was once published can still be shown or restored.
 """
 
 from __future__ import annotations

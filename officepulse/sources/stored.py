@@ -8,31 +8,42 @@ it has read, which therefore can never disagree with the rows. A table has one w
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
-from functools import partial, reduce
+from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from officepulse.functions.dates import on_days
 from officepulse.operators.ranking import last_per_key
 from officepulse.sources.storage import StoragePath, escape_pattern
-from officepulse.workspace import run_together
+from officepulse.workspace import listing_in_few_tasks, parallelism, run_together
 
 MAIN = "rows"
 
 Notes = Mapping[str, Any]
-Part = dict[str, Any]
 
 
 class TableExists(FileExistsError):
     """A table that had to be new is already there."""
 
 
+@dataclass(frozen=True)
+class Commit:
+    """One state of a table. Number 0 is that of a table that does not exist yet."""
+
+    number: int = 0
+    parts: Sequence[str] = ()
+    notes: Notes = field(default_factory=dict)
+    schemas: Mapping[str, Any] = field(default_factory=dict)
+
+
 class StoredTable:
     """A table that can be created, replaced or appended to.
 
@@ -42,26 +53,23 @@ class StoredTable:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self._root = StoragePath(spark.sparkContext, folder)
-        self._staged_schemas: dict[str, Any] = {}
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
-        return self._head()["number"] > 0
+        return self._head().number > 0
 
     def notes(self) -> Notes:
         """What the job recorded with its commits, the latest value of each name."""
-        return self._head()["notes"]
+        return self._head().notes
 
     def read(self, section: str = MAIN) -> DataFrame:
         """The committed rows, or a companion section. Later commits do not change the result."""
-        head = self._head()
-        return self._scan(head["schemas"], head["parts"], section)
+        return self._scan(self._head(), section)
 
     def unused_parts(self) -> list[str]:
-        """The superseded or never committed folders, which are safe to expire between runs."""
-        in_force = {part["folder"] for part in self._head()["parts"]}
-        parts = (name for name in self._root.subfolders() if name.startswith("part-"))
-        return [f"{self._root}/{name}" for name in parts if name not in in_force]
+        """The parts that were superseded or never committed, and that no new reader opens."""
+        in_force = {part.partition("/")[0] for part in self._head().parts}
+        return [part for part in (self._root / MAIN).subfolders() if part not in in_force]
 
     def require_new(self) -> None:
         """Fail if the table exists."""
@@ -72,98 +80,95 @@ class StoredTable:
         """Store the first rows of a new table, committing only if all of them can be read back."""
         self.require_new()
         sent = Observation()
-        part = self.stage(rows.observe(sent, F.count("*").alias("rows")))
-        stored = self._scan(self._staged_schemas, [part], MAIN).count()
+        change = self._write(Commit(), rows.observe(sent, F.count("*").alias("rows")))
+        stored = self._scan(change).count()
         if stored != sent.get["rows"]:
             raise OSError(f"{self._root} holds {stored} rows of the {sent.get['rows']} written")
-        self.require_new()
-        self._commit([part], {})
+        self.commit(change)
 
     def replace(self, rows: DataFrame, **companions: DataFrame) -> None:
         """Swap in new contents, which may be computed from the present ones."""
-        self._commit([self.stage(rows, **companions)], {})
+        self.commit(self._write(replace(self._head(), parts=()), rows, **companions))
 
     def append(self, rows: DataFrame, notes: Notes | None = None, **companions: DataFrame) -> None:
         """Add rows."""
-        self.commit_staged(self.stage(rows, **companions), notes)
+        self.commit(self.stage(rows, notes, **companions))
 
-    def stage(self, rows: DataFrame, **companions: DataFrame) -> Part:
-        """Write a part that no reader sees until it is committed."""
-        folder = f"part-{uuid.uuid4().hex}"
-        sections = {MAIN: rows, **companions}
-        self._staged_schemas = {name: each.schema.jsonValue() for name, each in sections.items()}
-        writes = (
-            partial(each.write.parquet, f"{self._root}/{folder}/{name}")
-            for name, each in sections.items()
-        )
-        run_together(self.spark, *writes)
-        return {"folder": folder}
+    def stage(self, rows: DataFrame, notes: Notes | None = None, **companions: DataFrame) -> Commit:
+        """Write rows to be added, which no reader sees until the returned change is committed."""
+        return self._write(self._head(), rows, notes, **companions)
 
-    def commit_staged(self, part: Part, notes: Notes | None = None) -> None:
-        """Add a staged part to the table."""
-        self._commit([*self._head()["parts"], part], notes or {})
+    def commit(self, change: Commit) -> None:
+        """Make a change visible; fail if the table has moved on since it was prepared."""
+        (self._root / f"_commits/{change.number:012d}.json").create_json(asdict(change))
 
-    def _head(self) -> dict[str, Any]:
+    def _head(self) -> Commit:
         latest = (self._root / "_commits").last_matching("*.json")
-        if latest is None:
-            return {"number": 0, "parts": [], "schemas": {}, "notes": {}}
-        return latest.read_json()
-
-    def _commit(self, parts: Sequence[Part], notes: Notes) -> None:
-        head = self._head()
-        number = head["number"] + 1
-        (self._root / f"_commits/{number:012d}.json").create_json(
-            {
-                "number": number,
-                "parts": parts,
-                "notes": {**head["notes"], **notes},
-                "schemas": self._staged_schemas,
-            }
+        return Commit() if latest is None else Commit(**latest.read_json())
+
+    def _write(
+        self, base: Commit, rows: DataFrame, notes: Notes | None = None, **companions: DataFrame
+    ) -> Commit:
+        """Write a new part, and describe the state that has it after the parts of ``base``."""
+        part, sections = f"part={uuid.uuid4()}", {MAIN: rows, **companions}
+        writes = (
+            partial(self._writer(section).parquet, f"{self._root}/{name}/{part}")
+            for name, section in sections.items()
+        )
+        run_together(self.spark, *writes)
+        return Commit(
+            number=base.number + 1,
+            parts=[*base.parts, part],
+            notes={**base.notes, **(notes or {})},
+            schemas={name: section.schema.jsonValue() for name, section in sections.items()},
         )
 
-    def _scan(self, schemas: Mapping[str, Any], parts: Sequence[Part], section: str) -> DataFrame:
-        if section not in schemas:
+    def _scan(self, state: Commit, section: str = MAIN) -> DataFrame:
+        if section not in state.schemas:
             raise FileNotFoundError(f"no {section} have been committed to {self._root}")
-        paths = (escape_pattern(f"{self._root}/{part['folder']}/{section}") for part in parts)
-        schema = StructType.fromJson(schemas[section])
-        return self.spark.read.schema(schema).parquet(*paths)
+        schema = StructType.fromJson(state.schemas[section])
+        paths = (escape_pattern(f"{self._root}/{section}/{part}") for part in state.parts)
+        with listing_in_few_tasks(self.spark):
+            return self._reader().schema(schema).parquet(*paths).to(schema.toNullable())
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write
+
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read
 
 
 class DailyTable(StoredTable):
-    """A table whose days are replaced whole, without rewriting any other day."""
+    """A table partitioned by day, whose days are replaced whole without rewriting any other."""
 
     def __init__(self, spark: SparkSession, folder: str, day_column: str):
         super().__init__(spark, folder)
         self.day_column = day_column
 
+    def days(self) -> set[date]:
+        """The days that have rows."""
+        return set(map(self._day_of, self._head().parts))
+
     def replace_days(self, rows: DataFrame, days: Collection[date], notes: Notes) -> None:
         """Make ``rows`` the only rows of ``days``."""
-        replaced = {day.isoformat() for day in days}
-        written = self.stage(rows.sortWithinPartitions(self.day_column))
-        earlier = (
-            {**part, "days": sorted(set(part["days"]) - replaced)} for part in self._head()["parts"]
-        )
-        in_force = [part for part in earlier if part["days"]]
-        self._commit([*in_force, {**written, "days": sorted(replaced)}], notes)
+        head, tasks = self._head(), parallelism(self.spark)
+        # A day gets only as many files as it takes to give every task something to write.
+        file_of_day = F.pmod(F.xxhash64(*rows.columns), math.ceil(tasks / max(len(days), 1)))
+        change = self._write(head, rows.repartition(tasks, self.day_column, file_of_day), notes)
+        part = change.parts[-1]
+        written = (f"{part}/{day}" for day in (self._root / f"{MAIN}/{part}").subfolders())
+        kept = (folder for folder in head.parts if self._day_of(folder) not in days)
+        self.commit(replace(change, parts=[*kept, *written]))
 
-    def days(self) -> set[date]:
-        """The days that have been stored."""
-        return {day for part in self._head()["parts"] for day in self._days_of(part)}
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.partitionBy(self.day_column)
 
-    def read(self, section: str = MAIN) -> DataFrame:
-        """Each day from the part that wrote it last. The filters reach the Parquet scans."""
-        head = self._head()
-        scans = [
-            self._scan(head["schemas"], [part], section).where(
-                on_days(F.col(self.day_column), self._days_of(part))
-            )
-            for part in head["parts"]
-        ]
-        return reduce(DataFrame.unionByName, scans) if scans else super().read(section)
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.option("basePath", str(self._root / MAIN))
 
     @staticmethod
-    def _days_of(part: Part) -> list[date]:
-        return [date.fromisoformat(day) for day in part["days"]]
+    def _day_of(folder: str) -> date:
+        return date.fromisoformat(folder.rpartition("=")[2])
 
 
 class KeyedTable(StoredTable):
@@ -178,19 +183,21 @@ class KeyedTable(StoredTable):
         self.keys = list(keys)
         self.max_parts = max_parts
 
+    def read(self, section: str = MAIN) -> DataFrame:
+        """The latest version of every key. Filters on keys reach the Parquet scan."""
+        return self._latest(super().read(section))
+
     def upsert(self, rows: DataFrame, notes: Notes, removed: DataFrame | None = None) -> None:
         """Insert or replace ``rows``, and take out those keys of ``removed`` not among them."""
-        head = self._head()
-        number = head["number"] + 1
-        changes = _versioned(rows, number, present=True)
+        base = self._head()
+        changes = _versioned(rows, base, present=True)
         if removed is not None:
-            gone = _versioned(removed.select(*self.keys), number, present=False)
+            gone = _versioned(removed.select(*self.keys), base, present=False)
             changes = changes.unionByName(gone, allowMissingColumns=True)
-        kept = head["parts"]
-        if len(kept) >= self.max_parts:
-            merged = self._latest(super().read().unionByName(changes))
-            changes, kept = _versioned(merged, number, present=True), []
-        self._commit([*kept, self.stage(changes.sortWithinPartitions(*self.keys))], notes)
+        if len(base.parts) >= self.max_parts:
+            merged = self._latest(self._scan(base).unionByName(changes))
+            changes, base = _versioned(merged, base, present=True), replace(base, parts=())
+        self.commit(self._write(base, changes.sortWithinPartitions(*self.keys), notes))
 
     def add(self, increments: DataFrame, days: Collection[date], notes: Notes) -> None:
         """Add one row of increments per key to the stored totals, and upsert the new totals.
@@ -210,16 +217,12 @@ class KeyedTable(StoredTable):
         )
         self.upsert(totals.where("changed").select(*increments.columns), notes)
 
-    def read(self, section: str = MAIN) -> DataFrame:
-        """The latest version of every key. Filters on keys reach the Parquet scan."""
-        return self._latest(super().read(section))
-
     def _latest(self, versions: DataFrame) -> DataFrame:
         latest = last_per_key(versions, self.keys, "_version")
         return latest.where(F.col("_version.present")).drop("_version")
 
 
-def _versioned(rows: DataFrame, number: int, present: bool) -> DataFrame:
-    """Stamp rows with their commit. Within one commit, a row outranks its own removal."""
-    version = F.struct(F.lit(number).alias("commit"), F.lit(present).alias("present"))
+def _versioned(rows: DataFrame, base: Commit, present: bool) -> DataFrame:
+    """Stamp rows as newer than ``base``. Within one commit, a row outranks its own removal."""
+    version = F.struct(F.lit(base.number + 1).alias("commit"), F.lit(present).alias("present"))
     return rows.withColumn("_version", version)

@@ -5,7 +5,8 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
-from functools import cached_property, partial
+from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +44,7 @@ class Tables:
     conventions: Conventions = Conventions()
     paths: Mapping[str, str] = field(default_factory=dict)
     _opened: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
+    _settings: dict[str, Any] = field(default_factory=dict, init=False, repr=False)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str | os.PathLike[str], **options) -> Tables:
@@ -55,11 +57,9 @@ class Tables:
         other = replace(
             self,
             load=lambda name: frames[name] if name in frames else self[name],
-            known_rules=None if "report_rules" in frames else self.known_rules,
             paths={name: path for name, path in self.paths.items() if name not in frames},
         )
-        if "task_lists" not in frames and "email_list_rows" in vars(self):
-            other.email_list_rows = self.email_list_rows
+        other._settings = {name: self._settings[name] for name in self._settings.keys() - frames}
         return other
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -74,28 +74,28 @@ class Tables:
     @property
     def rules(self) -> ReportRules:
         """The deployment's business rules."""
-        if self.known_rules is None:
-            self.known_rules = ReportRules.from_table(self["report_rules"])
-        return self.known_rules
+        return self.known_rules or self._setting("report_rules", ReportRules.from_table)
 
-    @cached_property
+    @property
     def email_list_rows(self) -> list[int] | None:
         """The id of each ``task_lists`` row that holds emails; ``None`` if there are very many."""
-        lists = self["task_lists"].where(F.col("title") == self.conventions.email_list_title)
-        rows = lists.select("id").take(MAX_EMAIL_LIST_ROWS + 1)
-        return [row.id for row in rows] if len(rows) <= MAX_EMAIL_LIST_ROWS else None
 
-    def require(self, *names: str) -> Tables:
-        """Open and check the named tables now, so a job fails before it has written anything."""
+        def read(task_lists: DataFrame) -> list[int] | None:
+            lists = task_lists.where(F.col("title") == self.conventions.email_list_title)
+            rows = lists.select("id").take(MAX_EMAIL_LIST_ROWS + 1)
+            return [row.id for row in rows] if len(rows) <= MAX_EMAIL_LIST_ROWS else None
 
-        def prepare(name: str) -> object:
-            if name == "landing_files" and self.landing is not None:
-                return self.landing
-            if name == "task_lists":
-                return self.email_list_rows
-            return self.rules if name == "report_rules" else self[name]
+        return self._setting("task_lists", read)
 
-        run_together(self.spark, *(partial(prepare, name) for name in dict.fromkeys(names)))
+    def require(self, *names: str) -> Tables:
+        """Open and check the named tables now, so a job fails before it has written anything."""
+        special = {
+            "report_rules": lambda: self.rules,
+            "task_lists": lambda: self.email_list_rows,
+            "landing_files": lambda: self.landing or self["landing_files"],
+        }
+        checks = (special.get(name, partial(self.__getitem__, name)) for name in sorted({*names}))
+        run_together(self.spark, *checks)
         return self
 
     def drop_folder(self, name: str) -> DropFolder:
@@ -104,6 +104,12 @@ class Tables:
             return DropFolder.open(self.spark, self.landing, name)
         return DropFolder.unpack(self["landing_files"], name)
 
+    def _setting(self, table: str, read: Callable[[DataFrame], Any]) -> Any:
+        """What is read into memory from one of the two small settings tables, at most once."""
+        if table not in self._settings:
+            self._settings[table] = read(self[table])
+        return self._settings[table]
+
 
 Source = str | os.PathLike[str] | Tables
 

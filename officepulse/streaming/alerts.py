@@ -40,9 +40,9 @@ class BreachAlerts(LiveJob):
         self._table = StoredTable(self.spark, f"{output}/alerts")
 
     def writers(self, streams: Streams) -> dict[str, DataStreamWriter]:
+        """Pick out late emails before dropping repeats, so that only they are remembered."""
         unfinished = F.col("task_status").isin(*UNFINISHED_STATUSES)
         age_so_far = working_days("created_at", F.lit(self._run_day))
-        # Only late emails are remembered, which keeps the state small.
         late = (
             email_rows(streams["tasks"], self.tables)
             .select(
@@ -57,6 +57,7 @@ class BreachAlerts(LiveJob):
         return {"alerts": late.writeStream.foreachBatch(once_per_batch(self._table, self._raise))}
 
     def read(self) -> DataFrame:
+        """The alerts so far."""
         return self._table.read()
 
     def _raise(self, late: DataFrame, notes: Notes) -> None:
@@ -67,5 +68,8 @@ class BreachAlerts(LiveJob):
 def stream_sla_breach_alerts(
     spark: SparkSession, source: Source, output: str | None = None, run_day: date = RUN_DAY
 ) -> DataFrame:
-    """Stream the tasks through :class:`BreachAlerts`, and return the alerts."""
+    """One alert per email that was closed late, or is still open past four working days.
+
+    Backfills the live job :class:`BreachAlerts`.
+    """
     return backfill(BreachAlerts, spark, source, output, run_day=run_day)

@@ -35,6 +35,7 @@ class LatestChats(LiveJob):
         self._table = KeyedTable(self.spark, f"{output}/chats", ["engagement_id"])
 
     def writers(self, streams: Streams) -> dict[str, DataStreamWriter]:
+        """Upsert the chats that a batch changes, and append rows without an id elsewhere."""
         loads, identified = streams["chat_records"], F.col("engagement_id").isNotNull()
         answer_count = F.coalesce(F.array_size("answers"), F.lit(0)).alias("answer_count")
         version = F.struct("pk_id", "start_utc", "visitor_id", "skill", "loaded_at", answer_count)
@@ -56,6 +57,7 @@ class LatestChats(LiveJob):
         }
 
     def read(self) -> DataFrame:
+        """One row per chat, with the number of its ``versions``."""
         return self._table.read()
 
     def set_aside(self) -> DataFrame:
@@ -74,6 +76,7 @@ class SlidingLoad(LiveJob):
         self._table = KeyedTable(self.spark, f"{output}/load", ["window_start", "skill"])
 
     def writers(self, streams: Streams) -> dict[str, DataStreamWriter]:
+        """Upsert the windows that a batch changes, however old they are."""
         keys = ["window_start", "window_end", "skill"]
         windowed = (
             streams["chat_records"]
@@ -93,6 +96,7 @@ class SlidingLoad(LiveJob):
         return {"load": _upserted(load, self._table)}
 
     def read(self) -> DataFrame:
+        """One row per window and skill."""
         return self._table.read()
 
 
@@ -106,6 +110,7 @@ class DroppedChatReturns(LiveJob):
     feeds = {"chat_records": (*CHAT_IDENTITY, "chat_end_reason")}
 
     def writers(self, streams: Streams) -> dict[str, DataStreamWriter]:
+        """Join the stream to itself. Both sides drop repeats first, so each pair comes once."""
         chats = streams["chat_records"].dropna(subset=CHAT_IDENTITY)
         hour = time_slot(F.col("start_utc"), int(RETURN_WINDOW.total_seconds()))
         dropped = (
@@ -126,6 +131,7 @@ class DroppedChatReturns(LiveJob):
         return {"returns": sink.option("path", f"{self.output}/returns")}
 
     def read(self) -> DataFrame:
+        """The pairs so far."""
         return self.spark.read.schema(RETURNS).parquet(f"{self.output}/returns")
 
 
@@ -135,19 +141,28 @@ def _upserted(aggregate: DataFrame, table: KeyedTable) -> DataStreamWriter:
 
 
 def stream_chat_latest(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Stream the archive through :class:`LatestChats`, and return one current row per chat."""
+    """One current row per chat, however often overlapping exports have delivered it.
+
+    Backfills the live job :class:`LatestChats`.
+    """
     return backfill(LatestChats, spark, source, output)
 
 
 def stream_chat_sliding_load(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
-    """Stream the archive through :class:`SlidingLoad`, and return the windows."""
+    """Chats started and the longest queue wait per skill, over a sliding hour.
+
+    Backfills the live job :class:`SlidingLoad`.
+    """
     return backfill(SlidingLoad, spark, source, output)
 
 
 def stream_dropped_chat_returns(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
-    """Stream the archive through :class:`DroppedChatReturns`, and return the pairs."""
+    """Each chat that lost its connection, paired with that visitor's chats in the next hour.
+
+    Backfills the live job :class:`DroppedChatReturns`.
+    """
     return backfill(DroppedChatReturns, spark, source, output)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import ArrayType
 
-from officepulse.functions.answers import ANSWER_WIDTHS, cleaned_answers
+from officepulse.functions.answers import ANSWER_WIDTHS
 from officepulse.operators.shaping import blank_key
 from officepulse.plans.exports.parsing import EXPORT_FOLDER, TIME_FAULTS, ParsedExports
 from officepulse.sources.drop_folder import directly_in
@@ -38,19 +38,21 @@ class ExportIngest(LiveJob):
     static = ("report_rules",)
 
     def writers(self, streams: Streams) -> dict[str, DataStreamWriter]:
+        """Parse each file in the stream itself, which needs neither state nor a shuffle."""
         files = streams["landing_files"].where(directly_in(F.col("file_path"), EXPORT_FOLDER))
         faulty = F.col("reason").isNotNull()
         section = F.when(faulty, "quarantine").otherwise("chats").alias("section")
+        parsed = ParsedExports.from_files(TextFiles(files), self.tables.rules).cleaned()
         records = (
-            ParsedExports.from_files(TextFiles(files), self.tables.rules)
-            .records.where(faulty | (F.col("record_no") > 0))
-            .select("*", blank_key(), *cleaned_answers(self.tables.rules), section)
+            parsed.records.where(faulty | (F.col("record_no") > 0))
+            .select("*", blank_key(), section)
             .select(*_STORED.names)
         )
         sink = records.writeStream.format("parquet").partitionBy("section")
         return {"exports": sink.option("path", f"{self.output}/exports")}
 
     def read(self) -> DataFrame:
+        """The cleaned chats so far, each with the file it came from."""
         return self._section("chats").select("file_path", *_CHAT)
 
     def quarantine(self) -> DataFrame:
@@ -65,5 +67,8 @@ class ExportIngest(LiveJob):
 def stream_chat_export_ingest(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
-    """Stream all export files through :class:`ExportIngest`, and return the cleaned chats."""
+    """The cleaned chats of all export files, each file taken in once as it arrives.
+
+    Backfills the live job :class:`ExportIngest`.
+    """
     return backfill(ExportIngest, spark, source, output)

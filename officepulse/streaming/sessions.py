@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from officepulse.functions.dates import instant
 from officepulse.operators.joins import lookup
 from officepulse.operators.sessions import with_sessions
-from officepulse.sources.stored import KeyedTable, Notes, StoredTable
+from officepulse.sources.stored import KeyedTable, Notes
 from officepulse.sources.tables import Source, Tables
 from officepulse.streaming.backfill import backfill
 from officepulse.streaming.chats import CHAT_IDENTITY
@@ -26,6 +26,10 @@ SESSION_GAP = timedelta(minutes=30)
 
 _SESSION = ["visitor_id", "session_start", "session_end"]
 
+# Keys start with the time by which a batch narrows its reads.
+_SESSION_KEY = ["session_end", "session_start", "visitor_id"]
+_CHAT_KEY = ["start_utc", "visitor_id", "engagement_id", "skill"]
+
 
 def visits(chats: DataFrame) -> DataFrame:
     """One row per session of the given chats, with its distinct chats and skills."""
@@ -46,19 +50,21 @@ class VisitorSessions(LiveJob):
 
     def __init__(self, tables: Tables, output: str):
         super().__init__(tables, output)
-        self._seen = StoredTable(self.spark, f"{output}/seen_chats")
-        self._sessions = KeyedTable(self.spark, f"{output}/sessions", _SESSION[::-1])
+        self._seen = KeyedTable(self.spark, f"{output}/seen_chats", _CHAT_KEY)
+        self._sessions = KeyedTable(self.spark, f"{output}/sessions", _SESSION_KEY)
 
     def writers(self, streams: Streams) -> dict[str, DataStreamWriter]:
+        """Regroup for each batch and then remember its chats; either step can be resumed."""
         chats = streams["chat_records"].dropna(subset=CHAT_IDENTITY)
 
         def apply(batch: DataFrame, batch_id: int) -> None:
             once_per_batch(self._sessions, self._regroup)(batch, batch_id)
-            once_per_batch(self._seen, self._seen.append)(batch, batch_id)
+            once_per_batch(self._seen, self._seen.upsert)(batch, batch_id)
 
         return {"sessions": chats.writeStream.foreachBatch(apply)}
 
     def read(self) -> DataFrame:
+        """One row per session, without those that were merged away."""
         return self._sessions.read()
 
     def _regroup(self, new_chats: DataFrame, notes: Notes) -> None:
@@ -92,5 +98,8 @@ class VisitorSessions(LiveJob):
 def stream_visitor_sessions(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
-    """Stream the archive through :class:`VisitorSessions`, and return the sessions."""
+    """Each visitor's chats grouped into visits, which end after 30 minutes without a new chat.
+
+    Backfills the live job :class:`VisitorSessions`.
+    """
     return backfill(VisitorSessions, spark, source, output)

@@ -61,10 +61,12 @@ class DailyTotals(LiveJob):
         """What a batch adds per key. Its feeds hold only new rows, which fall on ``days``."""
 
     def writers(self, streams: Streams) -> dict[str, DataStreamWriter]:
+        """Merge the feeds into one stream, so that the table has a single writer."""
         arrivals = union_drifting(*(self._new_rows(feed, streams[feed]) for feed in self.feeds))
         return {"totals": arrivals.writeStream.foreachBatch(once_per_batch(self._table, self._add))}
 
     def read(self) -> DataFrame:
+        """The totals so far."""
         return self._table.read()
 
     def _new_rows(self, feed: str, stream: DataFrame) -> DataFrame:
@@ -93,6 +95,7 @@ class JointActivity(DailyTotals):
     keys = ("answered_date", "office_id")
 
     def increments(self, batch: Tables, days: Collection[date]) -> DataFrame:
+        """The batch credited to offices by the rules of the joint record."""
         activity = office_activity(batch)
         return activity.select(*OFFICE_DAY, *headline_calls(), "no_of_emails", "no_of_chats")
 
@@ -105,6 +108,7 @@ class GroupCalls(DailyTotals):
     keys = ("answered_date", "service_group")
 
     def increments(self, batch: Tables, days: Collection[date]) -> DataFrame:
+        """The calls credited to offices, and through them to groups."""
         calls, groups = calls_credited_to_offices(batch), group_claims(batch, days)
         grouped = join_valid_on(calls, groups, ["office_id"], "answered_date")
         return grouped.groupBy(*self.keys).agg(*totals(CALL_MEASURES))
@@ -118,6 +122,7 @@ class EmailServiceLevels(DailyTotals):
     keys = ("closed_date", "member_number")
 
     def increments(self, batch: Tables, days: Collection[date]) -> DataFrame:
+        """The new emails that reach a real office code."""
         per_user = (
             batch["tasks"]
             .select("user_id", closed_date(), *service_flags())
@@ -135,17 +140,26 @@ class EmailServiceLevels(DailyTotals):
 def stream_joint_activity(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
-    """Stream the three feeds through :class:`JointActivity`, and return the office days."""
+    """Headline calls, emails and chats per office and active day, from three feeds.
+
+    Backfills the live job :class:`JointActivity`.
+    """
     return backfill(JointActivity, spark, source, output)
 
 
 def stream_group_calls(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Stream the phone rows through :class:`GroupCalls`, and return the group days."""
+    """The eight daily call counts per service group, by the group on the day of the call.
+
+    Backfills the live job :class:`GroupCalls`.
+    """
     return backfill(GroupCalls, spark, source, output)
 
 
 def stream_email_sla_daily(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
-    """Stream the tasks through :class:`EmailServiceLevels`, and return the daily levels."""
+    """Daily emails and service-level hits per office code, every task counting once.
+
+    Backfills the live job :class:`EmailServiceLevels`.
+    """
     return backfill(EmailServiceLevels, spark, source, output)

@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 from functools import cache
 from pathlib import Path
@@ -127,6 +127,12 @@ def default_setting(spark: SparkSession, name: str, value: object) -> Iterator[N
         spark.conf.unset(name)
 
 
+def listing_in_few_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """For a block that opens many paths, which Spark would otherwise list in one task each."""
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    return default_setting(spark, setting, parallelism(spark))
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions side by side, and return their results in order."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:

@@ -119,6 +119,18 @@ def _directory(draw: Random) -> dict[str, list[dict]]:
         }
         for number in range(-5, 35)
     ]
+    nine = timedelta(hours=9)
+    nested_and_apart = [
+        (DAYS[0], DAYS[3]),
+        (DAYS[1], DAYS[2]),
+        (DAYS[4] + nine, DAYS[5]),
+        (DAYS[7] + nine, DAYS[7] + nine),
+        (DAYS[9], DAYS[11]),
+    ]
+    history += [
+        {"seq": number, "old_membership_number": "20/1", "start_date": start, "end_date": end}
+        for number, (start, end) in enumerate(nested_and_apart, start=100)
+    ]
     origins = [
         {"origin_id": number, "source_list": "national", "lca": draw.choice([*NAMES, "Elmer", "Y"])}
         for number in range(60)

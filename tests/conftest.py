@@ -11,13 +11,13 @@ from officepulse import build_session
 from tests.awkward_data import awkward_tables
 from tests.support import write_tables
 
-# Tiny jobs never repay the optimizing compiler, and thousands of them outgrow the default heap.
-JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Xmx4g"
+# Thousands of small jobs outgrow the default heap.
+JAVA_OPTIONS = "-Xmx4g -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A small session in a zone with daylight saving, which no result may depend on."""
+    """A session that retries tasks, in a zone with daylight saving that no result may show."""
     settings = {
         "spark.sql.session.timeZone": "Europe/London",
         "spark.sql.shuffle.partitions": "3",
@@ -26,7 +26,7 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
     }
     os.environ.setdefault("_JAVA_OPTIONS", JAVA_OPTIONS)
-    session = build_session("local[4]", settings)
+    session = build_session("local[4,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

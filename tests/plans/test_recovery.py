@@ -60,7 +60,7 @@ def test_a_refresh_can_be_stopped_repeated_and_continued(spark, awkward, tmp_pat
     tables, output, june = Tables.from_folder(spark, awkward), str(tmp_path), date(2022, 6, 1)
     refresh_joint_record(spark, feeds_where(tables, loaded_by(june)), output, june)
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(StoredTable, "_commit", stop)
+        patch.setattr(StoredTable, "commit", stop)
         refresh_joint_record(spark, tables, output)
     assert_as_defined(refresh_joint_record(spark, tables, output), "joint_record_refresh", awkward)
 

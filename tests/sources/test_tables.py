@@ -34,9 +34,9 @@ def test_an_implausibly_large_rule_table_is_refused(spark):
 
 
 def test_a_real_folder_gives_its_own_finished_files(spark, tmp_path):
-    (tmp_path / "exports/old").mkdir(parents=True)
+    (tmp_path / "exports/n=1").mkdir(parents=True)
     arrival = datetime(2022, 7, 1, 2, tzinfo=UTC).timestamp()
-    for name, text in {"a %41.gz": "é", "empty": "", "_upload": "x", "old/b": "x"}.items():
+    for name, text in {"a %41.gz": "é", "empty": "", "_upload": "x", "n=1/b": "x"}.items():
         (tmp_path / "exports" / name).write_text(text, encoding="utf-8")
         os.utime(tmp_path / "exports" / name, (arrival, arrival))
     folder = DropFolder.open(spark, str(tmp_path), "exports")

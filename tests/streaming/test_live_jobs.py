@@ -74,7 +74,7 @@ def test_a_late_chat_joins_two_sessions_even_if_its_first_attempt_fails(
     alone = (at(500), at(500), 1)
     assert run_with(0, 20, 80, 100, 500) == [(at(0), at(20), 2), (at(80), at(100), 2), alone]
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(StoredTable, "_commit", fail)
+        patch.setattr(StoredTable, "commit", fail)
         run_with(50)
     assert run_with() == [(at(0), at(100), 5), alone]
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from officepulse.catalog import reports
@@ -9,14 +11,24 @@ from officepulse.definitions import has_definition
 from tests.support import assert_as_defined
 
 REPORTS = reports()
-DEFINED = sorted(filter(has_definition, REPORTS))
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_report_matches_its_definition_on_awkward_rows(spark, awkward, name):
-    assert assert_as_defined(REPORTS[name](spark, awkward), name, awkward) > 0
+@pytest.fixture(scope="module")
+def comparisons(request, spark, awkward, samples):
+    """Start the selected comparisons side by side, since each spends most of its time planning."""
+    folders = {"awkward": awkward, "sample": samples / "sf0.01"}
+
+    def compare(name: str, data: str) -> int:
+        return assert_as_defined(REPORTS[name](spark, folders[data]), name, folders[data])
+
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {(case["name"], case["data"]): pool.submit(compare, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_report_matches_its_definition_on_the_sample(spark, samples, name):
-    assert_as_defined(REPORTS[name](spark, samples / "sf0.001"), name, samples / "sf0.001")
+@pytest.mark.parametrize("name", sorted(filter(has_definition, REPORTS)))
+@pytest.mark.parametrize("data", ["awkward", "sample"])
+def test_report_has_exactly_the_rows_of_its_definition(comparisons, name, data):
+    rows_compared = comparisons[name, data].result()
+    assert rows_compared > 0

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 
 def _patterns(separator: str) -> tuple[str, str]:
-    """Regular expressions for the separator and for one cell."""
+    """Patterns for the separator, and for a cell: quoted stretches, then text up to its end."""
     mark = rf"\x{{{ord(separator):x}}}"
     return mark, rf'(?:"[^"]*")*+[^{mark}\n]*'
 
@@ -38,6 +38,7 @@ def split_cells(record: Column, separator: str) -> Column:
 
 def unquoted(cell: Column) -> Column:
     """The text of a cell without its quoting, and otherwise untouched."""
+    # The opening quote goes. Of every other, only a second quote right behind it stays.
     inner = F.regexp_replace(cell, r'"(?:(?<=\A")|("?))', "$1")
     return F.when(cell.startswith('"'), inner).otherwise(cell)
 

@@ -9,26 +9,33 @@ from officepulse.functions.dates import SECONDS_PER_DAY
 
 _CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 _MESSAGE_START = rf"{_CLOCK} (?:Visitor|Adviser|System): "
+_ALL = 2**30
 
 
 def split_messages(transcript: Column) -> Column:
-    """A transcript as an array of ``clock`` (seconds into the day), ``speaker`` and ``text``.
+    """A transcript as an array of its messages as written.
 
     A message starts at a line such as ``09:06:53 Visitor: hello`` and runs to the next such line.
     Lines before the first message are dropped.
     """
+    pieces = F.split(F.concat(F.lit("\n"), transcript), rf"\n(?={_MESSAGE_START})")
+    return F.slice(pieces, 2, _ALL)
 
-    def parsed(message: Column) -> Column:
-        hours, minutes, seconds = (F.substring(message, at, 2).cast("bigint") for at in (1, 4, 7))
-        speaker = F.substring_index(F.substring(message, 10, 8), ":", 1)
-        return F.struct(
-            (hours * 3600 + minutes * 60 + seconds).alias("clock"),
-            speaker.alias("speaker"),
-            F.substr(message, F.length(speaker) + len("00:00:00 : ") + 1).alias("text"),
-        )
 
-    pieces = F.split(F.concat(F.lit("\n"), transcript), rf"\n(?={_MESSAGE_START})")
-    return F.transform(F.filter(pieces, lambda _, position: position > 0), parsed)
+def clock_of(message: Column) -> Column:
+    """The time of a message, in seconds into the day."""
+    hours, minutes, seconds = (F.substring(message, at, 2).cast("bigint") for at in (1, 4, 7))
+    return hours * 3600 + minutes * 60 + seconds
+
+
+def speaker_of(message: Column) -> Column:
+    """``Visitor``, ``Adviser`` or ``System``."""
+    return F.substring_index(F.substring(message, len("00:00:00 ") + 1, len("Visitor:")), ":", 1)
+
+
+def text_of(message: Column) -> Column:
+    """Everything in a message after its time and speaker, untrimmed."""
+    return F.substr(message, F.instr(message, ": ") + 2)
 
 
 def seconds_into_chat(clock: Column, first_clock: Column) -> Column:
@@ -38,7 +45,8 @@ def seconds_into_chat(clock: Column, first_clock: Column) -> Column:
 
 def visitor_messages(transcript: Column) -> Column:
     """The texts of the visitor's messages, in order."""
-    return F.filter(split_messages(transcript), lambda m: m["speaker"] == "Visitor")["text"]
+    own = F.filter(split_messages(transcript), lambda message: speaker_of(message) == "Visitor")
+    return F.transform(own, text_of)
 
 
 def reply_delays(transcript: Column) -> Column:
@@ -71,4 +79,7 @@ def reply_delays(transcript: Column) -> Column:
     start = state(
         first_clock=unknown, waiting_since=unknown, replies=zero, total=zero, longest=unknown
     )
-    return F.aggregate(split_messages(transcript), start, advance, summary)
+    turns = F.transform(
+        split_messages(transcript), lambda m: state(clock=clock_of(m), speaker=speaker_of(m))
+    )
+    return F.aggregate(turns, start, advance, summary)

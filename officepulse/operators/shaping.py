@@ -58,10 +58,10 @@ def zero_fill(rows: DataFrame, measures: Iterable[str]) -> DataFrame:
 
 def search(rows: DataFrame, column: str, pattern: str) -> DataFrame:
     """The rows whose text matches a regular expression, with ``first_match`` and ``matches``."""
-    found = F.regexp_extract_all(column, F.lit(pattern), 0)
-    return rows.where(F.col(column).rlike(pattern)).withColumns(
-        {"first_match": F.get(found, 0), "matches": F.size(found).cast("bigint")}
-    )
+    found = evaluated_once(F.regexp_extract_all(column, F.lit(pattern), 0))
+    matched = rows.withColumn("_found", found).where(F.array_size("_found") > 0)
+    figures = {"first_match": F.get("_found", 0), "matches": F.size("_found").cast("bigint")}
+    return matched.withColumns(figures).drop("_found")
 
 
 def rows_before_marker(

@@ -37,8 +37,8 @@ def latest_chats(tables: Tables, *columns: Column | str) -> DataFrame:
 
 
 def for_text_work(tables: Tables) -> Tables:
-    """The same sources with the archive on all cores, for a report that parses every transcript."""
-    return tables.replacing(chat_records=widened(tables["chat_records"]))
+    """The same sources with the archive on all cores, for a report that works through its texts."""
+    return tables.replacing(chat_records=widened(tables["chat_records"], "pk_id"))
 
 
 def chat_month() -> Column:
@@ -49,7 +49,7 @@ def chat_month() -> Column:
 def chat_answer_cleanup(spark: SparkSession, source: Source) -> DataFrame:
     """The eight standard answer fields of every archived row, cleaned by today's rules."""
     tables = open_tables(spark, source, *ARCHIVE_TABLES)
-    records = widened(tables["chat_records"])
+    records = for_text_work(tables)["chat_records"]
     return records.select("pk_id", "engagement_id", *cleaned_answers(tables.rules))
 
 
@@ -65,7 +65,7 @@ def chat_answer_losses(spark: SparkSession, source: Source) -> DataFrame:
     merged = F.when(F.col("field") == "postcode", format_postcode(text)).otherwise(text)
     width = constant(ANSWER_WIDTHS, "map<string,int>")[F.col("field")]
     answered = (
-        widened(tables["chat_records"])
+        for_text_work(tables)["chat_records"]
         .select(*given)
         .unpivot([], list(ANSWER_WIDTHS), "field", "parts")
         .where(F.array_size("parts") > 0)
@@ -90,9 +90,10 @@ def chat_transcript_search(
 
     Chats are shown by their identifying columns; rows of any other table are shown whole.
     """
-    found = search(open_tables(spark, source)[table], column, pattern)
+    tables = open_tables(spark, source)
     if table != "chat_records":
-        return found
+        return search(tables[table], column, pattern)
+    found = search(for_text_work(tables)[table], column, pattern)
     return found.select(*_CHAT_IDENTITY, "first_match", "matches")
 
 

@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from officepulse.functions.transcripts import reply_delays, seconds_into_chat, split_messages
+from officepulse.functions.transcripts import (
+    clock_of,
+    reply_delays,
+    seconds_into_chat,
+    speaker_of,
+    split_messages,
+    text_of,
+)
+from officepulse.operators.shaping import evaluated_once
 from officepulse.plans.chat.archive import for_text_work, latest_chats
 from officepulse.sources.tables import Source, open_tables
 
@@ -13,18 +21,17 @@ from officepulse.sources.tables import Source, open_tables
 def transcript_messages(spark: SparkSession, source: Source) -> DataFrame:
     """One row per message of every chat, with its speaker, order and seconds into the chat."""
     chats = latest_chats(open_tables(spark, source), "transcript")
-    first_clock = F.get("messages", 0)["clock"].alias("first_clock")
+    message, first_clock = F.col("message"), clock_of(F.get("messages", 0))
     return (
-        chats.select("engagement_id", split_messages(F.col("transcript")).alias("messages"))
-        .select("engagement_id", "messages", first_clock)
-        .select("engagement_id", "first_clock", F.posexplode_outer("messages").alias("at", "said"))
-        .where(F.col("at").isNotNull())
+        chats.withColumn("messages", evaluated_once(split_messages(F.col("transcript"))))
+        .withColumn("first_clock", first_clock)
+        .select("engagement_id", "first_clock", F.posexplode("messages").alias("at", "message"))
         .select(
             "engagement_id",
             (F.col("at") + 1).alias("message_no"),
-            "said.speaker",
-            seconds_into_chat(F.col("said.clock"), F.col("first_clock")).alias("offset_seconds"),
-            F.col("said.text").alias("message_text"),
+            speaker_of(message).alias("speaker"),
+            seconds_into_chat(clock_of(message), F.col("first_clock")).alias("offset_seconds"),
+            text_of(message).alias("message_text"),
         )
     )
 

@@ -20,6 +20,8 @@ from officepulse.workspace import output_folder
 PATTERN_WEEKS = 52
 LEVEL_WEEKS = 8
 
+_DAYS_BACK = 7 * PATTERN_WEEKS
+
 
 def call_volume_forecast(
     spark: SparkSession,
@@ -55,13 +57,17 @@ def call_volume_forecast(
 
 
 def _histories(daily: DataFrame, since: date, days: int) -> DataFrame:
-    """One row per known code, with a map of ``calls`` that has at most an entry per needed day."""
-    day = F.datediff("answered_date", F.lit(since))
-    entry = F.when(day.between(-7 * PATTERN_WEEKS, days - 1), F.struct(day, "calls"))
-    histories = daily.groupBy("member_number").agg(
-        F.min(day).alias("first_day"), F.map_from_entries(F.collect_list(entry)).alias("calls")
+    """One row per known code, with an array of its ``calls`` on each day that is needed."""
+    day, first, last = F.datediff("answered_date", F.lit(since)), -_DAYS_BACK, days - 1
+    entry = F.when(day.between(first, last), F.struct(day.alias("day"), "calls"))
+    idle_days = F.array_except(F.sequence(F.lit(first), F.lit(last)), "active.day")
+    idle = F.transform(idle_days, lambda d: F.struct(d.alias("day"), F.lit(0).alias("calls")))
+    return (
+        daily.groupBy("member_number")
+        .agg(F.min(day).alias("first_day"), F.collect_list(entry).alias("active"))
+        .where(F.col("first_day") < 0)
+        .withColumn("calls", F.sort_array(F.concat("active", idle))["calls"])
     )
-    return histories.where(F.col("first_day") < 0)
 
 
 def _fitted(histories: DataFrame) -> DataFrame:
@@ -69,8 +75,8 @@ def _fitted(histories: DataFrame) -> DataFrame:
     weeks_known = F.least(F.ceil(-F.col("first_day") / 7), F.lit(PATTERN_WEEKS))
     weekdays = F.sequence(F.lit(0), F.lit(6))
     weeks = F.transform(
-        F.sequence(F.lit(1), weeks_known),
-        lambda back: F.transform(weekdays, lambda day: _calls_on(day - 7 * back)),
+        F.sequence(F.lit(1), weeks_known.cast("int")),
+        lambda back: F.slice("calls", _DAYS_BACK - 7 * back + 1, 7),
     )
     pattern = F.transform(weekdays, lambda d: _median(F.transform("weeks", lambda week: week[d])))
     week_totals = F.transform("weeks", lambda week: sum(week[day] for day in range(7)))
@@ -80,7 +86,7 @@ def _fitted(histories: DataFrame) -> DataFrame:
 
 
 def _calls_on(day: Column) -> Column:
-    return F.coalesce(F.try_element_at("calls", day.cast("int")), F.lit(0))
+    return F.get("calls", day + _DAYS_BACK)
 
 
 def _median(values: Column) -> Column:

@@ -70,7 +70,7 @@ def _split(rows: DataFrame, columns: Sequence[str], folder: str, count: int) ->
     def write(number: int, reached: Column, passed: Column) -> None:
         instalment = rows.where(reached & ~passed).select(*columns)
         if "file_text" in columns:
-            instalment = widened(instalment)
+            instalment = widened(instalment, "file_path")
         instalment.write.parquet(f"{folder}/{number}")
 
     bounds = enumerate(pairwise([F.lit(True), *cuts, F.lit(False)]))

@@ -25,7 +25,7 @@ class LiveJob(ABC):
     """A job that follows some columns of its ``feeds`` and looks things up in ``static`` tables.
 
     Its tables and progress are kept under ``output``. A job made with the same folder later on
-    carries on from where this one stopped.
+    carries on from where this one stopped, with the static tables as they are by then.
     """
 
     feeds: ClassVar[Mapping[str, Sequence[str]]]
@@ -108,7 +108,10 @@ def once_per_batch(
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if batch_id > table.notes().get("batch_id", -1):
+        last_applied = table.notes().get("batch_id", -1)
+        if batch_id < last_applied:
+            raise RuntimeError("the table is ahead of its progress folder; backfill a new one")
+        if batch_id > last_applied:
             with scratch_for_block(table.spark):
                 change(batch, {"batch_id": batch_id})
         else:

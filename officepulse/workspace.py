@@ -105,13 +105,13 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(parallelism(rows.sparkSession), *keys)
 
 
-def widened(rows: DataFrame) -> DataFrame:
-    """Deal out a scan of far fewer files than cores, ahead of costly work on each row.
+def widened(rows: DataFrame, *keys: str) -> DataFrame:
+    """Hash a scan of far fewer files than cores over all cores, ahead of costly work on each row.
 
     A large table has files enough to keep every core busy, and is left where it is.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 0 < len(rows.inputFiles()) < cores // 2 else rows
+    return rows.repartition(cores, *keys) if 0 < len(rows.inputFiles()) < cores // 2 else rows
 
 
 @contextmanager

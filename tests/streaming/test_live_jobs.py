@@ -15,7 +15,7 @@ from officepulse.streaming.alerts import BreachAlerts
 from officepulse.streaming.backfill import backfill
 from officepulse.streaming.chats import DroppedChatReturns, LatestChats, SlidingLoad
 from officepulse.streaming.exports import ExportIngest
-from officepulse.streaming.job import watch_table
+from officepulse.streaming.job import once_per_batch, watch_table
 from officepulse.streaming.sessions import VisitorSessions
 from officepulse.streaming.totals import EmailServiceLevels, GroupCalls, JointActivity
 from tests.support import PREAMBLE, arrow_table, assert_as_defined, rows_of
@@ -107,3 +107,13 @@ def test_a_table_of_many_files_is_backfilled_in_place_and_then_followed(spark, t
     job.catch_up(job.source_streams())
     assert rows_of(job.read(), "pk_id", "versions") == [(9, 3)]
     assert rows_of(job.set_aside(), "pk_id") == [(3,)]
+
+
+def test_a_job_that_has_lost_its_progress_stops_instead_of_skipping_rows(spark, tmp_path):
+    table = StoredTable(spark, tmp_path)
+    apply = once_per_batch(table, table.append)
+    for batch_id in (0, 1, 1):
+        apply(spark.range(1), batch_id)
+    assert table.read().count() == 2
+    with pytest.raises(RuntimeError, match="ahead of its progress"):
+        apply(spark.range(1), 0)

@@ -17,6 +17,7 @@ from officepulse.session import build_session
 from officepulse.sources.database import Database
 from officepulse.sources.outputs import deliver_table
 from officepulse.sources.tables import Tables
+from officepulse.workspace import materialize
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -100,13 +101,14 @@ def _add_parameter(command: argparse.ArgumentParser, name: str, default: Any) ->
 
 
 def _tables(spark: SparkSession, options: argparse.Namespace) -> Tables:
+    """A database table is copied out once, so every scan of it sees the same rows."""
     reads = {}
     for table, place in options.from_database:
         name, *view_and_split = place.split(":")
         database = Database.configured(spark, name)
         if database is None:
             raise SystemExit(f"no database named {name} is configured")
-        reads[table] = database.read_table(*view_and_split)
+        reads[table] = materialize(database.read_table(*view_and_split))
     return Tables.from_folder(spark, options.source, landing=options.landing).replacing(**reads)
 
 

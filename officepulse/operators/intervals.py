@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from officepulse.operators.joins import lookup
+from officepulse.operators.joins import probe
 from officepulse.operators.ordering import with_running_total
 from officepulse.operators.shaping import with_each_number
 
@@ -30,7 +30,7 @@ def overlapping_pairs(periods: DataFrame, key: str, row_id: str, start: str, end
         numbered.join(reaches, row_id), F.col("_number") + 1, F.col("_reach"), "_partner"
     )
     period = F.struct(*periods.columns)
-    return lookup(
+    return probe(
         partners.select("_partner", period.alias("earlier")),
         numbered.select(F.col("_number").alias("_partner"), period.alias("later")),
         "_partner",

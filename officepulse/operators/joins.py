@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_BYTES = 10 * 2**20
+
 
 def lookup(
     rows: DataFrame,
@@ -37,6 +39,20 @@ def lookup(
     return rows.join(dimension.withColumnsRenamed(twins), condition, how).drop(*twins.values())
 
 
+def probe(
+    generated: DataFrame, dimension: DataFrame, on: str, measured_bytes: int | None = None
+) -> DataFrame:
+    """An inner :func:`lookup` for rows that a generator has multiplied many times over.
+
+    Spark sizes such rows by the generator's input, and might broadcast billions of them. So the
+    join is a merge, unless the caller has measured the dimension and it is small.
+    """
+    limit = generated.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    is_small = measured_bytes is not None and measured_bytes <= MAX_BROADCAST_BYTES
+    strategy = "broadcast" if is_small and not limit.startswith("-") else "merge"
+    return lookup(generated, dimension.hint(strategy), on)
+
+
 def missing_from(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
     """The rows whose key does not occur in ``other``. Null equals null, and repeats are kept."""
     return lookup(rows, other.select(key).distinct(), key, "left_anti", nulls_match=True)

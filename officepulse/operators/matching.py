@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from officepulse.functions.literals import constant
-from officepulse.operators.joins import lookup
+from officepulse.operators.joins import probe
 from officepulse.workspace import spread
 
 # More pieces mean more signatures per name, but fewer false candidates to check.
@@ -23,18 +23,19 @@ def join_containing(names: DataFrame, name: str, stems: DataFrame, stem: str) ->
     Each name offers its substrings of just those lengths that some stem has, so the work grows
     with the names and the true matches, not with names times stems. Pass distinct names.
     """
-    lengths = stems.agg(F.collect_set(F.length(stem))).scalar()
+    row_bytes = F.octet_length(F.to_json(F.struct(*stems.columns)))
+    lengths, stem_bytes = stems.agg(F.collect_set(F.length(stem)), F.sum(row_bytes)).first()
     last_start = F.length(name) - F.col("_length") + 1
     substrings = (
         spread(names)
-        .withColumn("_length", F.explode(lengths))
+        .withColumn("_length", F.explode(constant(sorted(lengths), "array<int>")))
         .where(last_start >= 1)
         .withColumn("_start", F.explode(F.sequence(F.lit(1), last_start)))
         .withColumn(stem, F.substr(name, "_start", "_length"))
         .where(F.instr(name, F.col(stem)) == F.col("_start"))
         .drop("_length", "_start")
     )
-    return lookup(substrings, stems, stem)
+    return probe(substrings, stems, stem, stem_bytes)
 
 
 def join_similar(
@@ -52,7 +53,7 @@ def join_similar(
     probes = _signed(names, name, shifts)
     entries = _signed(known, known_name, [[0] * (max_distance + 1)])
     return (
-        lookup(probes, entries, "_signature")
+        probe(probes, entries, "_signature")
         .drop("_signature")
         .distinct()
         .withColumn("distance", F.levenshtein(name, known_name, max_distance))

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from officepulse.functions.dates import start_of, to_day
-from officepulse.operators.joins import lookup
+from officepulse.operators.joins import probe
 from officepulse.operators.ordering import with_running_total
 from officepulse.operators.shaping import with_each_number
 from officepulse.sources.outputs import deliver_table
@@ -23,7 +23,7 @@ def daily_visitor_sketches(chat_records: DataFrame) -> DataFrame:
     return (
         chat_records.dropna(subset=["visitor_id", "start_utc"])
         .groupBy(to_day("start_utc").alias("day"), "skill")
-        .agg(F.hll_sketch_agg(F.xxhash64("visitor_id"), HYPERLOGLOG_BITS).alias("sketch"))
+        .agg(F.hll_sketch_agg(_visitor(), HYPERLOGLOG_BITS).alias("sketch"))
     )
 
 
@@ -65,12 +65,12 @@ def approx_skill_visitor_overlap(spark: SparkSession, source: Source) -> DataFra
         open_tables(spark, source)["chat_records"]
         .dropna(subset=["visitor_id", "skill"])
         .groupBy("skill")
-        .agg(F.theta_sketch_agg(F.xxhash64("visitor_id"), THETA_BITS).alias("sketch"))
+        .agg(F.theta_sketch_agg(_visitor(), THETA_BITS).alias("sketch"))
         .withColumn("one", F.lit(1))
     )
     numbered = with_running_total(sketches, ["skill"], "one", "number").drop("one")
     later = numbered.toDF("skill_b", "sketch_b", "number_b")
-    pairs = lookup(
+    pairs = probe(
         with_each_number(later, F.lit(1), F.col("number_b") - 1, "number_a"),
         numbered.toDF("skill_a", "sketch_a", "number_a"),
         "number_a",
@@ -83,3 +83,8 @@ def approx_skill_visitor_overlap(spark: SparkSession, source: Source) -> DataFra
         either.alias("either_visitors"),
         F.least(both, either).alias("both_visitors"),
     )
+
+
+def _visitor() -> Column:
+    """Sketches pass over empty text, which is a visitor id like any other, so they get a hash."""
+    return F.xxhash64("visitor_id")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from officepulse.functions.answers import answers_for
-from officepulse.operators.joins import lookup
+from officepulse.operators.joins import lookup, probe
 from officepulse.plans.chat.archive import ARCHIVE_TABLES, chat_month, latest_chats
 from officepulse.sources.tables import Source, open_tables
 from officepulse.workspace import materialize
@@ -99,4 +99,4 @@ def _theme_of_each(texts: DataFrame, themes: DataFrame) -> DataFrame:
         .select("phrases", F.concat_ws(" ", F.slice("words", start, length)).alias("theme"))
     )
     best = F.max(F.struct("salience", "theme"))["theme"].alias("theme")
-    return lookup(sequences, themes, "theme").groupBy("phrases").agg(best)
+    return probe(sequences, themes, "theme").groupBy("phrases").agg(best)

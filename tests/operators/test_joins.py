@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from officepulse.operators.joins import lookup, missing_from
+from officepulse.operators.joins import MAX_BROADCAST_BYTES, lookup, missing_from, probe
 from officepulse.operators.shaping import conform, exclude_values
 from tests.support import final_plan, frame, rows_of, settings
 
@@ -33,6 +33,16 @@ def test_a_hot_key_is_split_even_against_a_freshly_grouped_dimension(spark, how)
     assert "skew=true" in plan
 
 
+@pytest.mark.parametrize(
+    ("measured_bytes", "strategy"),
+    [(None, "SortMergeJoin"), (MAX_BROADCAST_BYTES + 1, "SortMergeJoin"), (800, "BuildRight")],
+)
+def test_generated_rows_are_never_broadcast(spark, measured_bytes, strategy):
+    generated = spark.range(1).select(F.explode(F.sequence("id", F.lit(999))).alias("id"))
+    assert "BuildLeft" in final_plan(lookup(generated, spark.range(100), "id"))
+    assert strategy in final_plan(probe(generated, spark.range(100), "id", measured_bytes))
+
+
 def test_null_keys_match_only_on_request(spark):
     rows, dimension = names(spark, "a", None), names(spark, None).withColumn("found", F.lit(1))
     assert rows_of(lookup(rows, dimension, "name")) == []

@@ -12,6 +12,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_BYTE_ORDER_MARK = r"\A\x{feff}"
+
 
 def _patterns(separator: str) -> tuple[str, str]:
     """Patterns for the separator, and for a cell: quoted stretches, then text up to its end."""
@@ -26,7 +28,7 @@ def split_records(text: Column, separator: str, skip_lines: int = 0) -> Column:
     if skip_lines:
         body = F.get(F.split(unix_text, "\n", skip_lines + 1), skip_lines)
     else:
-        body = F.ltrim(unix_text, F.lit("\N{ZERO WIDTH NO-BREAK SPACE}"))
+        body = F.regexp_replace(unix_text, _BYTE_ORDER_MARK, "")
     return F.regexp_extract_all(body, F.lit(rf"(?=[^\n]){cell}(?:{mark}{cell})*+"), 0)
 
 

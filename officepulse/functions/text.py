@@ -65,4 +65,5 @@ def tagged(kind: str, texts: Column) -> Column:
 
 def page_of(url: Column) -> Column:
     """A URL without its query, fragment and trailing slashes."""
-    return F.rtrim(F.substring_index(F.substring_index(url, "?", 1), "#", 1), F.lit("/"))
+    address = F.substring_index(F.substring_index(url, "?", 1), "#", 1)
+    return F.regexp_replace(address, r"(?<!/)/++\z", "")

@@ -64,6 +64,7 @@ def email_sla_extract(spark: SparkSession, source: Source, output: str | None =
         .dropna()
     )
     copies = F.sequence(F.lit(1), F.col("list_copies") * F.col("link_copies"))
+    # Nothing can be summed ahead of this join, so the lookup itself splits a shared login's rows.
     extract = materialize(
         lookup(closed, assignees(tables).where(has_real_code(tables)), "user_id")
         .withColumn("copy", F.explode(copies))

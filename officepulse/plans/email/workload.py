@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from officepulse.functions.dates import start_of, to_day
@@ -17,7 +17,7 @@ from officepulse.plans.email.tasks import (
     is_completed,
     with_assignee,
 )
-from officepulse.sources.tables import Source, open_tables
+from officepulse.sources.tables import Source, Tables, open_tables
 
 
 def email_backlog_daily(
@@ -28,24 +28,7 @@ def email_backlog_daily(
     An email is not repeated for every day it stays open. It adds one on the day it opens and takes
     one away on the day it is gone, and these changes are run through per code.
     """
-    tables = open_tables(spark, source, *CASE_TABLES)
-    opens = F.greatest(to_day("created_at"), F.lit(period.start))
-    gone = F.least(to_day("closed_at"), F.lit(period.end + ONE_DAY))
-    ever_open = F.col("created_at").isNotNull() & (opens < gone)
-    emails = distinct_emails(tables, ever_open, "user_id", "created_at", gone.alias("gone"))
-    moves = F.array(
-        F.struct(opens.alias("day"), F.lit(1).alias("change")),
-        F.struct(F.col("gone").alias("day"), F.lit(-1).alias("change")),
-    )
-    changes = (
-        with_assignee(emails, tables)
-        .select("member_number", "created_at", F.inline(moves))
-        .groupBy("member_number", "day")
-        .agg(
-            F.sum("change").alias("change"),
-            F.min(F.when(F.col("change") < 0, F.col("created_at"))).alias("oldest_leaving"),
-        )
-    )
+    changes = _backlog_changes(open_tables(spark, source, *CASE_TABLES), period)
     # Every email leaves in the end, so the backlog is what later days take away, and its oldest
     # email is the oldest one that has yet to leave.
     later = (
@@ -68,6 +51,27 @@ def email_backlog_daily(
     )
 
 
+def _backlog_changes(tables: Tables, period: Period) -> DataFrame:
+    """Per code and day, the net ``change`` in open emails and the oldest of those that leave."""
+    opens = F.greatest(to_day("created_at"), F.lit(period.start))
+    gone = F.least(to_day("closed_at"), F.lit(period.end + ONE_DAY))
+    ever_open = F.col("created_at").isNotNull() & (opens < gone)
+    emails = distinct_emails(tables, ever_open, "user_id", "created_at", gone.alias("gone"))
+
+    def move(day: Column, change: int, created_at: Column) -> Column:
+        oldest_leaving = created_at.alias("oldest_leaving")
+        return F.struct(day.alias("day"), F.lit(change).alias("change"), oldest_leaving)
+
+    def netted(moves: DataFrame, owner: str) -> DataFrame:
+        return moves.groupBy(owner, "day").agg(
+            F.sum("change").alias("change"), F.min("oldest_leaving").alias("oldest_leaving")
+        )
+
+    in_and_out = F.array(move(opens, 1, F.lit(None)), move(F.col("gone"), -1, F.col("created_at")))
+    per_user = netted(emails.select("user_id", F.inline(in_and_out)), "user_id")
+    return netted(with_assignee(per_user, tables), "member_number")
+
+
 def email_age_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     """Exact percentiles of the working days taken to close an email, per office code and month."""
     tables = open_tables(spark, source, *CASE_TABLES)

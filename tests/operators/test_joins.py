@@ -8,15 +8,7 @@ from pyspark.sql.types import StructType
 
 from officepulse.operators.joins import MAX_BROADCAST_BYTES, lookup, missing_from, probe
 from officepulse.operators.shaping import conform, exclude_values
-from tests.support import final_plan, frame, rows_of, settings
-
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.shuffle.partitions": "40",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
-}
+from tests.support import AS_IF_LARGE, final_plan, frame, rows_of, settings
 
 
 def names(spark, *values):

@@ -5,12 +5,14 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from officepulse import Tables
 from officepulse.catalog import reports
 from officepulse.periods import REPORTING_PERIOD
+from officepulse.plans.email.tasks import with_assignee
 from officepulse.plans.joint.record import joint_record
-from tests.support import assert_as_defined, final_plan, settings
+from tests.support import AS_IF_LARGE, assert_as_defined, final_plan, settings
 
 REPORTS = reports()
 
@@ -51,6 +53,14 @@ def test_a_few_email_lists_are_a_filter_and_many_a_join(spark, awkward, joint_pl
         assert_as_defined(REPORTS[name](spark, awkward), name, awkward)
 
 
+def test_a_login_with_a_third_of_all_tasks_is_joined_by_several_tasks(spark, awkward):
+    user_id = F.when(F.col("id") % 3 == 0, 1).otherwise(F.col("id")).alias("user_id")
+    tasks = spark.range(0, 60_000, 1, 8).select(user_id, F.xxhash64("id").alias("task"))
+    with settings(spark, AS_IF_LARGE):
+        plan = final_plan(with_assignee(tasks, Tables.from_folder(spark, awkward)))
+    assert re.search(r"Join\(skew=true\).*user_id", plan)
+
+
 @pytest.mark.parametrize("name", ["chat_wait_by_hour", "top_start_pages", "chat_review_sample"])
 def test_archive_reports_leave_the_long_texts_unread(spark, awkward, name):
     with settings(spark, NOTHING_IS_SMALL):

@@ -22,6 +22,15 @@ from officepulse.sources.schemas import SCHEMAS
 
 PREAMBLE = 'Chat history\r\n\r\nFilters,"all, with an odd quote\r\n' + "\r\n" * 5
 
+# Settings under which a few thousand rows are planned as a large table would be.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "40",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+}
+
 
 def arrow_table(name: str, rows: Sequence[dict]) -> pa.Table:
     """A source table from dicts; columns that a dict leaves out are null."""

@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from officepulse.operators.joins import lookup
-from officepulse.workspace import materialize, materialize_measured
+from officepulse.workspace import materialize, materialize_measured, release
 
-EDGES_PER_BLOCK = 2_000_000
+EDGES_PER_BLOCK = 1_000_000
 
 
 def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
@@ -27,22 +27,26 @@ def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOC
     The label is an arbitrary node of the component. A task holds ``edges_per_block`` edges at a
     time, and the edges of a node with very many are split over several tasks.
     """
-    edges = materialize(edges.select("left", "right").distinct())
-    moves = []
+    remaining, moves, superseded = edges.select("left", "right").distinct(), [], []
     for attempt in count():
-        move, settled = _contract(edges, attempt, edges_per_block)
+        edges, seen = materialize_measured(remaining, edges=F.count("*"))
+        release(*superseded)
+        move, settled = _contract(edges, attempt, seen["edges"], edges_per_block)
         moves.append(move)
+        superseded = [edges]
         if settled:
             break
-        edges = materialize(_moved(edges, move))
+        remaining = _moved(edges, move)
+    release(*superseded)
     labels = moves.pop()
     while moves:
-        onward = labels.toDF("component", "final")
+        move, onward = moves.pop(), labels
         labels = materialize(
-            lookup(moves.pop(), onward, "component", "left").select(
+            lookup(move, onward.toDF("component", "final"), "component", "left").select(
                 "node", F.coalesce("final", "component").alias("component")
             )
         )
+        release(move, onward)
     return labels
 
 
@@ -60,16 +64,24 @@ def with_component(members: DataFrame, edges: DataFrame, **figures: Column) -> D
     return lookup(labelled, summaries, "component").drop("component")
 
 
-def _contract(edges: DataFrame, seed: int, edges_per_block: int) -> tuple[DataFrame, bool]:
-    """Where each node moves to, and whether all tasks agree, so that no edge is left over."""
+def _contract(
+    edges: DataFrame, seed: int, edge_count: int, edges_per_block: int
+) -> tuple[DataFrame, bool]:
+    """Where each node moves to, and whether all tasks agree, so that no edge is left over.
+
+    Once the graph has shrunk to a single block, there is nothing to deal out or to agree on.
+    """
     node_type = edges.schema["left"].dataType.simpleString()
+    is_last = edge_count <= edges_per_block
     both_ways = edges.union(edges.select("right", "left")).hint("rebalance", "left")
-    ranked = both_ways.withColumns(
+    ranked = (edges.coalesce(1) if is_last else both_ways).withColumns(
         {f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in ("left", "right")}
     )
     proposals = ranked.mapInArrow(
         _block_merger(edges_per_block), f"node {node_type}, rank bigint, root {node_type}"
     )
+    if is_last:
+        return materialize(proposals.select("node", F.col("root").alias("component"))), True
     chosen = proposals.groupBy("node").agg(
         F.min(F.struct("rank", "root"))["root"].alias("component"),
         (F.min("root") != F.max("root")).alias("disputed"),

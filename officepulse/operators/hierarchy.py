@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from officepulse.operators.joins import lookup
-from officepulse.workspace import materialize_measured
+from officepulse.workspace import materialize_measured, release
 
 
 def walk_to_roots(nodes: DataFrame, value: str) -> DataFrame:
@@ -32,7 +32,9 @@ def walk_to_roots(nodes: DataFrame, value: str) -> DataFrame:
     )
     before = None
     while True:
-        walks, seen = materialize_measured(_walk_twice_as_far(walks, value), open=F.count("up"))
+        shorter = walks
+        walks, seen = materialize_measured(_walk_twice_as_far(shorter, value), open=F.count("up"))
+        release(shorter)
         # Depths have no holes, so after a pass that ends no walk, only endless ones are left.
         if seen["open"] in (0, before):
             break
@@ -68,12 +70,14 @@ def subtree_totals(nodes: DataFrame, weights: Sequence[str]) -> DataFrame:
     )
     before = None
     while True:
+        shallower = sums
         sums, seen = materialize_measured(
-            _sum_twice_as_deep(sums, weights),
+            _sum_twice_as_deep(shallower, weights),
             open=F.count("up"),
             fed=F.count_if("fed"),
             unsettled=F.count_if(F.col("fed") & F.col("unsettled")),
         )
+        release(shallower)
         # Once the set of nodes being fed stops shrinking, it is exactly the nodes on cycles.
         if seen["open"] == 0 or (seen["fed"] == before and seen["unsettled"] == 0):
             break

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from officepulse.operators.joins import lookup
-from officepulse.workspace import materialize, materialize_measured
+from officepulse.workspace import materialize, materialize_measured, release
 
 MAX_CELLS_IN_MEMORY = 100_000
 
@@ -58,6 +58,7 @@ def _rake_by_joins(
 ) -> DataFrame:
     weighted = cells.withColumn("weight", F.lit(1.0))
     for _ in range(sweeps):
+        last_sweep = weighted
         for margin, target in targets.items():
             reached = weighted.groupBy(margin).agg(
                 F.sum(F.col("weight") * F.col(size)).alias("_reached")
@@ -66,4 +67,5 @@ def _rake_by_joins(
             weighted = lookup(weighted, reached, margin).withColumn("weight", rescaled)
             weighted = weighted.drop("_reached")
         weighted = materialize(weighted)
+        release(last_sweep)
     return weighted

@@ -82,7 +82,11 @@ class StoragePath:
         try:
             yield child
         finally:
-            self._system.delete(child._path, True)
+            child.remove_scratch()
+
+    def remove_scratch(self) -> None:
+        """Remove this folder, which the running application must have made as scratch space."""
+        self._system.delete(self._path, True)
 
     def rename(self, target: StoragePath) -> None:
         """Move this file or folder to ``target``, which must not exist."""

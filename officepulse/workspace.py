@@ -11,6 +11,7 @@ from contextvars import ContextVar
 from functools import cache
 from pathlib import Path
 from typing import Any, TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -22,6 +23,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 Result = TypeVar("Result")
 
 _block_folder: ContextVar[StoragePath | None] = ContextVar("block_folder", default=None)
+_copies: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
@@ -79,7 +81,16 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     spark = spark or rows.sparkSession
     path = scratch_folder(spark, "rows")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    copy = spark.read.schema(rows.schema).parquet(path)
+    _copies[copy] = path
+    return copy
+
+
+def release(*copies: DataFrame) -> None:
+    """Free results of :func:`materialize` that nothing will read again; ignore other DataFrames."""
+    for copy in copies:
+        if path := _copies.pop(copy, None):
+            StoragePath(copy.sparkSession.sparkContext, path).remove_scratch()
 
 
 def materialize_measured(

@@ -7,7 +7,9 @@ from pathlib import Path
 import pytest
 
 from officepulse import workspace
-from officepulse.workspace import materialize, scratch_for_block
+from officepulse.operators.components import connected_components
+from officepulse.operators.hierarchy import walk_to_roots
+from officepulse.workspace import materialize, release, scratch_for_block
 from tests.support import files_under
 
 
@@ -29,6 +31,27 @@ def test_a_block_frees_its_own_scratch_space_and_no_other(spark, shared):
     assert files_under(shared) == before
 
 
+def test_only_scratch_copies_are_ever_released(spark, shared, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "input"))
+    given, before = spark.read.parquet(str(tmp_path / "input")), files_under(shared)
+    release(given, materialize(given))
+    assert files_under(shared) == before
+    assert given.count() == 3
+
+
+@pytest.mark.parametrize(
+    "loop",
+    [
+        lambda chain: connected_components(chain.toDF("left", "right"), edges_per_block=4),
+        lambda chain: walk_to_roots(chain.withColumn("value", chain.id), "value"),
+    ],
+)
+def test_a_loop_keeps_only_its_last_pass(spark, shared, loop):
+    before = files_under(shared).keys()
+    assert loop(spark.range(12).selectExpr("id", "id + 1 AS parent")).count() >= 12
+    assert len({path.parent for path in files_under(shared).keys() - before}) == 1
+
+
 def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(workspace, "SHARED_FOLDER_SETTING", "spark.officepulse.unset")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

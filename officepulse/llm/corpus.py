@@ -36,17 +36,22 @@ def texts_of(docs: DataFrame, *carried: Column | str) -> DataFrame:
     return widened(docs.select(*carried, F.make_valid_utf8(whole_text()).alias("text")))
 
 
-def document_key() -> Column:
+def document_key(*also: str) -> Column:
     """A non-null key for joining a decision back to its rows, even if ids are null or repeated.
 
-    Rows share a key when they have the same id and the same text.
+    Rows share a key when they have the same id, the same text and the same ``also`` columns.
     """
-    return F.concat_ws(":", "doc_id", F.hex(F.xxhash64(whole_text()))).alias("key")
+    return F.concat_ws(":", "doc_id", F.hex(F.xxhash64(whole_text(), *also))).alias("key")
 
 
-def keyed_rows(docs: DataFrame) -> DataFrame:
-    """Each row's :func:`document_key`, and all its columns out of harm's way in a struct ``row``."""
-    return docs.select(document_key(), F.struct("*").alias("row"))
+def keyed_rows(docs: DataFrame, *also: str) -> DataFrame:
+    """Each row's :func:`document_key`, and all its columns, safe from clashes, in a ``row``."""
+    return docs.select(document_key(*also), F.struct("*").alias("row"))
+
+
+def corpus_order(*within: str) -> Column:
+    """What decides which of several copies comes first: the smallest id, with null ids last."""
+    return F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", "key", *within)
 
 
 def stored(rows: DataFrame) -> DataFrame:

@@ -15,9 +15,19 @@ from officepulse.llm import bpe
 from officepulse.llm.corpus import read_table
 from officepulse.llm.exact_dedup import find_exact_copies
 from officepulse.llm.html_text import extract_main_text
+from officepulse.llm.language import identify_languages, train_language_model
+from officepulse.llm.line_dedup import dedup_lines
+from officepulse.llm.mixing import Recipe, mix_sources
+from officepulse.llm.near_dedup import find_near_copies
+from officepulse.llm.quality_ranking import Ranking, score_quality
 from officepulse.llm.quality_rules import apply_quality_rules
+from officepulse.llm.toxicity import score_toxicity, train_toxicity_model
+from officepulse.llm.training import is_held_out
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+STANDARD_RECIPE = Recipe(weights=(5, 2, 1), volume=1.0, max_epochs=3)
+GOOD_FROM_SCORE = 0.3
+TOXIC_FROM_SCORE = 0.5
 
 
 def standard_vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:
@@ -49,7 +59,47 @@ def page_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     return extract_main_text(read_table(spark, sf_dir, "pages"))
 
 
+def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The words that the standard mix takes from each document, beside its source's target."""
+    return mix_sources(read_table(spark, sf_dir, "documents"), STANDARD_RECIPE).ledger()
+
+
+def texts_without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's text, less the lines that resemble an earlier line of the corpus."""
+    return dedup_lines(read_table(spark, sf_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's quality score, and whether that makes it good."""
+    docs, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    scores = score_quality(docs, labels, Ranking(passing_score=GOOD_FROM_SCORE))
+    return _with_verdict(scores, GOOD_FROM_SCORE)
+
+
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of near copies, and whether it is the one that stays."""
+    return find_near_copies(read_table(spark, sf_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's predicted language and its probability."""
+    docs = read_table(spark, sf_dir, "documents")
+    guesses = identify_languages(docs, train_language_model(docs))
+    return guesses.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's toxicity score, and whether that makes it toxic."""
+    docs, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    return _with_verdict(score_toxicity(docs, train_toxicity_model(docs, labels)), TOXIC_FROM_SCORE)
+
+
 def quality_rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's counts, and whether it passes the cutoffs certified for its language."""
     docs, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
     return apply_quality_rules(docs, labels)
+
+
+def _with_verdict(scores: DataFrame, lowest: float) -> DataFrame:
+    predicted = (F.col("score") >= lowest).cast("int").alias("predicted")
+    return scores.select("doc_id", is_held_out().alias("held_out"), "score", predicted)

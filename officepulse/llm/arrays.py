@@ -136,19 +136,20 @@ def window_hashes(
 
     A shorter text is a single window, and an empty text has none.
     """
-    units = units + np.uint64(1)
     padding = np.where(counts > 0, np.maximum(width - counts, 0), 0)
     if padding.any():
-        units = np.insert(units, np.repeat(np.cumsum(counts), padding), 0)
+        units = np.insert(units, np.repeat(np.cumsum(counts), padding), np.iinfo(units.dtype).max)
         counts = counts + padding
-    places = max(len(units) - width + 1, 0)
-    hashes = units[:places].copy()
-    for step in range(1, width):
-        hashes *= _GOLDEN
-        hashes += units[step : step + places]
+    # Each step joins two windows into one of up to twice their width.
+    hashes, covered = units.astype(np.uint64), 1
+    for multiplier in fixed_random((width - 1).bit_length()) | np.uint64(1):
+        step = min(covered, width - covered)
+        wider = hashes[:-step] * multiplier
+        wider += hashes[step:]
+        hashes, covered = wider, covered + step
     in_one_text = np.ones(len(units), bool)
     in_one_text[np.cumsum(counts)[counts > 0, None] - np.arange(1, width)] = False
-    return mixed(hashes[in_one_text[:places]]), np.maximum(counts - width + 1, 0)
+    return mixed(hashes[in_one_text[: len(hashes)]]), np.maximum(counts - width + 1, 0)
 
 
 def count_features(

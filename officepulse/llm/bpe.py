@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -20,7 +20,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
@@ -32,7 +32,7 @@ from officepulse.workspace import release
 
 BLOCK_WORDS = 6_000_000
 MAX_PIECES = 1_000_000
-_SPELLED_AT_ONCE = 100_000
+_EXPANDED_AT_ONCE = 400_000
 
 # How byte-level tokenizers cut a text into words, with white space as Unicode defines it.
 _WORDS = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -92,7 +92,7 @@ class Vocabulary:
         stretches = F.split(text, f"(?={any_token})|(?<={any_token})")
         return F.when(has_token, F.flatten(F.transform(stretches, cut))).otherwise(cut(text))
 
-    def pieces(self, spark: SparkSession) -> DataFrame:
+    def pieces(self) -> pa.RecordBatch:
         """Each ``id`` with the bytes of its ``piece``; at most :data:`MAX_PIECES` rows."""
         others = (byte for byte in range(256) if byte not in _PRINTABLE_BYTES)
         to_bytes = dict(enumerate(others, start=0x100))
@@ -102,8 +102,7 @@ class Vocabulary:
             if piece not in self.added_tokens
         }
         pieces.update({number: token.encode() for token, number in self.added_tokens.items()})
-        table = pa.table({"id": pa.array(pieces, pa.int32()), "piece": list(pieces.values())})
-        return spark.createDataFrame(table)
+        return pa.record_batch({"id": pa.array(pieces, pa.int32()), "piece": [*pieces.values()]})
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, block_words: int = BLOCK_WORDS) -> DataFrame:
@@ -126,7 +125,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_words: int = BLOCK_WOR
         probe(places, table, "word")
         .select("block", "position", "ids")
         .sortWithinPartitions("block", "position")
-        .mapInArrow(_pack_ids, "block long, positions binary, id_counts binary, ids binary")
+        .mapInArrow(_pack_ids, "block long, steps binary, id_counts binary, ids binary")
     )
     release(table)
     spelled = blocks.drop("words").groupBy("block").cogroup(found.groupBy("block"))
@@ -152,16 +151,31 @@ def word_table(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Give each row the ``text`` that its ``ids`` stand for; its other columns stay.
 
-    The ids are joined to the broadcast table of pieces, so the pieces of a row stay together and in
-    order, and are glued without a shuffle. Null or empty ``ids`` give an empty text, unknown and
-    null ids are skipped, and bytes that are not UTF-8 become U+FFFD.
+    The ids are hash-joined to the broadcast table of pieces, a batch at a time, so the pieces of a
+    row stay in order and are glued without a shuffle. Null or empty ``ids`` give an empty text,
+    null and unknown ids add nothing, and bytes that are not UTF-8 become U+FFFD.
     """
+    pieces = encoded.sparkSession.sparkContext.broadcast(vocabulary.pieces())
+
+    def join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = batch["ids"].value_lengths().fill_null(0).to_numpy()
+            for first, end in _stretches(counts):
+                rows = batch[first:end]
+                matches = pc.index_in(rows["ids"].flatten(), pieces.value["id"])
+                data, bounds = raw_bytes(pieces.value["piece"].take(matches))
+                cuts = bounds[offsets(counts[first:end])]
+                texts = [str(data[start:stop], "utf-8", "replace") for start, stop in pairwise(cuts)]
+                yield rows.append_column("text", pa.array(texts, pa.string()))
+
     rows = encoded.drop("text")
-    tokens = rows.select(F.struct("*").alias("row"), F.posexplode_outer("ids").alias("place", "id"))
-    pieces = tokens.join(F.broadcast(vocabulary.pieces(encoded.sparkSession)), "id", "left")
-    opens_row = F.coalesce("place", F.lit(0)) == 0
-    marked = pieces.select(F.when(opens_row, F.col("row")).alias("row"), "piece")
-    return marked.mapInArrow(_glue_pieces, StructType(rows.schema.fields[:]).add("text", "string"))
+    return rows.mapInArrow(join_pieces, StructType([*rows.schema]).add("text", "string"))
+
+
+def _stretches(counts: np.ndarray) -> Iterator[tuple[int, int]]:
+    """The first row and the end of runs of rows that have few enough units to expand at once."""
+    firsts = np.flatnonzero(run_starts(np.cumsum(counts) // _EXPANDED_AT_ONCE))
+    return pairwise([*firsts, len(counts)])
 
 
 def _pack(numbers: np.ndarray) -> bytes:
@@ -189,29 +203,35 @@ def _pack_blocks(block_words: int, batches: Iterator[pa.RecordBatch]) -> Iterato
 
 
 def _block(docs: pa.Table) -> pa.RecordBatch:
-    """One row for many documents. Common words come first, so most positions are small."""
-    occurrences = pc.list_flatten(docs["words"])
-    words, counts = pc.value_counts(occurrences).flatten()
-    words = words.take(pc.array_sort_indices(counts, order="descending"))
+    """One row for many documents.
+
+    Common words are listed first, so most positions are small, and equally common ones are sorted,
+    so the list and its ids compress well.
+    """
+    coded = pc.list_flatten(docs["words"]).dictionary_encode().combine_chunks()
+    codes = coded.indices.to_numpy()
+    uses = pa.table({"word": coded.dictionary, "uses": np.bincount(codes)})
+    order = pc.sort_indices(uses, [("uses", "descending"), ("word", "ascending")]).to_numpy()
+    words, positions = coded.dictionary.take(order), np.argsort(order).astype(np.int32)[codes]
     return pa.record_batch(
         {
             "doc_ids": list_array(docs["doc_id"].combine_chunks(), [len(docs)]),
             "word_counts": [_pack(pc.list_value_length(docs["words"]).to_numpy())],
-            "positions": [_pack(pc.index_in(occurrences, words).to_numpy())],
+            "positions": [_pack(positions)],
             "words": list_array(words, [len(words)]),
         }
     )
 
 
 def _pack_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each run of encoded words that goes to the same block."""
+    """A row for each run of encoded words of one block, with the steps between their positions."""
     for batch in batches:
         starts = np.flatnonzero(run_starts(batch["block"].to_numpy()))
         runs = [batch.slice(start, end - start) for start, end in pairwise([*starts, len(batch)])]
         yield pa.record_batch(
             {
                 "block": batch["block"].take(starts),
-                "positions": [_pack(run["position"].to_numpy()) for run in runs],
+                "steps": [_pack(np.diff(run["position"], prepend=0)) for run in runs],
                 "id_counts": [_pack(run["ids"].value_lengths().to_numpy()) for run in runs],
                 "ids": [_pack(run["ids"].flatten().to_numpy()) for run in runs],
             }
@@ -220,42 +240,19 @@ def _pack_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _spell_out(block: pa.Table, found: pa.Table) -> pa.Table:
     """Put the ids of each word of a block at every position that names the word."""
-    listed, id_counts, ids = (
-        np.concatenate([_unpack(run) for run in found[name]])
-        for name in ("positions", "id_counts", "ids")
-    )
-    by_position = np.argsort(listed)
+
+    def end_to_end(runs: Iterable[np.ndarray]) -> np.ndarray:
+        return np.concatenate([np.empty(0, np.int32), *runs])
+
+    id_counts, ids = (end_to_end(map(_unpack, found[name])) for name in ("id_counts", "ids"))
+    by_position = np.argsort(end_to_end(_unpack(run).cumsum() for run in found["steps"]))
     id_starts, id_counts = offsets(id_counts)[by_position], id_counts[by_position]
     positions = _unpack(block["positions"][0])
-    bounds = offsets(_unpack(block["word_counts"][0]))
-    firsts = np.flatnonzero(run_starts(bounds[1:] // _SPELLED_AT_ONCE))
-    doc_ids, parts = block["doc_ids"][0].values, []
-    for first, end in pairwise([*firsts, len(doc_ids)]):
+    word_counts = _unpack(block["word_counts"][0])
+    bounds, doc_ids, parts = offsets(word_counts), block["doc_ids"][0].values, []
+    for first, end in _stretches(word_counts):
         words = positions[bounds[first] : bounds[end]]
         per_doc = np.diff(offsets(id_counts[words])[bounds[first : end + 1] - bounds[first]])
         spelled = list_array(ids[ranges(id_starts[words], id_counts[words])], per_doc)
         parts.append(pa.record_batch({"doc_id": doc_ids[first:end], "ids": spelled}))
     return pa.Table.from_batches(parts)
-
-
-def _glue_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join the pieces from each non-null ``row`` up to the next, which may be batches later."""
-
-    def finished(rows: pa.StructArray, texts: list[bytearray]) -> pa.RecordBatch:
-        decoded = pa.array([text.decode(errors="replace") for text in texts], pa.string())
-        return pa.RecordBatch.from_struct_array(rows).append_column("text", decoded)
-
-    open_rows, texts = [], []
-    for batch in batches:
-        data, bounds = raw_bytes(batch["piece"])
-        firsts = np.flatnonzero(batch["row"].is_valid())
-        continued, *begun = np.split(data, bounds[firsts])
-        if texts:
-            texts[-1] += continued.data
-        if begun:
-            rows = pa.concat_arrays([*open_rows, batch["row"].take(firsts)])
-            texts += map(bytearray, begun)
-            yield finished(rows[:-1], texts[:-1])
-            open_rows, texts = [rows[-1:]], texts[-1:]
-    if texts:
-        yield finished(open_rows[0], texts)

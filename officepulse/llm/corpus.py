@@ -8,6 +8,7 @@ from contextlib import ExitStack, contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from officepulse.operators.joins import lookup
 from officepulse.sources.storage import escape_pattern
 from officepulse.workspace import default_setting, materialize, materialize_measured, widened
 
@@ -54,6 +55,15 @@ def corpus_order(*within: str) -> Column:
     return F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", "key", *within)
 
 
+def attach(rows: DataFrame, findings: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """Join narrow ``findings`` that grow with the corpus to wide rows, such as texts.
+
+    The findings are never broadcast, so the plan is the same at every size. Each partition of them
+    is hashed, which spares sorting the texts, and a hot key is split at run time.
+    """
+    return lookup(rows, findings.hint("shuffle_hash"), on, how)
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """Write a step's rows to the shared scratch folder, where they outlive any executor."""
     with _storing(rows.sparkSession):

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from officepulse.llm.arrays import code_points, window_hashes
-from officepulse.llm.corpus import WORD, corpus_order, document_key, keyed_rows, texts_of
+from officepulse.llm.corpus import WORD, attach, corpus_order, document_key, keyed_rows, texts_of
 from officepulse.llm.minhash import MinHash
 from officepulse.llm.similarity import similar_texts
 from officepulse.operators.joins import lookup
@@ -74,7 +74,7 @@ def drop_repeated_lines(docs: DataFrame, minhash: MinHash = LINE_MINHASH) -> Dat
 def _rewritten(docs: DataFrame, minhash: MinHash) -> DataFrame:
     repeats = find_repeated_lines(docs, minhash)
     removals = repeats.groupBy("key").agg(F.collect_set("line_no").alias("removed"))
-    rows = lookup(keyed_rows(docs), removals, "key", "left")
+    rows = attach(keyed_rows(docs), removals, "key", "left")
     lines = F.col("lines")
     staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
     shortened = F.array_join(F.transform(staying, lambda number: lines[number]), "\n")

@@ -19,11 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from officepulse.llm.arrays import run_starts, slices
-from officepulse.llm.corpus import stored, stored_and_counted
+from officepulse.llm.corpus import attach, stored, stored_and_counted
 from officepulse.llm.minhash import PairTest
 from officepulse.operators.components import connected_components
 from officepulse.operators.joins import lookup
-from officepulse.workspace import release
+from officepulse.workspace import release, spread
 
 TILE_BYTES = 1 << 20
 
@@ -31,6 +31,7 @@ TILE_BYTES = 1 << 20
 # are kept to few members; later tiles copy each member more often the smaller they are.
 _ANCHORED_MEMBER_BYTES = 8192
 _COPIED_MEMBER_BYTES = 256
+_SMALLEST_BLOCK = 1 / 8
 
 
 def link_groups(
@@ -47,38 +48,36 @@ def link_groups(
     def tiles_needed(member_bytes: int) -> Column:
         return F.sum(F.octet_length("payload") + member_bytes) / tile_bytes
 
-    crowded, crowded_groups = stored_and_counted(
+    shared = stored(
         members.groupBy("group")
         .agg(
             F.ceil(tiles_needed(_ANCHORED_MEMBER_BYTES)).alias("tiles"),
             F.min("node").alias("anchor"),
+            F.count("*").alias("members"),
         )
-        .where("tiles > 1")
+        .where("members > 1")
     )
-    tiles = F.when(F.col("node") == F.col("anchor"), _up_to("tiles")).otherwise(
-        F.array(F.coalesce(_one_of("tiles"), F.lit(0)))
-    )
-    anchored = lookup(members, crowded, "group", "left").select(
+    in_company = stored(attach(members, shared, "group"))
+    is_anchor = F.col("node") == F.col("anchor")
+    tiles = F.when(is_anchor, _up_to("tiles")).otherwise(F.array(_one_of("tiles")))
+    anchored = in_company.select(
         "group", F.explode(tiles).alias("tile"), F.col("node").alias("label"), "payload"
     )
     links = stored(_forests(anchored, test_for, "label"))
     components = connected_components(links)
-    if crowded_groups:
-        in_crowds = lookup(members, crowded.select("group"), "group", "left_semi")
-        labelled = stored(
-            lookup(in_crowds, components, "node", "left").select(
-                "group", "node", F.coalesce("component", "node").alias("label"), "payload"
-            )
-        )
-        divided, divided_groups = stored_and_counted(
-            _divided_groups(labelled, tiles_needed(_COPIED_MEMBER_BYTES))
+    labelled = stored(
+        attach(in_company.where("tiles > 1"), components, "node", "left").select(
+            "group", "node", F.coalesce("component", "node").alias("label"), "payload"
         )
-        if divided_groups:
-            more = _forests(_stray_tiles(labelled, divided), test_for, "in_main", "label")
-            release(components)
-            components = connected_components(links.union(more))
-        release(labelled, divided)
-    release(crowded, links)
+    )
+    divided, divided_groups = stored_and_counted(
+        _divided_groups(labelled, tiles_needed(_COPIED_MEMBER_BYTES))
+    )
+    if divided_groups:
+        more = _forests(_stray_tiles(labelled, divided), test_for, "in_main", "label")
+        release(components)
+        components = connected_components(links.union(more))
+    release(shared, in_company, links, labelled, divided)
     return components
 
 
@@ -91,14 +90,20 @@ def _one_of(count: str) -> Column:
 
 
 def _divided_groups(labelled: DataFrame, load: Column) -> DataFrame:
-    """The groups with several labels: their ``main`` one, and the blocks that each side fills."""
-    parts = labelled.groupBy("group", "label").agg(load.alias("load"))
+    """The groups with several labels: their ``main`` one, and the blocks that each side fills.
+
+    Few strays are cheap to copy, so the main component then meets them in many small blocks.
+    """
+    strays = F.sum("load") - F.max("load")
+    main_block = F.greatest(F.least(strays, F.lit(1)), F.lit(_SMALLEST_BLOCK))
     return (
-        parts.groupBy("group")
+        labelled.groupBy("group", "label")
+        .agg(load.alias("load"))
+        .groupBy("group")
         .agg(
             F.max(F.struct("load", "label"))["label"].alias("main"),
-            F.ceil(F.max("load")).alias("main_blocks"),
-            F.greatest(F.ceil(F.sum("load") - F.max("load")), F.lit(1)).alias("stray_blocks"),
+            F.ceil(F.max("load") / main_block).alias("main_blocks"),
+            F.greatest(F.ceil(strays), F.lit(1)).alias("stray_blocks"),
             F.count("*").alias("labels"),
         )
         .where("labels > 1")
@@ -120,7 +125,7 @@ def _stray_tiles(labelled: DataFrame, divided: DataFrame) -> DataFrame:
 
 
 def _forests(tiled: DataFrame, test_for: Callable[[pa.Array], PairTest], *order: str) -> DataFrame:
-    in_tiles = tiled.repartition("group", "tile").sortWithinPartitions("group", "tile", *order)
+    in_tiles = spread(tiled, "group", "tile").sortWithinPartitions("group", "tile", *order)
     return in_tiles.mapInArrow(partial(_link_tiles, test_for), "left long, right long")
 
 
@@ -128,13 +133,9 @@ def _link_tiles(
     test_for: Callable[[pa.Array], PairTest], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in _whole_tiles(batches):
-        starts = _tile_starts(batch)
-        in_company = ~(starts & np.append(starts[1:], True))
-        if in_company.any():
-            rows = batch.filter(in_company)
-            labels, tiles = rows["label"].to_numpy(), np.cumsum(starts[in_company])
-            left, right = spanning_forest(tiles, labels, test_for(rows["payload"]))
-            yield pa.record_batch({"left": labels[left], "right": labels[right]})
+        tiles, labels = np.cumsum(_tile_starts(batch)), batch["label"].to_numpy()
+        left, right = spanning_forest(tiles, labels, test_for(batch["payload"]))
+        yield pa.record_batch({"left": labels[left], "right": labels[right]})
 
 
 def _tile_starts(batch: pa.RecordBatch) -> np.ndarray:

@@ -61,19 +61,22 @@ class MinHash:
         and an empty bin borrows from the first filled bin in a fixed random order of its own.
         """
         hashes, counts = self.shingles(texts)
-        cells = ((hashes >> _HALF) * np.uint64(self.size) >> _HALF).view(np.int64)
-        cells += np.repeat(np.arange(len(counts)) * self.size, counts)
-        filled = np.full(len(counts) * self.size, _EMPTY, np.uint64)
-        np.minimum.at(filled, cells, hashes)
-        filled = filled.reshape(-1, self.size)
-        minima = filled.copy()
-        rows, bins = np.nonzero(filled == _EMPTY)
+        cells = hashes >> _HALF
+        cells *= np.uint64(self.size)
+        cells >>= _HALF
+        cells += np.repeat(np.arange(len(counts), dtype=np.uint64) * np.uint64(self.size), counts)
+        minima = np.full(len(counts) * self.size, _EMPTY, np.uint64)
+        np.minimum.at(minima, cells.view(np.int64), hashes)
+        empty = np.flatnonzero(minima == _EMPTY)
+        twice_round = np.tile(minima.reshape(-1, self.size), 2).ravel()
+        places = empty + empty // self.size * self.size
         for step in np.argsort(fixed_random(self.size)):
-            if not len(rows):
+            if not len(empty):
                 break
-            minima[rows, bins] = borrowed = filled[rows, bins - step]
-            rows, bins = rows[borrowed == _EMPTY], bins[borrowed == _EMPTY]
-        return minima
+            minima[empty] = borrowed = twice_round[step:][places]
+            waiting = np.flatnonzero(borrowed == _EMPTY)
+            empty, places = empty[waiting], places[waiting]
+        return minima.reshape(-1, self.size)
 
     def band_keys(self, minima: np.ndarray) -> np.ndarray:
         """A 64-bit key for each band of each signature."""
@@ -101,19 +104,30 @@ class MinHash:
         return lambda left, right: self.estimate(packed[left], packed[right]) >= lowest
 
     def are_similar(self, texts: pa.Array) -> PairTest:
-        """The test that counts the intersection and the union of the full shingle sets."""
+        """The test that counts the intersection and the union of the full shingle sets.
+
+        A shingle that only one of the texts has is in no intersection. That gives an upper bound,
+        which settles most pairs that fail without counting.
+        """
         hashes, counts = self.shingles(texts)
         codes = pa.array(hashes).dictionary_encode().indices.to_numpy()
         members = np.sort(owners(counts) << 32 | codes)
         members = members[run_starts(members)]
         starts = np.searchsorted(members, np.arange(len(texts) + 1) << 32)
-        sizes = np.diff(starts)
+        sizes, codes = np.diff(starts), members & 0xFFFFFFFF
+        shareable = np.add.reduceat((np.bincount(codes) > 1)[codes], starts[:-1], dtype=np.int64)
+
+        def enough(shared: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+            return 100 * shared >= self.percent * (sizes[left] + sizes[right] - shared)
 
         def test(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+            passes = enough(np.minimum(shareable[left], shareable[right]), left, right)
+            left, right = left[passes], right[passes]
             sought = members[ranges(starts[right], sizes[right])]
             sought += np.repeat((left - right) << 32, sizes[right])
             found = members.take(np.searchsorted(members, sought), mode="clip") == sought
             shared = np.add.reduceat(found, offsets(sizes[right])[:-1], dtype=np.int64)
-            return 100 * shared >= self.percent * (sizes[left] + sizes[right] - shared)
+            passes[passes] = enough(shared, left, right)
+            return passes
 
         return test

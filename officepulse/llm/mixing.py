@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from officepulse.llm.arrays import owners, ranges
-from officepulse.llm.corpus import WORD, document_key, keyed_rows, stored, whole_text
+from officepulse.llm.corpus import WORD, attach, document_key, keyed_rows, stored, whole_text
 from officepulse.operators.joins import lookup
 from officepulse.operators.ordering import with_running_total
 
@@ -65,7 +65,7 @@ class Mix:
 
     def documents(self, shard_column: str | None = None) -> DataFrame:
         """The mixed corpus: each drawn row with all its columns, shard by shard and shuffled."""
-        drawn = lookup(keyed_rows(self.docs, "source"), self.draws, "key")
+        drawn = attach(keyed_rows(self.docs, "source"), self.draws, "key")
         in_shards = drawn.repartition("shard").sortWithinPartitions("shard", "order")
         row = F.col("row").withField(shard_column, F.col("shard")) if shard_column else F.col("row")
         return in_shards.select(row.alias("row")).select("row.*")

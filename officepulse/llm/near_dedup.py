@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from officepulse.llm.arrays import distinct_counts, slices, window_hashes, word_hashes
-from officepulse.llm.corpus import WORD, corpus_order, document_key, keyed_rows, texts_of
+from officepulse.llm.corpus import WORD, attach, corpus_order, document_key, keyed_rows, texts_of
 from officepulse.llm.minhash import MinHash
 from officepulse.llm.similarity import similar_texts
 from officepulse.operators.joins import lookup
@@ -50,7 +50,7 @@ def find_near_copies(docs: DataFrame, minhash: MinHash = DOCUMENT_MINHASH) -> Da
     sized = texts.mapInArrow(count_shingles, texts.drop("text").schema.add("n_shingles", "long"))
     firsts = _first_of_each_group(texts, minhash).select("key", F.col("first.doc_id").alias("first"))
     component = F.coalesce("first", "doc_id")
-    return lookup(sized, firsts, "key", "left").select(
+    return attach(sized, firsts, "key", "left").select(
         "doc_id",
         "n_shingles",
         component.alias("component_id"),
@@ -68,7 +68,7 @@ def drop_near_copies(docs: DataFrame, minhash: MinHash = DOCUMENT_MINHASH) -> Da
     later = grouped.where(F.col("key") != F.col("first.key")).select("key")
     details = F.col("row").dropFields("text").cast("string")
     distinct = keyed_rows(docs).groupBy("key").agg(F.min_by("row", details).alias("row"))
-    return distinct.join(later, "key", "left_anti").select("row.*")
+    return distinct.join(later.hint("shuffle_hash"), "key", "left_anti").select("row.*")
 
 
 def _first_of_each_group(texts: DataFrame, minhash: MinHash) -> DataFrame:

@@ -19,13 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from officepulse.llm.arrays import binary_rows, list_array, run_starts, slices
-from officepulse.llm.corpus import stored
+from officepulse.llm.corpus import attach, stored
 from officepulse.llm.linking import TILE_BYTES, link_groups
 from officepulse.llm.minhash import MinHash
-from officepulse.operators.joins import lookup
 from officepulse.workspace import parallelism, release
 
 KEYS_PER_SHARD = 1_000_000
+_RUNS = "shard long, entries binary"
 
 
 def similar_texts(items: DataFrame, minhash: MinHash, tile_bytes: int = TILE_BYTES) -> DataFrame:
@@ -38,7 +38,7 @@ def similar_texts(items: DataFrame, minhash: MinHash, tile_bytes: int = TILE_BYT
     marked = items.withColumn("marker", F.xxhash64(*identity))
     markers = stored(_sharing_a_band(marked.select("marker", "text"), minhash))
     suspects = stored(
-        lookup(marked, markers, "marker", "left_semi").select(
+        attach(marked, markers, "marker", "left_semi").select(
             *identity,
             "text",
             F.unhex(F.sha2("text", 256)).alias("digest"),
@@ -55,14 +55,13 @@ def similar_texts(items: DataFrame, minhash: MinHash, tile_bytes: int = TILE_BYT
     )
     buckets = nodes.select(F.explode("bands"), "node", "signature").toDF("group", "node", "payload")
     neighbourhoods = link_groups(buckets, minhash.may_be_similar, tile_bytes)
-    neighbours = stored(
-        nodes.join(neighbourhoods, "node").select("component", "node", "text").toDF(*buckets.columns)
-    )
+    placed = attach(nodes, neighbourhoods, "node").select("component", "node", "text")
+    neighbours = stored(placed.toDF(*buckets.columns))
     confirmed = link_groups(neighbours, minhash.are_similar, tile_bytes)
     components = nodes.join(confirmed, "node", "left").select(
         "digest", F.coalesce("component", "node").alias("component")
     )
-    result = stored(lookup(suspects, components, "digest").select(*identity, "component"))
+    result = stored(attach(suspects, components, "digest").select(*identity, "component"))
     release(markers, suspects, nodes, neighbourhoods, neighbours, confirmed)
     return result
 
@@ -87,37 +86,50 @@ def _sharing_a_band(texts: DataFrame, minhash: MinHash) -> DataFrame:
             waiting.append(np.column_stack([keys, markers]))
             size += len(keys)
             if size >= KEYS_PER_SHARD:
-                yield _runs_by_shard(np.concatenate(waiting), shards)
+                yield _runs_by_shard(_each_key_once(np.concatenate(waiting)), shards)
                 waiting, size = [], 0
         if size:
-            yield _runs_by_shard(np.concatenate(waiting), shards)
+            yield _runs_by_shard(_each_key_once(np.concatenate(waiting)), shards)
 
     def find_shared(runs: pa.Table) -> pa.Table:
-        entries = np.frombuffer(b"".join(runs["entries"].to_pylist()), np.int64).reshape(-1, 2)
-        return pa.table({"marker": np.unique(entries[_is_repeated(entries[:, 0]), 1])})
+        entries = _unpacked(runs).reshape(-1, 2)
+        markers = np.unique(entries[_is_repeated(entries[:, 0]), 1])
+        return pa.table(_runs_by_shard(markers[:, None], shards))
 
-    runs = texts.mapInArrow(deal, "shard long, entries binary")
-    return runs.groupBy("shard").applyInArrow(find_shared, "marker long").distinct()
+    def each_once(runs: pa.Table) -> pa.Table:
+        return pa.table({"marker": np.unique(_unpacked(runs))})
 
+    by_key = texts.mapInArrow(deal, _RUNS).groupBy("shard")
+    by_marker = by_key.applyInArrow(find_shared, _RUNS).groupBy("shard")
+    return by_marker.applyInArrow(each_once, "marker long")
 
-def _runs_by_shard(entries: np.ndarray, shards: int) -> pa.RecordBatch:
-    """Pack pairs of a key and a marker by the shard of the key, sending each key only once.
+
+def _each_key_once(entries: np.ndarray) -> np.ndarray:
+    """Thin out pairs of a key and a marker, so that a hot bucket cannot swamp its shard.
 
     Texts whose key repeats right here need no further proof. Each of them instead sends its own
-    marker twice as a key, which spreads the members of a hot bucket over all shards.
+    marker twice as a key, which spreads the bucket's members over all shards.
     """
     repeated = _is_repeated(entries[:, 0])
     shared = entries[repeated]
     proven = np.repeat(np.unique(shared[:, 1]), 4).reshape(-1, 2)
     one_per_key = shared[np.unique(shared[:, 0], return_index=True)[1]]
-    entries = np.concatenate([entries[~repeated], one_per_key, proven])
+    return np.concatenate([entries[~repeated], one_per_key, proven])
+
+
+def _runs_by_shard(entries: np.ndarray, shards: int) -> pa.RecordBatch:
+    """Pack rows of numbers into one run for each shard, which their first number decides."""
     targets = (entries[:, 0] % shards).astype(np.min_scalar_type(shards))
     order = np.argsort(targets, kind="stable")
     starts = np.flatnonzero(run_starts(targets[order]))
-    runs = [run.tobytes() for run in np.split(entries[order], starts[1:])]
+    runs = pa.array([run.tobytes() for run in np.split(entries[order], starts)[1:]], pa.binary())
     return pa.record_batch({"shard": targets[order[starts]].astype(np.int64), "entries": runs})
 
 
+def _unpacked(runs: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(runs["entries"].to_pylist()), np.int64)
+
+
 def _is_repeated(keys: np.ndarray) -> np.ndarray:
     ordered = np.sort(keys)
     repeats = pa.array(ordered[~run_starts(ordered)])

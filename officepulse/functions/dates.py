@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Callable, Collection, Mapping
+import re
+from collections.abc import Callable, Collection, Sequence
 from datetime import date, datetime, time
 from functools import reduce
 
@@ -17,13 +18,12 @@ SECONDS_PER_DAY = 86_400
 
 _MAX_RANGES = 12
 _A_SUNDAY = date(1970, 1, 4)
-_YEAR, _CLOCK = r"((?!0000)\d{4})", r"(\d\d:\d\d:\d\d)"
 
-# The two ways that exports write a time, and how to rearrange each into year-month-day order.
-EXPORT_TIME_LAYOUTS = {
-    rf"{_YEAR}-(\d\d)-(\d\d) {_CLOCK}": "$1-$2-$3 $4",
-    rf"(\d\d)/(\d\d)/{_YEAR} {_CLOCK}": "$3-$1-$2 $4",
-}
+# The ways in which exports usually write a time.
+EXPORT_TIME_LAYOUTS = ("yyyy-MM-dd HH:mm:ss", "MM/dd/yyyy HH:mm:ss")
+
+# The fields of a layout, and the digits that each stands for. Other characters mean themselves.
+_TIME_FIELDS = {"yyyy": r"(?!0000)\d{4}", **dict.fromkeys(["MM", "dd", "HH", "mm", "ss"], r"\d\d")}
 
 
 def instant(moment: datetime) -> Column:
@@ -31,13 +31,25 @@ def instant(moment: datetime) -> Column:
     return F.lit(moment.isoformat(" ")).cast("timestamp_ntz")
 
 
-def parse_timestamp(text: Column, layouts: Mapping[str, str] = EXPORT_TIME_LAYOUTS) -> Column:
-    """Read a time that follows one of the layouts exactly; null for any other or impossible one."""
-    readings = (
-        F.when(text.rlike(rf"\A{pattern}\z"), F.regexp_replace(text, pattern, rearranged))
-        for pattern, rearranged in layouts.items()
-    )
-    return F.coalesce(*readings).try_cast("timestamp_ntz")
+def parse_timestamp(text: Column, layouts: Sequence[str] = EXPORT_TIME_LAYOUTS) -> Column:
+    """Read a time by the first layout that it follows exactly and is possible in; otherwise null.
+
+    A layout has ``yyyy``, ``MM`` and ``dd``. Any of ``HH``, ``mm`` and ``ss`` that it lacks is 0.
+    """
+
+    def reading(layout: str) -> Column:
+        if not all(field in layout for field in ("yyyy", "MM", "dd")):
+            raise ValueError(f"the time layout {layout!r} lacks the year, month or day")
+        pattern = re.sub(
+            "|".join(_TIME_FIELDS),
+            lambda field: f"(?<{field[0]}>{_TIME_FIELDS[field[0]]})",
+            rf"\A{re.escape(layout)}\z",
+        )
+        parts = (f"${{{field}}}" if field in layout else "00" for field in _TIME_FIELDS)
+        standard = F.regexp_replace(text, pattern, "{}-{}-{} {}:{}:{}".format(*parts))
+        return F.when(text.rlike(pattern), standard).try_cast("timestamp_ntz")
+
+    return F.coalesce(*map(reading, layouts))
 
 
 def to_day(moment: Column | str) -> Column:
@@ -65,6 +77,18 @@ def during_days(moment: Column, days: Collection[date]) -> Column:
     return _in_ranges(to_day(moment), days, during)
 
 
+def touches_days(start: Column, end: Column, days: Collection[date]) -> Column:
+    """Whether the time from ``start`` to ``end`` reaches into one of ``days``, stated as ranges."""
+
+    def touches_any(periods: list[Period]) -> Column:
+        if len(periods) > 1:
+            return touches_any(periods[::2]) | touches_any(periods[1::2])
+        last_instant = datetime.combine(periods[0].end, time.max)
+        return (end >= instant(midnight(periods[0].start))) & (start <= instant(last_instant))
+
+    return touches_any(unbroken_periods(days)) if days else F.lit(False)
+
+
 def _in_ranges(day: Column, days: Collection[date], within: Callable[[Period], Column]) -> Column:
     periods = unbroken_periods(days)
     if len(periods) <= _MAX_RANGES:

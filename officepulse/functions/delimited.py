@@ -21,14 +21,25 @@ def _patterns(separator: str) -> tuple[str, str]:
     return mark, rf'(?:"[^"]*")*+[^{mark}\n]*'
 
 
-def split_records(text: Column, separator: str, skip_lines: int = 0) -> Column:
-    """The records of a file after ``skip_lines`` lines, with LF for CRLF and no empty lines."""
-    mark, cell = _patterns(separator)
-    unix_text = F.replace(text, F.lit("\r\n"), F.lit("\n"))
+def with_line_feeds(text: Column) -> Column:
+    """Text in which every line, even the last, ends in LF alone."""
+    return F.replace(F.concat(text, F.lit("\n")), F.lit("\r\n"), F.lit("\n"))
+
+
+def file_body(text: Column, skip_lines: int = 0) -> Column:
+    """A file :func:`with_line_feeds`, less its byte order mark and its first ``skip_lines``."""
     if skip_lines:
-        body = F.get(F.split(unix_text, "\n", skip_lines + 1), skip_lines)
-    else:
-        body = F.regexp_replace(unix_text, _BYTE_ORDER_MARK, "")
+        return F.get(F.split(with_line_feeds(text), "\n", skip_lines + 1), skip_lines)
+    return F.regexp_replace(with_line_feeds(text), _BYTE_ORDER_MARK, "")
+
+
+def split_records(body: Column, separator: str) -> Column:
+    """The records of a text; empty lines are none.
+
+    A quote opens a stretch only at the start of a cell or right after another stretch, and only if
+    a later quote closes it. Any other quote is text.
+    """
+    mark, cell = _patterns(separator)
     return F.regexp_extract_all(body, F.lit(rf"(?=[^\n]){cell}(?:{mark}{cell})*+"), 0)
 
 
@@ -45,17 +56,37 @@ def unquoted(cell: Column) -> Column:
     return F.when(cell.startswith('"'), inner).otherwise(cell)
 
 
+def quoted(text: Column) -> Column:
+    """The cell that :func:`unquoted` reads as ``text``."""
+    return F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+
+
 def spellings(texts: Iterable[str]) -> list[str]:
     """The ways in which a cell can be written that holds one of ``texts``: bare or quoted."""
     return [cell for text in texts for cell in (text, '"' + text.replace('"', '""') + '"')]
 
 
 def number_repeats(names: Column) -> Column:
-    """Tell repeated header names apart: ``Q, Q, Q`` becomes ``Q, Q.1, Q.2``."""
+    """Tell repeated header names apart: ``Q, Q, Q`` becomes ``Q, Q.1, Q.2``.
+
+    A numbered name can itself be a repeat, so ``Q, Q, Q.1`` becomes ``Q, Q.1, Q.1.1``. Names are
+    settled one at a time in sorted order, in which each comes before those derived from it.
+    """
+
+    def all_differ(current: Column) -> Column:
+        return F.size(F.array_distinct(current)) == F.size(current)
+
+    def settle_next(current: Column, _: Column) -> Column:
+        def number(chosen: Column) -> Column:
+            def numbered(name: Column, position: Column) -> Column:
+                earlier = position - F.size(F.array_remove(F.slice(current, 1, position), name))
+                suffixed = F.concat_ws(".", name, earlier.cast("string"))
+                return F.when((name == chosen) & (earlier > 0), suffixed).otherwise(name)
+
+            return F.transform(current, numbered)
 
-    def numbered(name: Column, position: Column) -> Column:
-        is_first = F.array_position(names, name) == position + 1
-        earlier = position - F.size(F.array_remove(F.slice(names, 1, position), name))
-        return F.when(is_first, name).otherwise(F.concat_ws(".", name, earlier.cast("string")))
+        repeats = F.filter(current, lambda name, at: F.array_position(current, name) <= at)
+        settled = F.transform(F.array(F.array_min(repeats)), number)[0]
+        return F.when(all_differ(current), current).otherwise(settled)
 
-    return F.transform(names, numbered)
+    return F.when(all_differ(names), names).otherwise(F.aggregate(names, names, settle_next))

@@ -5,14 +5,17 @@ The result must equal that of one uninterrupted run. Give every drill a new ``ou
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from officepulse.functions.answers import ANSWER_WIDTHS
+from officepulse.operators.shaping import union_drifting
 from officepulse.periods import FIRST_INGEST_CUTOFF, PREVIOUS_RUN_DAY, REPORTING_PERIOD, RUN_DAY
 from officepulse.plans.exports.incremental import ExportLedger
-from officepulse.plans.exports.parsing import EXPORT_FOLDER, EXPORT_TABLES
+from officepulse.plans.exports.parsing import EXPORT_FOLDER, EXPORT_TABLES, TIME_FAULTS
 from officepulse.plans.joint.feeds import feeds_where, loaded_by
 from officepulse.plans.joint.nightly import NightlyRun, run_nightly
 from officepulse.plans.joint.record import JOINT_TABLES
@@ -43,6 +46,27 @@ def chat_ingest_resume(
     )
 
 
+def export_quarantine_replay(
+    spark: SparkSession, source: Source, output: str | None = None, first_layouts: int = 1
+) -> DataFrame:
+    """Ingest the exports knowing only some time layouts, then retry the quarantine with all.
+
+    Every record is returned from the stored tables with its ``outcome``: ``accepted`` at once,
+    ``recovered`` by the retry, or still ``quarantined``.
+    """
+    tables = open_tables(spark, source, *EXPORT_TABLES)
+    folder, rules = output_folder(spark, output), tables.rules
+    at_first = replace(rules, time_layouts=rules.time_layouts[:first_layouts])
+    ExportLedger(spark, folder, at_first).ingest(tables.drop_folder(EXPORT_FOLDER))
+    ledger = ExportLedger(spark, folder, rules)
+    ledger.retry_quarantine()
+    outcome = F.when(F.col("run_no") == 1, "accepted").otherwise("recovered")
+    return union_drifting(
+        ledger.chats().withColumn("outcome", outcome),
+        ledger.quarantine().where("record_no > 0").withColumn("outcome", F.lit("quarantined")),
+    ).select("file_path", "record_no", "outcome", "engagement_id", *TIME_FAULTS, *ANSWER_WIDTHS)
+
+
 def joint_record_refresh(
     spark: SparkSession,
     source: Source,

@@ -1,9 +1,2 @@
--- uses: landing_records
-SELECT file_path, position,
-    name || coalesce('.' || nullif(row_number() OVER repeats - 1, 0), '') AS header_name
-FROM (
-    SELECT file_path, unnest(cells) AS name, generate_subscripts(cells, 1) AS position
-    FROM landing_records
-    WHERE file_path LIKE 'exports/%' AND record_no = 0 AND list_contains(cells, 'Start (UTC)')
-)
-WINDOW repeats AS (PARTITION BY file_path, name ORDER BY position)
+-- uses: numbered_headers
+SELECT file_path, position, header_name FROM numbered_headers WHERE recognised

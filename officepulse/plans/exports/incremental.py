@@ -6,24 +6,27 @@ from collections.abc import Callable, Iterator
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from officepulse.functions.answers import cleaned_answer
 from officepulse.functions.dates import instant
 from officepulse.operators.joins import lookup
-from officepulse.operators.shaping import union_drifting
+from officepulse.operators.shaping import conform, union_drifting
 from officepulse.periods import midnight
 from officepulse.plans.chat.archive import latest_chats
 from officepulse.plans.exports.parsing import EXPORT_FOLDER, EXPORT_TABLES, ParsedExports
 from officepulse.rules import ReportRules
 from officepulse.sources.drop_folder import DropFolder
-from officepulse.sources.stored import StoredTable
+from officepulse.sources.records import TextFiles
+from officepulse.sources.stored import Commit, Notes, StoredTable
 from officepulse.sources.tables import Source, open_tables
 from officepulse.workspace import materialize, output_folder, run_together
 
 FILES_PER_COMMIT = 20_000
 
+_PLACE = ["file_path", "record_no"]
+
 
 class ExportLedger:
     """A cleaned chat table that takes in each export file exactly once.
@@ -33,20 +36,25 @@ class ExportLedger:
     """
 
     def __init__(self, spark: SparkSession, output: str, rules: ReportRules):
-        self._table = StoredTable(spark, f"{output}/ingested_chats")
+        self.table = StoredTable(spark, f"{output}/ingested_chats")
         self._rules = rules
 
     def chats(self) -> DataFrame:
         """The cleaned chats, each with its ``file_path``, ``record_no`` and ``run_no``."""
-        return self._table.read()
+        return self.table.read()
 
     def files(self) -> DataFrame:
         """The files that are done, whether read or rejected."""
-        return self._table.read("files")
+        return self.table.read("files")
 
     def quarantine(self) -> DataFrame:
-        """The rejected files and bad records of all runs."""
-        return self._table.read("quarantine")
+        """The rejected files and bad records of all runs, less those that were recovered.
+
+        The table only grows, so a record is let out by a second entry that has no reason.
+        """
+        entries = self.table.read("quarantine")
+        released = entries.where(F.isnull("reason")).select(*_PLACE)
+        return entries.dropna(subset=["reason"]).join(released, _PLACE, "left_anti")
 
     def ingest(self, folder: DropFolder, arrived_before: date | None = None) -> None:
         """Take in the files that are not done yet. Finished files are not opened."""
@@ -60,29 +68,51 @@ class ExportLedger:
         files_per_commit: int = FILES_PER_COMMIT,
     ) -> Iterator[Callable[[], None]]:
         """Write new files a batch at a time, yielding the step that records each batch as done."""
-        run_no = self._table.notes().get("finished_runs", 0) + 1
-        this_run = F.lit(run_no).alias("run_no")
         more = True
         while more:
             waiting = self._waiting(folder, arrived_before).take(files_per_commit + 1)
-            if not waiting and self._table.exists():
+            if not waiting and self.table.exists():
                 return
             more = len(waiting) > files_per_commit
             files = folder.read_only(waiting[:files_per_commit])
-            exports = ParsedExports.from_files(files, self._rules).cleaned().stored()
-            change = self._table.stage(
-                exports.chats("file_path", "record_no", this_run),
-                notes=None if more else {"finished_runs": run_no},
-                files=exports.files().select("*", this_run),
-                quarantine=exports.quarantine(),
-            )
-            yield partial(self._table.commit, change)
+            yield partial(self.table.commit, self._stage(files, {} if more else self._run_ended()))
+
+    def append(self, files: TextFiles, notes: Notes) -> None:
+        """Take in, as one run, files that the caller knows to be new."""
+        self.table.commit(self._stage(files, {**notes, **self._run_ended()}))
+
+    def retry_quarantine(self) -> None:
+        """Move the quarantined records that pass the present rules to the chats, in one commit.
+
+        No export file is opened. If no record passes, nothing is written.
+        """
+        retried = ParsedExports.from_quarantine(self.quarantine(), self._rules).cleaned()
+        recovered = materialize(retried.chats(*_PLACE, self._this_run()))
+        if not recovered.isEmpty():
+            released = conform(recovered.select(*_PLACE), self.quarantine().schema)
+            no_files = self.files().limit(0)
+            self.table.append(recovered, self._run_ended(), files=no_files, quarantine=released)
+
+    def _stage(self, files: TextFiles, notes: Notes) -> Commit:
+        exports = ParsedExports.from_files(files, self._rules).cleaned().stored()
+        return self.table.stage(
+            exports.chats(*_PLACE, self._this_run()),
+            notes,
+            files=exports.files().select("*", self._this_run()),
+            quarantine=exports.quarantine(),
+        )
+
+    def _run_ended(self) -> Notes:
+        return {"finished_runs": self.table.notes().get("finished_runs", 0) + 1}
+
+    def _this_run(self) -> Column:
+        return F.lit(self._run_ended()["finished_runs"]).alias("run_no")
 
     def _waiting(self, folder: DropFolder, arrived_before: date | None) -> DataFrame:
         listing = folder.listing
         if arrived_before is not None:
             listing = listing.where(F.col("modified_at") < instant(midnight(arrived_before)))
-        if self._table.exists():
+        if self.table.exists():
             listing = listing.join(self.files(), "file_path", "left_anti")
         return listing.orderBy("file_path")
 

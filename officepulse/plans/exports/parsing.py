@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from officepulse.functions.answers import ANSWER_WIDTHS, cleaned_answers
 from officepulse.functions.dates import parse_timestamp
-from officepulse.functions.delimited import unquoted
+from officepulse.functions.delimited import quoted, unquoted
 from officepulse.functions.literals import TEXTS, constant
 from officepulse.functions.statistics import total
 from officepulse.operators.shaping import blank_key, evaluated_once
@@ -50,18 +50,16 @@ class ParsedExports:
     @classmethod
     def from_files(cls, files: TextFiles, rules: ReportRules) -> ParsedExports:
         """Parse and validate some files, each by its own header."""
-        placed = constant(sorted({*DECLARED_HEADERS.values()} - {*rules.answer_fields}), TEXTS)
-        others = F.transform("header", lambda name, at: F.when(~F.array_contains(placed, name), at))
-        records = read_records(
-            files,
-            ",",
-            PREAMBLE_LINES,
-            recognised=F.coalesce(position_of(CHAT_CORE_HEADERS["start_utc"]) >= 0, F.lit(False)),
-            core_at=F.transform(constant(list(CHAT_CORE_HEADERS.values()), TEXTS), position_of),
-            transcript_at=position_of(DECLARED_HEADERS["transcript"]),
-            others_at=F.array_compact(others),
-        )
-        return cls(_validated(_by_name(records, rules)), rules)
+        records = read_records(files, ",", PREAMBLE_LINES, **_positions(rules))
+        return cls(_validated(_by_name(records, rules), rules), rules)
+
+    @classmethod
+    def from_quarantine(cls, quarantine: DataFrame, rules: ReportRules) -> ParsedExports:
+        """Validate the records of a stored :meth:`quarantine` again, without their files."""
+        cells = F.transform("cells", quoted).alias("cells")
+        faulty = quarantine.where("record_no > 0").select("file_path", "record_no", "header", cells)
+        records = faulty.withColumns(_positions(rules))
+        return cls(_validated(_by_name(records, rules), rules), rules)
 
     def cleaned(self) -> CleanedExports:
         """The same records with the eight cleaned fields in place of answers and transcript."""
@@ -81,9 +79,9 @@ class ParsedExports:
         return self.accepted().select(blank_key(), *CHAT_CORE_HEADERS)
 
     def quarantine(self) -> DataFrame:
-        """The rejected files and bad records, each with its place, reason and raw cells."""
+        """The rejected files and bad records, each with its place, reason, header and cells."""
         faulty = self.records.where(F.col("reason").isNotNull())
-        return faulty.select("file_path", "record_no", "reason", "bad_value", "cells")
+        return faulty.select("file_path", "record_no", "reason", "bad_value", "header", "cells")
 
     def files(self) -> DataFrame:
         """Per file: whether it was read, its columns and records, and the times it covers."""
@@ -126,6 +124,18 @@ def _is_accepted() -> Column:
     return (F.col("record_no") > 0) & F.isnull("reason")
 
 
+def _positions(rules: ReportRules) -> dict[str, Column]:
+    """Whether a ``header`` is an export's, and where it has the declared and the other columns."""
+    placed = constant(sorted({*DECLARED_HEADERS.values()} - {*rules.answer_fields}), TEXTS)
+    others = F.transform("header", lambda name, at: F.when(~F.array_contains(placed, name), at))
+    return {
+        "recognised": F.coalesce(position_of(CHAT_CORE_HEADERS["start_utc"]) >= 0, F.lit(False)),
+        "core_at": F.transform(constant(list(CHAT_CORE_HEADERS.values()), TEXTS), position_of),
+        "transcript_at": position_of(DECLARED_HEADERS["transcript"]),
+        "others_at": F.array_compact(others),
+    }
+
+
 def _by_name(records: DataFrame, rules: ReportRules) -> DataFrame:
     """Add the declared columns as text, and the other filled cells as ``answers``."""
     is_record = F.col("record_no") > 0
@@ -148,20 +158,20 @@ def _by_name(records: DataFrame, rules: ReportRules) -> DataFrame:
     )
 
 
-def _validated(records: DataFrame) -> DataFrame:
-    """Read the times and name each row's first fault. Only faulty rows keep their raw cells."""
+def _validated(records: DataFrame, rules: ReportRules) -> DataFrame:
+    """Read the times and name each row's first fault. Faulty rows keep their header and cells."""
 
     def fault(reason: str, bad_value: Column | None = None) -> Column:
         shown = F.lit(bad_value).cast("string")
         return F.struct(F.lit(reason).alias("reason"), shown.alias("bad_value"))
 
-    times = {name: parse_timestamp(F.col(name)) for name in TIME_FAULTS}
+    times = {name: parse_timestamp(F.col(name), rules.time_layouts) for name in TIME_FAULTS}
     first = F.when(~F.col("recognised"), fault("no_header"))
     first = first.when(F.size("cells") > F.size("header"), fault("too_many_cells"))
     for name, reason in TIME_FAULTS.items():
         first = first.when(F.isnotnull(name) & times[name].isNull(), fault(reason, F.col(name)))
     kept = {
-        "header": F.when(F.col("record_no") == 0, F.col("header")),
+        "header": F.when((F.col("record_no") == 0) | F.isnotnull("fault"), F.col("header")),
         "cells": F.when(F.isnotnull("fault"), F.transform("cells", unquoted)),
     }
     place = ("file_path", "record_no", "fault.reason", "fault.bad_value")

@@ -10,7 +10,7 @@ from officepulse.functions.statistics import total
 from officepulse.operators.joins import lookup
 from officepulse.operators.ordering import with_running_total
 from officepulse.operators.ranking import first_per_key
-from officepulse.operators.shaping import union_drifting
+from officepulse.operators.shaping import union_drifting, zero_fill
 from officepulse.plans.exports.parsing import (
     DECLARED_HEADERS,
     EXPORT_FOLDER,
@@ -27,9 +27,14 @@ from officepulse.workspace import materialize, output_folder
 def export_file_audit(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Per export file, even an empty one: its records, their running total and the times covered.
 
-    The audit replaces ``<output>/file_audit``.
+    Unfinished uploads are listed as ``skipped``. The audit replaces ``<output>/file_audit``.
     """
-    files = ParsedExports.of(open_tables(spark, source, *EXPORT_TABLES)).files()
+    tables = open_tables(spark, source, *EXPORT_TABLES)
+    folder = tables.drop_folder(EXPORT_FOLDER)
+    opened = ParsedExports.from_files(folder.read(), tables.rules).files()
+    skipped = folder.skipped.select("file_path", F.lit("skipped").alias("status"))
+    counts = ["header_columns", "accepted", "quarantined"]
+    files = zero_fill(union_drifting(opened, skipped), counts)
     audit = with_running_total(files, ["file_path"], "accepted", "running_total").select(
         "file_path",
         "status",
@@ -77,10 +82,11 @@ def export_rejected_records(
 ) -> DataFrame:
     """Every file and record that fails validation, with its place and reason.
 
-    ``<output>/quarantine`` also gets each bad record's cells, for mending and sending again.
+    ``<output>/quarantine`` also gets each bad record's header and cells, so it can be mended.
     """
     faulty = ParsedExports.of(open_tables(spark, source, *EXPORT_TABLES)).quarantine()
-    return deliver_table(faulty, f"{output_folder(spark, output)}/quarantine").drop("cells")
+    stored = deliver_table(faulty, f"{output_folder(spark, output)}/quarantine")
+    return stored.drop("header", "cells")
 
 
 def export_header_drift(spark: SparkSession, source: Source) -> DataFrame:

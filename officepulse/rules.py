@@ -8,8 +8,10 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
-# Rules become literals in query plans, so a table that is not a settings table is refused.
-MAX_RULES = 10_000
+from officepulse.functions.dates import EXPORT_TIME_LAYOUTS
+
+# Rules become literals in query plans, so a table with more rows than this setting is refused.
+MAX_RULES_SETTING, DEFAULT_MAX_RULES = "spark.officepulse.maxRules", "10000"
 
 
 @dataclass(frozen=True)
@@ -38,6 +40,7 @@ class ReportRules:
         group_overrides: a code cell, and its group on days that the history does not cover.
         null_tokens: cell texts that mean "missing" in files and survey answers.
         answer_fields: a survey question and the cleaned field it feeds, in merging order.
+        time_layouts: the ways in which export files may write a time, in the order they are tried.
     """
 
     phone_aliases: Mapping[str, str | None] = field(default_factory=dict)
@@ -46,13 +49,15 @@ class ReportRules:
     group_overrides: Mapping[str, str | None] = field(default_factory=dict)
     null_tokens: tuple[str, ...] = ()
     answer_fields: Mapping[str, str | None] = field(default_factory=dict)
+    time_layouts: tuple[str, ...] = EXPORT_TIME_LAYOUTS
 
     @classmethod
     def from_table(cls, report_rules: DataFrame) -> ReportRules:
         """Load the settings table. If a rule is stated twice, the lowest ``rule_id`` holds."""
-        rows = report_rules.orderBy("rule_id").limit(MAX_RULES + 1).collect()
-        if len(rows) > MAX_RULES:
-            raise ValueError(f"report_rules has more than {MAX_RULES} rows")
+        most = int(report_rules.sparkSession.conf.get(MAX_RULES_SETTING, DEFAULT_MAX_RULES))
+        rows = report_rules.orderBy("rule_id").limit(most + 1).collect()
+        if len(rows) > most:
+            raise ValueError(f"report_rules has more than {most} rows; see {MAX_RULES_SETTING}")
         kinds: dict[str, dict[str, str | None]] = defaultdict(dict)
         for row in rows:
             kinds[row.kind].setdefault(row.match_text, row.result_text)
@@ -63,6 +68,7 @@ class ReportRules:
             group_overrides=kinds["group_override"],
             null_tokens=tuple(kinds["null_token"]),
             answer_fields=kinds["answer"],
+            time_layouts=tuple(kinds["time_layout"]) or EXPORT_TIME_LAYOUTS,
         )
 
     def questions_for(self, answer_field: str) -> list[str]:

@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, field
+from datetime import date, datetime
+from functools import cached_property
+from itertools import pairwise
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, TimestampNTZType
 
-from officepulse.workspace import runs_in_one_process
+from officepulse.periods import ONE_DAY, unbroken_periods
+from officepulse.workspace import materialize_measured, runs_in_one_process
 
 SETTINGS_PREFIX = "spark.officepulse.database"
 
@@ -49,7 +54,7 @@ class Database:
         return cls(spark, options, connections) if "url" in options else None
 
     def read_table(self, table: str, split_by: str | None = None) -> DataFrame:
-        """Read a table or view, in parallel ranges of the number or date column ``split_by``."""
+        """Read a table or view, in parallel ranges of the number or time column ``split_by``."""
         reader = self._reader().option("dbtable", table)
         if split_by is None or self.connections == 1:
             return reader.load()
@@ -59,6 +64,9 @@ class Database:
         lowest, highest = bounds.select(*(F.col(c).cast("string") for c in bounds.columns)).first()
         if lowest is None:
             return reader.load()
+        if bounds.schema[0].dataType == TimestampNTZType():
+            ranges = _time_ranges(column, lowest, highest, self.connections)
+            return reader.jdbc(self.options["url"], table, predicates=ranges)
         return reader.options(
             partitionColumn=split_by,
             lowerBound=lowest,
@@ -84,17 +92,73 @@ class Database:
         return self.spark.read.format("jdbc").options(**{**_READ_DEFAULTS, **self.options})
 
 
+def _time_ranges(column: str, lowest: str, highest: str, count: int) -> list[str]:
+    """Conditions of which each row meets one. Spark cannot split by a zone-less time itself."""
+    first, last = datetime.fromisoformat(lowest), datetime.fromisoformat(highest)
+    cuts = [f"{{ts '{first + (last - first) * number / count}'}}" for number in range(1, count)]
+    between = (f"{column} >= {start} AND {column} < {end}" for start, end in pairwise(cuts))
+    return [f"{column} < {cuts[0]} OR {column} IS NULL", *between, f"{column} >= {cuts[-1]}"]
+
+
+@dataclass
+class DatabaseView:
+    """A source table in a database. It is copied out, so every scan of it sees the same rows."""
+
+    database: Database
+    name: str
+    split_by: str | None = None
+    rows_fetched: int = field(default=0, init=False)
+
+    def without_rows(self) -> DataFrame:
+        """The view's columns; no row leaves the database."""
+        return self.database.read_table(self.name).limit(0)
+
+    @cached_property
+    def all_rows(self) -> DataFrame:
+        """The whole view, fetched at most once."""
+        return self._copied(self.database.read_table(self.name, self.split_by))
+
+    def fetch_days(self, column: str, days: Collection[date]) -> DataFrame:
+        """The rows whose date or time in ``column`` the database finds on one of ``days``."""
+        is_date = self.without_rows().schema[column].dataType == DateType()
+        start_of = ("{{d '{}'}}" if is_date else "{{ts '{} 00:00:00'}}").format
+        moment = self.database.quote(column)
+        ranges = [
+            f"({moment} >= {start_of(span.start)} AND {moment} < {start_of(span.end + ONE_DAY)})"
+            for span in unbroken_periods(days)
+        ]
+        query = f"SELECT * FROM {self.name} WHERE {' OR '.join(ranges) or '1 = 0'}"
+        return self._copied(self.database.read_query(query, self.split_by))
+
+    def _copied(self, rows: DataFrame) -> DataFrame:
+        copy, seen = materialize_measured(rows, fetched=F.count("*"))
+        self.rows_fetched += seen["fetched"]
+        return copy
+
+
 @contextmanager
 def connect(spark: SparkSession, name: str) -> Iterator[Database]:
     """The configured database ``name``, or an in-process stand-in if there is none."""
     configured = Database.configured(spark, name)
-    if configured is not None:
-        yield configured
-    elif runs_in_one_process(spark):
-        with in_process_database(spark) as stand_in:
-            yield stand_in
-    else:
+    if configured is None and not runs_in_one_process(spark):
         raise RuntimeError(f"set {SETTINGS_PREFIX}.{name}.url to a database all executors reach")
+    opened = in_process_database(spark) if configured is None else nullcontext(configured)
+    with _java_in_utc(spark), opened as database:
+        yield database
+
+
+@contextmanager
+def _java_in_utc(spark: SparkSession) -> Iterator[None]:
+    """JDBC passes zone-less times through Java's default zone, and any but UTC shifts them."""
+    zones = spark._jvm.java.util.TimeZone
+    own, utc = zones.getDefault(), zones.getTimeZone("UTC")
+    if not own.hasSameRules(utc) and not runs_in_one_process(spark):
+        raise RuntimeError("start Spark's processes with -Duser.timezone=UTC to use a database")
+    zones.setDefault(utc)
+    try:
+        yield
+    finally:
+        zones.setDefault(own)
 
 
 @contextmanager

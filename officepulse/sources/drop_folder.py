@@ -6,6 +6,7 @@ import re
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from hashlib import sha256
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -13,6 +14,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from officepulse.operators.joins import lookup
 from officepulse.sources.records import TextFiles
 from officepulse.sources.schemas import NUMBER, TEXT, TIME, columns
 from officepulse.sources.storage import StoragePath, escape_pattern
@@ -28,6 +30,13 @@ _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, c
 # Otherwise a subfolder with a name like "year=2021" is read as a partition, in place of the files.
 _NO_PARTITIONS = {"recursiveFileLookup": True}
 
+# The names that tools give to an upload until it is complete.
+_UNFINISHED = r"\A[_.]|\._COPYING_\z"
+
+# An encoded name longer than this is stored as a digest, behind a mark that encoding never leaves.
+_MAX_STORED_NAME = 200
+_DIGEST_MARK = "+"
+
 
 def directly_in(file_path: Column, folder: str) -> Column:
     """Whether a relative path names a file of ``folder`` itself, not of a subfolder."""
@@ -41,27 +50,28 @@ class DropFolder:
     Attributes:
         name: the folder's own name, with which every ``file_path`` starts.
         location: where the folder is stored.
-        listing: one row per file: ``file_path``, ``stored_name``, ``size`` and ``modified_at``.
+        entries: one row per file: ``file_path``, ``stored_name``, ``size`` and ``modified_at``.
         largest: the size of the largest file.
         encoded_names: whether stored names are percent-encoded.
+        digest_names: whether any stored name is a digest, which only the listing can resolve.
         whole_file_bytes: the size above which a file is read by several tasks instead of one.
     """
 
     name: str
     location: str
-    listing: DataFrame
+    entries: DataFrame
     largest: int
     encoded_names: bool = False
+    digest_names: bool = False
     whole_file_bytes: int = 32 * 2**20
 
     @classmethod
     def open(cls, spark: SparkSession, root: str, name: str) -> DropFolder:
-        """An existing folder. Names starting with ``_`` or ``.`` count as unfinished uploads."""
+        """An existing folder."""
         folder = StoragePath(spark.sparkContext, root) / name
-        entries = [entry for entry in folder.files() if not entry.name.startswith(("_", "."))]
-        rows = [dict(zip(LISTING.names, (f"{name}/{entry.name}", *entry))) for entry in entries]
-        listing = spark.createDataFrame(pa.Table.from_pylist(rows) if rows else [], LISTING)
-        return cls(name, str(folder), listing, max((entry.size for entry in entries), default=0))
+        files = folder.files(spark).select(F.concat(F.lit(f"{name}/"), "name"), "*")
+        entries, seen = materialize_measured(files.toDF(*LISTING.names), largest=F.max("size"))
+        return cls(name, str(folder), entries, seen["largest"] or 0)
 
     @classmethod
     def unpack(cls, landing_files: DataFrame, name: str) -> DropFolder:
@@ -69,13 +79,26 @@ class DropFolder:
         folder = f"{scratch_folder(landing_files.sparkSession, 'landing')}/{name}"
         files = landing_files.where(F.col("file_path").startswith(f"{name}/"))
         written = files.mapInArrow(_file_writer(folder), LISTING)
-        listing, seen = materialize_measured(
-            written.where(directly_in(F.col("file_path"), name)), largest=F.max("size")
+        entries, seen = materialize_measured(
+            written.where(directly_in(F.col("file_path"), name)),
+            largest=F.max("size"),
+            digests=F.count_if(F.col("stored_name").startswith(_DIGEST_MARK)),
         )
-        return cls(name, folder, listing, seen["largest"] or 0, encoded_names=True)
+        naming = {"encoded_names": True, "digest_names": bool(seen["digests"])}
+        return cls(name, folder, entries, seen["largest"] or 0, **naming)
+
+    @property
+    def listing(self) -> DataFrame:
+        """The entries that are read."""
+        return self.entries.where(~F.col("stored_name").rlike(_UNFINISHED))
+
+    @property
+    def skipped(self) -> DataFrame:
+        """The entries that count as unfinished uploads, such as names starting with ``_``."""
+        return self.entries.where(F.col("stored_name").rlike(_UNFINISHED))
 
     def read(self) -> TextFiles:
-        """The contents of every file."""
+        """The contents of every file of the listing."""
         return self._read([self.location] if self.largest else [], F.col("size") == 0)
 
     def read_only(self, files: Sequence[Row]) -> TextFiles:
@@ -83,51 +106,62 @@ class DropFolder:
         paths = [f"{self.location}/{file.stored_name}" for file in files]
         empty = F.col("file_path").isin([file.file_path for file in files if file.size == 0])
         chosen = replace(self, largest=max((file.size for file in files), default=0))
-        with listing_in_few_tasks(self.listing.sparkSession):
+        with listing_in_few_tasks(self.entries.sparkSession):
             return chosen._read(paths, empty)
 
     def _read(self, paths: Sequence[str], is_empty: Column) -> TextFiles:
-        spark, patterns = self.listing.sparkSession, [escape_pattern(path) for path in paths]
-        file_path, is_own = _file_path(self.name, self.encoded_names), _lies_in(self.location)
+        spark, patterns = self.entries.sparkSession, [escape_pattern(path) for path in paths]
+        is_own = _is_listed(self.location)
         is_large = F.col("_metadata.file_size") > self.whole_file_bytes
         binary = spark.read.load(patterns, "binaryFile", _BINARY_FILE_SCHEMA, **_NO_PARTITIONS)
+        text = F.col("content").cast("string").alias("file_text")
         # Spark's file sources pass over empty files, but an audit has to show them.
         empty = self.listing.where(is_empty).select("file_path", F.lit(""))
-        whole = binary.where(is_own & ~is_large).select(file_path, _file_text()).union(empty)
+        whole = self._by_path(binary.where(is_own & ~is_large), text).union(empty)
         if self.largest <= self.whole_file_bytes:
             return TextFiles(whole)
         large = spark.read.text(patterns, lineSep="\n", **_NO_PARTITIONS).where(is_own & is_large)
-        lines = large.select(
-            file_path,
-            F.col("value").alias("line"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("order"),
+        line, block = F.col("value").alias("line"), F.col("_metadata.file_block_start")
+        return TextFiles(whole, self._by_path(large, line, block.alias("block")))
+
+    def _by_path(self, scan: DataFrame, *contents: Column) -> DataFrame:
+        """The ``file_path`` and the ``contents`` of the rows of a scan."""
+        file_name = F.url_decode(_stored_name()) if self.encoded_names else _stored_name()
+        file_path = F.concat(F.lit(f"{self.name}/"), file_name).alias("file_path")
+        if not self.digest_names:
+            return scan.select(file_path, *contents)
+        rows = scan.select(file_path, *contents, _stored_name().alias("stored_name"))
+        digests = self.entries.where(F.col("stored_name").startswith(_DIGEST_MARK))
+        paths = digests.select("stored_name", F.col("file_path").alias("long_path"))
+        return (
+            lookup(rows, paths, "stored_name", "left")
+            .withColumn("file_path", F.coalesce("long_path", "file_path"))
+            .drop("stored_name", "long_path")
         )
-        return TextFiles(whole, lines)
 
 
 def watch_folder(spark: SparkSession, root: str, name: str, files_per_batch: int) -> DataFrame:
-    """A stream of ``file_path`` and ``file_text`` for each non-empty file arriving in a folder."""
+    """A stream with the ``file_path`` of each file arriving in a folder; no file is opened.
+
+    An empty file starts a batch like any other, but has no row in it.
+    """
     location = str(StoragePath(spark.sparkContext, root) / name)
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
     binary = reader.load(location, "binaryFile", _BINARY_FILE_SCHEMA, **_NO_PARTITIONS)
-    return binary.where(_lies_in(location)).select(_file_path(name), _file_text())
+    file_path = F.concat(F.lit(f"{name}/"), _stored_name()).alias("file_path")
+    return binary.where(_is_listed(location)).select(file_path)
 
 
-def _lies_in(location: str) -> Column:
-    """Whether a file is in a folder itself. Spark applies this to its listing, before any read."""
-    return F.size(F.split("_metadata.file_path", "/+")) == len(re.split("/+", location)) + 1
+def _is_listed(location: str) -> Column:
+    """Whether a finished file is in a folder itself. Spark applies this before any read."""
+    depth = F.size(F.split("_metadata.file_path", "/+"))
+    is_finished = ~F.col("_metadata.file_name").rlike(_UNFINISHED)
+    return (depth == len(re.split("/+", location)) + 1) & is_finished
 
 
-def _file_path(folder: str, encoded_names: bool = False) -> Column:
+def _stored_name() -> Column:
     """Spark gives a file's name as part of a URL, in which a plus sign stands for itself."""
-    stored_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    file_name = F.url_decode(stored_name) if encoded_names else stored_name
-    return F.concat(F.lit(f"{folder}/"), file_name).alias("file_path")
-
-
-def _file_text() -> Column:
-    return F.col("content").cast("string").alias("file_text")
+    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
 
 
 def _file_writer(folder: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -136,8 +170,10 @@ def _file_writer(folder: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def encode(part: str) -> str:
-            # No name may hide from Spark's readers or climb out of the folder.
+            # No name may hide from Spark's readers, climb out of the folder or be too long.
             safe = quote(part, safe=" ()").replace("_", "%5F")
+            if len(safe) > _MAX_STORED_NAME:
+                return _DIGEST_MARK + sha256(part.encode()).hexdigest()
             return "%2E" + safe[1:] if safe.startswith(".") else safe
 
         system, root = FileSystem.from_uri(target)

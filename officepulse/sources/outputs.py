@@ -23,18 +23,36 @@ def current_delivery(folder: str) -> str:
 
 
 def deliver(spark: SparkSession, folder: str, write: Callable[[str], None]) -> str:
-    """Let ``write`` fill a new folder, make that the current delivery, and return its path."""
+    """Let ``write`` fill a new folder, make that the current delivery, and return its path.
+
+    The swap is two renames. If the second fails, the last delivery is put back at once; if the
+    process dies between them, the next job that delivers here starts by putting it back.
+    """
+    restore_delivery(spark, folder)
     root = StoragePath(spark.sparkContext, folder)
-    stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}-{uuid.uuid4().hex[:8]}"
     draft = root / f"_draft-{stamp}"
     write(str(draft))
     current = StoragePath(spark.sparkContext, current_delivery(folder))
     if current.exists():
         current.rename(root / f"_earlier/until-{stamp}")
-    draft.rename(current)
+    try:
+        draft.rename(current)
+    except Exception:
+        restore_delivery(spark, folder)
+        raise
     return str(current)
 
 
+def restore_delivery(spark: SparkSession, folder: str) -> None:
+    """Make the latest earlier delivery current again, if a stopped job has left none."""
+    current = StoragePath(spark.sparkContext, current_delivery(folder))
+    if not current.exists():
+        latest = StoragePath(spark.sparkContext, f"{folder}/_earlier").last_matching("until-*")
+        if latest is not None:
+            latest.rename(current)
+
+
 def deliver_text(
     rows: DataFrame,
     folder: str,

@@ -1,19 +1,20 @@
 """Delimited files that each have their own preamble and header, as rows of cells.
 
 An ordinary file is split into records by the task that reads it, without a shuffle. A file too
-large for one task is read as lines by many, and its records are put together across their borders.
+large for one task is read by many, and gives exactly the same records.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from officepulse.functions.delimited import (
+    file_body,
     number_repeats,
     spellings,
     split_cells,
@@ -21,18 +22,19 @@ from officepulse.functions.delimited import (
     unquoted,
 )
 from officepulse.functions.literals import TEXTS, constant
+from officepulse.functions.text import parse_integer
 from officepulse.operators.joins import lookup
 from officepulse.operators.shaping import evaluated_once
-from officepulse.workspace import materialize
+from officepulse.sources.large_files import records_of_lines
 
 
 class TextFiles(NamedTuple):
     """The contents of some files.
 
     Attributes:
-        whole: ``file_path`` and ``file_text`` of the ordinary files. It may be a stream.
-        lines: if there are large files, their ``file_path``, each ``line``, the byte offset of the
-            ``block`` that it was read in, and its ``order`` within that block.
+        whole: ``file_path`` and ``file_text`` of the ordinary files.
+        lines: if there are large files, a scan of their ``file_path``, each ``line``, and the byte
+            offset of the ``block`` that it is read in.
     """
 
     whole: DataFrame
@@ -58,16 +60,16 @@ def read_records(
         named = one_per_file.withColumn("header", names)
         return named.withColumn("header", number_repeats(F.col("header"))).withColumns(per_file)
 
-    split = evaluated_once(split_records(F.col("file_text"), separator, skip_lines))
+    split = evaluated_once(split_records(file_body(F.col("file_text"), skip_lines), separator))
     texts = files.whole.select("file_path", split.alias("records"))
     records = with_header(texts, F.get("records", 0)).select(
         *of_file, F.posexplode_outer("records").alias("position", "record")
     )
     if files.lines is not None:
-        joined = materialize(_join_lines(files.lines, skip_lines))
+        at_borders, inner = records_of_lines(files.lines, separator, skip_lines)
         first = F.max(F.when(F.col("position") == 0, F.col("record"))).alias("first")
-        headers = with_header(joined.groupBy("file_path").agg(first), F.col("first"))
-        headed = lookup(joined, headers.select(*of_file), "file_path")
+        headers = with_header(at_borders.groupBy("file_path").agg(first), F.col("first"))
+        headed = lookup(at_borders.unionByName(inner), headers.select(*of_file), "file_path")
         # The row of nulls is kept only to stand for a file without records.
         records = records.unionByName(headed.where(F.isnotnull("record") | F.isnull("header")))
     return records.select(
@@ -88,65 +90,56 @@ def cell_at(position: Column, null_tokens: Iterable[str] = ()) -> Column:
     return F.when(~F.array_contains(missing, cell), unquoted(cell))
 
 
-def read_sheets(
-    files: TextFiles,
-    schema: StructType,
-    separator: str = ",",
-    skip_lines: int = 0,
-    header: bool = True,
-    null_tokens: Sequence[str] = (),
-) -> DataFrame:
-    """Read files that start with a preamble as one typed table.
+@dataclass(frozen=True)
+class Layout:
+    """How the files of a folder are written.
 
-    Columns are found by name in each file's own header, and are null where a file lacks them.
-    Without a ``header`` they are taken by position.
+    Attributes:
+        skip_lines: the lines before the first record, empty ones included.
+        header: whether the first record names the columns of its file.
+        names: the columns by position. They are needed without a header, and else replace it.
+        types: the SQL type of each column that is not text.
     """
-    records = read_records(files, separator, skip_lines)
-    positions = map(position_of, schema.names) if header else map(F.lit, range(len(schema)))
-    values = (
-        cell_at(position, null_tokens).cast(field.dataType).alias(field.name)
-        for position, field in zip(positions, schema)
-    )
-    return records.where(F.col("record_no") > 0 if header else F.isnotnull("cells")).select(*values)
 
+    separator: str = ","
+    skip_lines: int = 0
+    header: bool = True
+    names: Sequence[str] = ()
+    types: Mapping[str, str] = field(default_factory=dict)
 
-def _join_lines(lines: DataFrame, skip_lines: int) -> DataFrame:
-    """Each ``record`` with its ``position`` in the file; lines outside any give one row of nulls.
+    def __post_init__(self) -> None:
+        if not (self.header or self.names):
+            raise ValueError("files without a header need column names")
+
+    def typed(self, name: str, text: Column) -> Column:
+        """A cell of the column ``name`` as its type; null if it is no such value."""
+        kind = self.types.get(name)
+        if kind is None:
+            return text
+        return parse_integer(text) if kind == "bigint" else text.try_cast(kind)
 
-    A line starts a record if an even number of quotes precede it, so quotes must come in pairs. A
-    block cannot tell whether it begins inside quotes, and counts its records for both cases. One
-    summary row per block then settles which case holds, and how many records came before.
-    """
-    block, line = ["file_path", "block"], F.col("line")
-    in_block = Window.partitionBy(*block).orderBy("order")
-    earlier = Window.partitionBy("file_path").orderBy("block")
-    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
-
-    def records_if(begins_quoted: int) -> Column:
-        return F.count_if((F.col("parity") == begins_quoted) & (line != "")).over(in_block)
-
-    in_preamble = (F.col("block") == 0) & (F.row_number().over(in_block) <= skip_lines)
-    counted = materialize(
-        lines.withColumn("line", F.when(in_preamble, "").otherwise(_without_return(line)))
-        .withColumn("quotes", F.regexp_count(line, F.lit('"')))
-        .withColumn("parity", (F.sum("quotes").over(in_block) - F.col("quotes")) % 2)
-        .withColumn("so_far", F.array(records_if(0), records_if(1)))
-    )
-    begins_quoted = (F.zeroifnull(F.sum("quotes").over(earlier)) % 2).cast("int")
-    records_so_far = F.get("so_far", F.col("begins_quoted"))
-    blocks = (
-        counted.groupBy(*block)
-        .agg(F.sum("quotes").alias("quotes"), F.max("so_far").alias("so_far"))
-        .withColumn("begins_quoted", begins_quoted)
-        .withColumn("records_before", F.zeroifnull(F.sum(records_so_far).over(earlier)))
-        .drop("quotes", "so_far")
-    )
-    in_record = (line != "") | (F.col("parity") != F.col("begins_quoted"))
-    position = F.when(in_record, F.col("records_before") + records_so_far - 1).alias("position")
-    in_order = F.sort_array(F.collect_list(F.when(in_record, F.struct("block", "order", "line"))))
-    record = F.nullif(F.concat_ws("\n", in_order["line"]), F.lit("")).alias("record")
-    return lookup(counted, blocks, block).groupBy("file_path", position).agg(record)
 
+def read_sheets(files: TextFiles, layout: Layout, null_tokens: Sequence[str] = ()) -> DataFrame:
+    """Each ``file_path`` and ``record_no`` from 1, with the ``name`` and ``text`` of its ``cells``.
 
-def _without_return(line: Column) -> Column:
-    return F.regexp_replace(line, r"\r\z", "")
+    Cells that are empty, spell "missing" or lie beyond the last column are left out. Every file
+    also has a record 0, which has no cells but the ``header``.
+    """
+    given = number_repeats(constant(list(layout.names), TEXTS))
+    named = given if layout.names else F.col("header")
+    records = read_records(files, layout.separator, layout.skip_lines, names=named)
+    number = F.col("record_no")
+    if not layout.header:
+        numbers = F.array(F.when(number == 0, number), F.when(F.isnotnull("cells"), number + 1))
+        records = records.withColumn("record_no", F.explode(F.array_compact(numbers)))
+
+    def cell(name: Column, position: Column) -> Column:
+        return F.struct(name.alias("name"), cell_at(position, null_tokens).alias("text"))
+
+    filled = F.filter(F.transform("names", cell), lambda found: found["text"].isNotNull())
+    return records.select(
+        "file_path",
+        "record_no",
+        F.when(number == 0, F.col("names")).alias("header"),
+        F.when(number > 0, filled).alias("cells"),
+    )

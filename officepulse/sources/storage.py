@@ -7,18 +7,14 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from datetime import datetime, timedelta
-from typing import Any, NamedTuple
+from typing import Any
 
 from pyspark import SparkContext
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-
-class FileEntry(NamedTuple):
-    """One file of a folder listing; ``modified_at`` is in UTC."""
-
-    name: str
-    size: int
-    modified_at: datetime
+# How Hadoop describes a file: its name, size and time of change are the three groups.
+_FILE_STATUS = r"(?s)\{path=.*/([^/]*); isDirectory=false; length=(\d+);.*? modification_time=(\d+)"
 
 
 def escape_pattern(path: object) -> str:
@@ -46,13 +42,26 @@ class StoragePath:
         """Whether a file or folder is at this path."""
         return self._system.exists(self._path)
 
-    def files(self) -> Iterator[FileEntry]:
-        """The files directly in this folder."""
-        for status in self._system.listStatus(self._path):
-            if status.isFile():
-                age = timedelta(milliseconds=status.getModificationTime())
-                name = status.getPath().getName()
-                yield FileEntry(name, status.getLen(), datetime(1970, 1, 1) + age)
+    def files(self, spark: SparkSession) -> DataFrame:
+        """The ``name``, ``size`` and UTC ``modified_at`` of the files directly in this folder.
+
+        Unlike Spark's file sources, this shows empty and hidden files too. The listing becomes a
+        DataFrame inside the JVM, so no entry passes through Python.
+        """
+        jvm = self._context._jvm
+        tools = jvm.org.apache.commons.collections4
+        entries = tools.IteratorUtils.arrayIterator(self._system.listStatus(self._path))
+        as_text = tools.TransformerUtils.stringValueTransformer()
+        statuses = tools.CollectionUtils.collect(entries, as_text)
+        encoder = getattr(jvm, "org.apache.spark.sql.Encoders").STRING()
+        described = DataFrame(spark._jsparkSession.createDataset(statuses, encoder).toDF(), spark)
+        name, size, changed = (F.regexp_extract("value", _FILE_STATUS, n) for n in (1, 2, 3))
+        epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+        return described.where(F.col("value").rlike(_FILE_STATUS)).select(
+            name.alias("name"),
+            size.cast("bigint").alias("size"),
+            F.timestamp_add("MILLISECOND", changed.cast("bigint"), epoch).alias("modified_at"),
+        )
 
     def subfolders(self) -> list[str]:
         """The names of the folders directly in this folder."""
@@ -85,7 +94,7 @@ class StoragePath:
             child.remove_scratch()
 
     def remove_scratch(self) -> None:
-        """Remove this folder, which the running application must have made as scratch space."""
+        """Remove this folder, which the running application must have made itself."""
         self._system.delete(self._path, True)
 
     def rename(self, target: StoragePath) -> None:

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Collection, Mapping, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from functools import partial
@@ -27,6 +28,9 @@ from officepulse.workspace import listing_in_few_tasks, parallelism, run_togethe
 
 MAIN = "rows"
 
+# So many appended parts of like size are folded into one.
+FOLD_EVERY = 16
+
 Notes = Mapping[str, Any]
 
 
@@ -53,6 +57,7 @@ class StoredTable:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self._root = StoragePath(spark.sparkContext, folder)
+        self._own_parts: set[str] = set()
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
@@ -71,6 +76,17 @@ class StoredTable:
         in_force = {part.partition("/")[0] for part in self._head().parts}
         return [part for part in (self._root / MAIN).subfolders() if part not in in_force]
 
+    def free_own_parts(self) -> list[str]:
+        """Remove the unused parts that this very object wrote, and return the paths of the others.
+
+        What an earlier run wrote is never removed; that is for the table's owner to decide.
+        """
+        for part in self.unused_parts():
+            if part.partition("/")[0] in self._own_parts:
+                for section in self._head().schemas:
+                    (self._root / f"{section}/{part}").remove_scratch()
+        return [f"{self._root}/{MAIN}/{part}" for part in self.unused_parts()]
+
     def require_new(self) -> None:
         """Fail if the table exists."""
         if self.exists():
@@ -95,16 +111,40 @@ class StoredTable:
         self.commit(self.stage(rows, notes, **companions))
 
     def stage(self, rows: DataFrame, notes: Notes | None = None, **companions: DataFrame) -> Commit:
-        """Write rows to be added, which no reader sees until the returned change is committed."""
-        return self._write(self._head(), rows, notes, **companions)
+        """Write rows to be added, which no reader sees until the returned change is committed.
+
+        Parts are folded as the digits of a counter carry: every 16th append takes in the 15 before
+        it, every 256th also the 15 folded before those, and so on. So both the number of parts and
+        how often a row is rewritten grow only with the logarithm of the number of appends.
+        """
+        head, sections = self._head(), {MAIN: rows, **companions}
+        number, folded = head.number + 1, 0
+        while number % FOLD_EVERY == 0:
+            number, folded = number // FOLD_EVERY, folded + FOLD_EVERY - 1
+        if folded:
+            recent = replace(head, parts=head.parts[-folded:])
+            head = replace(head, parts=head.parts[:-folded])
+            sections = {n: new.unionByName(self._scan(recent, n)) for n, new in sections.items()}
+        return self._write(head, sections.pop(MAIN), notes, **sections)
 
     def commit(self, change: Commit) -> None:
         """Make a change visible; fail if the table has moved on since it was prepared."""
-        (self._root / f"_commits/{change.number:012d}.json").create_json(asdict(change))
+        self._commit_file(change.number).create_json(asdict(change))
+
+    def _commit_file(self, number: int) -> StoragePath:
+        return self._root / f"_commits/{number:012d}.json"
 
     def _head(self) -> Commit:
-        latest = (self._root / "_commits").last_matching("*.json")
-        return Commit() if latest is None else Commit(**latest.read_json())
+        """Commits are numbered without gaps, so bisection finds the last without a listing."""
+
+        def is_unused(number: int) -> bool:
+            return not self._commit_file(number).exists()
+
+        beyond = 1
+        while not is_unused(beyond):
+            beyond *= 2
+        last = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_unused) - 1
+        return Commit(**self._commit_file(last).read_json()) if last else Commit()
 
     def _write(
         self, base: Commit, rows: DataFrame, notes: Notes | None = None, **companions: DataFrame
@@ -115,6 +155,7 @@ class StoredTable:
             partial(self._writer(section).parquet, f"{self._root}/{name}/{part}")
             for name, section in sections.items()
         )
+        self._own_parts.add(part)
         run_together(self.spark, *writes)
         return Commit(
             number=base.number + 1,
@@ -138,37 +179,56 @@ class StoredTable:
         return self.spark.read
 
 
-class DailyTable(StoredTable):
-    """A table partitioned by day, whose days are replaced whole without rewriting any other."""
+class PartitionedTable(StoredTable):
+    """A table whose parts have a folder per value of a column, each superseded on its own."""
 
-    def __init__(self, spark: SparkSession, folder: str, day_column: str):
+    def __init__(self, spark: SparkSession, folder: str, column: str):
         super().__init__(spark, folder)
-        self.day_column = day_column
+        self.column = column
 
-    def days(self) -> set[date]:
-        """The days that have rows."""
-        return set(map(self._day_of, self._head().parts))
+    def unused_parts(self) -> list[str]:
+        """The unused parts, and the unused folders of the others."""
+        in_force = set(self._head().parts)
+        parts = sorted({folder.partition("/")[0] for folder in in_force})
+        folders = (folder for part in parts for folder in self._folders_of(part))
+        return [*super().unused_parts(), *(folder for folder in folders if folder not in in_force)]
+
+    def _swap(
+        self, base: Commit, rows: DataFrame, values: Collection[str], notes: Notes | None = None
+    ) -> Commit:
+        """Write ``rows``, and describe the state in which they replace those of ``values``."""
+        change = self._write(base, rows, notes)
+        kept = (folder for folder in base.parts if self._value_of(folder) not in values)
+        return replace(change, parts=[*kept, *self._folders_of(change.parts[-1])])
 
-    def replace_days(self, rows: DataFrame, days: Collection[date], notes: Notes) -> None:
-        """Make ``rows`` the only rows of ``days``."""
-        head, tasks = self._head(), parallelism(self.spark)
-        # A day gets only as many files as it takes to give every task something to write.
-        file_of_day = F.pmod(F.xxhash64(*rows.columns), math.ceil(tasks / max(len(days), 1)))
-        change = self._write(head, rows.repartition(tasks, self.day_column, file_of_day), notes)
-        part = change.parts[-1]
-        written = (f"{part}/{day}" for day in (self._root / f"{MAIN}/{part}").subfolders())
-        kept = (folder for folder in head.parts if self._day_of(folder) not in days)
-        self.commit(replace(change, parts=[*kept, *written]))
+    def _folders_of(self, part: str) -> list[str]:
+        return [f"{part}/{folder}" for folder in (self._root / f"{MAIN}/{part}").subfolders()]
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.partitionBy(self.day_column)
+        return rows.write.partitionBy(self.column)
 
     def _reader(self) -> DataFrameReader:
         return self.spark.read.option("basePath", str(self._root / MAIN))
 
     @staticmethod
-    def _day_of(folder: str) -> date:
-        return date.fromisoformat(folder.rpartition("=")[2])
+    def _value_of(folder: str) -> str:
+        return folder.rpartition("=")[2]
+
+
+class DailyTable(PartitionedTable):
+    """A table partitioned by day, whose days are replaced whole without rewriting any other."""
+
+    def days(self) -> set[date]:
+        """The days that have rows."""
+        return {date.fromisoformat(self._value_of(folder)) for folder in self._head().parts}
+
+    def replace_days(self, rows: DataFrame, days: Collection[date], notes: Notes) -> None:
+        """Make ``rows`` the only rows of ``days``."""
+        tasks = parallelism(self.spark)
+        # A day gets only as many files as it takes to give every task something to write.
+        file_of_day = F.pmod(F.xxhash64(*rows.columns), math.ceil(tasks / max(len(days), 1)))
+        in_files = rows.repartition(tasks, self.column, file_of_day)
+        self.commit(self._swap(self._head(), in_files, set(map(str, days)), notes))
 
 
 class KeyedTable(StoredTable):
@@ -187,6 +247,10 @@ class KeyedTable(StoredTable):
         """The latest version of every key. Filters on keys reach the Parquet scan."""
         return self._latest(super().read(section))
 
+    def read_some(self, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The latest version of the rows that ``choose`` picks by key; no others are merged."""
+        return self._latest(choose(super().read()))
+
     def upsert(self, rows: DataFrame, notes: Notes, removed: DataFrame | None = None) -> None:
         """Insert or replace ``rows``, and take out those keys of ``removed`` not among them."""
         base = self._head()

@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field, replace
+from datetime import date
 from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from officepulse.functions.dates import during_days, on_days
 from officepulse.operators.shaping import conform
 from officepulse.rules import Conventions, ReportRules
+from officepulse.sources.database import DatabaseView
 from officepulse.sources.drop_folder import DropFolder
-from officepulse.sources.schemas import SCHEMAS
+from officepulse.sources.schemas import DAY, SCHEMAS
 from officepulse.sources.storage import escape_pattern
 from officepulse.workspace import run_together
 
@@ -35,6 +38,7 @@ class Tables:
             taken from the ``landing_files`` table.
         known_rules: the business rules. Without them, they are read from ``report_rules``.
         paths: where the tables that are plain Parquet lie, so that a stream can follow them.
+        views: the tables that lie in databases. Rows are fetched only when a job asks for them.
     """
 
     spark: SparkSession
@@ -43,6 +47,7 @@ class Tables:
     known_rules: ReportRules | None = None
     conventions: Conventions = Conventions()
     paths: Mapping[str, str] = field(default_factory=dict)
+    views: Mapping[str, DatabaseView] = field(default_factory=dict)
     _opened: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
     _settings: dict[str, Any] = field(default_factory=dict, init=False, repr=False)
 
@@ -53,24 +58,29 @@ class Tables:
         return cls(spark, lambda name: spark.read.parquet(paths[name]), paths=paths, **options)
 
     def replacing(self, **frames: DataFrame) -> Tables:
-        """The same sources with some tables given as DataFrames, such as database reads."""
+        """The same sources with some tables given as DataFrames."""
         other = replace(
             self,
             load=lambda name: frames[name] if name in frames else self[name],
             paths={name: path for name, path in self.paths.items() if name not in frames},
+            views={name: view for name, view in self.views.items() if name not in frames},
         )
         other._settings = {name: self._settings[name] for name in self._settings.keys() - frames}
         return other
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            schema, raw = SCHEMAS[name], self.load(name)
-            missing = [column for column in schema.names if column not in raw.columns]
-            if missing:
-                raise MissingColumns(f"{name} lacks the columns {', '.join(missing)}")
-            self._opened[name] = conform(raw, schema)
+            raw = self.views[name].all_rows if name in self.views else self.load(name)
+            self._opened[name] = _as_declared(name, raw)
         return self._opened[name]
 
+    def of_days(self, name: str, column: str, days: Collection[date]) -> DataFrame:
+        """The rows whose ``column`` lies on one of ``days``, picked by the scan or the database."""
+        if name in self.views:
+            return _as_declared(name, self.views[name].fetch_days(column, days))
+        within = on_days if SCHEMAS[name][column].dataType == DAY else during_days
+        return self[name].where(within(F.col(column), days))
+
     @property
     def rules(self) -> ReportRules:
         """The deployment's business rules."""
@@ -89,13 +99,17 @@ class Tables:
 
     def require(self, *names: str) -> Tables:
         """Open and check the named tables now, so a job fails before it has written anything."""
-        special = {
-            "report_rules": lambda: self.rules,
-            "task_lists": lambda: self.email_list_rows,
-            "landing_files": lambda: self.landing or self["landing_files"],
-        }
-        checks = (special.get(name, partial(self.__getitem__, name)) for name in sorted({*names}))
-        run_together(self.spark, *checks)
+
+        def check(name: str) -> object:
+            if name in self.views:
+                return _as_declared(name, self.views[name].without_rows())
+            if name == "report_rules":
+                return self.rules
+            if name == "task_lists":
+                return self.email_list_rows
+            return (name == "landing_files" and self.landing) or self[name]
+
+        run_together(self.spark, *(partial(check, name) for name in sorted({*names})))
         return self
 
     def drop_folder(self, name: str) -> DropFolder:
@@ -111,6 +125,13 @@ class Tables:
         return self._settings[table]
 
 
+def _as_declared(name: str, raw: DataFrame) -> DataFrame:
+    missing = [column for column in SCHEMAS[name].names if column not in raw.columns]
+    if missing:
+        raise MissingColumns(f"{name} lacks the columns {', '.join(missing)}")
+    return conform(raw, SCHEMAS[name])
+
+
 Source = str | os.PathLike[str] | Tables
 
 

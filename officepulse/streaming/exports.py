@@ -2,66 +2,64 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import ArrayType
 
-from officepulse.functions.answers import ANSWER_WIDTHS
-from officepulse.operators.shaping import blank_key
-from officepulse.plans.exports.parsing import EXPORT_FOLDER, TIME_FAULTS, ParsedExports
+from officepulse.plans.exports.incremental import ExportLedger
+from officepulse.plans.exports.parsing import EXPORT_FOLDER
 from officepulse.sources.drop_folder import directly_in
 from officepulse.sources.records import TextFiles
-from officepulse.sources.schemas import CHAT_CORE_HEADERS, NUMBER, TEXT, TIME, columns
-from officepulse.sources.tables import Source
+from officepulse.sources.stored import Notes
+from officepulse.sources.tables import Source, Tables
 from officepulse.streaming.backfill import backfill
-from officepulse.streaming.job import LiveJob, Streams
-
-_CHAT = {
-    "pk_id": TEXT,
-    **{name: TIME if name in TIME_FAULTS else TEXT for name in CHAT_CORE_HEADERS},
-    **dict.fromkeys(ANSWER_WIDTHS, TEXT),
-}
-_FAULT = {"record_no": NUMBER, "reason": TEXT, "bad_value": TEXT, "cells": ArrayType(TEXT)}
-_STORED = columns(file_path=TEXT, **_CHAT, **_FAULT, section=TEXT)
+from officepulse.streaming.job import LiveJob, Streams, once_per_batch
 
 
 class ExportIngest(LiveJob):
     """Appends the cleaned chats of each arriving export file exactly once.
 
-    The feed has ``file_path`` and ``file_text``; ``watch_folder`` makes one from a folder. Every
-    file is read by its own header, so new columns need no restart. Chats and quarantine are two
-    partitions of one sink, and so are committed together.
+    The feed has ``file_path`` and ``file_text``, or only paths if a real folder is watched. Every
+    file is read by its own header, so new columns need no restart.
     """
 
     feeds = {"landing_files": ("file_path", "file_text")}
     static = ("report_rules",)
 
+    def __init__(self, tables: Tables, output: str):
+        super().__init__(tables, output)
+        self._ledger = ExportLedger(self.spark, output, self.tables.rules)
+        if tables.landing is not None:
+            self.feeds = {"landing_files": ("file_path",)}
+
     def writers(self, streams: Streams) -> dict[str, DataStreamWriter]:
-        """Parse each file in the stream itself, which needs neither state nor a shuffle."""
+        """Commit each batch's chats, quarantine and list of files together."""
         files = streams["landing_files"].where(directly_in(F.col("file_path"), EXPORT_FOLDER))
-        faulty = F.col("reason").isNotNull()
-        section = F.when(faulty, "quarantine").otherwise("chats").alias("section")
-        parsed = ParsedExports.from_files(TextFiles(files), self.tables.rules).cleaned()
-        records = (
-            parsed.records.where(faulty | (F.col("record_no") > 0))
-            .select("*", blank_key(), section)
-            .select(*_STORED.names)
-        )
-        sink = records.writeStream.format("parquet").partitionBy("section")
-        return {"exports": sink.option("path", f"{self.output}/exports")}
+        take_texts = once_per_batch(self._ledger.table, self._take_texts)
+        take = take_texts if self.tables.landing is None else self._take_paths
+        return {"exports": files.writeStream.foreachBatch(take)}
 
     def read(self) -> DataFrame:
         """The cleaned chats so far, each with the file it came from."""
-        return self._section("chats").select("file_path", *_CHAT)
+        return self._ledger.chats().drop("record_no", "run_no")
 
     def quarantine(self) -> DataFrame:
         """The rejected files and bad records so far."""
-        return self._section("quarantine").select("file_path", *_FAULT)
+        return self._ledger.quarantine()
+
+    def _take_texts(self, files: DataFrame, notes: Notes) -> None:
+        self._ledger.append(TextFiles(files), notes)
+
+    def _take_paths(self, arrived: DataFrame, batch_id: int) -> None:
+        """Hand the files to the batch reader, with the empty ones that a stream does not show.
 
-    def _section(self, name: str) -> DataFrame:
-        stored = self.spark.read.schema(_STORED).parquet(f"{self.output}/exports")
-        return stored.where(F.col("section") == name)
+        The ledger passes over files that it has, so a replayed batch does no harm.
+        """
+        folder = self.tables.drop_folder(EXPORT_FOLDER)
+        named = folder.listing.join(arrived, "file_path", "left_semi").where("size > 0")
+        self._ledger.ingest(replace(folder, entries=named.union(folder.listing.where("size = 0"))))
 
 
 def stream_chat_export_ingest(

@@ -3,14 +3,23 @@
 from __future__ import annotations
 
 import json
+from dataclasses import replace
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
 
 from officepulse import ReportRules, Tables
-from officepulse.plans.exports.ingest import chat_export_ingest, chat_export_split, chat_fact_load
+from officepulse.plans.exports.incremental import ExportLedger
+from officepulse.plans.exports.ingest import (
+    chat_export_ingest,
+    chat_export_split,
+    chat_fact_load,
+    export_survey_table,
+)
+from officepulse.plans.exports.quality import export_file_audit, export_header_drift
 from officepulse.sources.stored import TableExists
-from tests.support import PREAMBLE, delimited, delivered_records, files_under, rows_of
+from tests.support import PREAMBLE, delimited, delivered_records, files_under, rows_of, tables_of
 
 TOPIC, UNANSWERED = 'Pre-Chat Survey - A - "Why",\nthen?', "Exit Survey - B - Rate us"
 FILES = {
@@ -61,8 +70,10 @@ def test_the_split_delivers_three_tables_with_uncleaned_answers(spark, tables, t
     assert [len(chat) for chat in delivered_records(tmp_path / "core", "\t")] == [31] * 4
     transcripts = pq.read_table(tmp_path / "transcripts/current")
     assert (transcripts.num_columns, rows_of(transcripts, "transcript")[-1]) == (6, ("one\ntwo",))
-    surveys = pq.read_table(tmp_path / "surveys/current")
-    assert surveys.shape == (4, 6 + 4)
+    groups = sorted(tmp_path.glob("surveys/current/column_group=*"))
+    surveys, in_other_case = (pq.read_table(group, partitioning=None) for group in groups)
+    assert (surveys.shape, in_other_case.shape) == ((4, 2 + 6 + 3), (4, 2 + 6 + 1))
+    assert in_other_case.column_names[-1] == UNANSWERED
     assert rows_of(surveys, TOPIC, f"{TOPIC}.1")[-1] == ('say "a"\t', "b")
 
 
@@ -81,3 +92,52 @@ def test_the_fact_table_holds_the_core_under_unique_keys(spark, awkward):
     core = chat_export_split(spark, awkward)
     assert rows_of(facts.drop(*retyped)) == rows_of(core.drop(*retyped))
     assert facts.select("pk_id").dropna().distinct().count() == core.count()
+
+
+def exported(spark, *files):
+    rows = [
+        {"file_path": f"exports/{number}", "file_text": PREAMBLE + delimited(records)}
+        for number, records in enumerate(files)
+    ]
+    return tables_of(spark, landing_files=rows)
+
+
+def test_any_number_of_questions_is_written(spark, tmp_path):
+    asked = [[f"Exit Survey - {n:02} - {q:02}" for q in range(100)] for n in range(51)]
+    files = ([["Start (UTC)", *questions], ["", *questions]] for questions in asked)
+    surveys = export_survey_table(spark, exported(spark, *files), str(tmp_path))
+    found = rows_of(surveys, "answered_questions", "answers")
+    assert [answered for answered, _ in found] == asked
+    assert found[50][1] == [None] * 5_000 + asked[50]
+    assert len(list(tmp_path.glob("surveys/current/column_group=*"))) == 11
+
+
+def test_a_repeat_of_a_numbered_header_keeps_its_own_cells(spark):
+    tables = exported(spark, [["Start (UTC)", "Q", "Q", "Q.1"], ["", "a", "b", "c"]])
+    drift = rows_of(export_header_drift(spark, tables), "header_name", "filled_cells")
+    assert drift == [("Q", 1), ("Q.1", 1), ("Q.1.1", 1), ("Start (UTC)", 0)]
+
+
+def test_the_audit_lists_unfinished_uploads_as_skipped(spark, tables, tmp_path):
+    for name in ("_upload=1", ".part"):
+        (tmp_path / "exports" / name).write_text(PREAMBLE + delimited(FILES["b.txt"]))
+    assert rows_of(export_file_audit(spark, tables), "file_path", "status", "running_total") == [
+        ("exports/.part", "skipped", 0),
+        ("exports/_upload=1", "skipped", 0),
+        ("exports/a.csv", "read", 2),
+        ("exports/b.txt", "read", 4),
+        ("exports/failed.csv", "rejected", 4),
+    ]
+
+
+def test_a_new_time_layout_recovers_quarantined_chats_once(spark, tmp_path):
+    tables = exported(spark, [["Start (UTC)", "Skill"], ["05.03.2022 10.15", '"a"'], ["never"]])
+    ExportLedger(spark, str(tmp_path), tables.rules).ingest(tables.drop_folder("exports"))
+    rules = replace(tables.rules, time_layouts=("dd.MM.yyyy HH.mm",))
+    ledger = ExportLedger(spark, str(tmp_path), rules)
+    ledger.retry_quarantine()
+    before = files_under(tmp_path)
+    ledger.retry_quarantine()
+    assert files_under(tmp_path) == before
+    assert rows_of(ledger.chats(), "start_utc", "skill") == [(datetime(2022, 3, 5, 10, 15), '"a"')]
+    assert rows_of(ledger.quarantine(), "record_no", "bad_value") == [(2, "never")]

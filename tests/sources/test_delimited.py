@@ -2,23 +2,25 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import replace
 from datetime import date, datetime
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from officepulse.functions.delimited import unquoted
+from officepulse.functions.delimited import number_repeats, unquoted
+from officepulse.plans.exports.staging import stage
 from officepulse.plans.phone.transfers import dump_rows
 from officepulse.sources.drop_folder import DropFolder
 from officepulse.sources.outputs import deliver_text
-from officepulse.sources.records import TextFiles, read_records, read_sheets
-from tests.support import delimited, frame, rows_of, settings
+from officepulse.sources.records import Layout, TextFiles, read_records
+from tests.support import delimited, evaluate, frame, rows_of, settings, tables_of
 
 RECORDS = st.lists(st.lists(st.text('a,\t"\n\\ 😟', max_size=6), min_size=1), min_size=8)
 
@@ -28,6 +30,13 @@ def files(spark, *texts):
     return TextFiles(frame(spark, "file_path string, file_text string", rows))
 
 
+def folder_of(spark, root, *texts):
+    (root / "in").mkdir(parents=True)
+    for number, text in enumerate(texts):
+        (root / "in" / str(number)).write_bytes(text.encode())
+    return DropFolder.open(spark, str(root), "in")
+
+
 @hypothesis_settings(max_examples=12, deadline=None, database=None, derandomize=True)
 @given(records=RECORDS, separator=st.sampled_from(",\t"), line_end=st.sampled_from(["\n", "\r\n"]))
 def test_any_records_are_read_back_as_written(spark, records, separator, line_end):
@@ -60,6 +69,57 @@ def test_large_files_read_in_blocks_give_the_same_records(spark, tmp_path, block
         assert rows_of(read_records(in_blocks, ",", skip_lines)) == expected
 
 
+@pytest.mark.parametrize(("block_bytes", "lines_per_chunk"), [(100, 1), (10**6, 2), (10**6, 7)])
+def test_broken_quoting_is_read_alike_at_every_size(spark, tmp_path, block_bytes, lines_per_chunk):
+    draw = Random(lines_per_chunk)
+    parts = ['"', '"', ',"', '"\n', '\n"', ",", "a", "😟", "\n", "\n", "\r\n", "\r"]
+    texts = ["t\n" + "".join(draw.choices(parts, k=draw.randrange(90))) for _ in range(60)]
+    folder = folder_of(spark, tmp_path, *texts)
+    expected = rows_of(read_records(folder.read(), ",", 1))
+    small_pieces = {
+        "spark.sql.files.maxPartitionBytes": str(block_bytes),
+        "spark.sql.files.openCostInBytes": "0",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": str(lines_per_chunk),
+    }
+    with settings(spark, small_pieces):
+        assert rows_of(read_records(replace(folder, whole_file_bytes=0).read(), ",", 1)) == expected
+
+
+def test_a_bare_quote_in_a_large_file_swallows_no_record(spark, tmp_path):
+    lines = [f"{number},{'x' * 1000}" for number in range(34_000)]
+    lines[3_800] = lines[33_800] = '0,27" screen'
+    files = folder_of(spark, tmp_path, "\n".join(["id,text", *lines])).read()
+    assert files.whole.isEmpty()
+    sizes = read_records(files, ",").groupBy(F.size("cells")).agg(F.count_distinct("record_no"))
+    assert rows_of(sizes) == [(2, 1 + 34_000)]
+
+
+def test_a_numbered_name_that_is_taken_is_a_repeat_too(spark):
+    def left_to_right(names):
+        seen = Counter()
+        for name in names:
+            while repeats := seen[name]:
+                seen[name] += 1
+                name = f"{name}.{repeats}"
+            seen[name] += 1
+            yield name
+
+    draw, names = Random(1), ["Q", "Q", "Q.1", "Q.2", "Q.1.1", "", ".1"]
+    headers = [["Q", "Q", "Q.1"], *(draw.choices(names, k=draw.randrange(12)) for _ in range(300))]
+    found = evaluate(spark, number_repeats(F.col("names")), "names array<string>", headers)
+    assert found[0] == ["Q", "Q.1", "Q.1.1"]
+    assert found == [list(left_to_right(header)) for header in headers]
+
+
+def test_a_name_of_any_length_is_laid_out_and_read_back(spark):
+    paths = ["in/" + "я" * 125, "in/" + "я" * 124 + "ю", "in/+short"]
+    landing = tables_of(spark, landing_files=[{"file_path": p, "file_text": p} for p in paths])
+    for whole_file_bytes in (0, 1000):
+        folder = replace(landing.drop_folder("in"), whole_file_bytes=whole_file_bytes)
+        read = rows_of(read_records(folder.read(), ","), "file_path", "cells")
+        assert read == [(path, [path]) for path in sorted(paths)]
+
+
 def test_repeated_headers_are_numbered(spark):
     read = read_records(files(spark, '\ufeffQ,"a\r\nb",Q,"a\nb",Q'), ",")
     assert rows_of(read, "header") == [(["Q", "a\nb", "Q.1", "a\nb.1", "Q.2"],)]
@@ -77,13 +137,16 @@ def test_a_quote_or_lone_carriage_return_inside_a_bare_cell_is_text(spark):
     assert rows_of(cells) == [(['a"b', "c\rd"],), (['e"', "f"],)]
 
 
-def test_sheets_are_aligned_by_name_or_by_position(spark):
-    schema = StructType.fromDDL("name string, size int")
-    drifting = files(spark, "title\nsize,name\n\n1,a\nNA,b", "title\nother,name\nx,c", "")
-    by_name = read_sheets(drifting, schema, skip_lines=1, null_tokens=["NA"])
-    assert rows_of(by_name) == [("a", 1), ("b", None), ("c", None)]
-    by_position = read_sheets(files(spark, "a\t1\nb", ""), schema, "\t", header=False)
-    assert rows_of(by_position) == [("a", 1), ("b", None)]
+def test_sheets_are_aligned_by_name_or_by_position(spark, tmp_path):
+    def staged(root, layout, *texts):
+        stage(folder_of(spark, root, *texts), layout, ["NA"], str(root / "out"))
+        return rows_of(pq.read_table(root / "out/in/current"), "name", "size")
+
+    by_name = Layout(skip_lines=1, types={"size": "int"})
+    drifting = ("title\nsize,name\n\n1,a\nNA,b", "title\nother,name,file_path\nx,c,y", "")
+    assert staged(tmp_path / "a", by_name, *drifting) == [("a", 1), ("b", None), ("c", None)]
+    by_position = Layout("\t", header=False, names=["name", "size"], types={"size": "bigint"})
+    assert staged(tmp_path / "b", by_position, "a\t1\tsurplus\nb", "") == [("a", 1), ("b", None)]
 
 
 def test_reports_keep_lone_spaces_and_double_their_quotes(spark, tmp_path):

@@ -9,10 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from officepulse import ReportRules, Tables
-from officepulse.rules import MAX_RULES
+from officepulse.rules import DEFAULT_MAX_RULES, MAX_RULES_SETTING
 from officepulse.sources.drop_folder import DropFolder
 from officepulse.sources.tables import MissingColumns
-from tests.support import rows_of, tables_of
+from tests.support import rows_of, settings, tables_of
 
 
 def test_a_missing_column_is_named(spark, awkward):
@@ -28,9 +28,12 @@ def test_a_source_is_brought_to_its_declared_types(spark):
 
 
 def test_an_implausibly_large_rule_table_is_refused(spark):
-    rules = spark.range(MAX_RULES + 1).select(F.col("id").alias("rule_id"))
+    rule = {"kind": F.lit("time_layout"), "match_text": F.lit("yyyyMMdd"), "result_text": F.lit("")}
+    rules = spark.range(int(DEFAULT_MAX_RULES) + 1).toDF("rule_id").withColumns(rule)
     with pytest.raises(ValueError, match="more than"):
         ReportRules.from_table(rules)
+    with settings(spark, {MAX_RULES_SETTING: "20000"}):
+        assert ReportRules.from_table(rules).time_layouts == ("yyyyMMdd",)
 
 
 def test_a_real_folder_gives_its_own_finished_files(spark, tmp_path):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from datetime import date
 from functools import reduce
 
@@ -36,6 +36,11 @@ def evaluated_once(costly: Column) -> Column:
     return F.explode(F.array(costly))
 
 
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    """Each column under its name."""
+    return [column.alias(name) for name, column in columns.items()]
+
+
 def blank_key(name: str = "pk_id") -> Column:
     """An empty key column, for the database that loads a report to fill."""
     return F.lit("").alias(name)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from officepulse.functions.dates import on_days, start_of
@@ -10,7 +10,7 @@ from officepulse.functions.statistics import total, totals, wilson_interval
 from officepulse.functions.text import name_stem
 from officepulse.operators.joins import lookup
 from officepulse.operators.matching import join_containing
-from officepulse.operators.shaping import on_every_day, zero_fill
+from officepulse.operators.shaping import named, on_every_day, zero_fill
 from officepulse.periods import ACTIVITY_TO_RUN_DAY, Period
 from officepulse.sources.outputs import deliver_text
 from officepulse.sources.tables import Source, Tables, open_tables
@@ -42,13 +42,19 @@ def offices_named_in(names: DataFrame, tables: Tables) -> DataFrame:
     return join_containing(names.select("lca").distinct(), "lca", stems, "stem").drop("stem")
 
 
-def chats_credited_to_offices(tables: Tables, view: str = "online") -> DataFrame:
-    """The chat measures per office, day and chat name; an office's rows are not yet added up."""
-    dated = chat_view(tables, view).where(F.col("chat_date").isNotNull())
-    per_name = dated.groupBy("lca", F.col("chat_date").alias("answered_date")).agg(
-        *(total(summed).alias(measure) for measure, summed in CHAT_MEASURES.items())
+def chats_credited_to_offices(tables: Tables, view: str = "online", **apart: Column) -> DataFrame:
+    """The chat measures per office, day and chat name; an office's rows are not yet added up.
+
+    The feed is scanned once, for its sums and its names. Rows that differ in a column of ``apart``
+    are summed separately.
+    """
+    per_name = materialize(
+        chat_view(tables, view)
+        .where(F.col("chat_date").isNotNull())
+        .groupBy("lca", F.col("chat_date").alias("answered_date"), *named(apart))
+        .agg(*(total(summed).alias(measure) for measure, summed in CHAT_MEASURES.items()))
     )
-    return lookup(per_name, offices_named_in(dated, tables), "lca").drop("lca")
+    return lookup(per_name, offices_named_in(per_name, tables), "lca").drop("lca")
 
 
 def chat_office_measures(spark: SparkSession, source: Source, view: str = "online") -> DataFrame:

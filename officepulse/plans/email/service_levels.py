@@ -11,6 +11,7 @@ from officepulse.functions.statistics import totals
 from officepulse.functions.text import is_subsidiary, split_codes, tagged
 from officepulse.operators.joins import lookup
 from officepulse.operators.ordering import with_rank
+from officepulse.operators.shaping import named
 from officepulse.plans.email.tasks import (
     CASE_TABLES,
     FAST_TARGET_DAYS,
@@ -84,11 +85,12 @@ def email_location_daily(spark: SparkSession, source: Source) -> DataFrame:
     return placed.groupBy("closed_date", "location_name", "member_number").agg(*_linked_totals())
 
 
-def _completed_per_user(tables: Tables) -> DataFrame:
+def _completed_per_user(tables: Tables, **apart: Column) -> DataFrame:
     """Summing per user and day before any join leaves a shared triage login one row a day."""
+    details = ("user_id", closed_date(), *service_flags(), *named(apart))
     return (
-        distinct_emails(tables, is_completed(), "user_id", closed_date(), *service_flags())
-        .groupBy("user_id", "closed_date")
+        distinct_emails(tables, is_completed(), *details)
+        .groupBy("user_id", "closed_date", *apart)
         .agg(
             F.count("*").alias("number_of_emails"),
             *(F.sum(F.col(flag) * F.col("copies")).alias(flag) for flag in SERVICE_FLAGS),
@@ -116,17 +118,19 @@ def location_routes(rules: ReportRules) -> Column:
     return F.concat(tagged("code", F.array("member_number")), tagged("name", contained))
 
 
-def emails_credited_to_offices(tables: Tables) -> DataFrame:
+def emails_credited_to_offices(tables: Tables, **apart: Column) -> DataFrame:
     """The email measures per office, day and route; an office's rows are not yet added up.
 
     Offices and assignees each list their routes, by code or by name, and meet in one equi-join.
+    Tasks that differ in a column of ``apart`` are summed separately.
     """
     senders = assignees(tables).select(
         "user_id", "link_copies", F.explode(location_routes(tables.rules)).alias("route")
     )
+    per_user = _completed_per_user(tables, **apart).where(F.isnotnull("closed_date"))
     per_route = (
-        lookup(_completed_per_user(tables).where(F.isnotnull("closed_date")), senders, "user_id")
-        .groupBy("route", F.col("closed_date").alias("answered_date"))
+        lookup(per_user, senders, "user_id")
+        .groupBy("route", F.col("closed_date").alias("answered_date"), *apart)
         .agg(*_linked_totals())
         .withColumnsRenamed({summed: measure for measure, summed in EMAIL_MEASURES.items()})
     )

@@ -31,6 +31,11 @@ def is_completed() -> Column:
     return F.col("task_status") == "completed"
 
 
+def is_waiting() -> Column:
+    """Whether a task has yet to be done."""
+    return F.col("task_status").isin("open", "in_progress")
+
+
 def email_age() -> Column:
     """The working days that a task took from creation to close."""
     return working_days("created_at", "closed_at")

@@ -5,22 +5,22 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from officepulse.functions.dates import instant, on_days, to_day
-from officepulse.functions.statistics import totals
-from officepulse.operators.shaping import union_drifting
+from officepulse.operators.shaping import union_drifting, zero_fill
 from officepulse.periods import ONE_DAY, PREVIOUS_RUN_DAY, REPORTING_PERIOD, RUN_DAY, Period
-from officepulse.plans.joint.feeds import FEED_DAYS, feeds_where, loaded_by
+from officepulse.plans.joint.feeds import FEED_DAYS, loaded_by
 from officepulse.plans.joint.record import (
     ACTIVITY_TABLES,
     JOINT_TABLES,
+    MEASURES,
     OFFICE_DAY,
     channel_volumes,
+    credited_to_offices,
     facts_of_days,
     joint_record,
-    office_activity,
 )
 from officepulse.sources.stored import DailyTable
 from officepulse.sources.tables import Source, Tables, open_tables
@@ -37,38 +37,54 @@ def refresh_joint_record(
     """Bring the table ``<output>/joint_record`` up to the day before ``run_day``, and return it.
 
     Only days that are new, or to which a newly loaded row belongs, are computed and written; they
-    get ``run_day`` as ``refreshed_on``. The days and each feed's last ``loaded_at`` are one commit,
-    so repeating or restarting a run changes nothing.
+    get ``run_day`` as ``refreshed_on``. Each feed's last ``loaded_at`` and the number of rows with
+    that stamp are committed with the days. So repeating or restarting a run changes nothing, and a
+    load that was only partly there is taken up again.
     """
     tables = open_tables(spark, source, *JOINT_TABLES)
     stored = DailyTable(spark, f"{output_folder(spark, output)}/joint_record", "answered_date")
-    read_up_to = {feed: datetime.fromisoformat(last) for feed, last in stored.notes().items()}
-    stored_days = stored.days()
+    notes, stored_days = dict(stored.notes()), stored.days()
+    marks = {feed: datetime.fromisoformat(notes.get(feed, "0001-01-01")) for feed in FEED_DAYS}
     days = set(Period(first_day, run_day - ONE_DAY)) - stored_days
-    for arrival in _new_arrivals(tables, read_up_to, stored_days):
-        days.update(arrival.days)
-        read_up_to[arrival.feed] = arrival.last_loaded_at
+    for feed, arrivals in _arrivals_from(tables, marks, stored_days):
+        last_load_grew = sum(day.rows_at_mark for day in arrivals) != notes.get(f"{feed}_rows")
+        days.update(day.day for day in arrivals if last_load_grew or day.loaded_at > marks[feed])
+        notes[feed] = max(day.loaded_at for day in arrivals)
+        notes[f"{feed}_rows"] = sum(day.rows for day in arrivals if day.loaded_at == notes[feed])
+    days.discard(None)
     if days or not stored.exists():
         record = joint_record(tables, days).withColumn("refreshed_on", F.lit(run_day))
-        stored.replace_days(record, days, read_up_to)
+        stored.replace_days(record, days, notes)
     return stored.read()
 
 
-def _new_arrivals(
-    tables: Tables, read_up_to: Mapping[str, datetime], stored_days: set[date]
+def _arrivals_from(
+    tables: Tables, marks: Mapping[str, datetime], stored_days: set[date]
 ) -> list[Row]:
-    """Per feed with new rows: its last load, and which of the stored days those rows belong to."""
-    new_rows = (
+    """Each feed with rows loaded at or after its mark, and a summary of them per stored ``day``.
+
+    A summary has the last ``loaded_at``, the ``rows`` with that stamp, and the ``rows_at_mark``.
+    Rows of all other days are summed up under a null day.
+    """
+    recent = (
         tables[feed]
-        .where(F.col("loaded_at") > instant(read_up_to.get(feed, datetime.min)))
+        .where(F.col("loaded_at") >= instant(marks[feed]))
         .select(F.lit(feed).alias("feed"), to_day(column).alias("day"), "loaded_at")
+        .withColumn("at_mark", F.col("loaded_at") == instant(marks[feed]))
         for feed, column in FEED_DAYS.items()
     )
-    stored_day = F.when(on_days(F.col("day"), stored_days), F.col("day"))
+    stored_day = F.when(on_days(F.col("day"), stored_days), F.col("day")).alias("day")
     return (
-        union_drifting(*new_rows)
+        union_drifting(*recent)
+        .groupBy("feed", stored_day, "loaded_at")
+        .agg(F.count("*").alias("rows"), F.count_if("at_mark").alias("marked"))
+        .groupBy("feed", "day")
+        .agg(
+            F.max(F.struct("loaded_at", "rows")).alias("last"),
+            F.sum("marked").alias("rows_at_mark"),
+        )
         .groupBy("feed")
-        .agg(F.max("loaded_at").alias("last_loaded_at"), F.collect_set(stored_day).alias("days"))
+        .agg(F.collect_list(F.struct("day", "last.loaded_at", "last.rows", "rows_at_mark")))
         .collect()
     )
 
@@ -81,21 +97,18 @@ def joint_record_restatements(
 ) -> DataFrame:
     """The daily figures per office and channel that late rows have changed since publication.
 
-    The figures are sums, so the late rows alone give the difference and no row is counted twice.
+    The figures are sums, so one pass keeps the late rows apart and they alone give the difference.
     """
     period = Period(first_day, published_on - ONE_DAY)
     facts = facts_of_days(open_tables(spark, source, *ACTIVITY_TABLES), period)
-
-    def volumes(name: str, condition: Column) -> DataFrame:
-        activity = office_activity(feeds_where(facts, condition))
-        return activity.select(*OFFICE_DAY, channel_volumes()).withColumnRenamed("volume", name)
-
-    in_time = loaded_by(published_on)
-    restated = (F.col("published") + F.col("difference")).alias("restated")
+    published = F.sum(F.when(F.col("in_time"), F.col("volume")).otherwise(0))
     return (
-        union_drifting(volumes("published", in_time), volumes("difference", ~in_time))
+        credited_to_offices(facts, in_time=loaded_by(published_on))
+        .transform(zero_fill, MEASURES)
+        .select(*OFFICE_DAY, "in_time", channel_volumes())
+        .where(F.col("volume") != 0)
         .groupBy(*OFFICE_DAY, "channel")
-        .agg(*totals(["published", "difference"]))
+        .agg(published.alias("published"), F.sum("volume").alias("restated"))
+        .withColumn("difference", F.col("restated") - F.col("published"))
         .where(F.col("difference") != 0)
-        .select(*OFFICE_DAY, "channel", "published", restated, "difference")
     )

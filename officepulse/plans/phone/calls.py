@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from officepulse.functions.statistics import total, totals
 from officepulse.functions.text import alias_code, split_codes
 from officepulse.operators.joins import lookup
-from officepulse.operators.shaping import exclude_values
+from officepulse.operators.shaping import exclude_values, named
 from officepulse.sources.tables import Source, Tables, open_tables
 
 PHONE_TABLES = ("phone_daily", "offices", "report_rules")
@@ -79,15 +79,16 @@ def phone_codes(tables: Tables) -> DataFrame:
     return tables["offices"].select("office_id", F.explode(codes).alias("member_number"))
 
 
-def calls_credited_to_offices(tables: Tables) -> DataFrame:
+def calls_credited_to_offices(tables: Tables, **apart: Column) -> DataFrame:
     """The eight counts per office, day and code; a merged office's rows are not yet added up.
 
-    Calls are summed per code and day before the join, so a busy code costs one row a day.
+    Calls are summed per code and day before the join, so a busy code costs one row a day. Rows that
+    differ in a column of ``apart`` are summed separately.
     """
     reported = exclude_values(tables["phone_daily"], "answered_member", tables.rules.excluded_lines)
     per_code = (
         reported.where(F.col("answered_date").isNotNull())
-        .groupBy("member_number", "answered_date")
+        .groupBy("member_number", "answered_date", *named(apart))
         .agg(*(bucket.calls() for bucket in BUCKETS))
     )
     return lookup(per_code, phone_codes(tables), "member_number").drop("member_number")

@@ -112,3 +112,18 @@ def test_chats_without_an_id_are_set_aside(spark, tmp_path):
     assert rows_of(chat_archive_upsert(spark, tables, str(tmp_path)), "engagement_id") == [("a",)]
     set_aside = StoredTable(spark, tmp_path / "chat_archive").read("set_aside")
     assert rows_of(set_aside, "pk_id") == [(1,)]
+
+
+def test_rows_that_land_later_under_the_same_load_stamp_are_taken_up(spark, tmp_path):
+    day, stamp = date(2022, 3, 1), datetime(2022, 3, 2)
+    load = {"chat_date": day, "lca": "Oak", "source_view": "online", "loaded_at": stamp}
+
+    def refreshed_with(*counts: int):
+        feed = [{**load, "chats": chats} for chats in counts]
+        tables = tables_of(spark, offices=[{"office_id": 1, "lca": "Oak"}], chat_daily=feed)
+        record = refresh_joint_record(spark, tables, str(tmp_path), date(2022, 3, 2), day)
+        return rows_of(record, "no_of_chats")
+
+    assert (refreshed_with(1), refreshed_with(1, 10)) == ([(1,)], [(11,)])
+    before = files_under(tmp_path)
+    assert (refreshed_with(1, 10), files_under(tmp_path)) == ([(11,)], before)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from officepulse.functions.dates import to_day
+from officepulse.functions.literals import constant
 from officepulse.operators.joins import lookup
 from officepulse.periods import HOLDOUT_START
 from officepulse.plans.email.tasks import (
@@ -22,7 +23,7 @@ from officepulse.plans.email.tasks import (
     is_completed,
     with_assignee,
 )
-from officepulse.plans.models.evaluation import before, deliver_risks
+from officepulse.plans.models.evaluation import RISK_STEPS, before, deliver_risks
 from officepulse.sources.outputs import deliver_table
 from officepulse.sources.tables import Source, open_tables
 from officepulse.workspace import materialize, output_folder
@@ -30,13 +31,21 @@ from officepulse.workspace import materialize, output_folder
 # Each factor, and the number of emails at which its own record weighs as much as its prior.
 PRIOR_EMAILS = {"priority": 20, "weekday": 50, "office": 8, "assignee": 150}
 
+# A factor with at most so many levels is applied as a constant, and only one with more is joined.
+MAX_CONSTANT_LEVELS = 100
+
 
 def sla_breach_risk(
-    spark: SparkSession, source: Source, output: str | None = None, since: date = HOLDOUT_START
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    since: date = HOLDOUT_START,
+    risk_steps: int = RISK_STEPS,
 ) -> DataFrame:
     """Score the emails created from ``since`` on, having learnt from those closed before it.
 
     Delivers ``<output>/model``, ``scores`` and their ``quality`` on the emails whose fate is known.
+    The reported area under the ROC curve takes risks within one of ``risk_steps`` as tied.
     """
     tables, folder = open_tables(spark, source, *CASE_TABLES), output_folder(spark, output)
     closed = is_completed() & F.col("closed_at").isNotNull()
@@ -61,7 +70,7 @@ def sla_breach_risk(
     model = deliver_table(count_breaches(known.dropna(subset=["breached"])), f"{folder}/model")
     scored = score_breaches(emails.where(~F.col("created_before")), model)
     scores = scored.select(F.col("id").alias("task_id"), "breached", "risk")
-    return deliver_risks(scores, "breached", folder)
+    return deliver_risks(scores, "breached", folder, risk_steps)
 
 
 def count_breaches(emails: DataFrame) -> DataFrame:
@@ -82,16 +91,29 @@ def score_breaches(emails: DataFrame, model: DataFrame) -> DataFrame:
     """Add ``risk``: the assignee's odds of a breach, adjusted for priority and weekday.
 
     An assignee's rate leans on their office's, and that on the network's, as far as their own
-    record is thin. So a level that was never seen simply takes the rate above it.
+    record is thin. So a level that was never seen simply takes the rate above it. Emails are
+    joined once, to one row per assignee.
     """
     overall = model.where(F.col("factor") == "all").first()
     network = F.lit((overall.breaches + 1) / (overall.emails + 2) if overall else 0.5)
-    for factor in PRIOR_EMAILS:
-        record = model.where(F.col("factor") == factor).select(
-            F.col("level").alias(factor), F.struct("emails", "breaches").alias(f"{factor}_record")
-        )
-        as_level = emails.withColumn(factor, F.col(factor).cast("string"))
-        emails = lookup(as_level, record, factor, "left", nulls_match=True)
+
+    def records_of(factor: str) -> DataFrame:
+        record = F.struct("emails", "breaches").alias(f"{factor}_record")
+        return model.where(F.col("factor") == factor).select(_level_key("level"), record)
+
+    def joined(rows: DataFrame, factor: str) -> DataFrame:
+        keyed = rows.select("*", _level_key(factor))
+        return lookup(keyed, records_of(factor), "key", "left").drop("key")
+
+    staff = joined(joined(emails.select("assignee", "office").distinct(), "office"), "assignee")
+    emails = lookup(emails, staff, ["assignee", "office"], nulls_match=True)
+    for factor in ("priority", "weekday"):
+        few = {key: own.asDict() for key, own in records_of(factor).take(MAX_CONSTANT_LEVELS + 1)}
+        if len(few) > MAX_CONSTANT_LEVELS:
+            emails = joined(emails, factor)
+        else:
+            records = constant(few, "map<string,struct<emails:bigint,breaches:bigint>>")
+            emails = emails.withColumn(f"{factor}_record", records[_level_key(factor)])
 
     def rate(factor: str, prior: Column) -> Column:
         record, weight = F.col(f"{factor}_record"), PRIOR_EMAILS[factor]
@@ -105,3 +127,8 @@ def score_breaches(emails: DataFrame, model: DataFrame) -> DataFrame:
     for factor in ("priority", "weekday"):
         combined = combined * odds(rate(factor, network)) / odds(network)
     return emails.withColumn("risk", 1 - 1 / (1 + combined))
+
+
+def _level_key(level: str) -> Column:
+    """A level as a text that is never null, since a null level has a record too."""
+    return F.concat_ws(":", F.lit(""), F.col(level).cast("string")).alias("key")

@@ -1,6 +1,6 @@
 """A forecast of each phone code's daily inbound calls, for staffing.
 
-Days are numbered from the first forecast day, so the days to learn from are the negative ones.
+Weeks are numbered from the first forecast day, so the weeks to learn from are the negative ones.
 """
 
 from __future__ import annotations
@@ -17,11 +17,6 @@ from officepulse.sources.outputs import deliver_figures, deliver_table
 from officepulse.sources.tables import Source, open_tables
 from officepulse.workspace import output_folder
 
-PATTERN_WEEKS = 52
-LEVEL_WEEKS = 8
-
-_DAYS_BACK = 7 * PATTERN_WEEKS
-
 
 def call_volume_forecast(
     spark: SparkSession,
@@ -29,25 +24,27 @@ def call_volume_forecast(
     output: str | None = None,
     since: date = FORECAST_START,
     days: int = 28,
+    level_weeks: int = 8,
 ) -> DataFrame:
     """Forecast every code's calls for ``days`` from ``since`` on, from earlier days alone.
 
-    A day's forecast is the code's median for that weekday over the last year, scaled by how its
-    last eight weeks compare with its usual week. Medians ignore surges and closures. Delivers
-    ``<output>/forecasts``, and their ``quality`` against simply repeating the last week.
+    A day's forecast is the code's median for that weekday over all earlier weeks in which it had
+    calls, scaled by how its last ``level_weeks`` compare with its usual week. Medians ignore surges
+    and closures. Delivers ``<output>/forecasts``, and their ``quality`` against simply repeating
+    the last week.
     """
     daily = inbound_calls_per_code(open_tables(spark, source))
     ahead, weekday = F.col("ahead"), F.col("ahead") % 7
     expected = F.get("pattern", weekday) * F.col("level")
     forecasts = (
-        _fitted(_histories(daily, since, days))
+        _fitted(_histories(daily, since), level_weeks)
         .withColumn("ahead", F.explode(constant(list(range(days)), "array<int>")))
         .select(
             "member_number",
             F.date_add(F.lit(since), ahead).alias("forecast_date"),
-            _calls_on(ahead).alias("actual_calls"),
+            _calls_on(F.floor(ahead / 7), weekday).alias("actual_calls"),
             F.greatest(expected, F.lit(0.0)).alias("forecast_calls"),
-            _calls_on(weekday - 7).alias("repeated_week_calls"),
+            _calls_on(F.lit(-1), weekday).alias("repeated_week_calls"),
         )
     )
     folder = output_folder(spark, output)
@@ -56,37 +53,38 @@ def call_volume_forecast(
     return stored.drop("repeated_week_calls")
 
 
-def _histories(daily: DataFrame, since: date, days: int) -> DataFrame:
-    """One row per known code, with an array of its ``calls`` on each day that is needed."""
-    day, first, last = F.datediff("answered_date", F.lit(since)), -_DAYS_BACK, days - 1
-    entry = F.when(day.between(first, last), F.struct(day.alias("day"), "calls"))
-    idle_days = F.array_except(F.sequence(F.lit(first), F.lit(last)), "active.day")
-    idle = F.transform(idle_days, lambda d: F.struct(d.alias("day"), F.lit(0).alias("calls")))
+def _histories(daily: DataFrame, since: date) -> DataFrame:
+    """One row per known code, with a map from each of its active ``weeks`` to seven call counts."""
+    day = F.datediff("answered_date", F.lit(since))
+    counts = (F.sum(F.when(F.pmod(day, 7) == n, F.col("calls")).otherwise(0)) for n in range(7))
+    weeks = F.map_from_entries(F.collect_list(F.struct("week", "calls")))
     return (
-        daily.groupBy("member_number")
-        .agg(F.min(day).alias("first_day"), F.collect_list(entry).alias("active"))
-        .where(F.col("first_day") < 0)
-        .withColumn("calls", F.sort_array(F.concat("active", idle))["calls"])
+        daily.groupBy("member_number", F.floor(day / 7).alias("week"))
+        .agg(F.array(*counts).alias("calls"))
+        .groupBy("member_number")
+        .agg(F.min("week").alias("first_week"), weeks.alias("weeks"))
+        .where(F.col("first_week") < 0)
     )
 
 
-def _fitted(histories: DataFrame) -> DataFrame:
-    """Add each code's seven-day ``pattern`` and its ``level``, from the weeks since it began."""
-    weeks_known = F.least(F.ceil(-F.col("first_day") / 7), F.lit(PATTERN_WEEKS))
+def _fitted(histories: DataFrame, level_weeks: int) -> DataFrame:
+    """Add each code's seven-day ``pattern`` and its ``level``."""
+
+    def week_total(week: Column) -> Column:
+        return F.zeroifnull(sum(week[day] for day in range(7)))
+
+    earlier = F.map_values(F.map_filter("weeks", lambda week, _: week < 0))
     weekdays = F.sequence(F.lit(0), F.lit(6))
-    weeks = F.transform(
-        F.sequence(F.lit(1), weeks_known.cast("int")),
-        lambda back: F.slice("calls", _DAYS_BACK - 7 * back + 1, 7),
-    )
-    pattern = F.transform(weekdays, lambda d: _median(F.transform("weeks", lambda week: week[d])))
-    week_totals = F.transform("weeks", lambda week: sum(week[day] for day in range(7)))
-    recent, usual = _median(F.slice(week_totals, 1, LEVEL_WEEKS)), _median(week_totals)
-    level = F.coalesce(F.try_divide(recent, usual), F.lit(1.0))
-    return histories.withColumn("weeks", weeks).withColumns({"pattern": pattern, "level": level})
+    pattern = F.transform(weekdays, lambda d: _median(F.transform("earlier", lambda week: week[d])))
+    latest = F.sequence(F.greatest("first_week", F.lit(-level_weeks)), F.lit(-1))
+    recent = _median(F.transform(latest, lambda week: week_total(F.col("weeks")[week])))
+    usual = _median(F.transform("earlier", week_total))
+    fit = {"pattern": pattern, "level": F.coalesce(F.try_divide(recent, usual), F.lit(1.0))}
+    return histories.withColumn("earlier", earlier).withColumns(fit)
 
 
-def _calls_on(day: Column) -> Column:
-    return F.get("calls", day + _DAYS_BACK)
+def _calls_on(week: Column, weekday: Column) -> Column:
+    return F.zeroifnull(F.get(F.col("weeks")[week], weekday))
 
 
 def _median(values: Column) -> Column:

@@ -6,6 +6,8 @@ depend on the data alone and not on its order or partitioning.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,9 +21,9 @@ from officepulse.plans.phone.calls import (
     bucket_columns,
     calls_credited_to_offices,
 )
-from officepulse.sources.outputs import deliver_table
+from officepulse.sources.outputs import deliver_figures, deliver_table
 from officepulse.sources.tables import Source, open_tables
-from officepulse.workspace import materialize, output_folder
+from officepulse.workspace import materialize_measured, output_folder
 
 SHARES = {
     "outbound_share": OUTBOUND_MEASURES,
@@ -29,9 +31,9 @@ SHARES = {
     "short_share": bucket_columns(lambda bucket: not bucket.long),
 }
 
-_GRID_STEPS = 24
-_STARTS = 20
-_MAX_PASSES = 30
+# The search for a start: the cells along each share, the fits to try and the passes of each.
+_GRID_STEPS, _STARTS, _START_PASSES = 24, 20, 30
+# The centres have settled once none moves by more than this part of the widest share's range.
 _SETTLED = 1e-4
 _MILLION = 1_000_000
 
@@ -42,40 +44,57 @@ def office_call_segments(
     output: str | None = None,
     segments: int = 4,
     min_calls: int = 100,
+    max_passes: int = 100,
 ) -> DataFrame:
     """Group offices by their shares of outbound, out-of-hours and short calls.
 
     Offices with fewer than ``min_calls`` have no telling shares and are left out. Each segment's
-    centre and size are delivered to ``<output>/segments``.
+    centre and size are delivered to ``<output>/segments``, and ``<output>/fit`` tells whether the
+    centres settled within ``max_passes``.
     """
     calls = F.sum(added_up(CALL_MEASURES))
     shares = (F.try_divide(F.sum(added_up(of)), calls).alias(name) for name, of in SHARES.items())
-    offices = materialize(
+    offices, ranges = materialize_measured(
         calls_credited_to_offices(open_tables(spark, source, *PHONE_TABLES))
         .groupBy("office_id")
         .agg(calls.alias("calls"), *shares)
-        .where(F.col("calls") >= min_calls)
+        .where(F.col("calls") >= min_calls),
+        **{share: F.array(F.min(share), F.max(share)) for share in SHARES},
     )
-    segmented = offices.withColumn("segment", _nearest(_fit_centres(offices, segments)))
+    centres, passes, settled = _fit_centres(offices, ranges, segments, max_passes)
+    segmented = offices.withColumn("segment", _nearest(centres))
     summary = segmented.groupBy("segment").agg(
         F.count("*").alias("offices"), *(F.avg(share).alias(share) for share in SHARES)
     )
-    deliver_table(summary, f"{output_folder(spark, output)}/segments")
+    folder = output_folder(spark, output)
+    deliver_table(summary, f"{folder}/segments")
+    deliver_figures(spark, f"{folder}/fit", passes=passes, settled=settled)
     return segmented
 
 
-def _fit_centres(offices: DataFrame, segments: int) -> np.ndarray:
-    """Lloyd's algorithm over all offices, started from the best fit to a coarse grid of them."""
-    cell = F.array(*(F.width_bucket(s, F.lit(0.0), F.lit(1.0), _GRID_STEPS) for s in SHARES))
-    points, weights = _means(offices, cell)
-    if not len(points):
-        return points
-    centres = _best_start(points, weights, segments)
-    for _ in range(_MAX_PASSES):
+def _fit_centres(
+    offices: DataFrame, ranges: Mapping[str, Sequence[float | None]], segments: int, max_passes: int
+) -> tuple[np.ndarray, int, bool]:
+    """Lloyd's algorithm over all offices: the centres, the passes taken and whether they settled.
+
+    It starts from the best fit to a grid over the ``ranges`` of the shares. A segment that is empty
+    starts again from the office that lies farthest from all centres.
+    """
+    if any(None in ends for ends in ranges.values()):
+        return np.empty((0, len(SHARES))), 0, True
+    cells = (F.width_bucket(share, *map(F.lit, ranges[share]), _GRID_STEPS) for share in SHARES)
+    centres = _best_start(*_means(offices, F.array(*map(F.zeroifnull, cells))), segments)
+    tolerance = _SETTLED * max(high - low for low, high in ranges.values())
+    for passes in range(1, max_passes + 1):
         previous, (centres, _) = centres, _means(offices, _nearest(centres))
-        if centres.shape == previous.shape and np.abs(centres - previous).max() < _SETTLED:
-            break
-    return centres
+        if len(centres) < segments:
+            outlier = F.max(F.array(F.sqrt(F.array_min(_distances(centres))), *SHARES))
+            distance, *farthest = offices.agg(outlier).first()[0]
+            if distance > len(SHARES) / _MILLION:
+                centres = np.vstack([centres, farthest])
+        if centres.shape == previous.shape and np.abs(centres - previous).max() <= tolerance:
+            return centres, passes, True
+    return centres, max_passes, False
 
 
 def _means(offices: DataFrame, group: Column) -> tuple[np.ndarray, np.ndarray]:
@@ -86,11 +105,15 @@ def _means(offices: DataFrame, group: Column) -> tuple[np.ndarray, np.ndarray]:
     return figures[:, 1:] / figures[:, :1] / _MILLION, figures[:, 0]
 
 
-def _nearest(centres: np.ndarray) -> Column:
-    distances = F.transform(
+def _distances(centres: np.ndarray) -> Column:
+    return F.transform(
         constant(centres.tolist(), "array<array<double>>"),
         lambda centre: sum((F.col(share) - centre[at]) ** 2 for at, share in enumerate(SHARES)),
     )
+
+
+def _nearest(centres: np.ndarray) -> Column:
+    distances = _distances(centres)
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
@@ -106,7 +129,7 @@ def _best_start(points: np.ndarray, weights: np.ndarray, segments: int) -> np.nd
         while len(centres) < segments and pull.any():
             centres = np.vstack([centres, random.choice(points, p=pull / pull.sum())])
             pull = weights * distances(centres).min(axis=1)
-        for _ in range(_MAX_PASSES):
+        for _ in range(_START_PASSES):
             nearest = distances(centres).argmin(axis=1)
             members = (nearest == segment for segment in np.unique(nearest))
             centres = np.array([np.average(points[m], 0, weights[m]) for m in members])

@@ -17,27 +17,34 @@ from officepulse.functions.transcripts import visitor_messages
 from officepulse.periods import HOLDOUT_START
 from officepulse.plans.chat.archive import ARCHIVE_TABLES, latest_chats
 from officepulse.plans.chat.staffing import queue_wait
-from officepulse.plans.models.evaluation import before, deliver_risks, fit_and_store
+from officepulse.plans.models.evaluation import RISK_STEPS, before, deliver_risks, fit_and_store
 from officepulse.sources.tables import Source, open_tables
 from officepulse.workspace import materialize_measured, output_folder
 
 CATEGORIES = ("chat_end_reason", "skill", "device")
 
-# Labels and words are hashed, so the model keeps this size whatever the data holds.
-HASHED_FEATURES = 2**8
-
 # The pull of every coefficient towards zero. It fades as the examples grow in number.
 SHRINKAGE = 40.0
 
 
 def chat_dissatisfaction_risk(
-    spark: SparkSession, source: Source, output: str | None = None, since: date = HOLDOUT_START
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    since: date = HOLDOUT_START,
+    hashed_features: int = 256,
+    tolerance: float = 0.02,
+    risk_steps: int = RISK_STEPS,
 ) -> DataFrame:
     """Score the chats from ``since`` on with a logistic regression on earlier, rated chats.
 
     It uses the mood score, queue wait, length, ending, skill, device and all of the visitor's
     words, but no survey answer. Delivers ``<output>/model``, ``scores`` and their ``quality``.
     Without examples of both verdicts there is no model, and every chat gets the base rate.
+
+    Labels and words are each hashed into ``hashed_features``, at most 2,046, so the model's size
+    does not depend on the data. Fitting ends once no coefficient moves by ``tolerance``. The
+    reported area under the ROC curve takes risks within one of ``risk_steps`` as tied.
     """
     tables, folder = open_tables(spark, source, *ARCHIVE_TABLES), output_folder(spark, output)
     verdicts = constant({r: r not in SATISFIED_RATINGS for r in RATINGS}, "map<string,boolean>")
@@ -62,12 +69,13 @@ def chat_dissatisfaction_risk(
     later = chats.where(~F.col("earlier"))
     if 0 < seen["dissatisfied"] < seen["examples"]:
         training = chats.where(is_training).withColumn("label", F.col("dissatisfied").cast("int"))
-        scored = fit_and_store(_stages(seen["examples"]), training, folder).transform(later)
+        stages = _stages(seen["examples"], hashed_features, tolerance)
+        scored = fit_and_store(stages, training, folder).transform(later)
     else:
         base_rate = (seen["dissatisfied"] + 1) / (seen["examples"] + 2)
         scored = later.withColumn("risk", F.lit(base_rate))
     scores = scored.select("engagement_id", "dissatisfied", "risk")
-    return deliver_risks(scores, "dissatisfied", folder)
+    return deliver_risks(scores, "dissatisfied", folder, risk_steps)
 
 
 def _measurements() -> dict[str, Column]:
@@ -79,15 +87,15 @@ def _measurements() -> dict[str, Column]:
     }
 
 
-def _stages(examples: int) -> Pipeline:
+def _stages(examples: int, hashed_features: int, tolerance: float) -> Pipeline:
     regression = GeneralizedLinearRegression(
-        family="binomial", regParam=SHRINKAGE / examples, tol=0.02, predictionCol="risk"
+        family="binomial", regParam=SHRINKAGE / examples, tol=tolerance, predictionCol="risk"
     )
     features = [*_measurements(), "labels", "wording"]
     return Pipeline(
         stages=[
-            FeatureHasher(inputCols=[*CATEGORIES], outputCol="labels", numFeatures=HASHED_FEATURES),
-            HashingTF(inputCol="words", outputCol="wording", numFeatures=HASHED_FEATURES),
+            FeatureHasher(inputCols=[*CATEGORIES], outputCol="labels", numFeatures=hashed_features),
+            HashingTF(inputCol="words", outputCol="wording", numFeatures=hashed_features),
             VectorAssembler(inputCols=features, outputCol="features"),
             regression,
         ]

@@ -12,7 +12,7 @@ from officepulse.functions.dates import instant
 from officepulse.periods import midnight
 from officepulse.sources.outputs import deliver, deliver_figures, deliver_table
 
-_RISK_STEPS = 10_000
+RISK_STEPS = 10_000
 
 
 def before(moment: str, day: date) -> Column:
@@ -26,14 +26,16 @@ def fit_and_store(stages: Pipeline, training: DataFrame, folder: str) -> Pipelin
     return PipelineModel.load(deliver(training.sparkSession, f"{folder}/model", fitted.save))
 
 
-def risk_quality(scored: DataFrame, label: str) -> dict[str, float | None]:
+def risk_quality(
+    scored: DataFrame, label: str, risk_steps: int = RISK_STEPS
+) -> dict[str, float | None]:
     """The area under the ROC curve of ``risk``; null unless both labels occur.
 
-    Risks are counted in ten thousand steps, so no more than that many rows are ever sorted.
+    Risks are counted in ``risk_steps`` equal steps, so no more than that many rows are ever sorted.
     """
     steps = (
         scored.dropna(subset=[label])
-        .groupBy(F.floor(F.col("risk") * _RISK_STEPS))
+        .groupBy(F.floor(F.col("risk") * risk_steps))
         .agg(F.count_if(F.col(label)), F.count_if(~F.col(label)))
     )
     positives = negatives = ordered_pairs = 0
@@ -45,8 +47,9 @@ def risk_quality(scored: DataFrame, label: str) -> dict[str, float | None]:
     return {"labelled_rows": positives + negatives, "area_under_roc": area}
 
 
-def deliver_risks(scored: DataFrame, label: str, folder: str) -> DataFrame:
+def deliver_risks(scored: DataFrame, label: str, folder: str, risk_steps: int) -> DataFrame:
     """Deliver ``<folder>/scores`` and their ``quality``, and return the stored scores."""
     stored = deliver_table(scored, f"{folder}/scores")
-    deliver_figures(scored.sparkSession, f"{folder}/quality", **risk_quality(stored, label))
+    quality = risk_quality(stored, label, risk_steps)
+    deliver_figures(scored.sparkSession, f"{folder}/quality", **quality)
     return stored

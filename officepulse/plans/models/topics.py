@@ -12,12 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from officepulse.functions.answers import answers_for
+from officepulse.functions.literals import constant
 from officepulse.operators.joins import lookup, probe
 from officepulse.plans.chat.archive import ARCHIVE_TABLES, chat_month, latest_chats
 from officepulse.sources.tables import Source, open_tables
-from officepulse.workspace import materialize
-
-MAX_THEME_WORDS = 4
+from officepulse.workspace import materialize, materialize_measured
 
 # Ways of declining to answer, which are no more a subject than the language's stop words are.
 NON_ANSWERS = ("none", "nothing", "unsure")
@@ -87,15 +86,21 @@ def _themes(texts: DataFrame, min_chats: int) -> DataFrame:
 
 
 def _theme_of_each(texts: DataFrame, themes: DataFrame) -> DataFrame:
-    """Per distinct text, the most salient theme among all short word sequences of its phrases."""
+    """Per distinct text, the most salient theme among the word sequences of its phrases.
+
+    A text offers its sequences of just those lengths that some theme has.
+    """
+    lengths = F.collect_set(F.size(F.split("theme", " ")))
+    themes, seen = materialize_measured(themes, lengths=lengths)
     start, length = F.col("start"), F.col("length")
-    longest = F.least(F.size("words") - start + 1, F.lit(MAX_THEME_WORDS))
+    last_start = F.size("words") - length + 1
     sequences = (
         texts.select("phrases")
         .distinct()
         .withColumn("words", F.explode(F.transform("phrases", lambda p: F.split(p, " "))))
-        .withColumn("start", F.explode(F.sequence(F.lit(1), F.size("words"))))
-        .withColumn("length", F.explode(F.sequence(F.lit(1), longest)))
+        .withColumn("length", F.explode(constant(sorted(seen["lengths"]), "array<int>")))
+        .where(last_start >= 1)
+        .withColumn("start", F.explode(F.sequence(F.lit(1), last_start)))
         .select("phrases", F.concat_ws(" ", F.slice("words", start, length)).alias("theme"))
     )
     best = F.max(F.struct("salience", "theme"))["theme"].alias("theme")

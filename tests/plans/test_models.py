@@ -6,6 +6,7 @@ import json
 from dataclasses import replace
 from datetime import date, datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -183,3 +184,40 @@ def test_question_mapping_recovers_rules_that_are_held_out(spark, sample):
     assert {q: proposed[q] for q in answered} == {q: held_out[q] for q in answered}
     assert {field for q, field in proposed.items() if "Contact email" in q} == {None}
     assert {field for q, field in proposed.items() if "Untitled item" in q} == {None}
+
+
+def test_a_theme_of_any_length_is_assigned(spark):
+    theme, question = "universal credit housing element delay", "Pre-Chat Survey - A - Topic"
+    answers = [{"question": question, "answer": theme}]
+    chats = [{"pk_id": n, "engagement_id": str(n), "answers": answers} for n in range(50)]
+    rule = {"rule_id": 1, "kind": "answer", "match_text": question, "result_text": "advice_topic"}
+    tables = tables_of(spark, chat_records=chats, report_rules=[rule])
+    themes = advice_topic_discovery(spark, tables)
+    assert rows_of(themes, "theme", "chats") == [(theme, 50)]
+
+
+def test_history_older_than_a_year_shapes_the_forecast(spark):
+    def calls(weeks_back: int) -> dict:
+        day = FORECAST_START - timedelta(weeks=weeks_back) + timedelta(days=weeks_back > 52)
+        inbound = {"member_number": "a", "outbound_any": False}
+        return {"answered_date": day, "number_of_calls": 9, **inbound}
+
+    tables = tables_of(spark, phone_daily=[calls(back) for back in range(1, 121)])
+    forecast = call_volume_forecast(spark, tables, days=2)
+    assert [calls for _, calls in rows_of(forecast, "forecast_date", "forecast_calls")] == [0, 9]
+
+
+@pytest.mark.parametrize("outbound", [(2, 12, 22, 32), (2, 12, 22, 1000)])
+def test_four_close_groups_get_four_segments(spark, tmp_path, outbound):
+    flags = {"within_office_hours": True, "duration_greater_than_31": True}
+    phone = [
+        {"answered_date": date(2022, 1, 1), "member_number": str(n), **flags}
+        | {"outbound_any": direction, "number_of_calls": calls}
+        for n in range(40)
+        for direction, calls in ((True, outbound[n % 4]), (False, 1000 - outbound[n % 4]))
+    ]
+    offices = [{"office_id": n, "member_number": str(n)} for n in range(40)]
+    office_call_segments(spark, tables_of(spark, offices=offices, phone_daily=phone), str(tmp_path))
+    segments = rows_of(pq.read_table(tmp_path / "segments/current"), "outbound_share", "offices")
+    assert segments == [(pytest.approx(calls / 1000), 10) for calls in outbound]
+    assert json.loads((tmp_path / "fit/current/figures.json").read_text())["settled"]

@@ -11,8 +11,11 @@ from officepulse import Tables
 from officepulse.catalog import reports
 from officepulse.periods import REPORTING_PERIOD
 from officepulse.plans.email.tasks import with_assignee
+from officepulse.plans.joint.feeds import FEED_DAYS
 from officepulse.plans.joint.record import joint_record
-from tests.support import AS_IF_LARGE, assert_as_defined, final_plan, settings
+from officepulse.plans.models import breach_risk
+from officepulse.workspace import materialize
+from tests.support import AS_IF_LARGE, assert_as_defined, final_plan, rows_of, settings
 
 REPORTS = reports()
 
@@ -28,8 +31,40 @@ def scans_of(plan: str, table: str) -> list[str]:
 
 @pytest.fixture(scope="module")
 def joint_plan(spark, awkward):
+    """The plan of the record, followed by that of the chat sums that it stores on the way."""
+    stored_steps = []
+
+    def store(rows):
+        stored_steps.append(final_plan(rows))
+        return materialize(rows)
+
+    with settings(spark, NOTHING_IS_SMALL), pytest.MonkeyPatch.context() as patch:
+        patch.setattr("officepulse.plans.chat.office_measures.materialize", store)
+        record = joint_record(Tables.from_folder(spark, awkward), REPORTING_PERIOD)
+        return "\n".join([final_plan(record), *stored_steps])
+
+
+def test_the_joint_record_scans_each_feed_once_and_never_shuffles_its_single_days(joint_plan):
+    assert [len(scans_of(joint_plan, feed)) for feed in FEED_DAYS] == [1, 1, 1]
+    assert joint_plan.index("Generate explode") < joint_plan.index("Exchange")
+
+
+def test_restatements_take_one_pass_over_the_feeds(spark, awkward):
+    with settings(spark, NOTHING_IS_SMALL):
+        plan = final_plan(REPORTS["joint_record_restatements"](spark, awkward))
+    assert len(scans_of(plan, "phone_daily")) == len(scans_of(plan, "tasks")) == 1
+
+
+def test_emails_are_scored_without_a_shuffle_by_priority_or_weekday(spark, monkeypatch):
+    levels = {factor: F.nullif(F.col("id") % 7, F.lit(0)) for factor in breach_risk.PRIOR_EMAILS}
+    emails = materialize(spark.range(100).withColumns({**levels, "breached": F.col("id") % 3 == 0}))
+    model = materialize(breach_risk.count_breaches(emails))
     with settings(spark, NOTHING_IS_SMALL):
-        return final_plan(joint_record(Tables.from_folder(spark, awkward), REPORTING_PERIOD))
+        scores = breach_risk.score_breaches(emails, model).select("id", "risk")
+        plan = final_plan(scores)
+    assert plan.count("Join") == 3 and not re.search("Exchange.*(priority|weekday)", plan)
+    monkeypatch.setattr(breach_risk, "MAX_CONSTANT_LEVELS", 1)
+    assert rows_of(breach_risk.score_breaches(emails, model), "id", "risk") == rows_of(scores)
 
 
 def test_the_joint_record_forces_no_broadcast_and_uses_only_equi_joins(joint_plan):

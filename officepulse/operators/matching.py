@@ -5,15 +5,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate, combinations, product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from officepulse.functions.literals import constant
-from officepulse.operators.joins import probe
-from officepulse.workspace import spread
+from officepulse.operators.joins import lookup, probe
+from officepulse.operators.shaping import union_drifting
+from officepulse.workspace import materialize, materialize_measured, spread
 
 # More pieces mean more signatures per name, but fewer false candidates to check.
-_PIECES = 12
+_PIECES_PER_EDIT = 4
+
+# A signature that more known names share is made finer instead of being checked.
+MAX_NAMES_PER_SIGNATURE = 16
 
 
 def join_containing(names: DataFrame, name: str, stems: DataFrame, stem: str) -> DataFrame:
@@ -41,45 +45,83 @@ def join_containing(names: DataFrame, name: str, stems: DataFrame, stem: str) ->
 def join_similar(
     names: DataFrame, name: str, known: DataFrame, known_name: str, max_distance: int
 ) -> DataFrame:
-    """Every distinct pair of rows within ``max_distance`` edits of each other, with ``distance``.
+    """Each distinct pair of rows at most ``max_distance`` edits apart, with its ``distance``."""
+    return (
+        similar_candidates(names, name, known, known_name, max_distance)
+        .withColumn("distance", F.levenshtein(name, known_name, max_distance))
+        .where(F.col("distance") >= 0)
+        .distinct()
+    )
+
+
+def similar_candidates(
+    names: DataFrame, name: str, known: DataFrame, known_name: str, max_distance: int
+) -> DataFrame:
+    """Pairs of rows, perhaps repeated, among which are all within ``max_distance`` edits.
 
     Cut a known name into pieces: *k* edits spoil at most *k* of them and only shift the rest. So
     each known name is signed once per choice of *k* pieces to leave out, each name once per such
-    choice and possible shift, and equal signatures are checked. No pair within reach is missed,
-    and a name of any length has the same fixed number of signatures.
+    choice and possible shift, and equal signatures meet.
+
+    Names with a long common part crowd into the few signatures that leave out all else. Their edits
+    must then lie in what was left out, so that shorter rest is signed in the same way, until a
+    signature is rare or its names differ in no more than *k* characters.
     """
     steps = product(range(-max_distance, max_distance + 1), repeat=max_distance)
     shifts = [list(accumulate(s, initial=0)) for s in steps if sum(map(abs, s)) <= max_distance]
-    probes = _signed(names, name, shifts)
-    entries = _signed(known, known_name, [[0] * (max_distance + 1)])
-    return (
-        probe(probes, entries, "_signature")
-        .drop("_signature")
-        .distinct()
-        .withColumn("distance", F.levenshtein(name, known_name, max_distance))
-        .where(F.col("distance") >= 0)
-    )
+    names = names.withColumns({"_signature": F.lit(0), "_rest": F.col(name)})
+    known = known.withColumns({"_signature": F.lit(0), "_rest": F.col(known_name)})
+    candidates = []
+    while True:
+        probes, entries = _signed(names, shifts), _signed(known, [[0] * (max_distance + 1)])
+        crowded, seen = materialize_measured(
+            entries.where(F.length("_rest") > max_distance)
+            .groupBy("_signature")
+            .count()
+            .where(F.col("count") > MAX_NAMES_PER_SIGNATURE),
+            signatures=F.count("*"),
+        )
+        rare = lookup(entries, crowded, "_signature", "left_anti")
+        candidates.append(probe(probes.drop("_rest"), rare.drop("_rest"), "_signature"))
+        if not seen["signatures"]:
+            return union_drifting(*candidates).drop("_signature")
+        names, known = (
+            materialize(lookup(signed, crowded, "_signature", "left_semi").distinct())
+            for signed in (probes, entries)
+        )
 
 
-def _signed(rows: DataFrame, text: str, shifts: Sequence[Sequence[int]]) -> DataFrame:
-    """Add a ``_signature`` per choice of left-out pieces and of shifts of the stretches between."""
-    stretches = len(shifts[0])
+def _signed(rows: DataFrame, shifts: Sequence[Sequence[int]]) -> DataFrame:
+    """Refine ``_signature`` and ``_rest`` per choice of left-out pieces and of shifts between them.
+
+    A short text is cut into single characters, so that no piece is empty without need.
+    """
+    edits, text = len(shifts[0]) - 1, F.col("_rest")
+    most = max(_PIECES_PER_EDIT * edits, 1)
     layouts = [
-        {"cuts": [-1, *left_out, _PIECES], "shifts": shift}
-        for left_out in combinations(range(_PIECES), stretches - 1)
+        {"cuts": [-1, *left_out, most], "shifts": shift}
+        for left_out in combinations(range(most), edits)
         for shift in shifts
     ]
     cuts, shift = F.col("_layout.cuts"), F.col("_layout.shifts")
-    known_length = F.length(text) - shift[stretches - 1]
-    kept = []
-    for stretch in range(stretches):
-        start = F.floor((cuts[stretch] + 1) * known_length / _PIECES)
-        end = F.floor(cuts[stretch + 1] * known_length / _PIECES)
-        kept.append(F.substr(text, start + shift[stretch] + 1, end - start))
+    known_length = F.length(text) - shift[edits]
+    pieces = F.least(F.greatest(known_length, F.lit(max(edits, 1))), F.lit(most))
+
+    def border(piece: Column, stretch: int) -> Column:
+        return F.floor(F.least(piece, pieces) * known_length / pieces) + shift[stretch]
+
+    def part(start: Column, end: Column) -> Column:
+        return F.substr(text, start + 1, end - start)
+
+    starts = [border(cuts[stretch] + 1, stretch) for stretch in range(edits + 1)]
+    ends = [border(cuts[stretch + 1], stretch) for stretch in range(edits + 1)]
+    signature = F.xxhash64("_signature", known_length, cuts, *map(part, starts, ends))
+    rest = F.concat(*map(part, ends, starts[1:]))
     layout = F.explode(constant(layouts, "array<struct<cuts:array<int>,shifts:array<int>>>"))
     return (
         spread(rows)
         .withColumn("_layout", layout)
-        .where(known_length >= 0)
-        .select(*rows.columns, F.xxhash64(known_length, cuts, *kept).alias("_signature"))
+        .where((known_length >= 0) & (cuts[edits] < pieces))
+        .withColumns({"_signature": signature, "_rest": rest})
+        .drop("_layout")
     )

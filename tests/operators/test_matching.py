@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from random import Random
+from string import ascii_lowercase
 
 import pytest
 
-from officepulse.operators.matching import join_containing, join_similar
+from officepulse.operators.matching import join_containing, join_similar, similar_candidates
 from tests.support import frame, rows_of
 
 LETTERS = "ab 😟"
@@ -58,3 +59,25 @@ def test_similar_names_are_all_found(spark, limit):
     found = join_similar(column(spark, "n", names), "n", column(spark, "k", known), "k", limit)
     pairs = ((name, other, edit_distance(name, other)) for name in names for other in known)
     assert rows_of(found, "n", "k", "distance") == [pair for pair in pairs if pair[2] <= limit]
+
+
+@pytest.mark.parametrize("limit", [1, 2])
+def test_names_that_crowd_into_one_signature_lose_no_match(spark, monkeypatch, limit):
+    monkeypatch.setattr("officepulse.operators.matching.MAX_NAMES_PER_SIGNATURE", 1)
+    draw = Random(limit)
+    known = [f"advice at {text} for all" for text in texts(draw, 40, 7)]
+    names = sorted({edited(draw, text) for text in known * 2})
+    found = join_similar(column(spark, "n", names), "n", column(spark, "k", known), "k", limit)
+    pairs = ((name, other, edit_distance(name, other)) for name in names for other in known)
+    near = sorted(pair for pair in pairs if pair[2] <= limit)
+    assert rows_of(found, "n", "k", "distance") == near
+
+
+def test_candidates_grow_in_proportion_despite_a_long_common_prefix(spark):
+    def candidates(count: int) -> int:
+        draw, brand = Random(count), "national network of local advice offices, "
+        known = [brand + "".join(draw.choices(ascii_lowercase, k=7)) for _ in range(count)]
+        names = column(spark, "n", [name[:-1] + "?" for name in known])
+        return similar_candidates(names, "n", column(spark, "k", known), "k", 2).count()
+
+    assert candidates(1_200) < 4.5 * candidates(300)

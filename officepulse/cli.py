@@ -6,6 +6,7 @@ import argparse
 import inspect
 import re
 from collections.abc import Sequence
+from contextlib import ExitStack
 from datetime import date
 from typing import Any
 
@@ -14,21 +15,21 @@ from pyspark.sql import SparkSession
 from officepulse.catalog import Report, live_jobs, reports
 from officepulse.periods import RUN_DAY, Period
 from officepulse.session import build_session
-from officepulse.sources.database import Database
+from officepulse.sources.database import Database, DatabaseView, connect
 from officepulse.sources.outputs import deliver_table
 from officepulse.sources.tables import Tables
-from officepulse.workspace import materialize
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command, in ``spark`` or else in a session with the recommended settings."""
     options = build_parser().parse_args(arguments)
     spark = spark or build_session(options.master, dict(options.conf))
-    tables = _tables(spark, options)
-    if options.command == "follow":
-        _follow(tables, options)
-    else:
-        _run(reports()[options.command], tables, options)
+    with ExitStack() as connections:
+        tables = _tables(spark, options, connections)
+        if options.command == "follow":
+            _follow(tables, options)
+        else:
+            _run(reports()[options.command], tables, options)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -100,16 +101,15 @@ def _add_parameter(command: argparse.ArgumentParser, name: str, default: Any) ->
     )
 
 
-def _tables(spark: SparkSession, options: argparse.Namespace) -> Tables:
-    """A database table is copied out once, so every scan of it sees the same rows."""
-    reads = {}
+def _tables(spark: SparkSession, options: argparse.Namespace, connections: ExitStack) -> Tables:
+    views = {}
     for table, place in options.from_database:
         name, *view_and_split = place.split(":")
-        database = Database.configured(spark, name)
-        if database is None:
+        if Database.configured(spark, name) is None:
             raise SystemExit(f"no database named {name} is configured")
-        reads[table] = materialize(database.read_table(*view_and_split))
-    return Tables.from_folder(spark, options.source, landing=options.landing).replacing(**reads)
+        database = connections.enter_context(connect(spark, name))
+        views[table] = DatabaseView(database, *view_and_split)
+    return Tables.from_folder(spark, options.source, landing=options.landing, views=views)
 
 
 def _run(report: Report, tables: Tables, options: argparse.Namespace) -> None:
@@ -127,8 +127,8 @@ def _run(report: Report, tables: Tables, options: argparse.Namespace) -> None:
 
 def _follow(tables: Tables, options: argparse.Namespace) -> None:
     job_type = live_jobs()[options.job]
-    today = {"run_day": date.today()} if "run_day" in _parameters(job_type) else {}
-    job = job_type(tables, options.output, **today)
+    clock = {"today": date.today} if "today" in _parameters(job_type) else {}
+    job = job_type(tables, options.output, **clock)
     if options.every is None:
         job.catch_up(job.source_streams())
     else:

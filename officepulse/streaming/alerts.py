@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import date
+from collections.abc import Callable
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from officepulse.functions.dates import working_days
+from officepulse.functions.dates import on_days, to_day, working_days
+from officepulse.operators.ranking import last_per_key
 from officepulse.periods import RUN_DAY
 from officepulse.plans.email.tasks import (
     CASE_LOOKUPS,
@@ -17,52 +19,82 @@ from officepulse.plans.email.tasks import (
     email_age,
     email_rows,
     is_completed,
+    is_waiting,
     with_assignee,
 )
 from officepulse.sources.stored import Notes, StoredTable
 from officepulse.sources.tables import Source, Tables
 from officepulse.streaming.backfill import backfill
 from officepulse.streaming.job import LiveJob, Streams, once_per_batch
-from officepulse.workspace import materialize
+from officepulse.workspace import materialize, materialize_measured
 
-UNFINISHED_STATUSES = ("open", "in_progress")
+# An email that was created longer ago than this is past its target, whatever the weekday.
+_WATCHED = timedelta(days=TARGET_DAYS + 4)
 
 
 class BreachAlerts(LiveJob):
-    """Appends one alert per email that was ``closed_late``, or is ``overdue`` on the run day."""
+    """Appends one alert per email that was ``closed_late``, or has become ``overdue``.
+
+    Emails that are young when they arrive are kept in the section ``recent``. Every later review
+    ages them again by the day that ``today`` then gives, unless they have come again as finished.
+    """
 
     feeds = {"tasks": TASK_COLUMNS}
     static = CASE_LOOKUPS
 
-    def __init__(self, tables: Tables, output: str, run_day: date = RUN_DAY):
+    def __init__(self, tables: Tables, output: str, today: Callable[[], date] = lambda: RUN_DAY):
         super().__init__(tables, output)
-        self._run_day = run_day
+        self._today = today
         self._table = StoredTable(self.spark, f"{output}/alerts")
 
     def writers(self, streams: Streams) -> dict[str, DataStreamWriter]:
-        """Pick out late emails before dropping repeats, so that only they are remembered."""
-        unfinished = F.col("task_status").isin(*UNFINISHED_STATUSES)
-        age_so_far = working_days("created_at", F.lit(self._run_day))
-        late = (
-            email_rows(streams["tasks"], self.tables)
-            .select(
-                F.col("id").alias("task_id"),
-                F.when(is_completed(), "closed_late").otherwise("overdue").alias("alert"),
-                F.when(is_completed(), email_age()).when(unfinished, age_so_far).alias("age_days"),
-                "user_id",
-            )
-            .where(F.col("age_days") > TARGET_DAYS)
-            .dropDuplicates(["task_id"])
+        """Review each batch of emails together with the recent ones."""
+        emails = email_rows(streams["tasks"], self.tables).select(
+            F.col("id").alias("task_id"),
+            "user_id",
+            to_day("created_at").alias("created_on"),
+            (~is_waiting()).alias("finished"),
+            F.when(is_completed(), email_age()).alias("closed_age"),
         )
-        return {"alerts": late.writeStream.foreachBatch(once_per_batch(self._table, self._raise))}
+        review = once_per_batch(self._table, self._review)
+        return {"alerts": emails.dropna(subset=["created_on"]).writeStream.foreachBatch(review)}
+
+    def catch_up(self, streams: Streams) -> None:
+        """Also age the recent emails on a day on which nothing arrives."""
+        super().catch_up(streams)
+        if self._table.exists() and self._reviewed_on() < self._today():
+            self._review(self._table.read("recent").limit(0), {})
 
     def read(self) -> DataFrame:
         """The alerts so far."""
-        return self._table.read()
+        return self._table.read().drop("created_on")
 
-    def _raise(self, late: DataFrame, notes: Notes) -> None:
-        alerts = with_assignee(materialize(late, self.spark), self.tables)
-        self._table.append(alerts.select("task_id", "alert", "age_days", "member_number"), notes)
+    def _reviewed_on(self) -> date:
+        return date.fromisoformat(self._table.notes()["reviewed_on"])
+
+    def _review(self, arrived: DataFrame, notes: Notes) -> None:
+        today, created_on, finished = self._today(), F.col("created_on"), F.col("finished")
+        emails = arrived = materialize(arrived.distinct(), self.spark)
+        if self._table.exists():
+            recent = self._table.read("recent").where(created_on >= self._reviewed_on() - _WATCHED)
+            emails = arrived.unionByName(recent)
+        age_so_far = working_days(created_on, F.lit(today))
+        late, seen = materialize_measured(
+            last_per_key(emails, ["task_id"], "finished", "closed_age")
+            .withColumn("alert", F.when(finished, "closed_late").otherwise("overdue"))
+            .withColumn("age_days", F.when(~finished, age_so_far).otherwise(F.col("closed_age")))
+            .where(F.col("age_days") > TARGET_DAYS),
+            days=F.collect_set(created_on),
+        )
+        if self._table.exists():
+            raised = self._table.read().where(on_days(created_on, seen["days"]))
+            late = late.join(raised, "task_id", "left_anti")
+        alerts = with_assignee(late, self.tables)
+        self._table.append(
+            alerts.select("task_id", "alert", "age_days", "member_number", "created_on"),
+            {**notes, "reviewed_on": today},
+            recent=arrived.where(created_on >= today - _WATCHED),
+        )
 
 
 def stream_sla_breach_alerts(
@@ -72,4 +104,4 @@ def stream_sla_breach_alerts(
 
     Backfills the live job :class:`BreachAlerts`.
     """
-    return backfill(BreachAlerts, spark, source, output, run_day=run_day)
+    return backfill(BreachAlerts, spark, source, output, today=lambda: run_day)

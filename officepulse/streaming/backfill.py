@@ -5,9 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from datetime import datetime
 from functools import partial
-from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from officepulse.functions.dates import instant
@@ -55,7 +54,7 @@ def _instalments(tables: Tables, job_type: type[LiveJob], count: int) -> Iterato
     run_together(spark, *splits)
     for number in range(count):
         for feed in feeds:
-            (root / f"due/{feed}/{number}").rename(root / f"arrived/{feed}/{number}")
+            (root / f"due/{feed}/instalment={number}").rename(root / f"arrived/{feed}/{number}")
         yield {feed: watch_table(spark, feed, f"{root}/arrived/{feed}/*") for feed in feeds}
 
 
@@ -65,13 +64,11 @@ def _split(rows: DataFrame, columns: Sequence[str], folder: str, count: int) ->
     first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
     first, last = first or datetime.max, last or datetime.max
     moments = (first + (last - first) * number / count for number in range(1, count))
-    cuts = (arrival.isNotNull() & (arrival >= instant(moment)) for moment in moments)
-
-    def write(number: int, reached: Column, passed: Column) -> None:
-        instalment = rows.where(reached & ~passed).select(*columns)
-        if "file_text" in columns:
-            instalment = widened(instalment, "file_path")
-        instalment.write.parquet(f"{folder}/{number}")
-
-    bounds = enumerate(pairwise([F.lit(True), *cuts, F.lit(False)]))
-    run_together(rows.sparkSession, *(partial(write, number, *span) for number, span in bounds))
+    passed = (F.when(arrival >= instant(moment), 1).otherwise(0) for moment in moments)
+    numbered = rows.select(*columns, sum(passed, F.lit(0)).alias("instalment"))
+    if "file_text" in columns:
+        numbered = widened(numbered, "file_path")
+    numbered.write.partitionBy("instalment").parquet(folder)
+    written = StoragePath(rows.sparkSession.sparkContext, folder).subfolders()
+    for empty in {f"instalment={number}" for number in range(count)} - set(written):
+        rows.select(*columns).limit(0).write.parquet(f"{folder}/{empty}")

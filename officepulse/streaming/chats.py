@@ -15,11 +15,12 @@ from officepulse.sources.schemas import SCHEMAS, TEXT, TIME, columns
 from officepulse.sources.stored import KeyedTable
 from officepulse.sources.tables import Source, Tables
 from officepulse.streaming.backfill import backfill
-from officepulse.streaming.job import LiveJob, Streams, once_per_batch
+from officepulse.streaming.job import LiveJob, Streams, first_sightings, once_per_batch
 
 CHAT_IDENTITY = ("visitor_id", "engagement_id", "start_utc")
 
 RETURN_WINDOW = timedelta(hours=1)
+RETURN_LANES = 16
 RETURNS = columns(
     visitor_id=TEXT, dropped_id=TEXT, dropped_start=TIME, return_id=TEXT, return_start=TIME
 )
@@ -86,10 +87,10 @@ class SlidingLoad(LiveJob):
         )
         # Counting first sightings keeps one small state entry per chat, spread by its id, where a
         # set of ids per window would grow without limit. Every row still offers its wait.
-        first_sightings = windowed.select(*keys, "engagement_id").dropDuplicates()
+        started = first_sightings(windowed.select(*keys, "engagement_id"))
         waits = windowed.select(*keys, queue_wait().alias("wait"))
         load = (
-            union_drifting(first_sightings, waits)
+            union_drifting(started, waits)
             .groupBy(*keys)
             .agg(F.count("engagement_id").alias("chats"), F.max("wait").alias("max_wait_seconds"))
         )
@@ -104,7 +105,8 @@ class DroppedChatReturns(LiveJob):
     """Appends each chat that lost its connection, with every chat of that visitor within the hour.
 
     The two streams meet on visitor and clock hour, so even a shared kiosk's chats are compared
-    only with their neighbours in time, and its state is spread over all partitions.
+    only with their neighbours in time. One busy hour is split further: each chat takes one of
+    several lanes, and the few dropped ones are copied into all.
     """
 
     feeds = {"chat_records": (*CHAT_IDENTITY, "chat_end_reason")}
@@ -121,9 +123,11 @@ class DroppedChatReturns(LiveJob):
         later = chats.select(*CHAT_IDENTITY, hour)
         returns = later.toDF("visitor_id", "return_id", "return_start", "hour")
         delay = F.col("return_start") - F.col("dropped_start")
+        lane = F.pmod(F.hash("return_id"), F.lit(RETURN_LANES))
         pairs = (
-            dropped.dropDuplicates()
-            .join(returns.dropDuplicates(), ["visitor_id", "hour"])
+            first_sightings(dropped)
+            .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(RETURN_LANES - 1))))
+            .join(first_sightings(returns).withColumn("lane", lane), ["visitor_id", "hour", "lane"])
             .where(F.col("dropped_id") != F.col("return_id"))
             .where((delay > F.lit(timedelta(0))) & (delay <= F.lit(RETURN_WINDOW)))
         )

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import ClassVar
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -98,6 +99,21 @@ def watch_table(
     return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE).parquet(path)
 
 
+def first_sightings(stream: DataFrame, *keys: str) -> DataFrame:
+    """The rows of a stream whose ``keys``, by default all columns, have not come before.
+
+    Spark would send every copy of a row to the one task that remembers it, so each task first
+    drops the copies that it holds itself.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            copies = pa.Table.from_batches([batch]).group_by(batch.column_names, use_threads=False)
+            yield from copies.aggregate([]).to_batches()
+
+    return stream.mapInArrow(thin, stream.schema.toNullable()).dropDuplicates(list(keys) or None)
+
+
 def once_per_batch(
     table: StoredTable, change: Callable[[DataFrame, Notes], None]
 ) -> Callable[[DataFrame, int], None]:

@@ -6,29 +6,34 @@ chat may still join two old sessions, and only the sessions near new chats are w
 
 from __future__ import annotations
 
-from datetime import timedelta
+from collections.abc import Collection
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from officepulse.functions.dates import instant
+from officepulse.functions.dates import SECONDS_PER_DAY, during_days, time_slot, touches_days
 from officepulse.operators.joins import lookup
 from officepulse.operators.sessions import with_sessions
-from officepulse.sources.stored import KeyedTable, Notes
+from officepulse.sources.stored import KeyedTable, Notes, StoredTable
 from officepulse.sources.tables import Source, Tables
 from officepulse.streaming.backfill import backfill
 from officepulse.streaming.chats import CHAT_IDENTITY
 from officepulse.streaming.job import LiveJob, Streams, once_per_batch
-from officepulse.workspace import materialize_measured
+from officepulse.workspace import materialize, materialize_measured, scratch_for_block
 
 SESSION_GAP = timedelta(minutes=30)
 
 _SESSION = ["visitor_id", "session_start", "session_end"]
 
-# Keys start with the time by which a batch narrows its reads.
+# The key starts with the times by which a batch narrows its reads.
 _SESSION_KEY = ["session_end", "session_start", "visitor_id"]
-_CHAT_KEY = ["start_utc", "visitor_id", "engagement_id", "skill"]
+
+# Time is cut into slots as long as the gap. A visitor's chats in one slot are then in one session,
+# and a new chat can only reach sessions in its own slot and the two beside it.
+_SLOT_SECONDS = int(SESSION_GAP.total_seconds())
+_VISITOR_SLOT = ["visitor_id", "slot"]
 
 
 def visits(chats: DataFrame) -> DataFrame:
@@ -50,7 +55,7 @@ class VisitorSessions(LiveJob):
 
     def __init__(self, tables: Tables, output: str):
         super().__init__(tables, output)
-        self._seen = KeyedTable(self.spark, f"{output}/seen_chats", _CHAT_KEY)
+        self._seen = StoredTable(self.spark, f"{output}/seen_chats")
         self._sessions = KeyedTable(self.spark, f"{output}/sessions", _SESSION_KEY)
 
     def writers(self, streams: Streams) -> dict[str, DataStreamWriter]:
@@ -58,8 +63,11 @@ class VisitorSessions(LiveJob):
         chats = streams["chat_records"].dropna(subset=CHAT_IDENTITY)
 
         def apply(batch: DataFrame, batch_id: int) -> None:
-            once_per_batch(self._sessions, self._regroup)(batch, batch_id)
-            once_per_batch(self._seen, self._seen.upsert)(batch, batch_id)
+            with scratch_for_block(self.spark):
+                new_chats = materialize(batch.distinct(), self.spark)
+                once_per_batch(self._sessions, self._regroup)(new_chats, batch_id)
+                in_order = new_chats.sortWithinPartitions("start_utc")
+                once_per_batch(self._seen, self._seen.append)(in_order, batch_id)
 
         return {"sessions": chats.writeStream.foreachBatch(apply)}
 
@@ -68,33 +76,43 @@ class VisitorSessions(LiveJob):
         return self._sessions.read()
 
     def _regroup(self, new_chats: DataFrame, notes: Notes) -> None:
-        """Replace the stored sessions that the new chats may extend or join, in one commit."""
-        earliest = new_chats.agg(F.min("start_utc")).first()[0] if self._seen.exists() else None
-        if earliest is None:
+        """Replace the stored sessions that the new chats may extend or join, in one commit.
+
+        Both tables are scanned only for the days concerned, and only those visitors' rows go on.
+        """
+        if not self._seen.exists():
             self._sessions.upsert(visits(new_chats), notes)
             return
-        reach = new_chats.groupBy("visitor_id").agg(
-            (F.min("start_utc") - F.lit(SESSION_GAP)).alias("since"),
-            (F.max("start_utc") + F.lit(SESSION_GAP)).alias("until"),
-        )
-        recent = self.read().where(F.col("session_end") >= instant(earliest - SESSION_GAP))
-        reopened, seen = materialize_measured(
-            lookup(recent.select(*_SESSION), reach, "visitor_id")
-            .where(F.col("session_end") >= F.col("since"))
-            .where(F.col("session_start") <= F.col("until")),
-            start=F.min("session_start"),
-        )
-        spans = reopened.groupBy("visitor_id").agg(
-            F.min("session_start").alias("since"), F.max("session_end").alias("until")
-        )
-        stored = self._seen.read().where(F.col("start_utc") >= instant(seen["start"] or earliest))
-        their_chats = lookup(stored, spans, "visitor_id").where(
-            F.col("start_utc").between(F.col("since"), F.col("until"))
-        )
-        chats = their_chats.drop("since", "until").unionByName(new_chats)
+        own = _slot("start_utc")
+        reach, days = _slots(new_chats, own - 1, own + 1)
+        span = _slot("session_start"), _slot("session_end")
+
+        def within_reach(sessions: DataFrame) -> DataFrame:
+            near = sessions.where(touches_days(F.col("session_start"), F.col("session_end"), days))
+            slotted = near.withColumn("slot", F.explode(F.sequence(*span)))
+            return lookup(slotted, reach, _VISITOR_SLOT, "left_semi").drop("slot")
+
+        reopened = materialize(self._sessions.read_some(within_reach))
+        covered, their_days = _slots(reopened, *span)
+        stored = self._seen.read().where(during_days(F.col("start_utc"), their_days))
+        their_chats = lookup(stored.withColumn("slot", own), covered, _VISITOR_SLOT, "left_semi")
+        chats = their_chats.drop("slot").unionByName(new_chats)
         self._sessions.upsert(visits(chats), notes, removed=reopened)
 
 
+def _slot(moment: str) -> Column:
+    return time_slot(F.col(moment), _SLOT_SECONDS)
+
+
+def _slots(rows: DataFrame, first: Column, last: Column) -> tuple[DataFrame, Collection[date]]:
+    """Each row's visitor with every slot from ``first`` to ``last``, and those slots' days."""
+    slots = rows.select("visitor_id", F.explode(F.sequence(first, last)).alias("slot"))
+    day_no = F.floor(F.col("slot") * _SLOT_SECONDS / SECONDS_PER_DAY).cast("int")
+    day = F.greatest(F.least(F.date_from_unix_date(day_no), F.lit(date.max)), F.lit(date.min))
+    stored, seen = materialize_measured(slots, days=F.collect_set(day))
+    return stored, seen["days"]
+
+
 def stream_visitor_sessions(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:

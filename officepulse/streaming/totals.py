@@ -41,7 +41,7 @@ from officepulse.sources.schemas import SCHEMAS
 from officepulse.sources.stored import KeyedTable, Notes
 from officepulse.sources.tables import Source, Tables
 from officepulse.streaming.backfill import backfill
-from officepulse.streaming.job import LiveJob, Streams, once_per_batch
+from officepulse.streaming.job import LiveJob, Streams, first_sightings, once_per_batch
 from officepulse.workspace import materialize_measured
 
 CHAT_COLUMNS = ("chat_date", "lca", "source_view", "chats")
@@ -73,7 +73,7 @@ class DailyTotals(LiveJob):
         """Repeated phone and chat rows all count, but a task counts once across all batches."""
         dated = stream.dropna(subset=[FEED_DAYS[feed]])
         if feed == "tasks":
-            dated = email_rows(dated, self.tables).where(is_completed()).dropDuplicates(["id"])
+            dated = first_sightings(email_rows(dated, self.tables).where(is_completed()), "id")
         return dated.withColumns({"feed": F.lit(feed), "day": to_day(FEED_DAYS[feed])})
 
     def _add(self, batch: DataFrame, notes: Notes) -> None:

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import os
-from datetime import datetime, timedelta
+from dataclasses import replace
+from datetime import date, datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from officepulse import ReportRules, Tables
+from officepulse.sources.drop_folder import DropFolder
 from officepulse.sources.stored import StoredTable
+from officepulse.streaming import sessions
 from officepulse.streaming.alerts import BreachAlerts
 from officepulse.streaming.backfill import backfill
 from officepulse.streaming.chats import DroppedChatReturns, LatestChats, SlidingLoad
@@ -18,7 +21,7 @@ from officepulse.streaming.exports import ExportIngest
 from officepulse.streaming.job import once_per_batch, watch_table
 from officepulse.streaming.sessions import VisitorSessions
 from officepulse.streaming.totals import EmailServiceLevels, GroupCalls, JointActivity
-from tests.support import PREAMBLE, arrow_table, assert_as_defined, rows_of
+from tests.support import PREAMBLE, arrow_table, assert_as_defined, rows_of, tables_of
 
 DEFINITIONS = {
     ExportIngest: "stream_chat_export_ingest",
@@ -117,3 +120,59 @@ def test_a_job_that_has_lost_its_progress_stops_instead_of_skipping_rows(spark,
     assert table.read().count() == 2
     with pytest.raises(RuntimeError, match="ahead of its progress"):
         apply(spark.range(1), 0)
+
+
+def test_a_watched_folder_treats_empty_and_large_files_as_the_batch_job_does(
+    spark, tmp_path, monkeypatch
+):
+    opened = DropFolder.open
+    monkeypatch.setattr(DropFolder, "open", lambda *at: replace(opened(*at), whole_file_bytes=10))
+    tables = Tables.from_folder(spark, tmp_path, landing=str(tmp_path), known_rules=ReportRules())
+    job, exports = ExportIngest(tables, str(tmp_path / "out")), tmp_path / "exports"
+    exports.mkdir()
+    for name, text in {"large": f"{PREAMBLE}Start (UTC),Engagement ID\n,a", "empty": ""}.items():
+        (exports / name).write_text(text)
+        job.catch_up(job.source_streams())
+    assert job.source_streams()["landing_files"].columns == ["file_path"]
+    assert rows_of(job.read(), "engagement_id") == [("a",)]
+    assert rows_of(job.quarantine(), "file_path", "reason") == [("exports/empty", "no_header")]
+
+
+def test_an_email_that_becomes_overdue_after_it_arrived_is_alerted_once(spark, tmp_path):
+    tables = tables_of(spark, task_lists=[{"id": 1, "title": "National - Email task list"}])
+    email = {"task_list_id": 1, "created_at": datetime(2022, 3, 4), "task_status": "open"}
+
+    def run_on(day: int, *tasks: dict):
+        if tasks:
+            arrive(tmp_path / "tasks", arrow_table("tasks", [email | task for task in tasks]))
+        job = BreachAlerts(tables, str(tmp_path / "out"), today=lambda: date(2022, 3, day))
+        job.catch_up({"tasks": watch_table(spark, "tasks", str(tmp_path / "tasks"))})
+        return rows_of(job.read(), "task_id", "alert", "age_days")
+
+    assert run_on(4, {"id": 1}, {"id": 2}) == []
+    closed_in_time = {"id": 2, "task_status": "completed", "closed_at": datetime(2022, 3, 9)}
+    assert run_on(10, closed_in_time) == []
+    assert run_on(11) == run_on(14, {"id": 1}) == [(1, "overdue", 5)]
+
+
+def test_one_late_chat_reads_only_its_own_day(spark, tmp_path, monkeypatch):
+    def run_with(*starts: datetime):
+        chats = [{"visitor_id": "v", "engagement_id": str(at), "start_utc": at} for at in starts]
+        arrive(tmp_path / "chat_records.parquet", arrow_table("chat_records", chats))
+        job = VisitorSessions(Tables.from_folder(spark, tmp_path), str(tmp_path / "out"))
+        job.catch_up(job.source_streams())
+        return [chats for _, chats in rows_of(job.read(), "session_start", "chats")]
+
+    def recording(condition):
+        def record(*arguments):
+            days_read.append(list(arguments[-1]))
+            return condition(*arguments)
+
+        return record
+
+    days_read = []
+    run_with(*(datetime(2022, 3, day, 12) for day in (1, 2, 3, 4)))
+    for name in ("touches_days", "during_days"):
+        monkeypatch.setattr(sessions, name, recording(getattr(sessions, name)))
+    assert run_with(datetime(2022, 3, 2, 12, 10)) == [1, 2, 1, 1]
+    assert days_read == [[date(2022, 3, 2)]] * 2

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from officepulse.operators.joins import lookup
+from officepulse.workspace import materialize
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
@@ -43,6 +44,7 @@ def leaders(
     counts: DataFrame, keys: Sequence[str], member: str, measure: str, limit: int, rank: str
 ) -> DataFrame:
     """Each group's largest members with their ``share`` of it; ties go to the smaller member."""
+    counts = materialize(counts)
     whole = counts.groupBy(*keys).agg(F.sum(measure).alias("_whole"))
     top = top_per_group(counts, keys, [F.desc(measure), member], limit, rank)
     share = (F.col(measure) / F.col("_whole")).alias("share")

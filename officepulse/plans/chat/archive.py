@@ -17,7 +17,7 @@ from officepulse.operators.joins import lookup
 from officepulse.operators.ranking import last_per_key, preview, top_per_group
 from officepulse.operators.shaping import search
 from officepulse.sources.tables import Source, Tables, open_tables
-from officepulse.workspace import widened
+from officepulse.workspace import materialize, widened
 
 ARCHIVE_TABLES = ("chat_records", "report_rules")
 
@@ -111,7 +111,8 @@ def chat_review_sample(
     Chats are drawn in the order of a seeded hash of their id, so the sample does not depend on
     row order, partitioning or retried tasks.
     """
-    chats = latest_chats(open_tables(spark, source), "agent_group", chat_month()).drop("pk_id")
+    latest = latest_chats(open_tables(spark, source), "agent_group", chat_month())
+    chats = materialize(latest.drop("pk_id"))
     stratum = ["agent_group", "month_start"]
     lottery = [F.xxhash64(F.lit(seed).cast("bigint"), "engagement_id"), "engagement_id"]
     drawn = top_per_group(chats, stratum, lottery, size, "draw").drop("draw")

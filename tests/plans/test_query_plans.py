@@ -15,7 +15,7 @@ from officepulse.plans.joint.feeds import FEED_DAYS
 from officepulse.plans.joint.record import joint_record
 from officepulse.plans.models import breach_risk
 from officepulse.workspace import materialize
-from tests.support import AS_IF_LARGE, assert_as_defined, final_plan, rows_of, settings
+from tests.support import AS_IF_LARGE, all_plans, assert_as_defined, final_plan, rows_of, settings
 
 REPORTS = reports()
 
@@ -31,17 +31,8 @@ def scans_of(plan: str, table: str) -> list[str]:
 
 @pytest.fixture(scope="module")
 def joint_plan(spark, awkward):
-    """The plan of the record, followed by that of the chat sums that it stores on the way."""
-    stored_steps = []
-
-    def store(rows):
-        stored_steps.append(final_plan(rows))
-        return materialize(rows)
-
-    with settings(spark, NOTHING_IS_SMALL), pytest.MonkeyPatch.context() as patch:
-        patch.setattr("officepulse.plans.chat.office_measures.materialize", store)
-        record = joint_record(Tables.from_folder(spark, awkward), REPORTING_PERIOD)
-        return "\n".join([final_plan(record), *stored_steps])
+    with settings(spark, NOTHING_IS_SMALL):
+        return all_plans(joint_record, Tables.from_folder(spark, awkward), REPORTING_PERIOD)
 
 
 def test_the_joint_record_scans_each_feed_once_and_never_shuffles_its_single_days(joint_plan):
@@ -51,8 +42,8 @@ def test_the_joint_record_scans_each_feed_once_and_never_shuffles_its_single_day
 
 def test_restatements_take_one_pass_over_the_feeds(spark, awkward):
     with settings(spark, NOTHING_IS_SMALL):
-        plan = final_plan(REPORTS["joint_record_restatements"](spark, awkward))
-    assert len(scans_of(plan, "phone_daily")) == len(scans_of(plan, "tasks")) == 1
+        plan = all_plans(REPORTS["joint_record_restatements"], spark, awkward)
+    assert [len(scans_of(plan, feed)) for feed in FEED_DAYS] == [1, 1, 1]
 
 
 def test_emails_are_scored_without_a_shuffle_by_priority_or_weekday(spark, monkeypatch):
@@ -97,10 +88,10 @@ def test_a_login_with_a_third_of_all_tasks_is_joined_by_several_tasks(spark, awk
 
 
 @pytest.mark.parametrize("name", ["chat_wait_by_hour", "top_start_pages", "chat_review_sample"])
-def test_archive_reports_leave_the_long_texts_unread(spark, awkward, name):
+def test_archive_reports_scan_once_and_leave_the_long_texts_unread(spark, awkward, name):
     with settings(spark, NOTHING_IS_SMALL):
-        scans = scans_of(final_plan(REPORTS[name](spark, awkward)), "chat_records")
-    assert scans and not any(re.search("transcript|answers", scan) for scan in scans)
+        scans = scans_of(all_plans(REPORTS[name], spark, awkward), "chat_records")
+    assert len(scans) == 1 and not any(re.search("transcript|answers", scan) for scan in scans)
 
 
 @pytest.mark.parametrize(

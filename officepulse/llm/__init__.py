@@ -1,8 +1,8 @@
 """Operators that turn a raw text corpus into training data for language models.
 
-Each takes and returns DataFrames. Documents have a ``doc_id`` and a ``text``; an operator reads only
-the columns that it names, so further columns never clash with its own. ``queries`` applies each
-operator to stored tables. The rest of the library does not depend on this package.
+Each takes and returns DataFrames. Documents have a ``doc_id`` and a ``text``; an operator reads
+only the columns that it names, so further columns never clash with its own. ``queries`` applies
+each operator to stored tables. The rest of the library does not depend on this package.
 """
 
 import sys

@@ -84,7 +84,8 @@ def text_features(texts: pa.Array) -> np.ndarray:
         triple_counts - distinct_counts(triples, triple_counts),
         np.bincount(rows[~run_starts(words) & ~run_starts(rows)], minlength=len(texts)),
     ]
-    shares = np.vstack([characters / (sizes + _PRIOR_BYTES), repetitions / (lengths + _PRIOR_WORDS)])
+    of_bytes, of_words = characters / (sizes + _PRIOR_BYTES), repetitions / (lengths + _PRIOR_WORDS)
+    shares = np.vstack([of_bytes, of_words])
     return np.vstack([shares, np.sqrt(shares), np.log1p(lengths), 1 / np.sqrt(1 + lengths)]).T
 
 

@@ -138,7 +138,8 @@ def telling_terms(sample: DataFrame, training: Training) -> np.ndarray:
         + _log_likelihood(toxic - toxic_with_term, texts - with_term)
         - _log_likelihood(F.lit(toxic), F.lit(texts))
     )
-    ranked = counts.agg(evidence.alias("evidence")).where(F.col("evidence") >= training.min_evidence)
+    is_telling = F.col("evidence") >= training.min_evidence
+    ranked = counts.agg(evidence.alias("evidence")).where(is_telling)
     best = ranked.orderBy(F.desc("evidence"), "term").take(training.max_terms)
     return np.array([row.term for row in best], np.int64)
 

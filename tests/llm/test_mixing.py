@@ -46,7 +46,8 @@ def test_each_source_comes_near_its_target_in_whole_and_even_repeats(mix):
 
 def test_the_mixed_corpus_holds_what_the_ledger_says_and_every_shard_is_mixed(mix):
     drawn = mix.documents("part").toArrow()
-    taken = {n: taken // size for n, size, taken in rows_of(mix.ledger(), "doc_id", "size", "taken")}
+    entries = rows_of(mix.ledger(), "doc_id", "size", "taken")
+    taken = {n: taken // size for n, size, taken in entries}
     assert drawn.column_names == [*mix.docs.columns, "part"]
     assert Counter(drawn["doc_id"].to_pylist()) == Counter(taken)
     assert {(part, "a") for part in range(5)} < {*rows_of(drawn, "part", "source")}

@@ -32,7 +32,8 @@ def counted(text: str | None) -> tuple:
     repeated = {n + k for n, triple in enumerate(triples) if uses[triple] > 1 for k in range(3)}
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     failed = len(words) < 50 or 2 * len(repeated) > len(words)
-    return len(words), len("".join(words)), symbols, len(lines) - len({*lines}), len(repeated), failed
+    repeated_lines = len(lines) - len({*lines})
+    return len(words), len("".join(words)), symbols, repeated_lines, len(repeated), failed
 
 
 def test_counts_equal_those_of_plain_python_without_any_python_in_the_plan(spark):
@@ -83,7 +84,8 @@ def test_a_stratum_rejects_only_what_its_own_labels_certify(spark):
 
 def test_without_usable_labels_only_the_base_checks_apply(spark):
     fifty = prose(Random(3), 50)
-    rows = [*[(None, f"### {fifty}")] * 2, (1, None), (2, ""), (3, fifty), (4, fifty.split(" ", 1)[1])]
+    forty_nine = fifty.split(" ", 1)[1]
+    rows = [*[(None, f"### {fifty}")] * 2, (1, None), (2, ""), (3, fifty), (4, forty_nine)]
     labels = labels_of(spark, "quality", [(3, 0), (3, 1), (4, None), (None, 1)])
     assert rows_of(apply_quality_rules(documents(spark, rows), labels), "doc_id", "kept") == [
         *[(None, True)] * 2,

@@ -58,7 +58,9 @@ def test_the_logit_is_the_sum_over_all_pairs_of_terms():
     random = np.random.default_rng(0)
     weights, factors, values = random.normal(size=4), random.normal(size=(4, 3)), random.random(4)
     machine = FactorizationMachine(np.arange(4), 0.5, weights, factors)
-    pairs = sum(factors[a] @ factors[b] * values[a] * values[b] for a, b in combinations(range(4), 2))
+    pairs = sum(
+        factors[a] @ factors[b] * values[a] * values[b] for a, b in combinations(range(4), 2)
+    )
     logits, _ = machine.logits(Bags(np.arange(4), values, np.array([0, 4])))
     assert logits == pytest.approx([0.5, 0.5 + weights @ values + pairs])
 
@@ -86,6 +88,7 @@ def test_without_labels_nothing_is_toxic(spark, rows):
 
 def test_held_out_sample_documents_are_judged_rightly(spark, samples):
     found = toxicity_scores(spark, samples / "sf0.1").toArrow().to_pandas()
-    held = found[found["held_out"]].merge(pq.read_table(samples / "sf0.1/labels.parquet").to_pandas())
+    labels = pq.read_table(samples / "sf0.1/labels.parquet").to_pandas()
+    held = found[found["held_out"]].merge(labels)
     caught = (held["predicted"] & held["toxic"]).sum()
     assert caught / held["toxic"].sum() >= 0.9 and caught / held["predicted"].sum() >= 0.95

@@ -173,6 +173,14 @@ def distinct_counts(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.array([np.count_nonzero(run_starts(np.sort(text))) for text in texts], np.int64)
 
 
+def distinct_units(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different hashes of each text, and their number."""
+    texts = owners(counts)
+    hashes = hashes[np.lexsort([hashes, texts])]
+    firsts = run_starts(hashes) | run_starts(texts)
+    return hashes[firsts], np.bincount(texts[firsts], minlength=len(counts))
+
+
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     """The logistic function, without overflow."""
     return np.exp(-np.logaddexp(0, -logits))

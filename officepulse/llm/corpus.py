@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from officepulse.operators.joins import lookup
 from officepulse.sources.storage import escape_pattern
-from officepulse.workspace import default_setting, materialize, materialize_measured, widened
+from officepulse.workspace import (
+    default_setting,
+    materialize,
+    materialize_measured,
+    parallelism,
+    scratch_folder,
+    widened,
+)
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -32,6 +41,11 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(column, F.lit(""))
 
 
+def has_word(text: Column | str) -> Column:
+    """Whether a text has anything but white space."""
+    return F.ltrim(text, F.lit(" \t\n\v\f\r")) != ""
+
+
 def texts_of(docs: DataFrame, *carried: Column | str) -> DataFrame:
     """The ``carried`` columns and a ``text`` that is never null and always valid UTF-8."""
     return widened(docs.select(*carried, F.make_valid_utf8(whole_text()).alias("text")))
@@ -55,7 +69,9 @@ def corpus_order(*within: str) -> Column:
     return F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", "key", *within)
 
 
-def attach(rows: DataFrame, findings: DataFrame, on: str, how: str = "inner") -> DataFrame:
+def attach(
+    rows: DataFrame, findings: DataFrame, on: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join narrow ``findings`` that grow with the corpus to wide rows, such as texts.
 
     The findings are never broadcast, so the plan is the same at every size. Each partition of them
@@ -66,19 +82,40 @@ def attach(rows: DataFrame, findings: DataFrame, on: str, how: str = "inner") ->
 
 def stored(rows: DataFrame) -> DataFrame:
     """Write a step's rows to the shared scratch folder, where they outlive any executor."""
-    with _storing(rows.sparkSession):
+    with storing(rows.sparkSession):
         return materialize(rows)
 
 
+def stored_and_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like :func:`stored`, also taking the named aggregates in the same pass."""
+    with storing(rows.sparkSession):
+        return materialize_measured(rows, **metrics)
+
+
 def stored_and_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Like :func:`stored`, also counting the rows in the same pass."""
-    with _storing(rows.sparkSession):
-        copy, seen = materialize_measured(rows, rows_written=F.count("*"))
+    copy, seen = stored_and_measured(rows, rows_written=F.count("*"))
     return copy, seen["rows_written"]
 
 
+def stored_in_buckets(rows: DataFrame, key: str) -> DataFrame:
+    """Like :func:`stored`, but laid out so that a join on ``key`` need not shuffle the copy.
+
+    Only a catalog can describe buckets, so the copy has an entry there until it has been opened.
+    """
+    spark, name = rows.sparkSession, f"officepulse_{uuid.uuid4().hex}"
+    with storing(spark):
+        in_buckets = rows.write.bucketBy(parallelism(spark), key)
+        in_buckets.saveAsTable(name, "parquet", path=scratch_folder(spark, "buckets"))
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 @contextmanager
-def _storing(spark: SparkSession) -> Iterator[None]:
+def storing(spark: SparkSession) -> Iterator[None]:
+    """The settings for a block that stores steps."""
     with ExitStack() as stack:
         for name, value in _WHILE_STORING.items():
             stack.enter_context(default_setting(spark, name, value))

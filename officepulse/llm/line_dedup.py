@@ -13,7 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from officepulse.llm.arrays import code_points, window_hashes
-from officepulse.llm.corpus import WORD, attach, corpus_order, document_key, keyed_rows, texts_of
+from officepulse.llm.corpus import (
+    attach,
+    corpus_order,
+    document_key,
+    has_word,
+    keyed_rows,
+    texts_of,
+)
 from officepulse.llm.minhash import MinHash
 from officepulse.llm.similarity import similar_texts
 from officepulse.operators.joins import lookup
@@ -25,7 +32,7 @@ def character_shingles(lines: pa.Array, width: int = 7) -> tuple[np.ndarray, np.
 
 
 # Bands catch 99.8% of the pairs right at the threshold, and all but one in a million at 90%.
-LINE_MINHASH = MinHash(character_shingles, percent=80, bands=16, rows=5, bits=3)
+LINE_MINHASH = MinHash(character_shingles, percent=80, bands=16, rows=5, bits=0)
 
 
 def find_repeated_lines(docs: DataFrame, minhash: MinHash = LINE_MINHASH) -> DataFrame:
@@ -37,7 +44,7 @@ def find_repeated_lines(docs: DataFrame, minhash: MinHash = LINE_MINHASH) -> Dat
     lines = (
         texts_of(docs, document_key(), "doc_id")
         .select("key", "doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
-        .where(F.col("text").rlike(WORD))
+        .where(has_word("text"))
     )
     members = similar_texts(lines, minhash)
     firsts = members.groupBy("component").agg(F.min(corpus_order("line_no")).alias("first"))
@@ -68,7 +75,7 @@ def dedup_lines(docs: DataFrame, minhash: MinHash = LINE_MINHASH) -> DataFrame:
 def drop_repeated_lines(docs: DataFrame, minhash: MinHash = LINE_MINHASH) -> DataFrame:
     """The input's columns with the texts of :func:`dedup_lines`, less rows that lost every word."""
     rewritten = _rewritten(docs, minhash)
-    return rewritten.where((F.col("n_removed") == 0) | F.col("row.text").rlike(WORD)).select("row.*")
+    return rewritten.where((F.col("n_removed") == 0) | has_word("row.text")).select("row.*")
 
 
 def _rewritten(docs: DataFrame, minhash: MinHash) -> DataFrame:

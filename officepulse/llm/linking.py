@@ -3,9 +3,10 @@
 A task compares members in a tile of bounded size. It skips those that it has already connected and
 emits only a spanning forest, and the forests of all tiles are merged into components.
 
-A crowded group is first cut into tiles that share one anchor. That connects a group of near copies
-in linear time. Members that then still lie outside their group's main component are compared with
-all the others, again in tiles, so the components are exactly those that all pairs would give.
+First every node meets the smallest node of all its groups, in tiles that share that anchor. This
+connects a group of near copies in linear time, and a payload travels once however many groups its
+node is in. In groups that are still divided, the members outside the main component then meet all
+others, again in tiles. So the components are exactly those that all pairs would give.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from officepulse.llm.arrays import run_starts, slices
-from officepulse.llm.corpus import attach, stored, stored_and_counted
+from officepulse.llm.corpus import attach, stored, stored_and_measured, storing
 from officepulse.llm.minhash import PairTest
 from officepulse.operators.components import connected_components
 from officepulse.operators.joins import lookup
@@ -35,50 +36,82 @@ _SMALLEST_BLOCK = 1 / 8
 
 
 def link_groups(
-    members: DataFrame, test_for: Callable[[pa.Array], PairTest], tile_bytes: int = TILE_BYTES
+    nodes: DataFrame,
+    test_for: Callable[[pa.Array], PairTest],
+    loners_among: Callable[[DataFrame], DataFrame] | None = None,
+    tile_bytes: int = TILE_BYTES,
 ) -> DataFrame:
     """The ``component`` of each ``node`` that passes the test with another member of a group.
 
     Args:
-        members: a long ``group``, a long ``node`` and a string or binary ``payload``. A node may be
-            in many groups.
+        nodes: stored rows of a long ``node``, the long ids of its ``groups``, and a string or
+            binary ``payload``.
         test_for: makes the test for pairs of rows from the payloads of those rows.
+        loners_among: given the ``group`` and ``node`` of some members, returns those that need not
+            be compared. It is asked about groups whose unconnected members fill more than a tile.
     """
 
     def tiles_needed(member_bytes: int) -> Column:
-        return F.sum(F.octet_length("payload") + member_bytes) / tile_bytes
-
-    shared = stored(
-        members.groupBy("group")
-        .agg(
-            F.ceil(tiles_needed(_ANCHORED_MEMBER_BYTES)).alias("tiles"),
-            F.min("node").alias("anchor"),
-            F.count("*").alias("members"),
-        )
-        .where("members > 1")
+        return F.sum(F.col("bytes") + member_bytes) / tile_bytes
+
+    def forests(seats: DataFrame, *order: str) -> DataFrame:
+        seated = attach(seats, nodes.select("node", "payload"), "node")
+        in_tiles = spread(seated, "group", "tile").sortWithinPartitions("group", "tile", *order)
+        return in_tiles.mapInArrow(partial(_link_tiles, test_for), "left long, right long")
+
+    members = stored(_members_in_company(nodes))
+    with storing(nodes.sparkSession):
+        anchored = _anchored_tiles(members, tiles_needed(_ANCHORED_MEMBER_BYTES))
+        components = connected_components(forests(anchored, "label"))
+    labelled = attach(members, components, "node", "left").withColumn(
+        "label", F.coalesce("component", "node")
     )
-    in_company = stored(attach(members, shared, "group"))
-    is_anchor = F.col("node") == F.col("anchor")
-    tiles = F.when(is_anchor, _up_to("tiles")).otherwise(F.array(_one_of("tiles")))
-    anchored = in_company.select(
-        "group", F.explode(tiles).alias("tile"), F.col("node").alias("label"), "payload"
+    load = tiles_needed(_COPIED_MEMBER_BYTES)
+    divided, seen = stored_and_measured(_divided_groups(labelled, load), most=F.max("stray_blocks"))
+    steps = [members, divided]
+    if seen["most"]:
+        if seen["most"] > 1 and loners_among:
+            crowded = lookup(members, divided.where("stray_blocks > 1"), "group", "left_semi")
+            loners = stored(loners_among(crowded.select("group", "node")))
+            labelled = lookup(labelled, loners, ["group", "node"], "left_anti")
+            divided = stored(_divided_groups(labelled, load))
+            steps += [loners, divided]
+        steps.append(components)
+        with storing(nodes.sparkSession):
+            more = forests(_stray_tiles(labelled, divided), "in_main", "label")
+            components = connected_components(more.union(components))
+    release(*steps)
+    return components
+
+
+def _members_in_company(nodes: DataFrame) -> DataFrame:
+    """The members of groups with more than one, each with the group's smallest as its ``anchor``.
+
+    Of groups that have the very same members, one is enough.
+    """
+    members = nodes.select("node", F.octet_length("payload").alias("bytes"), "groups").select(
+        "node", "bytes", F.explode("groups").alias("group")
     )
-    links = stored(_forests(anchored, test_for, "label"))
-    components = connected_components(links)
-    labelled = stored(
-        attach(in_company.where("tiles > 1"), components, "node", "left").select(
-            "group", "node", F.coalesce("component", "node").alias("label"), "payload"
-        )
+    groups = (
+        members.groupBy("group")
+        .agg(F.min("node").alias("anchor"), F.bit_xor(F.xxhash64("node")).alias("fingerprint"))
+        .where(F.col("fingerprint") != F.xxhash64("anchor"))
+        .groupBy("anchor", "fingerprint")
+        .agg(F.min("group").alias("group"))
     )
-    divided, divided_groups = stored_and_counted(
-        _divided_groups(labelled, tiles_needed(_COPIED_MEMBER_BYTES))
+    return attach(members, groups.drop("fingerprint"), "group")
+
+
+def _anchored_tiles(members: DataFrame, load: Column) -> DataFrame:
+    """Each node in one tile of its smallest anchor, and each anchor in all of its own tiles."""
+    followers = (
+        members.where("node != anchor").groupBy("node", "bytes").agg(F.min("anchor").alias("group"))
     )
-    if divided_groups:
-        more = _forests(_stray_tiles(labelled, divided), test_for, "in_main", "label")
-        release(components)
-        components = connected_components(links.union(more))
-    release(shared, in_company, links, labelled, divided)
-    return components
+    stars = followers.groupBy("group").agg(F.ceil(load).alias("tiles"))
+    anchors = stars.select("group", F.explode(_up_to("tiles")), "group")
+    tile = _one_of("tiles").alias("tile")
+    seats = lookup(followers, stars, "group").select("group", tile, "node")
+    return seats.union(anchors).withColumn("label", F.col("node"))
 
 
 def _up_to(count: Column | str) -> Column:
@@ -120,15 +153,10 @@ def _stray_tiles(labelled: DataFrame, divided: DataFrame) -> DataFrame:
         lookup(labelled, divided, "group")
         .withColumn("other", F.explode(_up_to(others)))
         .where(F.col("other") != own)
-        .select("group", tile.alias("tile"), "label", "payload", in_main.alias("in_main"))
+        .select("group", tile.alias("tile"), "label", "node", in_main.alias("in_main"))
     )
 
 
-def _forests(tiled: DataFrame, test_for: Callable[[pa.Array], PairTest], *order: str) -> DataFrame:
-    in_tiles = spread(tiled, "group", "tile").sortWithinPartitions("group", "tile", *order)
-    return in_tiles.mapInArrow(partial(_link_tiles, test_for), "left long, right long")
-
-
 def _link_tiles(
     test_for: Callable[[pa.Array], PairTest], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -177,5 +205,5 @@ def spanning_forest(tiles: np.ndarray, labels: np.ndarray, test: PairTest) -> np
         links.append(pairs)
         absorbed_by[sets[pairs[1]]] = sets[pairs[0]]
         sets[rows] = absorbed_by[sets[rows]]
-        undone = tiles[rows[sets[rows] != sets[leaders]]]
-        rows = rows[~leads & np.isin(tiles[rows], undone)]
+        undone = np.logical_or.reduceat(sets[rows] != sets[leaders], np.flatnonzero(leads))
+        rows = rows[~leads & undone[np.cumsum(leads) - 1]]

@@ -33,7 +33,7 @@ class MinHash:
 
     Attributes:
         bands, rows: sets become candidates if they agree in all ``rows`` minima of any band.
-        bits: the low bits of each minimum that a packed signature retains.
+        bits: the low bits of each minimum that a packed signature retains; 0 for no estimate.
         margin: a candidate is ruled out if its estimate is this many standard errors too low.
     """
 

@@ -15,7 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from officepulse.llm.arrays import distinct_counts, slices, window_hashes, word_hashes
-from officepulse.llm.corpus import WORD, attach, corpus_order, document_key, keyed_rows, texts_of
+from officepulse.llm.corpus import (
+    attach,
+    corpus_order,
+    document_key,
+    has_word,
+    keyed_rows,
+    stored_and_measured,
+    texts_of,
+)
 from officepulse.llm.minhash import MinHash
 from officepulse.llm.similarity import similar_texts
 from officepulse.operators.joins import lookup
@@ -37,8 +45,8 @@ def find_near_copies(docs: DataFrame, minhash: MinHash = DOCUMENT_MINHASH) -> Da
     (the smallest id that it reaches) and ``kept`` (whether that is its own).
 
     A null text or one without words has an empty set and is linked to nothing. Long texts are
-    shingled whole. Repeated rows get the same answer, rows that merely share an id are judged apart,
-    and a null id is never a smallest id while there is another. An empty table gives no rows.
+    shingled whole. Repeated rows get the same answer, rows that merely share an id are judged
+    apart, and a null id is never the smallest while there is another. An empty table gives no rows.
     """
 
     def count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -48,7 +56,7 @@ def find_near_copies(docs: DataFrame, minhash: MinHash = DOCUMENT_MINHASH) -> Da
 
     texts = texts_of(docs, document_key(), "doc_id")
     sized = texts.mapInArrow(count_shingles, texts.drop("text").schema.add("n_shingles", "long"))
-    firsts = _first_of_each_group(texts, minhash).select("key", F.col("first.doc_id").alias("first"))
+    firsts = _first_of_each_group(texts, minhash).selectExpr("key", "first.doc_id AS first")
     component = F.coalesce("first", "doc_id")
     return attach(sized, firsts, "key", "left").select(
         "doc_id",
@@ -62,17 +70,21 @@ def drop_near_copies(docs: DataFrame, minhash: MinHash = DOCUMENT_MINHASH) -> Da
     """Exactly one row, with all its columns, of each group of :func:`find_near_copies`.
 
     The smallest id stays. Among rows with that id, a hash of the text and then the other columns
-    decide.
+    decide. Texts are sorted for that only if some rows do repeat both id and text.
     """
-    grouped = _first_of_each_group(texts_of(docs, document_key(), "doc_id"), minhash)
+    grouped, seen = stored_and_measured(
+        _first_of_each_group(texts_of(docs, document_key(), "doc_id"), minhash), most=F.max("count")
+    )
     later = grouped.where(F.col("key") != F.col("first.key")).select("key")
-    details = F.col("row").dropFields("text").cast("string")
-    distinct = keyed_rows(docs).groupBy("key").agg(F.min_by("row", details).alias("row"))
-    return distinct.join(later.hint("shuffle_hash"), "key", "left_anti").select("row.*")
+    staying = attach(keyed_rows(docs), later, "key", "left_anti")
+    if (seen["most"] or 0) > 1:
+        details = F.col("row").dropFields("text").cast("string")
+        staying = staying.groupBy("key").agg(F.min_by("row", details).alias("row"))
+    return staying.select("row.*")
 
 
 def _first_of_each_group(texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """For each ``key`` that may have copies, the ``first`` document of its component."""
-    members = similar_texts(texts.where(F.col("text").rlike(WORD)), minhash).distinct()
-    firsts = members.groupBy("component").agg(F.min(corpus_order()).alias("first"))
-    return lookup(members, firsts, "component")
+    """Each ``key`` that may have copies, its ``count`` of rows and its component's ``first``."""
+    similar = similar_texts(texts.where(has_word("text")), minhash)
+    firsts = similar.groupBy("component").agg(F.min(corpus_order()).alias("first"))
+    return lookup(similar.groupBy("key", "component").count(), firsts, "component")

@@ -2,14 +2,14 @@
 
 1. One pass finds the texts that share a band with any other. Only band keys are shuffled.
 2. Those suspects are fetched, and identical ones become a single node.
-3. In each band bucket, packed signatures join the nodes that may be similar into neighbourhoods.
-4. In each neighbourhood, the full shingle sets decide. A text thus travels once, however many
-   buckets it shares with its neighbours.
+3. If signatures are packed, they join the nodes of each band bucket that may be similar into
+   neighbourhoods. That suits long texts, which then have one group each instead of one per band.
+4. In each neighbourhood, or else in each bucket, the full shingle sets decide.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -17,11 +17,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from officepulse.llm.arrays import binary_rows, list_array, run_starts, slices
+from officepulse.llm.arrays import binary_rows, distinct_units, list_array, run_starts, slices
 from officepulse.llm.corpus import attach, stored
 from officepulse.llm.linking import TILE_BYTES, link_groups
-from officepulse.llm.minhash import MinHash
+from officepulse.llm.minhash import MinHash, PairTest
+from officepulse.operators.joins import lookup
 from officepulse.workspace import parallelism, release
 
 KEYS_PER_SHARD = 1_000_000
@@ -45,33 +47,69 @@ def similar_texts(items: DataFrame, minhash: MinHash, tile_bytes: int = TILE_BYT
             F.monotonically_increasing_id().alias("serial"),
         )
     )
-    nodes = stored(
-        suspects.groupBy("digest", "text")
-        .agg(F.min("serial").alias("node"))
-        .mapInArrow(
-            partial(_sign, minhash),
-            "digest binary, text string, node long, signature binary, bands array<long>",
-        )
-    )
-    buckets = nodes.select(F.explode("bands"), "node", "signature").toDF("group", "node", "payload")
-    neighbourhoods = link_groups(buckets, minhash.may_be_similar, tile_bytes)
-    placed = attach(nodes, neighbourhoods, "node").select("component", "node", "text")
-    neighbours = stored(placed.toDF(*buckets.columns))
-    confirmed = link_groups(neighbours, minhash.are_similar, tile_bytes)
+    distinct = suspects.groupBy("digest", "text").agg(F.min("serial").alias("node"))
+    nodes = neighbours = stored(_signed(distinct, minhash))
+
+    def link(rows: DataFrame, payload: str, test_for: Callable[[pa.Array], PairTest]) -> DataFrame:
+        carrying = rows.withColumnRenamed(payload, "payload")
+        return link_groups(carrying, test_for, partial(_loners, nodes, minhash), tile_bytes)
+
+    if minhash.bits:
+        neighbourhoods = link(nodes, "signature", minhash.may_be_similar)
+        placed = attach(nodes.select("node", "text"), neighbourhoods, "node")
+        neighbours = stored(placed.select("node", "text", F.array("component").alias("groups")))
+        release(neighbourhoods)
+    confirmed = link(neighbours, "text", minhash.are_similar)
     components = nodes.join(confirmed, "node", "left").select(
         "digest", F.coalesce("component", "node").alias("component")
     )
     result = stored(attach(suspects, components, "digest").select(*identity, "component"))
-    release(markers, suspects, nodes, neighbourhoods, neighbours, confirmed)
+    release(markers, suspects, nodes, neighbours, confirmed)
     return result
 
 
-def _sign(minhash: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in slices(batches):
-        minima = minhash.minima(part["text"])
-        bands = list_array(minhash.band_keys(minima).ravel(), np.full(len(part), minhash.bands))
-        signed = part.append_column("signature", binary_rows(minhash.packed(minima)))
-        yield signed.append_column("bands", bands)
+def _signed(texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """Add each text's band keys as ``groups``, and its packed ``signature`` if there is one."""
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            minima = minhash.minima(part["text"])
+            keys = list_array(minhash.band_keys(minima).ravel(), np.full(len(part), minhash.bands))
+            if minhash.bits:
+                part = part.append_column("signature", binary_rows(minhash.packed(minima)))
+            yield part.append_column("groups", keys)
+
+    added = StructType.fromDDL("signature binary, " * bool(minhash.bits) + "groups array<long>")
+    return texts.mapInArrow(sign, StructType([*texts.schema, *added]))
+
+
+def _loners(nodes: DataFrame, minhash: MinHash, members: DataFrame) -> DataFrame:
+    """The members that cannot be similar to any other of their group, found in linear time.
+
+    Texts that merely share a passage or a template crowd into the same buckets. But a shingle that
+    no other text has is in none of a text's intersections, and is in each of its unions.
+    """
+
+    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            hashes, sizes = distinct_units(*minhash.shingles(part["text"]))
+            shingles = list_array(hashes.view(np.int64), sizes)
+            yield pa.record_batch({"node": part["node"], "size": sizes, "shingles": shingles})
+
+    own_shingles = stored(
+        attach(nodes.select("node", "text"), members.select("node").distinct(), "node")
+        .mapInArrow(list_shingles, "node long, size long, shingles array<long>")
+        .select("node", "size", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.count("*").alias("texts"), F.min("node").alias("node"), F.min("size").alias("size"))
+        .where("texts = 1")
+        .groupBy("node", "size")
+        .agg(F.count("*").alias("own"))
+    )
+    measured = attach(members, own_shingles, "node", "left")
+    partners = measured.groupBy("group").agg(F.min(F.zeroifnull("own")).alias("least_own"))
+    too_apart = f"100 * (size - own) < {minhash.percent} * (size + least_own)"
+    return lookup(measured, partners, "group").where(too_apart).select("group", "node")
 
 
 def _sharing_a_band(texts: DataFrame, minhash: MinHash) -> DataFrame:

@@ -10,9 +10,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from officepulse.llm import linking
 from officepulse.llm.linking import link_groups, spanning_forest
 from officepulse.llm.near_dedup import DOCUMENT_MINHASH, drop_near_copies, find_near_copies
 from officepulse.llm.queries import near_duplicates
+from officepulse.llm.similarity import similar_texts
 from tests.llm.support import as_defined, documents, prose, smallest_reachable, windows, words_of
 from tests.support import frame, rows_of
 
@@ -126,7 +128,25 @@ def test_a_group_of_many_tiles_loses_no_link(spark):
         return lambda left, right: abs(values[left] - values[right]) == 1
 
     values = [value for value in range(600) if value % 150]
-    members = frame(spark, "group long, node long, payload string", [(1, v, str(v)) for v in values])
-    components = dict(rows_of(link_groups(members, neighbours, tile_bytes=20_000)))
+    rows = [([1], value, str(value)) for value in values]
+    nodes = frame(spark, "groups array<long>, node long, payload string", rows)
+    components = dict(rows_of(link_groups(nodes, neighbours, tile_bytes=20_000)))
     assert sorted(components) == values
     assert len({(v // 150, components[v]) for v in values}) == len({*components.values()}) == 4
+
+
+def test_texts_that_merely_share_a_passage_are_not_compared(spark, monkeypatch):
+    def counted(*tables, stray_tiles=linking._stray_tiles):
+        seats.append((tiles := stray_tiles(*tables)).count())
+        return tiles
+
+    draw, seats = Random(4), []
+    passage = prose(draw, 104)
+    texts = [f"{passage} {prose(draw, 50)}" for _ in range(600)]
+    texts += [f"{text} end" for text in texts[:3]]
+    monkeypatch.setattr(linking, "_stray_tiles", counted)
+    items = frame(spark, "number long, text string", list(enumerate(texts)))
+    components = dict(rows_of(similar_texts(items, DOCUMENT_MINHASH, tile_bytes=5_000)))
+    assert [components[n] for n in (0, 1, 2)] == [components[n] for n in (600, 601, 602)]
+    assert len({*components.values()}) == len(components) - 3
+    assert sum(seats) < len(texts)

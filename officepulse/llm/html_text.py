@@ -26,8 +26,8 @@ SMOOTHING_SIGMA = 1.0
 
 # Kinds of HTML element.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_ARTICLES = {"article", "main"}
-_CONTAINERS = _ARTICLES | set("body center div section td".split())
+_ARTICLE_MARKS = {"main": 1, "article": 2}
+_CONTAINERS = {*_ARTICLE_MARKS} | set("body center div section td".split())
 _UNREAD = set(
     "audio button canvas iframe noscript object script select style svg template textarea title "
     "video".split()
@@ -50,17 +50,20 @@ _SPACE = re.compile(r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]")
 class _Element(NamedTuple):
     tag: str
     region: int
-    in_article: bool
+    mark: int
     is_furniture: bool
     in_link: bool
 
 
 class _Line(NamedTuple):
+    """``mark`` is how plainly the page calls the line's region its article; 0 if not at all."""
+
     text: str
     ratio: float
     mostly_links: bool
     region: int
-    in_article: bool
+    mark: int
+    is_headline: bool
 
 
 class _LineParser(HTMLParser):
@@ -74,7 +77,7 @@ class _LineParser(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[_Line] = []
         self._regions = count(1)
-        self._open = [_Element("", 0, False, False, False)]
+        self._open = [_Element("", 0, 0, False, False)]
         self._open_tags: Counter[str] = Counter()
         self._parts: list[str] = []
         self._tags = self._link_chars = 0
@@ -108,13 +111,13 @@ class _LineParser(HTMLParser):
 
     def _element(self, tag: str, attrs: dict[str, str | None]) -> _Element:
         parent = self._open[-1]
-        is_article = tag in _ARTICLES or attrs.get("role") == "main"
-        starts_region = is_article or (tag in _CONTAINERS and not parent.in_article)
+        mark = _ARTICLE_MARKS.get(tag) or _ARTICLE_MARKS.get(attrs.get("role"), 0)
+        starts_region = mark or (tag in _CONTAINERS and not parent.mark)
         return _Element(
             tag,
             next(self._regions) if starts_region else parent.region,
-            parent.in_article or is_article,
-            parent.is_furniture or _is_furniture(tag, attrs, parent.in_article),
+            max(parent.mark, mark),
+            parent.is_furniture or _is_furniture(tag, attrs, parent.mark > 0),
             parent.in_link or (tag == "a" and "href" in attrs),
         )
 
@@ -123,7 +126,8 @@ class _LineParser(HTMLParser):
         if text or self._tags:
             element, plain_chars = self._open[-1], max(len(text) - self._link_chars, 0)
             ratio, mostly_links = plain_chars / max(self._tags, 1), 2 * plain_chars < len(text)
-            self.lines.append(_Line(text, ratio, mostly_links, element.region, element.in_article))
+            place = element.region, element.mark, self._open_tags["h1"] > 0
+            self.lines.append(_Line(text, ratio, mostly_links, *place))
         self._parts, self._tags, self._link_chars = [], 0, 0
 
 
@@ -159,30 +163,44 @@ def cluster_threshold(values: np.ndarray) -> float:
 def main_text(html: str, sigma: float = SMOOTHING_SIGMA) -> str:
     """The blocks of a page's content regions, in page order and joined by one space.
 
-    A region is an article, or else the nearest container. It is taken whole, so its headings and
-    short paragraphs stay. If a page marks its articles, only their lines compete.
+    A region is an article, or else the nearest container. It is content if it has a line of the
+    upper cluster, and is then taken whole, so its headings and short paragraphs stay. An article
+    with a headline counts however short it is, and of the content regions only those stay that the
+    page marks most plainly as its article.
     """
     parser = _LineParser()
     # The parser may raise on a marked section, which browsers read as a comment.
     parser.feed(html.replace("<![", "<!-["))
     parser.close()
-    lines = parser.lines
-    if any(line.in_article and line.ratio for line in lines):
-        lines = [line for line in lines if line.in_article]
-    ratios = np.log1p([line.ratio for line in lines])
-    if not ratios.any():
-        return ""
-    smoothed = np.log1p(smooth(np.expm1(ratios), sigma))
-    density = np.minimum(ratios, smoothed)
-    threshold = min(cluster_threshold(smoothed), density.max())
-    content = {line.region for line, value in zip(lines, density) if value >= threshold}
+    headlines = [line for line in parser.lines if line.is_headline and line.mark and line.ratio]
+    chosen = _dense_lines(parser.lines, sigma) + headlines
+    best_mark = max((line.mark for line in chosen), default=0)
+    content = {line.region for line in chosen if line.mark == best_mark}
     return " ".join(
         line.text
-        for line in lines
-        if line.text and line.region in content and (line.in_article or not line.mostly_links)
+        for line in parser.lines
+        if line.text and line.region in content and (line.mark or not line.mostly_links)
     )
 
 
+def _dense_lines(lines: list[_Line], sigma: float) -> list[_Line]:
+    """The lines with text whose smoothed ratio lies in the upper cluster.
+
+    A line that only its neighbours lift there must have a dense one on both sides. That keeps a
+    short paragraph, but not an advert beside the text.
+    """
+    ratios = np.array([line.ratio for line in lines])
+    if not ratios.any():
+        return []
+    smoothed = np.log1p(smooth(ratios, sigma))
+    with_text = np.flatnonzero(ratios)
+    own = np.minimum(np.log1p(ratios), smoothed)[with_text]
+    threshold = min(cluster_threshold(smoothed), own.max())
+    is_dense = np.pad(own >= threshold, 1)
+    is_lifted = (smoothed[with_text] >= threshold) & is_dense[:-2] & is_dense[2:]
+    return [lines[number] for number in with_text[is_dense[1:-1] | is_lifted]]
+
+
 def extract_main_text(pages: DataFrame, sigma: float = SMOOTHING_SIGMA) -> DataFrame:
     """Each page's ``page_id`` and ``url``, the :func:`main_text` of its ``html`` and ``n_chars``.
 

@@ -47,11 +47,13 @@ def training_sample(
         .agg(F.min("label").alias("label"), F.max("label").alias("other"))
         .where("label = other")
     )
-    priority = F.shiftrightunsigned(F.xxhash64("doc_id"), 1).cast("double")
     if balanced:
         agreed = lookup(agreed, agreed.groupBy("label").count(), "label")
-        priority *= F.col("count")
-    chosen = agreed.orderBy(priority, "doc_id").limit(max_examples).select("doc_id", "label")
+    # A document's expected place in the queue. Those far behind need not travel to the final sort.
+    queue = F.col("count") if balanced else agreed.count()
+    place = F.shiftrightunsigned(F.xxhash64("doc_id"), 1) / 2.0**63 * queue
+    near_front = agreed.where(place < 2 * max_examples + 100)
+    chosen = near_front.orderBy(place, "doc_id").limit(max_examples).select("doc_id", "label")
     return (
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")

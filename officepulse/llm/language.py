@@ -123,19 +123,24 @@ def log_softmax(logits: np.ndarray) -> np.ndarray:
 
 
 def inverse_document_frequencies(docs: DataFrame) -> np.ndarray:
-    """The smoothed IDF of every feature over all ``docs``, counted first within each task."""
+    """The smoothed IDF of every feature over all ``docs``, counted first within each task.
+
+    One further feature, which every document has, counts the documents in the same pass.
+    """
+    width = (1 << FEATURE_BITS) + 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(1 << FEATURE_BITS, np.int64)
+        seen = np.zeros(width, np.int64)
         for part in slices(batches):
             np.add.at(seen, _ngram_counts(part["text"])[1], 1)
+            seen[-1] += len(part)
         yield pa.record_batch({"feature": np.flatnonzero(seen), "documents": seen[seen > 0]})
 
     partial_counts = texts_of(docs).mapInArrow(count, "feature long, documents long")
     features, documents = partial_counts.groupBy("feature").sum("documents").toArrow().columns
-    frequencies = np.zeros(1 << FEATURE_BITS)
+    frequencies = np.zeros(width)
     frequencies[features.to_numpy()] = documents.to_numpy()
-    return (1 + np.log((1 + docs.count()) / (1 + frequencies))).astype(np.float32)
+    return (1 + np.log((1 + frequencies[-1]) / (1 + frequencies[:-1]))).astype(np.float32)
 
 
 def follow_regularised_leader(
@@ -156,7 +161,8 @@ def follow_regularised_leader(
             batch = vectors.take(rows)
             active, local = np.unique(batch.features, return_inverse=True)
             weights = leader(active)
-            errors = np.exp(log_softmax(batch._replace(features=local).times(weights))) - targets[rows]
+            logits = batch._replace(features=local).times(weights)
+            errors = np.exp(log_softmax(logits)) - targets[rows]
             per_entry = (np.repeat(error, batch.counts) * batch.values for error in errors.T)
             gradient = np.array([np.bincount(local, parts, len(active)) for parts in per_entry])
             before = np.sqrt(squares[:, active])
@@ -211,12 +217,14 @@ def fit_language_model(examples: pa.Table, idf: np.ndarray, training: Training)
     features, values = (pc.list_flatten(examples[n]).to_numpy() for n in ("features", "values"))
     seen = np.unique(features)
     columns[seen] = np.arange(len(seen))
-    vectors = Vectors(columns[features], values, pc.list_value_length(examples["values"]).to_numpy())
+    counts = pc.list_value_length(examples["values"]).to_numpy()
+    vectors = Vectors(columns[features], values, counts)
     targets = np.eye(len(languages), dtype=np.float32)[classes]
     aside = (targets.cumsum(axis=0) * targets).sum(axis=1) % training.calibration_share == 0
     fitting, calibrating = np.flatnonzero(~aside), np.flatnonzero(aside)
 
-    weights = follow_regularised_leader(vectors.take(fitting), targets[fitting], len(seen), training)
+    fitted_on = vectors.take(fitting), targets[fitting]
+    weights = follow_regularised_leader(*fitted_on, len(seen), training)
     temperature = fit_temperature(vectors.take(calibrating).times(weights), targets[calibrating])
     used = weights.any(axis=0)
     columns[seen] = used * np.cumsum(used)

@@ -77,14 +77,13 @@ def during_days(moment: Column, days: Collection[date]) -> Column:
     return _in_ranges(to_day(moment), days, during)
 
 
-def touches_days(start: Column, end: Column, days: Collection[date]) -> Column:
-    """Whether the time from ``start`` to ``end`` reaches into one of ``days``, stated as ranges."""
+def touches_days(first: Column, last: Column, days: Collection[date]) -> Column:
+    """Whether the dates from ``first`` to ``last`` hold one of ``days``, stated as ranges."""
 
     def touches_any(periods: list[Period]) -> Column:
         if len(periods) > 1:
             return touches_any(periods[::2]) | touches_any(periods[1::2])
-        last_instant = datetime.combine(periods[0].end, time.max)
-        return (end >= instant(midnight(periods[0].start))) & (start <= instant(last_instant))
+        return (last >= periods[0].start) & (first <= periods[0].end)
 
     return touches_any(unbroken_periods(days)) if days else F.lit(False)
 

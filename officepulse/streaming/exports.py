@@ -16,6 +16,7 @@ from officepulse.sources.stored import Notes
 from officepulse.sources.tables import Source, Tables
 from officepulse.streaming.backfill import backfill
 from officepulse.streaming.job import LiveJob, Streams, once_per_batch
+from officepulse.workspace import scratch_for_block
 
 
 class ExportIngest(LiveJob):
@@ -57,9 +58,11 @@ class ExportIngest(LiveJob):
 
         The ledger passes over files that it has, so a replayed batch does no harm.
         """
-        folder = self.tables.drop_folder(EXPORT_FOLDER)
-        named = folder.listing.join(arrived, "file_path", "left_semi").where("size > 0")
-        self._ledger.ingest(replace(folder, entries=named.union(folder.listing.where("size = 0"))))
+        with scratch_for_block(self.spark):
+            folder = self.tables.drop_folder(EXPORT_FOLDER)
+            named = folder.listing.where("size > 0").join(arrived, "file_path", "left_semi")
+            empty = folder.listing.where("size = 0")
+            self._ledger.ingest(replace(folder, entries=named.unionByName(empty)))
 
 
 def stream_chat_export_ingest(

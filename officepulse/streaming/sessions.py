@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from officepulse.functions.dates import SECONDS_PER_DAY, during_days, time_slot, touches_days
+from officepulse.functions.dates import SECONDS_PER_DAY, on_days, time_slot, to_day, touches_days
 from officepulse.operators.joins import lookup
 from officepulse.operators.sessions import with_sessions
 from officepulse.sources.stored import KeyedTable, Notes, StoredTable
@@ -27,8 +27,8 @@ SESSION_GAP = timedelta(minutes=30)
 
 _SESSION = ["visitor_id", "session_start", "session_end"]
 
-# The key starts with the times by which a batch narrows its reads.
-_SESSION_KEY = ["session_end", "session_start", "visitor_id"]
+# Both tables are sorted by dates, since a scan can skip row groups by those but not by times.
+_SESSION_KEY = ["last_day", "first_day", *_SESSION]
 
 # Time is cut into slots as long as the gap. A visitor's chats in one slot are then in one session,
 # and a new chat can only reach sessions in its own slot and the two beside it.
@@ -66,14 +66,15 @@ class VisitorSessions(LiveJob):
             with scratch_for_block(self.spark):
                 new_chats = materialize(batch.distinct(), self.spark)
                 once_per_batch(self._sessions, self._regroup)(new_chats, batch_id)
-                in_order = new_chats.sortWithinPartitions("start_utc")
+                dated = new_chats.withColumn("day", to_day("start_utc"))
+                in_order = dated.sortWithinPartitions("day")
                 once_per_batch(self._seen, self._seen.append)(in_order, batch_id)
 
         return {"sessions": chats.writeStream.foreachBatch(apply)}
 
     def read(self) -> DataFrame:
         """One row per session, without those that were merged away."""
-        return self._sessions.read()
+        return self._sessions.read().drop("first_day", "last_day")
 
     def _regroup(self, new_chats: DataFrame, notes: Notes) -> None:
         """Replace the stored sessions that the new chats may extend or join, in one commit.
@@ -81,23 +82,28 @@ class VisitorSessions(LiveJob):
         Both tables are scanned only for the days concerned, and only those visitors' rows go on.
         """
         if not self._seen.exists():
-            self._sessions.upsert(visits(new_chats), notes)
+            self._sessions.upsert(_dated(visits(new_chats)), notes)
             return
         own = _slot("start_utc")
         reach, days = _slots(new_chats, own - 1, own + 1)
         span = _slot("session_start"), _slot("session_end")
 
         def within_reach(sessions: DataFrame) -> DataFrame:
-            near = sessions.where(touches_days(F.col("session_start"), F.col("session_end"), days))
+            near = sessions.where(touches_days(F.col("first_day"), F.col("last_day"), days))
             slotted = near.withColumn("slot", F.explode(F.sequence(*span)))
             return lookup(slotted, reach, _VISITOR_SLOT, "left_semi").drop("slot")
 
         reopened = materialize(self._sessions.read_some(within_reach))
         covered, their_days = _slots(reopened, *span)
-        stored = self._seen.read().where(during_days(F.col("start_utc"), their_days))
+        stored = self._seen.read().where(on_days(F.col("day"), their_days))
         their_chats = lookup(stored.withColumn("slot", own), covered, _VISITOR_SLOT, "left_semi")
-        chats = their_chats.drop("slot").unionByName(new_chats)
-        self._sessions.upsert(visits(chats), notes, removed=reopened)
+        chats = their_chats.drop("slot", "day").unionByName(new_chats)
+        self._sessions.upsert(_dated(visits(chats)), notes, removed=reopened)
+
+
+def _dated(sessions: DataFrame) -> DataFrame:
+    days = {"first_day": to_day("session_start"), "last_day": to_day("session_end")}
+    return sessions.withColumns(days)
 
 
 def _slot(moment: str) -> Column:
@@ -108,8 +114,9 @@ def _slots(rows: DataFrame, first: Column, last: Column) -> tuple[DataFrame, Col
     """Each row's visitor with every slot from ``first`` to ``last``, and those slots' days."""
     slots = rows.select("visitor_id", F.explode(F.sequence(first, last)).alias("slot"))
     day_no = F.floor(F.col("slot") * _SLOT_SECONDS / SECONDS_PER_DAY).cast("int")
-    day = F.greatest(F.least(F.date_from_unix_date(day_no), F.lit(date.max)), F.lit(date.min))
-    stored, seen = materialize_measured(slots, days=F.collect_set(day))
+    day = F.date_from_unix_date(day_no)
+    in_calendar = F.when(F.year(day).between(date.min.year, date.max.year), day)
+    stored, seen = materialize_measured(slots, days=F.collect_set(in_calendar))
     return stored, seen["days"]
 
 

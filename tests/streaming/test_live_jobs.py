@@ -172,7 +172,7 @@ def test_one_late_chat_reads_only_its_own_day(spark, tmp_path, monkeypatch):
 
     days_read = []
     run_with(*(datetime(2022, 3, day, 12) for day in (1, 2, 3, 4)))
-    for name in ("touches_days", "during_days"):
+    for name in ("touches_days", "on_days"):
         monkeypatch.setattr(sessions, name, recording(getattr(sessions, name)))
     assert run_with(datetime(2022, 3, 2, 12, 10)) == [1, 2, 1, 1]
     assert days_read == [[date(2022, 3, 2)]] * 2

@@ -22,7 +22,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from officepulse.llm.arrays import list_array, offsets, ranges, raw_bytes, run_starts
@@ -33,6 +32,7 @@ from officepulse.workspace import release
 BLOCK_WORDS = 6_000_000
 MAX_PIECES = 1_000_000
 _EXPANDED_AT_ONCE = 400_000
+_RUN_IDS = 12
 
 # How byte-level tokenizers cut a text into words, with white space as Unicode defines it.
 _WORDS = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -92,7 +92,7 @@ class Vocabulary:
         stretches = F.split(text, f"(?={any_token})|(?<={any_token})")
         return F.when(has_token, F.flatten(F.transform(stretches, cut))).otherwise(cut(text))
 
-    def pieces(self) -> pa.RecordBatch:
+    def pieces(self) -> pa.Table:
         """Each ``id`` with the bytes of its ``piece``; at most :data:`MAX_PIECES` rows."""
         others = (byte for byte in range(256) if byte not in _PRINTABLE_BYTES)
         to_bytes = dict(enumerate(others, start=0x100))
@@ -102,7 +102,7 @@ class Vocabulary:
             if piece not in self.added_tokens
         }
         pieces.update({number: token.encode() for token, number in self.added_tokens.items()})
-        return pa.record_batch({"id": pa.array(pieces, pa.int32()), "piece": [*pieces.values()]})
+        return pa.table({"id": pa.array(pieces, pa.int32()), "piece": [*pieces.values()]})
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, block_words: int = BLOCK_WORDS) -> DataFrame:
@@ -149,27 +149,58 @@ def word_table(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Give each row the ``text`` that its ``ids`` stand for; its other columns stay.
+    """Each row's ``doc_id`` and ``ids``, and the ``text`` that they stand for.
 
-    The ids are hash-joined to the broadcast table of pieces, a batch at a time, so the pieces of a
-    row stay in order and are glued without a shuffle. Null or empty ``ids`` give an empty text,
-    null and unknown ids add nothing, and bytes that are not UTF-8 become U+FFFD.
+    Every id is joined to the table of pieces, which is bounded and so is broadcast. A row per id
+    would cost more than the join, so ids go through it in short runs, one join for each place of a
+    run. The runs of a text never leave their task, and are glued as they pass.
+
+    Null ``ids`` count as none and give an empty text, null and unknown ids add nothing, and bytes
+    that are not UTF-8 become U+FFFD.
     """
-    pieces = encoded.sparkSession.sparkContext.broadcast(vocabulary.pieces())
+    id_type = encoded.schema["doc_id"].dataType.simpleString()
+    pieces = F.broadcast(stored(encoded.sparkSession.createDataFrame(vocabulary.pieces())))
+    ids = F.coalesce("ids", F.array())
+    starts = F.sequence(F.lit(1), F.greatest(F.size(ids), F.lit(1)), F.lit(_RUN_IDS))
+    cut = F.transform(starts, lambda start: F.slice(ids, start, _RUN_IDS))
+    runs = encoded.select("doc_id", F.posexplode(cut).alias("run", "ids"))
+    for place in range(_RUN_IDS):
+        at_place = runs.withColumn("id", F.get("ids", place))
+        runs = at_place.join(pieces.toDF("id", f"piece{place}"), "id", "left")
+    spelled = F.concat(*(F.coalesce(f"piece{place}", F.lit(b"")) for place in range(_RUN_IDS)))
+    return runs.select("doc_id", "run", "ids", spelled.alias("bytes")).mapInArrow(
+        _glue_runs, f"doc_id {id_type}, ids array<int>, text string"
+    )
 
-    def join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts = batch["ids"].value_lengths().fill_null(0).to_numpy()
-            for first, end in _stretches(counts):
-                rows = batch[first:end]
-                matches = pc.index_in(rows["ids"].flatten(), pieces.value["id"])
-                data, bounds = raw_bytes(pieces.value["piece"].take(matches))
-                cuts = bounds[offsets(counts[first:end])]
-                texts = [str(data[start:stop], "utf-8", "replace") for start, stop in pairwise(cuts)]
-                yield rows.append_column("text", pa.array(texts, pa.string()))
-
-    rows = encoded.drop("text")
-    return rows.mapInArrow(join_pieces, StructType([*rows.schema]).add("text", "string"))
+
+def _glue_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    unfinished = []
+    for batch in batches:
+        starts = np.flatnonzero(batch["run"].to_numpy() == 0)
+        if len(starts) and (unfinished or starts[-1]):
+            yield _glued(pa.concat_batches([*unfinished, batch[: starts[-1]]]))
+            unfinished, batch = [], batch[starts[-1] :]
+        unfinished.append(batch)
+    if unfinished:
+        yield _glued(pa.concat_batches(unfinished))
+
+
+def _glued(runs: pa.RecordBatch) -> pa.RecordBatch:
+    numbers = runs["run"].to_numpy()
+    starts = np.flatnonzero(numbers == 0)
+    counts = np.diff(starts, append=len(runs))
+    if not np.array_equal(numbers, ranges(0, counts)):
+        raise RuntimeError("the runs of a text did not arrive in order")
+    data, bounds = raw_bytes(runs["bytes"])
+    cuts = pairwise(bounds[offsets(counts)])
+    id_counts = np.add.reduceat(runs["ids"].value_lengths().to_numpy(), starts)
+    return pa.record_batch(
+        {
+            "doc_id": runs["doc_id"].take(starts),
+            "ids": list_array(runs["ids"].flatten(), id_counts),
+            "text": [str(data[start:end], "utf-8", "replace") for start, end in cuts],
+        }
+    )
 
 
 def _stretches(counts: np.ndarray) -> Iterator[tuple[int, int]]:

@@ -4,7 +4,8 @@ Encoding splits texts into words, encodes each distinct word of the corpus once,
 back to the places where the word stood. A row per occurrence would shuffle many times the corpus,
 so documents are first packed into blocks. A block lists its distinct words once, and spells its
 documents as positions in that list. Only those lists meet the word table, and the commonest word is
-then no hotter a key than any other that occurs in every block.
+then no hotter a key than any other that occurs in every block. The ids go back to where their block
+is stored, so the corpus itself is never shuffled.
 """
 
 from __future__ import annotations
@@ -25,13 +26,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from officepulse.llm.arrays import list_array, offsets, ranges, raw_bytes, run_starts
-from officepulse.llm.corpus import stored, texts_of
-from officepulse.operators.joins import probe
-from officepulse.workspace import release
+from officepulse.llm.corpus import stored, stored_in_buckets, texts_of
 
-BLOCK_WORDS = 6_000_000
+BLOCK_WORDS = 8_000_000
 MAX_PIECES = 1_000_000
-_EXPANDED_AT_ONCE = 400_000
+_EXPANDED_AT_ONCE = 100_000
 _RUN_IDS = 12
 
 # How byte-level tokenizers cut a text into words, with white space as Unicode defines it.
@@ -112,22 +111,21 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_words: int = BLOCK_WOR
     table gives none. A task holds one block: about ``block_words`` words, or one longer text.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    split = texts_of(docs, "doc_id").select("doc_id", vocabulary.words(F.col("text")).alias("words"))
-    blocks = stored(
-        split.mapInArrow(
-            partial(_pack_blocks, block_words),
-            f"doc_ids array<{id_type}>, word_counts binary, positions binary, words array<string>",
-        ).withColumn("block", F.monotonically_increasing_id())
+    words = vocabulary.words(F.col("text")).alias("words")
+    split = texts_of(docs, "doc_id").select("doc_id", words)
+    page = f"struct<doc_ids: array<{id_type}>, word_counts: binary, positions: binary>"
+    packed = split.mapInArrow(
+        partial(_pack_blocks, block_words), f"pages array<{page}>, words array<string>"
     )
+    blocks = stored_in_buckets(packed.withColumn("block", F.monotonically_increasing_id()), "block")
     places = blocks.select("block", F.posexplode("words").alias("position", "word"))
-    table = stored(word_table(places, vocabulary))
-    found = stored(
-        probe(places, table, "word")
+    table = stored_in_buckets(word_table(places, vocabulary), "word")
+    found = (
+        places.join(table.hint("merge"), "word")
         .select("block", "position", "ids")
         .sortWithinPartitions("block", "position")
         .mapInArrow(_pack_ids, "block long, steps binary, id_counts binary, ids binary")
     )
-    release(table)
     spelled = blocks.drop("words").groupBy("block").cogroup(found.groupBy("block"))
     return spelled.applyInArrow(_spell_out, f"doc_id {id_type}, ids array<int>")
 
@@ -222,36 +220,47 @@ def _unpack(packed: pa.BinaryScalar) -> np.ndarray:
 
 
 def _pack_blocks(block_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    waiting, size = [], 0
+    block = _Block()
     for batch in batches:
-        waiting.append(batch)
-        size += len(batch) + len(batch["words"].flatten())
-        if size >= block_words:
-            yield _block(pa.Table.from_batches(waiting))
-            waiting, size = [], 0
-    if size:
-        yield _block(pa.Table.from_batches(waiting))
-
-
-def _block(docs: pa.Table) -> pa.RecordBatch:
-    """One row for many documents.
-
-    Common words are listed first, so most positions are small, and equally common ones are sorted,
-    so the list and its ids compress well.
-    """
-    coded = pc.list_flatten(docs["words"]).dictionary_encode().combine_chunks()
-    codes = coded.indices.to_numpy()
-    uses = pa.table({"word": coded.dictionary, "uses": np.bincount(codes)})
-    order = pc.sort_indices(uses, [("uses", "descending"), ("word", "ascending")]).to_numpy()
-    words, positions = coded.dictionary.take(order), np.argsort(order).astype(np.int32)[codes]
-    return pa.record_batch(
-        {
-            "doc_ids": list_array(docs["doc_id"].combine_chunks(), [len(docs)]),
-            "word_counts": [_pack(pc.list_value_length(docs["words"]).to_numpy())],
-            "positions": [_pack(positions)],
-            "words": list_array(words, [len(words)]),
-        }
-    )
+        for first, end in _stretches(batch["words"].value_lengths().to_numpy()):
+            block.add(batch[first:end])
+            if block.size >= block_words:
+                yield block.as_row()
+                block = _Block()
+    if block.size:
+        yield block.as_row()
+    # The worker outlives this task, and would keep the block's memory while it waits for another.
+    del block
+    pa.default_memory_pool().release_unused()
+
+
+class _Block:
+    """Many documents as one row: a list of words, and ``pages`` that spell a few documents each."""
+
+    def __init__(self) -> None:
+        self.size = 0
+        self._documents: list[pa.RecordBatch] = []
+        self._words: list[pa.DictionaryArray] = []
+
+    def add(self, docs: pa.RecordBatch) -> None:
+        word_counts = _pack(docs["words"].value_lengths().to_numpy())
+        doc_ids = list_array(docs["doc_id"].take(np.arange(len(docs))), [len(docs)])
+        self._documents.append(pa.record_batch({"doc_ids": doc_ids, "word_counts": [word_counts]}))
+        self._words.append(docs["words"].flatten().dictionary_encode())
+        self.size += len(docs) + len(self._words[-1])
+
+    def as_row(self) -> pa.RecordBatch:
+        """Common words are listed first and equally common ones sorted, so that all packs well."""
+        unified = pa.chunked_array(self._words).unify_dictionaries().chunks
+        words, codes = unified[0].dictionary, [page.indices.to_numpy() for page in unified]
+        uses = sum(np.bincount(page, minlength=len(words)) for page in codes)
+        listed = pa.table({"word": words, "uses": uses})
+        order = pc.sort_indices(listed, [("uses", "descending"), ("word", "ascending")]).to_numpy()
+        positions = np.argsort(order)
+        packed = pa.array([_pack(positions[page]) for page in codes])
+        pages = pa.concat_batches(self._documents).append_column("positions", packed)
+        columns = {"pages": pages.to_struct_array(), "words": words.take(order)}
+        return pa.record_batch({n: list_array(whole, [len(whole)]) for n, whole in columns.items()})
 
 
 def _pack_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -278,12 +287,10 @@ def _spell_out(block: pa.Table, found: pa.Table) -> pa.Table:
     id_counts, ids = (end_to_end(map(_unpack, found[name])) for name in ("id_counts", "ids"))
     by_position = np.argsort(end_to_end(_unpack(run).cumsum() for run in found["steps"]))
     id_starts, id_counts = offsets(id_counts)[by_position], id_counts[by_position]
-    positions = _unpack(block["positions"][0])
-    word_counts = _unpack(block["word_counts"][0])
-    bounds, doc_ids, parts = offsets(word_counts), block["doc_ids"][0].values, []
-    for first, end in _stretches(word_counts):
-        words = positions[bounds[first] : bounds[end]]
-        per_doc = np.diff(offsets(id_counts[words])[bounds[first : end + 1] - bounds[first]])
+    parts = []
+    for page in block["pages"][0]:
+        words = _unpack(page["positions"])
+        per_doc = np.diff(offsets(id_counts[words])[offsets(_unpack(page["word_counts"]))])
         spelled = list_array(ids[ranges(id_starts[words], id_counts[words])], per_doc)
-        parts.append(pa.record_batch({"doc_id": doc_ids[first:end], "ids": spelled}))
+        parts.append(pa.record_batch({"doc_id": page["doc_ids"].values, "ids": spelled}))
     return pa.Table.from_batches(parts)

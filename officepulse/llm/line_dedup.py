@@ -46,7 +46,8 @@ def find_repeated_lines(docs: DataFrame, minhash: MinHash = LINE_MINHASH) -> Dat
         .select("key", "doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
         .where(has_word("text"))
     )
-    members = similar_texts(lines, minhash)
+    line_count = docs.agg(F.sum(F.array_size(F.split("text", "\n")))).first()[0]
+    members = similar_texts(lines, line_count or 0, minhash)
     firsts = members.groupBy("component").agg(F.min(corpus_order("line_no")).alias("first"))
     return (
         lookup(members, firsts, "component")

@@ -24,7 +24,7 @@ from officepulse.llm.corpus import attach, stored, stored_and_measured, storing
 from officepulse.llm.minhash import PairTest
 from officepulse.operators.components import connected_components
 from officepulse.operators.joins import lookup
-from officepulse.workspace import release, spread
+from officepulse.workspace import release
 
 TILE_BYTES = 1 << 20
 
@@ -56,7 +56,7 @@ def link_groups(
 
     def forests(seats: DataFrame, *order: str) -> DataFrame:
         seated = attach(seats, nodes.select("node", "payload"), "node")
-        in_tiles = spread(seated, "group", "tile").sortWithinPartitions("group", "tile", *order)
+        in_tiles = seated.repartition("group", "tile").sortWithinPartitions("group", "tile", *order)
         return in_tiles.mapInArrow(partial(_link_tiles, test_for), "left long, right long")
 
     members = stored(_members_in_company(nodes))
@@ -173,7 +173,7 @@ def _tile_starts(batch: pa.RecordBatch) -> np.ndarray:
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut a sorted stream anew, so that no tile lies in two batches."""
     unfinished = []
-    for part in slices(batches, "payload", TILE_BYTES // 2):
+    for part in slices(batches, "payload"):
         batch = pa.concat_batches([*unfinished, part])
         last = np.flatnonzero(_tile_starts(batch))[-1]
         if last:

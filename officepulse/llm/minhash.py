@@ -110,12 +110,14 @@ class MinHash:
         which settles most pairs that fail without counting.
         """
         hashes, counts = self.shingles(texts)
-        codes = pa.array(hashes).dictionary_encode().indices.to_numpy()
-        members = np.sort(owners(counts) << 32 | codes)
-        members = members[run_starts(members)]
+        row_bits = len(texts).bit_length()
+        entries = np.sort(hashes.view(np.int64) << row_bits | owners(counts))
+        entries = entries[run_starts(entries)]
+        rows, is_new = entries & ((1 << row_bits) - 1), run_starts(entries >> row_bits)
+        in_several = ~(is_new & np.append(is_new[1:], True))
+        members = np.sort(rows[in_several] << 32 | np.cumsum(is_new[in_several]))
         starts = np.searchsorted(members, np.arange(len(texts) + 1) << 32)
-        sizes, codes = np.diff(starts), members & 0xFFFFFFFF
-        shareable = np.add.reduceat((np.bincount(codes) > 1)[codes], starts[:-1], dtype=np.int64)
+        sizes, shareable = np.bincount(rows), np.diff(starts)
 
         def enough(shared: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
             return 100 * shared >= self.percent * (sizes[left] + sizes[right] - shared)
@@ -123,10 +125,10 @@ class MinHash:
         def test(left: np.ndarray, right: np.ndarray) -> np.ndarray:
             passes = enough(np.minimum(shareable[left], shareable[right]), left, right)
             left, right = left[passes], right[passes]
-            sought = members[ranges(starts[right], sizes[right])]
-            sought += np.repeat((left - right) << 32, sizes[right])
+            sought = members[ranges(starts[right], shareable[right])]
+            sought += np.repeat((left - right) << 32, shareable[right])
             found = members.take(np.searchsorted(members, sought), mode="clip") == sought
-            shared = np.add.reduceat(found, offsets(sizes[right])[:-1], dtype=np.int64)
+            shared = np.add.reduceat(found, offsets(shareable[right])[:-1], dtype=np.int64)
             passes[passes] = enough(shared, left, right)
             return passes
 

@@ -56,7 +56,7 @@ def find_near_copies(docs: DataFrame, minhash: MinHash = DOCUMENT_MINHASH) -> Da
 
     texts = texts_of(docs, document_key(), "doc_id")
     sized = texts.mapInArrow(count_shingles, texts.drop("text").schema.add("n_shingles", "long"))
-    firsts = _first_of_each_group(texts, minhash).selectExpr("key", "first.doc_id AS first")
+    firsts = _first_of_each_group(docs, minhash).selectExpr("key", "first.doc_id AS first")
     component = F.coalesce("first", "doc_id")
     return attach(sized, firsts, "key", "left").select(
         "doc_id",
@@ -72,9 +72,7 @@ def drop_near_copies(docs: DataFrame, minhash: MinHash = DOCUMENT_MINHASH) -> Da
     The smallest id stays. Among rows with that id, a hash of the text and then the other columns
     decide. Texts are sorted for that only if some rows do repeat both id and text.
     """
-    grouped, seen = stored_and_measured(
-        _first_of_each_group(texts_of(docs, document_key(), "doc_id"), minhash), most=F.max("count")
-    )
+    grouped, seen = stored_and_measured(_first_of_each_group(docs, minhash), most=F.max("count"))
     later = grouped.where(F.col("key") != F.col("first.key")).select("key")
     staying = attach(keyed_rows(docs), later, "key", "left_anti")
     if (seen["most"] or 0) > 1:
@@ -83,8 +81,9 @@ def drop_near_copies(docs: DataFrame, minhash: MinHash = DOCUMENT_MINHASH) -> Da
     return staying.select("row.*")
 
 
-def _first_of_each_group(texts: DataFrame, minhash: MinHash) -> DataFrame:
+def _first_of_each_group(docs: DataFrame, minhash: MinHash) -> DataFrame:
     """Each ``key`` that may have copies, its ``count`` of rows and its component's ``first``."""
-    similar = similar_texts(texts.where(has_word("text")), minhash)
+    texts = texts_of(docs, document_key(), "doc_id").where(has_word("text"))
+    similar = similar_texts(texts, docs.count(), minhash)
     firsts = similar.groupBy("component").agg(F.min(corpus_order()).alias("first"))
     return lookup(similar.groupBy("key", "component").count(), firsts, "component")

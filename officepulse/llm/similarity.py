@@ -26,19 +26,23 @@ from officepulse.llm.minhash import MinHash, PairTest
 from officepulse.operators.joins import lookup
 from officepulse.workspace import parallelism, release
 
-KEYS_PER_SHARD = 1_000_000
+KEYS_PER_SHARD = 250_000
 _RUNS = "shard long, entries binary"
 
 
-def similar_texts(items: DataFrame, minhash: MinHash, tile_bytes: int = TILE_BYTES) -> DataFrame:
+def similar_texts(
+    items: DataFrame, expected: int, minhash: MinHash, tile_bytes: int = TILE_BYTES
+) -> DataFrame:
     """Replace each item's ``text`` by a ``component`` that it shares with all it is linked to.
 
     Every text must have a shingle, and the other columns identify the item. An item that is linked
-    to nothing may be left out.
+    to nothing may be left out. ``expected`` is an upper estimate of the number of items, which only
+    decides over how many shards their keys are dealt.
     """
     identity = [name for name in items.columns if name != "text"]
     marked = items.withColumn("marker", F.xxhash64(*identity))
-    markers = stored(_sharing_a_band(marked.select("marker", "text"), minhash))
+    shards = max(parallelism(items.sparkSession), expected * minhash.bands // KEYS_PER_SHARD)
+    markers = stored(_sharing_a_band(marked.select("marker", "text"), minhash, shards))
     suspects = stored(
         attach(marked, markers, "marker", "left_semi").select(
             *identity,
@@ -112,9 +116,8 @@ def _loners(nodes: DataFrame, minhash: MinHash, members: DataFrame) -> DataFrame
     return lookup(measured, partners, "group").where(too_apart).select("group", "node")
 
 
-def _sharing_a_band(texts: DataFrame, minhash: MinHash) -> DataFrame:
+def _sharing_a_band(texts: DataFrame, minhash: MinHash, shards: int) -> DataFrame:
     """The markers of all texts with a band key that occurs twice. Keys travel in packed runs."""
-    shards = max(parallelism(texts.sparkSession), texts.count() * minhash.bands // KEYS_PER_SHARD)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, size = [], 0
@@ -160,7 +163,9 @@ def _runs_by_shard(entries: np.ndarray, shards: int) -> pa.RecordBatch:
     targets = (entries[:, 0] % shards).astype(np.min_scalar_type(shards))
     order = np.argsort(targets, kind="stable")
     starts = np.flatnonzero(run_starts(targets[order]))
-    runs = pa.array([run.tobytes() for run in np.split(entries[order], starts)[1:]], pa.binary())
+    bounds = (np.append(starts, len(order)) * entries.shape[1] * entries.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(entries.take(order, axis=0).ravel())]
+    runs = pa.Array.from_buffers(pa.binary(), len(starts), buffers)
     return pa.record_batch({"shard": targets[order[starts]].astype(np.int64), "entries": runs})
 
 

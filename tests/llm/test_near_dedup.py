@@ -146,7 +146,7 @@ def test_texts_that_merely_share_a_passage_are_not_compared(spark, monkeypatch):
     texts += [f"{text} end" for text in texts[:3]]
     monkeypatch.setattr(linking, "_stray_tiles", counted)
     items = frame(spark, "number long, text string", list(enumerate(texts)))
-    components = dict(rows_of(similar_texts(items, DOCUMENT_MINHASH, tile_bytes=5_000)))
+    components = dict(rows_of(similar_texts(items, len(texts), DOCUMENT_MINHASH, tile_bytes=5_000)))
     assert [components[n] for n in (0, 1, 2)] == [components[n] for n in (600, 601, 602)]
     assert len({*components.values()}) == len(components) - 3
     assert sum(seats) < len(texts)

@@ -56,7 +56,7 @@ class Recipe:
 
 @dataclass(frozen=True)
 class Mix:
-    """A drawn mix of ``docs``: the ``sizes`` of its rows, the ``plan`` per source, the ``draws``."""
+    """A mix of ``docs``: the ``sizes`` of their rows, the ``plan`` per source and the ``draws``."""
 
     docs: DataFrame
     sizes: DataFrame
@@ -71,11 +71,11 @@ class Mix:
         return in_shards.select(row.alias("row")).select("row.*")
 
     def ledger(self) -> DataFrame:
-        """Per input row: ``doc_id``, ``size``, ``source_size``, ``target`` and the words ``taken``."""
+        """Per input row: ``doc_id``, ``size``, ``source_size``, ``target`` and words ``taken``."""
         repeats = self.draws.groupBy("key").count()
         planned = lookup(self.sizes, F.broadcast(self.plan), "source", nulls_match=True)
         taken = F.col("size") * F.coalesce("count", F.lit(0))
-        return lookup(planned, repeats, "key", "left").select(
+        return attach(planned, repeats, "key", "left").select(
             "doc_id", "size", "source_size", "target", taken.alias("taken"), "source"
         )
 
@@ -101,7 +101,7 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> Mix:
     table = _plan(totals, recipe, block_words)
     plan = docs.sparkSession.createDataFrame(table)
     dealt = stored(deal_blocks(docs.sparkSession, table["quota"].to_numpy(), shards, recipe.seed))
-    draws = lookup(_fill_blocks(sizes, plan, block_words, recipe.seed), dealt, ["number", "block"])
+    draws = attach(_fill_blocks(sizes, plan, block_words, recipe.seed), dealt, ["number", "block"])
     order = F.xxhash64(F.lit(recipe.seed), "key", "block").alias("order")
     return Mix(docs, sizes, plan, stored(draws.select("key", "shard", order)))
 

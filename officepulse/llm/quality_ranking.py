@@ -189,12 +189,13 @@ def _cheapest_share(
     is_good: np.ndarray,
     passing_score: float,
 ) -> float:
-    """The share whose line costs least on the examples; of several, the one nearest the middle."""
+    """The share whose line costs least on the examples; of several, the farthest from any."""
     if is_good.all():
         return 0.0
     good, poor = np.sort(strengths[is_good]), np.sort(strengths[~is_good])
     failed, passed = np.searchsorted(good, quantiles), len(poor) - np.searchsorted(poor, quantiles)
     costs = (1 - passing_score) * failed + passing_score * passed
     best = np.flatnonzero(costs == costs.min())
-    middle = quantiles[best[[0, -1]]].mean()
-    return shares[best[np.abs(quantiles[best] - middle).argmin()]]
+    fenced = np.concatenate([[-np.inf], np.sort(strengths), [np.inf]])
+    lines, above = quantiles[best], np.searchsorted(fenced, quantiles[best])
+    return shares[best[np.minimum(fenced[above] - lines, lines - fenced[above - 1]).argmax()]]

@@ -22,6 +22,7 @@ from officepulse.workspace import (
 )
 
 WORD = r"[^\x20\x09-\x0D]+"
+FILTER_WORDS = 1 << 20
 
 # A stored step needs its shuffle files no longer, and texts are too long for large Arrow batches.
 _WHILE_STORING = {
@@ -80,6 +81,19 @@ def attach(
     return lookup(rows, findings.hint("shuffle_hash"), on, how)
 
 
+def among(rows: DataFrame, wanted: DataFrame, on: str) -> DataFrame:
+    """The wide ``rows`` whose hash in the column ``on`` is one of the distinct ``wanted``.
+
+    A bit set of the wanted hashes spares most other rows the shuffle. It has at most
+    :data:`FILTER_WORDS` words and so is broadcast; as it fills up, it only lets more rows through.
+    """
+    word, bit = F.pmod(F.shiftright(on, 6), F.lit(FILTER_WORDS)), F.pmod(on, F.lit(64)).cast("int")
+    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("_bits")
+    words = F.broadcast(wanted.groupBy(word.alias("_word")).agg(bits))
+    likely = rows.withColumn("_word", word).join(words, "_word").where(F.getbit("_bits", bit) == 1)
+    return attach(likely.drop("_word", "_bits"), wanted, on)
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """Write a step's rows to the shared scratch folder, where they outlive any executor."""
     with storing(rows.sparkSession):

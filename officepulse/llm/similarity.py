@@ -1,7 +1,8 @@
 """Components of similar texts: band candidates, an estimate to thin them, then an exact test.
 
-1. One pass finds the texts that share a band with any other. Only band keys are shuffled.
-2. Those suspects are fetched, and identical ones become a single node.
+1. One pass finds the texts that share a band with any other. Only short band keys are shuffled,
+   each with a short hash that marks its text; a collision of either merely adds a suspect.
+2. The suspects are fetched, and identical ones become a single node.
 3. If signatures are packed, they join the nodes of each band bucket that may be similar into
    neighbourhoods. That suits long texts, which then have one group each instead of one per band.
 4. In each neighbourhood, or else in each bucket, the full shingle sets decide.
@@ -11,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from officepulse.llm.arrays import binary_rows, distinct_units, list_array, run_starts, slices
-from officepulse.llm.corpus import attach, stored
+from officepulse.llm.corpus import among, attach, stored
 from officepulse.llm.linking import TILE_BYTES, link_groups
 from officepulse.llm.minhash import MinHash, PairTest
 from officepulse.operators.joins import lookup
@@ -37,14 +39,17 @@ def similar_texts(
 
     Every text must have a shingle, and the other columns identify the item. An item that is linked
     to nothing may be left out. ``expected`` is an upper estimate of the number of items, which only
-    decides over how many shards their keys are dealt.
+    sizes the first pass.
     """
     identity = [name for name in items.columns if name != "text"]
-    marked = items.withColumn("marker", F.xxhash64(*identity))
+    marker_bytes = min(expected.bit_length() // 8 + 2, 8)
+    marker = F.shiftrightunsigned(F.xxhash64("text"), 64 - 8 * marker_bytes)
+    marked = items.withColumn("marker", marker)
     shards = max(parallelism(items.sparkSession), expected * minhash.bands // KEYS_PER_SHARD)
-    markers = stored(_sharing_a_band(marked.select("marker", "text"), minhash, shards))
+    runs = _Runs(shards, marker_bytes)
+    markers = stored(_sharing_a_band(marked.select("marker", "text"), minhash, runs))
     suspects = stored(
-        attach(marked, markers, "marker", "left_semi").select(
+        among(marked, markers, "marker").select(
             *identity,
             "text",
             F.unhex(F.sha2("text", 256)).alias("digest"),
@@ -116,7 +121,7 @@ def _loners(nodes: DataFrame, minhash: MinHash, members: DataFrame) -> DataFrame
     return lookup(measured, partners, "group").where(too_apart).select("group", "node")
 
 
-def _sharing_a_band(texts: DataFrame, minhash: MinHash, shards: int) -> DataFrame:
+def _sharing_a_band(texts: DataFrame, minhash: MinHash, runs: _Runs) -> DataFrame:
     """The markers of all texts with a band key that occurs twice. Keys travel in packed runs."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,18 +132,18 @@ def _sharing_a_band(texts: DataFrame, minhash: MinHash, shards: int) -> DataFram
             waiting.append(np.column_stack([keys, markers]))
             size += len(keys)
             if size >= KEYS_PER_SHARD:
-                yield _runs_by_shard(_each_key_once(np.concatenate(waiting)), shards)
+                yield runs.pack(_each_key_once(np.concatenate(waiting)))
                 waiting, size = [], 0
         if size:
-            yield _runs_by_shard(_each_key_once(np.concatenate(waiting)), shards)
+            yield runs.pack(_each_key_once(np.concatenate(waiting)))
 
-    def find_shared(runs: pa.Table) -> pa.Table:
-        entries = _unpacked(runs).reshape(-1, 2)
+    def find_shared(packed: pa.Table) -> pa.Table:
+        entries = runs.unpack(packed)
         markers = np.unique(entries[_is_repeated(entries[:, 0]), 1])
-        return pa.table(_runs_by_shard(markers[:, None], shards))
+        return pa.table(runs.pack(np.column_stack([markers, markers])))
 
-    def each_once(runs: pa.Table) -> pa.Table:
-        return pa.table({"marker": np.unique(_unpacked(runs))})
+    def each_once(packed: pa.Table) -> pa.Table:
+        return pa.table({"marker": np.unique(runs.unpack(packed)[:, 1])})
 
     by_key = texts.mapInArrow(deal, _RUNS).groupBy("shard")
     by_marker = by_key.applyInArrow(find_shared, _RUNS).groupBy("shard")
@@ -158,19 +163,34 @@ def _each_key_once(entries: np.ndarray) -> np.ndarray:
     return np.concatenate([entries[~repeated], one_per_key, proven])
 
 
-def _runs_by_shard(entries: np.ndarray, shards: int) -> pa.RecordBatch:
-    """Pack rows of numbers into one run for each shard, which their first number decides."""
-    targets = (entries[:, 0] % shards).astype(np.min_scalar_type(shards))
-    order = np.argsort(targets, kind="stable")
-    starts = np.flatnonzero(run_starts(targets[order]))
-    bounds = (np.append(starts, len(order)) * entries.shape[1] * entries.itemsize).astype(np.int32)
-    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(entries.take(order, axis=0).ravel())]
-    runs = pa.Array.from_buffers(pa.binary(), len(starts), buffers)
-    return pa.record_batch({"shard": targets[order[starts]].astype(np.int64), "entries": runs})
+class _Runs(NamedTuple):
+    """How pairs of a key and a marker travel: as one run of bytes for each of the ``shards``.
 
+    The whole key chooses the shard, and there its upper four bytes are enough to tell keys apart.
+    """
 
-def _unpacked(runs: pa.Table) -> np.ndarray:
-    return np.frombuffer(b"".join(runs["entries"].to_pylist()), np.int64)
+    shards: int
+    marker_bytes: int
+
+    def pack(self, entries: np.ndarray) -> pa.RecordBatch:
+        targets = (entries[:, 0] % self.shards).astype(np.min_scalar_type(self.shards))
+        order = np.argsort(targets, kind="stable")
+        starts = np.flatnonzero(run_starts(targets[order]))
+        sent = self._sent_bytes(entries.take(order, axis=0))
+        bounds = (np.append(starts, len(order)) * sent.shape[1]).astype(np.int32)
+        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(sent.tobytes())]
+        runs = pa.Array.from_buffers(pa.binary(), len(starts), buffers)
+        return pa.record_batch({"shard": targets[order[starts]].astype(np.int64), "entries": runs})
+
+    def unpack(self, packed: pa.Table) -> np.ndarray:
+        sent = np.frombuffer(b"".join(packed["entries"].to_pylist()), np.uint8)
+        sent = sent.reshape(-1, 4 + self.marker_bytes)
+        entries = np.zeros((len(sent), 2), "<i8")
+        self._sent_bytes(entries)[:] = sent
+        return entries
+
+    def _sent_bytes(self, entries: np.ndarray) -> np.ndarray:
+        return entries.astype("<i8", copy=False).view(np.uint8)[:, 4 : 8 + self.marker_bytes]
 
 
 def _is_repeated(keys: np.ndarray) -> np.ndarray:

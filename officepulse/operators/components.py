@@ -12,7 +12,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from officepulse.operators.joins import lookup
@@ -86,8 +86,9 @@ def _contract(
         F.min(F.struct("rank", "root"))["root"].alias("component"),
         (F.min("root") != F.max("root")).alias("disputed"),
     )
-    move, seen = materialize_measured(chosen, disputes=F.count_if("disputed"))
-    return move.drop("disputed"), not seen["disputes"]
+    seen = Observation()
+    counted = chosen.observe(seen, F.count_if("disputed").alias("disputes"))
+    return materialize(counted.drop("disputed")), not seen.get["disputes"]
 
 
 def _moved(edges: DataFrame, move: DataFrame) -> DataFrame:

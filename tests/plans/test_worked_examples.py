@@ -1,4 +1,4 @@
-"""Reports on a handful of rows each, with results that were worked out by hand."""
+"""Reports on a handful of made-up rows each, with results that were worked out by hand."""
 
 from __future__ import annotations
 

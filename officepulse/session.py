@@ -17,6 +17,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.files.openCostInBytes": "512k",
     # Wide reports are planned much faster without a stack trace for every column.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Spark describes a plan anew after every stage, by default with all its columns.
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Live jobs never drop a late row, so their state belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (

@@ -202,30 +202,42 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
 
     labels = known.select("doc_id", F.col("lang").cast("string").alias("label"))
     sample = training_sample(known, labels, training.max_examples, balanced=True)
-    examples = map_texts(sample, vectorise, "features array<int>, values array<float>").toArrow()
-    return fit_language_model(examples.sort_by("rank"), idf, training)
+    examples = map_texts(sample, vectorise, "features array<int>, values array<float>")
+    model = fit_language_model(examples.toArrow(), idf, training)
+    # The examples are gone, and the rest of a long job should not carry their memory.
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+    return model
 
 
 def fit_language_model(examples: pa.Table, idf: np.ndarray, training: Training) -> LanguageModel:
-    """Fit weights and temperature to rows of ``label``, ``features`` and ``values``."""
+    """Fit weights and temperature to rows of ``rank``, ``label``, ``features`` and ``values``."""
     columns = np.zeros(len(idf), np.int32)
-    languages, classes = np.unique(examples["label"].to_pylist(), return_inverse=True)
+    order = np.argsort(examples["rank"].to_numpy())
+    languages, classes = np.unique(examples["label"].take(order).to_pylist(), return_inverse=True)
     if not len(languages):
         return LanguageModel([], idf, columns, np.zeros((0, 1), np.float32), 1.0)
     if len(languages) > training.max_languages:
         raise ValueError(f"there are more than {training.max_languages} languages")
-    features, values = (pc.list_flatten(examples[n]).to_numpy() for n in ("features", "values"))
-    seen = np.unique(features)
+    features = [row.values.to_numpy() for row in examples["features"]]
+    values = [row.values.to_numpy() for row in examples["values"]]
+    for row in features:
+        columns[row] = 1
+    seen = np.flatnonzero(columns)
     columns[seen] = np.arange(len(seen))
-    counts = pc.list_value_length(examples["values"]).to_numpy()
-    vectors = Vectors(columns[features], values, counts)
+
+    def vectors_of(chosen: np.ndarray) -> Vectors:
+        rows = order[chosen]
+        return Vectors(
+            np.concatenate([np.empty(0, np.int32), *(columns[features[row]] for row in rows)]),
+            np.concatenate([np.empty(0, np.float32), *(values[row] for row in rows)]),
+            np.array([len(values[row]) for row in rows], np.int64),
+        )
+
     targets = np.eye(len(languages), dtype=np.float32)[classes]
     aside = (targets.cumsum(axis=0) * targets).sum(axis=1) % training.calibration_share == 0
-    fitting, calibrating = np.flatnonzero(~aside), np.flatnonzero(aside)
-
-    fitted_on = vectors.take(fitting), targets[fitting]
-    weights = follow_regularised_leader(*fitted_on, len(seen), training)
-    temperature = fit_temperature(vectors.take(calibrating).times(weights), targets[calibrating])
+    weights = follow_regularised_leader(vectors_of(~aside), targets[~aside], len(seen), training)
+    temperature = fit_temperature(vectors_of(aside).times(weights), targets[aside])
     used = weights.any(axis=0)
     columns[seen] = used * np.cumsum(used)
     sparse = np.pad(weights[:, used], ((0, 0), (1, 0)))

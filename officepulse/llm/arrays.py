@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 17
 _ROW_BYTES = 64
+_IS_TERM_BYTE = np.array([byte > 0x7F or chr(byte).isalnum() for byte in range(256)])
 
 # The increment and the two multipliers of the SplitMix64 generator.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -31,6 +32,19 @@ def slices(
             yield batch.slice(start, end - start)
 
 
+def gathered(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[list[pa.RecordBatch]]:
+    """Consecutive :func:`slices` in lists of about ``size`` bytes, for work that texts share."""
+    parts, filled = [], 0
+    for part in slices(batches, size=min(size, SLICE_BYTES)):
+        parts.append(part)
+        filled += part.nbytes
+        if filled >= size:
+            yield parts
+            parts, filled = [], 0
+    if parts:
+        yield parts
+
+
 def run_starts(values: np.ndarray) -> np.ndarray:
     """True wherever a value differs from the one before it."""
     starts = np.ones(len(values), bool)
@@ -59,6 +73,18 @@ def list_array(values: np.ndarray | pa.Array, counts: np.ndarray) -> pa.ListArra
     return pa.ListArray.from_arrays(pa.array(offsets(counts), pa.int32()), values)
 
 
+def byte_strings(data: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Consecutive stretches of ``sizes`` elements of an array, each as its bytes."""
+    bounds = offsets(sizes) * data.itemsize
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(np.ascontiguousarray(data))]
+    return pa.Array.from_buffers(pa.large_binary(), len(sizes), buffers).cast(pa.binary())
+
+
+def sums_per_text(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The sum of each text's whole numbers; 0 for a text without any."""
+    return np.diff(offsets(values)[offsets(counts)])
+
+
 def binary_rows(matrix: np.ndarray) -> pa.Array:
     """The bytes of each row of a matrix."""
     kind = pa.binary(matrix.shape[1] * matrix.itemsize)
@@ -110,6 +136,11 @@ def is_in_word(units: np.ndarray) -> np.ndarray:
     return (units != 0x20) & ((units < 0x09) | (units > 0x0D))
 
 
+def is_in_term(data: np.ndarray) -> np.ndarray:
+    """True for the bytes of ASCII letters and digits, and of all characters beyond ASCII."""
+    return _IS_TERM_BYTE[data]
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """A 64-bit hash of all bytes of each non-empty span, read eight at a time."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])

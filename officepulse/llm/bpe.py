@@ -17,17 +17,20 @@ from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
 from pathlib import Path
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from officepulse.llm.arrays import list_array, offsets, ranges, raw_bytes, run_starts
 from officepulse.llm.corpus import stored, stored_in_buckets, texts_of
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 BLOCK_WORDS = 8_000_000
 MAX_PIECES = 1_000_000
 _EXPANDED_AT_ONCE = 100_000
@@ -66,7 +69,9 @@ class Vocabulary:
         return cls(Path(path).read_text(encoding="utf-8"))
 
     def tokenizer(self) -> Tokenizer:
-        """What merges the bytes of a word into tokens."""
+        """What merges the bytes of a word into tokens. Only this needs the tokenizers library."""
+        from tokenizers import Tokenizer
+
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()

@@ -9,6 +9,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from officepulse.operators.joins import lookup
 from officepulse.sources.storage import escape_pattern
@@ -22,6 +23,8 @@ from officepulse.workspace import (
 )
 
 WORD = r"[^\x20\x09-\x0D]+"
+# Every run of white space but a lone space, which is already what it would be replaced by.
+IRREGULAR_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
 FILTER_WORDS = 1 << 20
 
 # A stored step needs its shuffle files no longer, and texts are too long for large Arrow batches.
@@ -42,6 +45,11 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(column, F.lit(""))
 
 
+def single_spaced(text: Column | str) -> Column:
+    """A text with every run of white space as one space."""
+    return F.regexp_replace(text, IRREGULAR_SPACE, " ")
+
+
 def has_word(text: Column | str) -> Column:
     """Whether a text has anything but white space."""
     return F.ltrim(text, F.lit(" \t\n\v\f\r")) != ""
@@ -52,6 +60,11 @@ def texts_of(docs: DataFrame, *carried: Column | str) -> DataFrame:
     return widened(docs.select(*carried, F.make_valid_utf8(whole_text()).alias("text")))
 
 
+def with_id_column(docs: DataFrame, columns: str) -> StructType:
+    """The schema of a result that has the ``doc_id`` of ``docs``, and then ``columns``."""
+    return StructType([docs.schema["doc_id"], *StructType.fromDDL(columns)])
+
+
 def document_key(*also: str) -> Column:
     """A non-null key for joining a decision back to its rows, even if ids are null or repeated.
 
@@ -81,17 +94,22 @@ def attach(
     return lookup(rows, findings.hint("shuffle_hash"), on, how)
 
 
-def among(rows: DataFrame, wanted: DataFrame, on: str) -> DataFrame:
-    """The wide ``rows`` whose hash in the column ``on`` is one of the distinct ``wanted``.
+def likely_among(rows: DataFrame, wanted: DataFrame, on: str) -> DataFrame:
+    """All ``rows`` whose hash in the column ``on`` is ``wanted``, and few others, unshuffled.
 
-    A bit set of the wanted hashes spares most other rows the shuffle. It has at most
-    :data:`FILTER_WORDS` words and so is broadcast; as it fills up, it only lets more rows through.
+    The wanted hashes become a bit set of at most :data:`FILTER_WORDS` words, which is broadcast.
+    As it fills up, it only lets more other rows through.
     """
     word, bit = F.pmod(F.shiftright(on, 6), F.lit(FILTER_WORDS)), F.pmod(on, F.lit(64)).cast("int")
     bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("_bits")
     words = F.broadcast(wanted.groupBy(word.alias("_word")).agg(bits))
     likely = rows.withColumn("_word", word).join(words, "_word").where(F.getbit("_bits", bit) == 1)
-    return attach(likely.drop("_word", "_bits"), wanted, on)
+    return likely.drop("_word", "_bits")
+
+
+def among(rows: DataFrame, wanted: DataFrame, on: str, *also: str) -> DataFrame:
+    """:func:`attach` few ``wanted`` rows by the hash ``on``, sparing most others the shuffle."""
+    return attach(likely_among(rows, wanted, on), wanted, [on, *also])
 
 
 def stored(rows: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Each operator applied, with its production settings, to the whole tables of a folder.
 
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality,
-toxic) and ``pages`` (page_id, url, html) as Parquet.
+toxic), ``pages`` (page_id, url, html) and ``benchmark`` (item_id, text) as Parquet.
 """
 
 from __future__ import annotations
@@ -12,19 +12,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from officepulse.llm import bpe
-from officepulse.llm.corpus import read_table
+from officepulse.llm.alignment import align_tokens
+from officepulse.llm.corpus import read_table, single_spaced
 from officepulse.llm.exact_dedup import find_exact_copies
 from officepulse.llm.html_text import extract_main_text
 from officepulse.llm.language import identify_languages, train_language_model
+from officepulse.llm.lexical_search import build_index, search
 from officepulse.llm.line_dedup import dedup_lines
 from officepulse.llm.mixing import Recipe, mix_sources
 from officepulse.llm.near_dedup import find_near_copies
 from officepulse.llm.quality_ranking import Ranking, score_quality
 from officepulse.llm.quality_rules import apply_quality_rules
+from officepulse.llm.substring_dedup import dedup_substrings
 from officepulse.llm.toxicity import score_toxicity, train_toxicity_model
 from officepulse.llm.training import is_held_out
+from officepulse.llm.word_encoders import ByteLevelEncoder, PieceEncoder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
 STANDARD_RECIPE = Recipe(weights=(5, 2, 1), volume=1.0, max_epochs=3)
 GOOD_FROM_SCORE = 0.3
 TOXIC_FROM_SCORE = 0.5
@@ -32,8 +37,13 @@ TOXIC_FROM_SCORE = 0.5
 
 def standard_vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:
     """The production tokenizer, from ``tokenizer_dir`` or else the folder in ``TOKENIZER_DIR``."""
-    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    return bpe.Vocabulary.from_file(os.path.join(folder, TOKENIZER_FILE))
+    return bpe.Vocabulary.from_file(_tokenizer_path(TOKENIZER_FILE, tokenizer_dir))
+
+
+def standard_encoders(tokenizer_dir: str | None = None) -> tuple[ByteLevelEncoder, PieceEncoder]:
+    """The production tokenizer, and the SentencePiece model that it is aligned with."""
+    pieces = PieceEncoder.from_file(_tokenizer_path(PIECE_MODEL_FILE, tokenizer_dir))
+    return ByteLevelEncoder(standard_vocabulary(tokenizer_dir)), pieces
 
 
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -100,6 +110,30 @@ def quality_rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return apply_quality_rules(docs, labels)
 
 
+def tokenizer_alignment(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How each document's tokens line up under the two tokenizers, with a digest of its groups."""
+    summary = align_tokens(read_table(spark, sf_dir, "documents"), *standard_encoders()).summary()
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return summary.withColumn("groups_sha256", digest).drop("groups")
+
+
+def benchmark_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    index = build_index(read_table(spark, sf_dir, "documents"))
+    return search(index, read_table(spark, sf_dir, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many of each document's words repeat an earlier document, and a digest of the others."""
+    cleaned = dedup_substrings(read_table(spark, sf_dir, "documents"))
+    digest = F.sha2(F.trim(single_spaced("text")), 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest)
+
+
+def _tokenizer_path(name: str, tokenizer_dir: str | None) -> str:
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+
+
 def _with_verdict(scores: DataFrame, lowest: float) -> DataFrame:
     predicted = (F.col("score") >= lowest).cast("int").alias("predicted")
     return scores.select("doc_id", is_held_out().alias("held_out"), "score", predicted)

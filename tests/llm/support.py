@@ -21,7 +21,8 @@ from tests.support import frame
 # Names that the operators use for columns of their own.
 CLASHING = (
     "key row hash kept score size target label component node lines removed words guess strength "
-    "n_words shard order quality toxic stratum ids first count a.b".split()
+    "n_words shard order quality toxic stratum ids first count a.b term query batch doc_no "
+    "fingerprint word offset anchor matches steps groups".split()
 )
 
 
@@ -75,5 +76,6 @@ def smallest_reachable(sets: Mapping, percent: int) -> dict:
 def as_defined(name: str, folder: Path) -> pa.Table:
     """The result of a query's SQL definition."""
     with duckdb.connect() as database:
-        database.read_parquet(str(folder / "documents.parquet")).create_view("documents")
+        for table in ("documents", "benchmark"):
+            database.read_parquet(str(folder / f"{table}.parquet")).create_view(table)
         return database.sql(definition(name)).to_arrow_table()

@@ -1,4 +1,4 @@
-"""The archive of single chats: its current versions, cleaning, search and sampling."""
+"""The archive of single chats: its current versions, cleaning, search, sampling and dumps."""
 
 from __future__ import annotations
 
@@ -16,8 +16,9 @@ from officepulse.functions.literals import constant
 from officepulse.operators.joins import lookup
 from officepulse.operators.ranking import last_per_key, preview, top_per_group
 from officepulse.operators.shaping import search
+from officepulse.sources.dumps import dump_rows
 from officepulse.sources.tables import Source, Tables, open_tables
-from officepulse.workspace import materialize, widened
+from officepulse.workspace import materialize, output_folder, widened
 
 ARCHIVE_TABLES = ("chat_records", "report_rules")
 
@@ -46,6 +47,18 @@ def chat_month() -> Column:
     return start_of("month", "start_utc").alias("month_start")
 
 
+def chat_archive_dump(
+    spark: SparkSession, source: Source, output: str | None = None, table: str = "chat_records"
+) -> DataFrame:
+    """Dump the archive to ``<output>/<table>`` as text, and return it as restored from the dump.
+
+    Transcripts keep their line breaks, and each list of answers is one cell of JSON, in which a
+    null list, an empty list, a null entry and an entry of nulls all stay different.
+    """
+    rows = widened(open_tables(spark, source)[table])
+    return dump_rows(rows, f"{output_folder(spark, output)}/{table}")
+
+
 def chat_answer_cleanup(spark: SparkSession, source: Source) -> DataFrame:
     """The eight standard answer fields of every archived row, cleaned by today's rules."""
     tables = open_tables(spark, source, *ARCHIVE_TABLES)

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import operator
-import re
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection
 from datetime import date, datetime, time
 from functools import reduce
 
@@ -19,39 +18,12 @@ SECONDS_PER_DAY = 86_400
 _MAX_RANGES = 12
 _A_SUNDAY = date(1970, 1, 4)
 
-# The ways in which exports usually write a time.
-EXPORT_TIME_LAYOUTS = ("yyyy-MM-dd HH:mm:ss", "MM/dd/yyyy HH:mm:ss")
-
-# The fields of a layout, and the digits that each stands for. Other characters mean themselves.
-_TIME_FIELDS = {"yyyy": r"(?!0000)\d{4}", **dict.fromkeys(["MM", "dd", "HH", "mm", "ss"], r"\d\d")}
-
 
 def instant(moment: datetime) -> Column:
     """A zone-less timestamp literal."""
     return F.lit(moment.isoformat(" ")).cast("timestamp_ntz")
 
 
-def parse_timestamp(text: Column, layouts: Sequence[str] = EXPORT_TIME_LAYOUTS) -> Column:
-    """Read a time by the first layout that it follows exactly and is possible in; otherwise null.
-
-    A layout has ``yyyy``, ``MM`` and ``dd``. Any of ``HH``, ``mm`` and ``ss`` that it lacks is 0.
-    """
-
-    def reading(layout: str) -> Column:
-        if not all(field in layout for field in ("yyyy", "MM", "dd")):
-            raise ValueError(f"the time layout {layout!r} lacks the year, month or day")
-        pattern = re.sub(
-            "|".join(_TIME_FIELDS),
-            lambda field: f"(?<{field[0]}>{_TIME_FIELDS[field[0]]})",
-            rf"\A{re.escape(layout)}\z",
-        )
-        parts = (f"${{{field}}}" if field in layout else "00" for field in _TIME_FIELDS)
-        standard = F.regexp_replace(text, pattern, "{}-{}-{} {}:{}:{}".format(*parts))
-        return F.when(text.rlike(pattern), standard).try_cast("timestamp_ntz")
-
-    return F.coalesce(*map(reading, layouts))
-
-
 def to_day(moment: Column | str) -> Column:
     """The date of a timestamp."""
     return (F.col(moment) if isinstance(moment, str) else moment).cast("date")

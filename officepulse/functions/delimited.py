@@ -21,6 +21,11 @@ def _patterns(separator: str) -> tuple[str, str]:
     return mark, rf'(?:"[^"]*")*+[^{mark}\n]*'
 
 
+def _record_pattern(separator: str) -> str:
+    mark, cell = _patterns(separator)
+    return rf"(?=[^\n]){cell}(?:{mark}{cell})*+"
+
+
 def with_line_feeds(text: Column) -> Column:
     """Text in which every line, even the last, ends in LF alone."""
     return F.replace(F.concat(text, F.lit("\n")), F.lit("\r\n"), F.lit("\n"))
@@ -39,8 +44,19 @@ def split_records(body: Column, separator: str) -> Column:
     A quote opens a stretch only at the start of a cell or right after another stretch, and only if
     a later quote closes it. Any other quote is text.
     """
-    mark, cell = _patterns(separator)
-    return F.regexp_extract_all(body, F.lit(rf"(?=[^\n]){cell}(?:{mark}{cell})*+"), 0)
+    return F.regexp_extract_all(body, F.lit(_record_pattern(separator)), 0)
+
+
+def count_lines(text: Column) -> Column:
+    """The number of line feeds in a text."""
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
+
+
+def lines_before(body: Column, separator: str, number: Column) -> Column:
+    """The lines, empty ones too, before the one of :func:`split_records` with this ``number``."""
+    with_line_ends = F.regexp_extract_all(body, F.lit(rf"{_record_pattern(separator)}\n*+"), 0)
+    from_there = F.filter(with_line_ends, lambda _, position: position >= number)
+    return count_lines(body) - count_lines(F.array_join(from_there, ""))
 
 
 def split_cells(record: Column, separator: str) -> Column:
@@ -66,6 +82,17 @@ def spellings(texts: Iterable[str]) -> list[str]:
     return [cell for text in texts for cell in (text, '"' + text.replace('"', '""') + '"')]
 
 
+def may_hold_cell(text: Column, cell: str) -> Column:
+    """A quick test that is true for every text in which ``cell`` is written, bare or quoted."""
+    return text.contains(cell.partition('"')[0])
+
+
+def holds_cell(record: Column, separator: str, cell: str) -> Column:
+    """Whether one of a record's cells is exactly ``cell``."""
+    is_whole = F.arrays_overlap(split_cells(record, separator), F.lit(spellings([cell])))
+    return may_hold_cell(record, cell) & is_whole
+
+
 def number_repeats(names: Column) -> Column:
     """Tell repeated header names apart: ``Q, Q, Q`` becomes ``Q, Q.1, Q.2``.
 

@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from officepulse.functions.answers import ANSWER_WIDTHS, cleaned_answers
-from officepulse.functions.dates import parse_timestamp
 from officepulse.functions.delimited import quoted, unquoted
 from officepulse.functions.literals import TEXTS, constant
 from officepulse.functions.statistics import total
+from officepulse.functions.time_layouts import parse_timestamp
 from officepulse.operators.shaping import blank_key, evaluated_once
 from officepulse.rules import ReportRules
 from officepulse.sources.records import TextFiles, cell_at, position_of, read_records
@@ -48,10 +48,18 @@ class ParsedExports:
         return cls.from_files(tables.drop_folder(EXPORT_FOLDER).read(), tables.rules)
 
     @classmethod
-    def from_files(cls, files: TextFiles, rules: ReportRules) -> ParsedExports:
-        """Parse and validate some files, each by its own header."""
-        records = read_records(files, ",", PREAMBLE_LINES, **_positions(rules))
-        return cls(_validated(_by_name(records, rules), rules), rules)
+    def from_files(
+        cls, files: TextFiles, rules: ReportRules, keep_written_times: bool = False
+    ) -> ParsedExports:
+        """Parse and validate some files, each by its own header.
+
+        Args:
+            keep_written_times: whether to keep the cells of the time columns, in ``written``.
+        """
+        skip_lines = PREAMBLE_LINES if rules.export_anchor is None else 0
+        records = read_records(files, ",", skip_lines, rules.export_anchor, **_positions(rules))
+        also = {"written": F.struct(*TIME_FAULTS)} if keep_written_times else {}
+        return cls(_validated(_by_name(records, rules), rules, **also), rules)
 
     @classmethod
     def from_quarantine(cls, quarantine: DataFrame, rules: ReportRules) -> ParsedExports:
@@ -158,7 +166,7 @@ def _by_name(records: DataFrame, rules: ReportRules) -> DataFrame:
     )
 
 
-def _validated(records: DataFrame, rules: ReportRules) -> DataFrame:
+def _validated(records: DataFrame, rules: ReportRules, **also: Column) -> DataFrame:
     """Read the times and name each row's first fault. Faulty rows keep their header and cells."""
 
     def fault(reason: str, bad_value: Column | None = None) -> Column:
@@ -173,6 +181,7 @@ def _validated(records: DataFrame, rules: ReportRules) -> DataFrame:
     kept = {
         "header": F.when((F.col("record_no") == 0) | F.isnotnull("fault"), F.col("header")),
         "cells": F.when(F.isnotnull("fault"), F.transform("cells", unquoted)),
+        **also,
     }
     place = ("file_path", "record_no", "fault.reason", "fault.bad_value")
     checked = records.withColumn("fault", first).withColumns({**times, **kept})

@@ -19,6 +19,7 @@ from officepulse.plans.exports.parsing import (
     date_coverage,
     mapped_questions,
 )
+from officepulse.sources.drop_folder import is_unfinished
 from officepulse.sources.outputs import deliver_table
 from officepulse.sources.tables import Source, open_tables
 from officepulse.workspace import materialize, output_folder
@@ -27,14 +28,16 @@ from officepulse.workspace import materialize, output_folder
 def export_file_audit(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Per export file, even an empty one: its records, their running total and the times covered.
 
-    Unfinished uploads are listed as ``skipped``. The audit replaces ``<output>/file_audit``.
+    It starts from the folder's listing, so no file can go unmentioned: an unfinished upload is
+    ``skipped``, and one that has gone since is ``missing``. It replaces ``<output>/file_audit``.
     """
     tables = open_tables(spark, source, *EXPORT_TABLES)
     folder = tables.drop_folder(EXPORT_FOLDER)
     opened = ParsedExports.from_files(folder.read(), tables.rules).files()
-    skipped = folder.skipped.select("file_path", F.lit("skipped").alias("status"))
+    unread = F.when(is_unfinished(F.col("stored_name")), "skipped").otherwise("missing")
+    listed = lookup(folder.entries, opened, "file_path", "left")
     counts = ["header_columns", "accepted", "quarantined"]
-    files = zero_fill(union_drifting(opened, skipped), counts)
+    files = zero_fill(listed, counts).withColumn("status", F.coalesce("status", unread))
     audit = with_running_total(files, ["file_path"], "accepted", "running_total").select(
         "file_path",
         "status",

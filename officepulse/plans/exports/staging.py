@@ -28,6 +28,15 @@ STANDING_LAYOUTS = {
 }
 
 
+def deliver_sheets(sheets: DataFrame, layout: Layout, folder: str) -> DataFrame:
+    """Deliver the records of stored sheets as one table, aligned by name, and return them."""
+    headers = sheets.select(F.posexplode("header").alias("position", "name"))
+    names = headers.groupBy("name").agg(F.min("position").alias("first")).orderBy("first", "name")
+    records = sheets.where(F.col("record_no") > 0).select("file_path", "record_no", "cells")
+    deliver_wide(records, names, folder, layout.typed)
+    return records
+
+
 def stage(files: DropFolder, layout: Layout, null_tokens: Sequence[str], output: str) -> DataFrame:
     """Deliver a folder's files as the table ``<output>/<folder>``, and return its filled cells.
 
@@ -35,10 +44,7 @@ def stage(files: DropFolder, layout: Layout, null_tokens: Sequence[str], output:
     file or record is rejected.
     """
     sheets = materialize(read_sheets(files.read(), layout, null_tokens))
-    headers = sheets.select(F.posexplode("header").alias("position", "name"))
-    names = headers.groupBy("name").agg(F.min("position").alias("first")).orderBy("first", "name")
-    records = sheets.where(F.col("record_no") > 0).drop("header")
-    deliver_wide(records, names, f"{output}/{files.name}", layout.typed)
+    records = deliver_sheets(sheets, layout, f"{output}/{files.prefix}")
     integers = [name for name, kind in layout.types.items() if kind == "bigint"]
     number = F.when(is_one_of(F.col("column_name"), integers), parse_integer(F.col("text_value")))
     cells = F.inline("cells").alias("column_name", "text_value")
@@ -68,14 +74,17 @@ def stage_folder(
     header: bool = True,
     names: str = "",
     types: str = "",
+    anchor: str = "",
 ) -> DataFrame:
     """Stage any one folder of delimited files as the table ``<output>/<folder>``.
 
     ``names`` lists the columns by position, as in ``office,size``. ``types`` gives those that are
-    not text, as in ``size:bigint,opened:date``.
+    not text, as in ``size:bigint,opened:date``. With an ``anchor``, each file's header is its first
+    record that has this name, so the length of the preamble need not be known.
     """
     tables = open_tables(spark, source, *EXPORT_TABLES)
     typed = dict(entry.rsplit(":", 1) for entry in types.split(",") if entry)
-    layout = Layout(separator, skip_lines, header, names.split(",") if names else (), typed)
+    listed = names.split(",") if names else ()
+    layout = Layout(separator, skip_lines, header, listed, typed, anchor or None)
     files = tables.drop_folder(folder)
     return stage(files, layout, tables.rules.null_tokens, output_folder(spark, output))

@@ -6,13 +6,17 @@ from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from officepulse.functions.dates import EXPORT_TIME_LAYOUTS
+from officepulse.functions.time_layouts import EXPORT_TIME_LAYOUTS
 
 # Rules become literals in query plans, so a table with more rows than this setting is refused.
 MAX_RULES_SETTING, DEFAULT_MAX_RULES = "spark.officepulse.maxRules", "10000"
 
+# The ways of matching the case system's texts. Loose matching ignores case and trailing spaces.
+COLLATIONS = {"exact": None, "loose": "UTF8_LCASE_RTRIM"}
+
 
 @dataclass(frozen=True)
 class Conventions:
@@ -22,11 +26,26 @@ class Conventions:
         email_list_title: the title of the task lists that hold emails.
         placeholder_code: the code that the case system gives to a location without one.
         default_group: the group of an office with neither history nor an override.
+        matching: how a task's status and a list's title are matched, one of :data:`COLLATIONS`.
     """
 
     email_list_title: str = "National - Email task list"
     placeholder_code: str = "0"
     default_group: str = "Unassigned"
+    matching: str = "exact"
+
+    def __post_init__(self) -> None:
+        if self.matching not in COLLATIONS:
+            raise ValueError(f"matching is {' or '.join(COLLATIONS)}, not {self.matching!r}")
+
+    def for_matching(self, column: str) -> Column:
+        """A status or title in its collation. Only an exact match can be left to the scan."""
+        collation = COLLATIONS[self.matching]
+        return F.collate(column, collation) if collation else F.col(column)
+
+    def is_email_list(self) -> Column:
+        """Whether a task list's ``title`` says that it holds emails."""
+        return self.for_matching("title") == self.email_list_title
 
 
 @dataclass(frozen=True)
@@ -41,6 +60,8 @@ class ReportRules:
         null_tokens: cell texts that mean "missing" in files and survey answers.
         answer_fields: a survey question and the cleaned field it feeds, in merging order.
         time_layouts: the ways in which export files may write a time, in the order they are tried.
+        export_anchor: if given, an export's header is its first record that has this cell, and need
+            not stand behind the usual number of lines.
     """
 
     phone_aliases: Mapping[str, str | None] = field(default_factory=dict)
@@ -50,6 +71,7 @@ class ReportRules:
     null_tokens: tuple[str, ...] = ()
     answer_fields: Mapping[str, str | None] = field(default_factory=dict)
     time_layouts: tuple[str, ...] = EXPORT_TIME_LAYOUTS
+    export_anchor: str | None = None
 
     @classmethod
     def from_table(cls, report_rules: DataFrame) -> ReportRules:
@@ -69,6 +91,7 @@ class ReportRules:
             null_tokens=tuple(kinds["null_token"]),
             answer_fields=kinds["answer"],
             time_layouts=tuple(kinds["time_layout"]) or EXPORT_TIME_LAYOUTS,
+            export_anchor=next(iter(kinds["export_anchor"]), None),
         )
 
     def questions_for(self, answer_field: str) -> list[str]:

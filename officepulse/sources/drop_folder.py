@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
@@ -15,9 +14,10 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from officepulse.operators.joins import lookup
+from officepulse.sources.byte_ranges import RANGE_BYTES, LargeFiles
 from officepulse.sources.records import TextFiles
 from officepulse.sources.schemas import NUMBER, TEXT, TIME, columns
-from officepulse.sources.storage import StoragePath, escape_pattern
+from officepulse.sources.storage import StoragePath, arrow_location, escape_pattern, path_depth
 from officepulse.workspace import listing_in_few_tasks, materialize_measured, scratch_folder
 
 LISTING = columns(file_path=TEXT, stored_name=TEXT, size=NUMBER, modified_at=TIME)
@@ -31,7 +31,7 @@ _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, c
 _NO_PARTITIONS = {"recursiveFileLookup": True}
 
 # The names that tools give to an upload until it is complete.
-_UNFINISHED = r"\A[_.]|\._COPYING_\z"
+_UNFINISHED = r"(\A|/)[_.]|\._COPYING_\z"
 
 # An encoded name longer than this is stored as a digest, behind a mark that encoding never leaves.
 _MAX_STORED_NAME = 200
@@ -43,95 +43,105 @@ def directly_in(file_path: Column, folder: str) -> Column:
     return file_path.rlike(rf"\A\Q{folder}\E/[^/]*\z")
 
 
+def is_unfinished(stored_name: Column) -> Column:
+    """Whether a file counts as an upload in progress, as one does whose name starts with ``_``."""
+    return stored_name.rlike(_UNFINISHED)
+
+
 @dataclass(frozen=True)
 class DropFolder:
-    """The files directly in one folder, whatever their extension.
+    """The files of one folder, whatever their names and sizes.
 
     Attributes:
-        name: the folder's own name, with which every ``file_path`` starts.
+        prefix: what every ``file_path`` starts with, such as ``exports/``.
         location: where the folder is stored.
         entries: one row per file: ``file_path``, ``stored_name``, ``size`` and ``modified_at``.
         largest: the size of the largest file.
+        with_subfolders: whether the files of its subfolders belong to it too.
         encoded_names: whether stored names are percent-encoded.
-        digest_names: whether any stored name is a digest, which only the listing can resolve.
+        digest_names: whether any stored name has a digest, which only the listing can resolve.
         whole_file_bytes: the size above which a file is read by several tasks instead of one.
+        range_bytes: how much of such a file a task holds at a time.
     """
 
-    name: str
+    prefix: str
     location: str
     entries: DataFrame
     largest: int
+    with_subfolders: bool = False
     encoded_names: bool = False
     digest_names: bool = False
     whole_file_bytes: int = 32 * 2**20
+    range_bytes: int = RANGE_BYTES
 
     @classmethod
-    def open(cls, spark: SparkSession, root: str, name: str) -> DropFolder:
-        """An existing folder."""
-        folder = StoragePath(spark.sparkContext, root) / name
-        files = folder.files(spark).select(F.concat(F.lit(f"{name}/"), "name"), "*")
+    def open(
+        cls, spark: SparkSession, root: str, name: str = "", with_subfolders: bool = False
+    ) -> DropFolder:
+        """An existing folder of ``root``, or without a name ``root`` itself."""
+        folder, prefix = StoragePath(spark.sparkContext, root) / name, name and f"{name}/"
+        files = folder.files(spark, with_subfolders).select(F.concat(F.lit(prefix), "name"), "*")
         entries, seen = materialize_measured(files.toDF(*LISTING.names), largest=F.max("size"))
-        return cls(name, str(folder), entries, seen["largest"] or 0)
+        return cls(prefix, str(folder), entries, seen["largest"] or 0, with_subfolders)
 
     @classmethod
-    def unpack(cls, landing_files: DataFrame, name: str) -> DropFolder:
-        """Lay out one folder of a table of files in shared scratch space, from the executors."""
-        folder = f"{scratch_folder(landing_files.sparkSession, 'landing')}/{name}"
-        files = landing_files.where(F.col("file_path").startswith(f"{name}/"))
-        written = files.mapInArrow(_file_writer(folder), LISTING)
+    def unpack(
+        cls, landing_files: DataFrame, name: str = "", with_subfolders: bool = False
+    ) -> DropFolder:
+        """Lay out a table of files, or one folder of it, in shared scratch space."""
+        folder, prefix = scratch_folder(landing_files.sparkSession, "landing"), name and f"{name}/"
+        files = landing_files.where(F.col("file_path").startswith(prefix))
+        written = files.mapInArrow(_file_writer(folder, prefix), LISTING)
         entries, seen = materialize_measured(
-            written.where(directly_in(F.col("file_path"), name)),
+            written if with_subfolders else written.where(~F.col("stored_name").contains("/")),
             largest=F.max("size"),
-            digests=F.count_if(F.col("stored_name").startswith(_DIGEST_MARK)),
+            digests=F.count_if(F.col("stored_name").contains(_DIGEST_MARK)),
         )
         naming = {"encoded_names": True, "digest_names": bool(seen["digests"])}
-        return cls(name, folder, entries, seen["largest"] or 0, **naming)
+        return cls(prefix, folder, entries, seen["largest"] or 0, with_subfolders, **naming)
 
     @property
     def listing(self) -> DataFrame:
         """The entries that are read."""
-        return self.entries.where(~F.col("stored_name").rlike(_UNFINISHED))
-
-    @property
-    def skipped(self) -> DataFrame:
-        """The entries that count as unfinished uploads, such as names starting with ``_``."""
-        return self.entries.where(F.col("stored_name").rlike(_UNFINISHED))
+        return self.entries.where(~is_unfinished(F.col("stored_name")))
 
     def read(self) -> TextFiles:
         """The contents of every file of the listing."""
-        return self._read([self.location] if self.largest else [], F.col("size") == 0)
+        return self._read([self.location] if self.largest else [])
 
     def read_only(self, files: Sequence[Row]) -> TextFiles:
         """The contents of some files of the listing, without opening any other."""
-        paths = [f"{self.location}/{file.stored_name}" for file in files]
-        empty = F.col("file_path").isin([file.file_path for file in files if file.size == 0])
-        chosen = replace(self, largest=max((file.size for file in files), default=0))
+        ordinary = {file for file in files if 0 < file.size <= self.whole_file_bytes}
+        others = F.col("file_path").isin([file.file_path for file in files if file not in ordinary])
+        largest = max((file.size for file in files), default=0)
+        chosen = replace(self, entries=self.entries.where(others), largest=largest)
         with listing_in_few_tasks(self.entries.sparkSession):
-            return chosen._read(paths, empty)
+            return chosen._read(sorted(f"{self.location}/{file.stored_name}" for file in ordinary))
 
-    def _read(self, paths: Sequence[str], is_empty: Column) -> TextFiles:
+    def _read(self, paths: Sequence[str]) -> TextFiles:
+        """The ordinary files at ``paths``, and the empty and the large ones of the listing."""
         spark, patterns = self.entries.sparkSession, [escape_pattern(path) for path in paths]
-        is_own = _is_listed(self.location)
-        is_large = F.col("_metadata.file_size") > self.whole_file_bytes
+        is_own = _is_listed(self.location, self.with_subfolders)
+        is_small = F.col("_metadata.file_size") <= self.whole_file_bytes
         binary = spark.read.load(patterns, "binaryFile", _BINARY_FILE_SCHEMA, **_NO_PARTITIONS)
-        text = F.col("content").cast("string").alias("file_text")
         # Spark's file sources pass over empty files, but an audit has to show them.
-        empty = self.listing.where(is_empty).select("file_path", F.lit(""))
-        whole = self._by_path(binary.where(is_own & ~is_large), text).union(empty)
+        empty = self.listing.where(F.col("size") == 0).select("file_path", F.lit(""))
+        whole = self._by_path(binary.where(is_own & is_small)).union(empty)
         if self.largest <= self.whole_file_bytes:
             return TextFiles(whole)
-        large = spark.read.text(patterns, lineSep="\n", **_NO_PARTITIONS).where(is_own & is_large)
-        line, block = F.col("value").alias("line"), F.col("_metadata.file_block_start")
-        return TextFiles(whole, self._by_path(large, line, block.alias("block")))
-
-    def _by_path(self, scan: DataFrame, *contents: Column) -> DataFrame:
-        """The ``file_path`` and the ``contents`` of the rows of a scan."""
-        file_name = F.url_decode(_stored_name()) if self.encoded_names else _stored_name()
-        file_path = F.concat(F.lit(f"{self.name}/"), file_name).alias("file_path")
+        large = self.listing.where(F.col("size") > self.whole_file_bytes)
+        return TextFiles(whole, LargeFiles(large, self.location, self.range_bytes))
+
+    def _by_path(self, scan: DataFrame) -> DataFrame:
+        """The ``file_path`` and ``file_text`` of the rows of a scan."""
+        stored_name = _stored_name(self.location)
+        name = F.url_decode(stored_name) if self.encoded_names else stored_name
+        file_path = F.concat(F.lit(self.prefix), name).alias("file_path")
+        text = F.col("content").cast("string").alias("file_text")
         if not self.digest_names:
-            return scan.select(file_path, *contents)
-        rows = scan.select(file_path, *contents, _stored_name().alias("stored_name"))
-        digests = self.entries.where(F.col("stored_name").startswith(_DIGEST_MARK))
+            return scan.select(file_path, text)
+        rows = scan.select(file_path, text, stored_name.alias("stored_name"))
+        digests = self.entries.where(F.col("stored_name").contains(_DIGEST_MARK))
         paths = digests.select("stored_name", F.col("file_path").alias("long_path"))
         return (
             lookup(rows, paths, "stored_name", "left")
@@ -148,31 +158,37 @@ def watch_folder(spark: SparkSession, root: str, name: str, files_per_batch: int
     location = str(StoragePath(spark.sparkContext, root) / name)
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
     binary = reader.load(location, "binaryFile", _BINARY_FILE_SCHEMA, **_NO_PARTITIONS)
-    file_path = F.concat(F.lit(f"{name}/"), _stored_name()).alias("file_path")
+    file_path = F.concat(F.lit(f"{name}/"), _stored_name(location)).alias("file_path")
     return binary.where(_is_listed(location)).select(file_path)
 
 
-def _is_listed(location: str) -> Column:
-    """Whether a finished file is in a folder itself. Spark applies this before any read."""
-    depth = F.size(F.split("_metadata.file_path", "/+"))
-    is_finished = ~F.col("_metadata.file_name").rlike(_UNFINISHED)
-    return (depth == len(re.split("/+", location)) + 1) & is_finished
+def _is_listed(location: str, with_subfolders: bool = False) -> Column:
+    """Whether a file of a scan is a finished one of the folder. This is applied before any read."""
+    is_finished = ~is_unfinished(_url_below(location))
+    return is_finished if with_subfolders else is_finished & ~_url_below(location).contains("/")
+
+
+def _url_below(location: str) -> Column:
+    depth = path_depth(location)
+    return F.get(F.split("_metadata.file_path", "/+", depth + 1), depth)
 
 
-def _stored_name() -> Column:
-    """Spark gives a file's name as part of a URL, in which a plus sign stands for itself."""
-    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+def _stored_name(location: str) -> Column:
+    """Spark gives a file's path as a URL, in which a plus sign stands for itself."""
+    return F.url_decode(F.replace(_url_below(location), F.lit("+"), F.lit("%2B")))
 
 
-def _file_writer(folder: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _file_writer(
+    folder: str, prefix: str
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The task that writes and lists files. Each appears whole, so the task can safely rerun."""
-    target = folder.removeprefix("file:").replace("s3a://", "s3://", 1)
+    target = arrow_location(folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def encode(part: str) -> str:
-            # No name may hide from Spark's readers, climb out of the folder or be too long.
+            # No name may hide from Spark's readers, climb out of the folder, be empty or too long.
             safe = quote(part, safe=" ()").replace("_", "%5F")
-            if len(safe) > _MAX_STORED_NAME:
+            if not 0 < len(safe) <= _MAX_STORED_NAME:
                 return _DIGEST_MARK + sha256(part.encode()).hexdigest()
             return "%2E" + safe[1:] if safe.startswith(".") else safe
 
@@ -180,7 +196,7 @@ def _file_writer(folder: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
         for batch in batches:
             names, sizes = [], []
             for path, text in zip(batch["file_path"], batch["file_text"]):
-                names.append("/".join(encode(part) for part in path.as_py().split("/")[1:]))
+                names.append("/".join(map(encode, path.as_py().removeprefix(prefix).split("/"))))
                 location = f"{root}/{names[-1]}"
                 draft = f"{root}/_{uuid.uuid4().hex}"
                 system.create_dir(location.rpartition("/")[0])

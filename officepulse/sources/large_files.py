@@ -1,91 +1,106 @@
 """The records of files that are too large for one task, by the same grammar as any other file's.
 
-Many tasks read a file and each packs its lines into chunks. A chunk cannot tell whether it begins
-inside quotes, nor whether a quote that it leaves open is ever closed, so it counts its records for
-all four cases. One summary row per chunk then settles which case holds. Records are cut out where
-their chunk lies, and only the first and last of each chunk are shuffled to be glued together.
+Many tasks each read a chunk of a file's lines. A chunk cannot tell whether it begins inside quotes,
+nor whether a quote that it leaves open is ever closed, so it counts its records for all four cases.
+One summary row per chunk then settles which case holds. Records are cut out where their chunk lies,
+and only the first and last of each chunk are shuffled to be glued together.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from itertools import pairwise
-from typing import NamedTuple
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from officepulse.functions.delimited import split_records, with_line_feeds
+from officepulse.functions.delimited import (
+    count_lines,
+    holds_cell,
+    lines_before,
+    may_hold_cell,
+    split_records,
+    with_line_feeds,
+)
 from officepulse.operators.joins import lookup
 from officepulse.operators.shaping import evaluated_once
+from officepulse.sources.byte_ranges import LargeFiles
 from officepulse.workspace import materialize
 
-CHUNK_BYTES = 4 * 2**20
-
-_CHUNK = ["file_path", "block", "order"]
+_CHUNK = ["file_path", "offset"]
+
+
+class LargeFileRecords:
+    """The records of some large files, each with its ``file_path`` and its ``position`` from 0."""
+
+    def __init__(self, files: LargeFiles, separator: str, skip_lines: int):
+        chunks = materialize(_counted(files.chunks(skip_lines), separator))
+        framed = _framed(F.col("begins_quoted"), F.col("ends_quoted"))
+        self._separator = separator
+        self._states = materialize(_states(chunks.drop("text")))
+        self._chunks = lookup(chunks, self._states, _CHUNK).withColumn("text", framed)
+        self._at_borders = materialize(_glued_at_borders(self._split(self._chunks)))
+
+    def all(self) -> DataFrame:
+        """Every ``record``."""
+        return self._at_borders.unionByName(_inner(self._split(self._chunks)))
+
+    def firsts(self) -> DataFrame:
+        """The first ``record`` of each file that has any."""
+        return self._at_borders.where(F.col("position") == 0)
+
+    def firsts_holding(self, anchor: str) -> DataFrame:
+        """Each file's first ``record`` that has the cell ``anchor``, and the ``lines_before`` it.
+
+        Only chunks that mention the anchor are searched, and lines are counted in one per file.
+        """
+        mentioning = self._chunks.where(may_hold_cell(F.col("text"), anchor))
+        found = (
+            self._at_borders.unionByName(_inner(self._split(mentioning)))
+            .where(holds_cell(F.col("record"), self._separator, anchor))
+            .groupBy("file_path")
+            .agg(F.min(F.struct("position", "record")).alias("found"))
+            .select("file_path", "found.*")
+        )
+        starts_here = "position >= first + int(begins_quoted) AND position < records_so_far"
+        placed = materialize(lookup(self._states, found, "file_path").where(starts_here))
+        with_text = lookup(self._chunks.select(*_CHUNK, "text"), placed, _CHUNK)
+        in_chunk = lines_before(F.col("text"), self._separator, F.expr("int(position - first)"))
+        lines = (F.col("earlier_lines") + in_chunk).alias("lines_before")
+        return materialize(with_text.select("file_path", "position", "record", lines))
+
+    def _split(self, chunks: DataFrame) -> DataFrame:
+        records = split_records(F.col("text"), self._separator)
+        return chunks.withColumn("records", evaluated_once(records))
 
 
-class LargeFileRecords(NamedTuple):
-    """Each ``record`` with its ``file_path`` and ``position``, in one of two tables.
-
-    Attributes:
-        at_borders: the few records that begin or end a chunk, among them each file's first. A file
-            without any record has one row of nulls.
-        inner: all others.
-    """
-
-    at_borders: DataFrame
-    inner: DataFrame
+def _framed(begins_quoted: Column, closes_later: Column) -> Column:
+    """A chunk's text between stand-ins for the quotes that lie in the chunks around it."""
+    return F.concat_ws("", F.when(begins_quoted, '"'), "text", F.when(closes_later, '"'))
 
 
-def records_of_lines(lines: DataFrame, separator: str, skip_lines: int) -> LargeFileRecords:
-    """Put records together from a scan of each ``line`` of each ``block`` of each ``file_path``."""
+def _counted(chunks: DataFrame, separator: str) -> DataFrame:
+    """Add each chunk's ``lines``, whether it ``has_quote``, and its four ``counts``."""
 
     def count_if(begins_quoted: bool, closes_later: bool) -> Column:
         return F.size(split_records(_framed(F.lit(begins_quoted), F.lit(closes_later)), separator))
 
+    text = F.col("text")
     counts = (
         F.struct(count_if(begins, False).alias("unclosed"), count_if(begins, True).alias("closed"))
         for begins in (False, True)
     )
-    packed = lines.select("file_path", "block", F.col("line").cast("binary")).mapInArrow(
-        _chunker(skip_lines), "file_path string, block long, skipped long, text binary"
-    )
-    chunks = materialize(
-        packed.withColumn("order", F.monotonically_increasing_id())
-        .withColumn("text", with_line_feeds(F.col("text").cast("string")))
-        .withColumns({"has_quote": F.col("text").contains('"'), "counts": F.array(*counts)})
-    )
-    states = materialize(_states(chunks.drop("text"), skip_lines))
-    framed = _framed(F.col("begins_quoted"), F.col("ends_quoted"))
-    split = lookup(chunks, states, _CHUNK).withColumn(
-        "records", evaluated_once(split_records(framed, separator))
-    )
-    between = F.slice("records", 2, F.greatest(F.size("records") - 2, F.lit(0)))
-    inner = split.select("file_path", "first", F.posexplode(between).alias("number", "record"))
-    return LargeFileRecords(
-        materialize(_glued_at_borders(split)),
-        inner.selectExpr("file_path", "first + number + 1 AS position", "record"),
+    return chunks.withColumn("text", with_line_feeds(text.cast("string"))).withColumns(
+        {"lines": count_lines(text), "has_quote": text.contains('"'), "counts": F.array(*counts)}
     )
 
 
-def _framed(begins_quoted: Column, closes_later: Column) -> Column:
-    """A chunk's text between stand-ins for the quotes that lie in the chunks around it."""
-    return F.concat_ws("", F.when(begins_quoted, '"'), "text", F.when(closes_later, '"'))
-
-
-def _states(chunks: DataFrame, skip_lines: int) -> DataFrame:
+def _states(chunks: DataFrame) -> DataFrame:
     """Whether each chunk begins and ends inside quotes, and the position of its ``first`` record.
 
     A chunk either keeps or flips the state that it begins in, or ends in the same state whatever it
     begins in. So the state is that of the last such chunk, flipped by those that came after.
     """
-    in_file = Window.partitionBy("file_path").orderBy("block", "order")
+    in_file = Window.partitionBy("file_path").orderBy("offset")
     so_far = in_file.rowsBetween(Window.unboundedPreceding, 0)
-    from_end = Window.partitionBy("file_path").orderBy(F.desc("block"), F.desc("order"))
+    from_end = Window.partitionBy("file_path").orderBy(F.desc("offset"))
 
     def leaves_open(counts: Column) -> Column:
         # A final quote that closes nothing is one record more.
@@ -98,19 +113,24 @@ def _states(chunks: DataFrame, skip_lines: int) -> DataFrame:
     continued = F.col("begins_quoted").cast("int")
     own = F.get("counts", continued)
     started = F.when(F.col("ends_quoted"), own["closed"]).otherwise(own["unclosed"]) - continued
-    past_preamble = (F.col("block") == 0) | (F.sum("skipped").over(so_far) == skip_lines)
-    first = F.when(past_preamble, F.sum(started).over(so_far) - started - continued).otherwise(
-        F.raise_error("a preamble is longer than spark.sql.files.maxPartitionBytes")
-    )
     return (
         chunks.withColumn("closable", quotes_later)
         .withColumn("flipped", F.count_if(if_outside & ~if_inside).over(so_far) % 2 == 1)
         .withColumn("ends_quoted", F.coalesce(last_fixed, F.lit(False)) != flipped)
         .withColumn("begins_quoted", F.lag("ends_quoted", default=False).over(in_file))
-        .select(*_CHUNK, "begins_quoted", "ends_quoted", first.alias("first"))
+        .withColumn("records_so_far", F.sum(started).over(so_far))
+        .withColumn("earlier_lines", F.sum("lines").over(so_far) - F.col("lines"))
+        .withColumn("first", F.col("records_so_far") - started - continued)
+        .select(*_CHUNK, "begins_quoted", "ends_quoted", "first", "records_so_far", "earlier_lines")
     )
 
 
+def _inner(split: DataFrame) -> DataFrame:
+    between = F.slice("records", 2, F.greatest(F.size("records") - 2, F.lit(0)))
+    inner = split.select("file_path", "first", F.posexplode(between).alias("number", "record"))
+    return inner.selectExpr("file_path", "first + number + 1 AS position", "record")
+
+
 def _glued_at_borders(split: DataFrame) -> DataFrame:
     number, last = F.col("number"), F.size("records") - 1
     ends = F.when(last >= 0, F.array_distinct(F.array(F.lit(0), last)))
@@ -118,31 +138,9 @@ def _glued_at_borders(split: DataFrame) -> DataFrame:
     lead = (F.col("begins_quoted") & (number == 0)).cast("int")
     trail = (F.col("ends_quoted") & (number == last)).cast("int")
     unframed = F.substr(piece, 1 + lead, F.length(piece) - lead - trail).alias("piece")
-    in_order = F.sort_array(F.collect_list(F.struct("block", "order", unframed)))
+    in_order = F.sort_array(F.collect_list(F.struct("offset", unframed)))
     return (
-        split.withColumn("number", F.explode_outer(ends))
+        split.withColumn("number", F.explode(ends))
         .groupBy("file_path", (F.col("first") + number).alias("position"))
-        .agg(F.nullif(F.concat_ws("", in_order["piece"]), F.lit("")).alias("record"))
+        .agg(F.concat_ws("", in_order["piece"]).alias("record"))
     )
-
-
-def _chunker(skip_lines: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The task that joins consecutive lines of a block, leaving out the file's preamble."""
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, to_skip = None, 0
-        for batch in batches:
-            filled = np.cumsum(pc.binary_length(batch["line"])) // CHUNK_BYTES
-            files = batch["file_path"].dictionary_encode().indices
-            keys = np.stack([files, batch["block"], filled])
-            starts = np.flatnonzero(np.diff(keys, prepend=-1).any(axis=0))
-            for start, end in pairwise([*starts, len(batch)]):
-                place = {name: batch[name][start].as_py() for name in ("file_path", "block")}
-                if place != current:
-                    current, to_skip = place, 0 if place["block"] else skip_lines
-                skipped = min(to_skip, end - start)
-                to_skip -= skipped
-                text = b"\n".join(batch["line"][start + skipped : end].to_pylist())
-                yield pa.RecordBatch.from_pylist([{**place, "skipped": skipped, "text": text}])
-
-    return pack

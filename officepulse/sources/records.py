@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from officepulse.functions.delimited import (
     file_body,
+    holds_cell,
+    lines_before,
+    may_hold_cell,
     number_repeats,
     spellings,
     split_cells,
@@ -25,7 +28,8 @@ from officepulse.functions.literals import TEXTS, constant
 from officepulse.functions.text import parse_integer
 from officepulse.operators.joins import lookup
 from officepulse.operators.shaping import evaluated_once
-from officepulse.sources.large_files import records_of_lines
+from officepulse.sources.byte_ranges import LargeFiles
+from officepulse.sources.large_files import LargeFileRecords
 
 
 class TextFiles(NamedTuple):
@@ -33,45 +37,56 @@ class TextFiles(NamedTuple):
 
     Attributes:
         whole: ``file_path`` and ``file_text`` of the ordinary files.
-        lines: if there are large files, a scan of their ``file_path``, each ``line``, and the byte
-            offset of the ``block`` that it is read in.
+        large: the files that are too large for one task, if there are any.
     """
 
     whole: DataFrame
-    lines: DataFrame | None = None
+    large: LargeFiles | None = None
 
 
 def read_records(
-    files: TextFiles, separator: str, skip_lines: int = 0, **per_file: Column
+    files: TextFiles,
+    separator: str,
+    skip_lines: int = 0,
+    anchor: str | None = None,
+    **per_file: Column,
 ) -> DataFrame:
     """Split files into records, each beside the header of its own file.
 
-    The result has ``file_path``, ``header`` (repeated names numbered), ``record_no`` and the
-    ``cells`` that :func:`cell_at` reads. Record 0 is the header itself; a file without any record
-    still has that row, with null header and cells.
+    The result has ``file_path``, ``header`` (repeated names numbered), ``preamble_lines``,
+    ``record_no`` and the ``cells`` that :func:`cell_at` reads. Record 0 is the header itself; a
+    file without a header still has that row, with nulls.
 
     Args:
+        skip_lines: the lines that are dropped unread, so that their quotes do not count.
+        anchor: if given, the header is not the first record, but the first that has this cell.
         per_file: further columns to work out from ``header``, once for all records of a file.
     """
-    of_file = ["file_path", "header", *per_file]
+    of_file = ["file_path", "header", "preamble_lines", *per_file]
 
     def with_header(one_per_file: DataFrame, first_record: Column) -> DataFrame:
         names = evaluated_once(F.transform(split_cells(first_record, separator), unquoted))
-        named = one_per_file.withColumn("header", names)
-        return named.withColumn("header", number_repeats(F.col("header"))).withColumns(per_file)
-
-    split = evaluated_once(split_records(file_body(F.col("file_text"), skip_lines), separator))
-    texts = files.whole.select("file_path", split.alias("records"))
+        lines = F.lit(skip_lines) if anchor is None else F.col("lines_before") + skip_lines
+        found = {
+            "header": number_repeats(F.col("header")),
+            "preamble_lines": F.when(F.isnotnull("header"), lines.cast("bigint")),
+        }
+        return one_per_file.withColumn("header", names).withColumns(found).withColumns(per_file)
+
+    texts = _from_header_on(files.whole, separator, skip_lines, anchor)
     records = with_header(texts, F.get("records", 0)).select(
         *of_file, F.posexplode_outer("records").alias("position", "record")
     )
-    if files.lines is not None:
-        at_borders, inner = records_of_lines(files.lines, separator, skip_lines)
-        first = F.max(F.when(F.col("position") == 0, F.col("record"))).alias("first")
-        headers = with_header(at_borders.groupBy("file_path").agg(first), F.col("first"))
-        headed = lookup(at_borders.unionByName(inner), headers.select(*of_file), "file_path")
-        # The row of nulls is kept only to stand for a file without records.
-        records = records.unionByName(headed.where(F.isnotnull("record") | F.isnull("header")))
+    if files.large is not None:
+        large = LargeFileRecords(files.large, separator, skip_lines)
+        firsts = large.firsts() if anchor is None else large.firsts_holding(anchor)
+        listed = lookup(files.large.listing.select("file_path"), firsts, "file_path", "left")
+        headers = with_header(listed, F.col("record")).withColumnRenamed("position", "header_at")
+        headed = lookup(large.all(), headers.drop("record"), "file_path")
+        later = headed.where(F.col("position") > F.col("header_at"))
+        records = records.union(headers.select(*of_file, F.lit(0), "record")).union(
+            later.select(*of_file, F.col("position") - F.col("header_at"), "record")
+        )
     return records.select(
         *of_file,
         F.coalesce("position", F.lit(0)).cast("bigint").alias("record_no"),
@@ -79,6 +94,24 @@ def read_records(
     )
 
 
+def _from_header_on(
+    whole: DataFrame, separator: str, skip_lines: int, anchor: str | None
+) -> DataFrame:
+    """Each file's ``records`` from its header on, and with an anchor the ``lines_before`` them."""
+    body = file_body(F.col("file_text"), skip_lines)
+    if anchor is None:
+        return whole.withColumn("records", evaluated_once(split_records(body, separator)))
+    holding = F.transform("records", lambda record: holds_cell(record, separator, anchor))
+    first = F.nullif(F.array_position(holding, True), F.lit(0)).cast("int")
+    split = split_records(F.when(may_hold_cell(F.col("file_text"), anchor), body), separator)
+    return (
+        whole.withColumn("records", evaluated_once(split))
+        .withColumn("first", evaluated_once(first))
+        .withColumn("records", F.slice("records", F.col("first"), F.array_size("records")))
+        .withColumn("lines_before", lines_before(body, separator, F.col("first") - 1))
+    )
+
+
 def position_of(header_name: Column | str) -> Column:
     """Where a name stands in ``header``, counting from 0; -1 if it is not there."""
     return (F.array_position("header", header_name) - 1).cast("int")
@@ -99,6 +132,7 @@ class Layout:
         header: whether the first record names the columns of its file.
         names: the columns by position. They are needed without a header, and else replace it.
         types: the SQL type of each column that is not text.
+        anchor: a column's name by which the header is found, behind a preamble of any length.
     """
 
     separator: str = ","
@@ -106,10 +140,13 @@ class Layout:
     header: bool = True
     names: Sequence[str] = ()
     types: Mapping[str, str] = field(default_factory=dict)
+    anchor: str | None = None
 
     def __post_init__(self) -> None:
         if not (self.header or self.names):
             raise ValueError("files without a header need column names")
+        if self.anchor is not None and (not self.header or "\n" in self.anchor):
+            raise ValueError("an anchor is the name of a column in a header, on one line")
 
     def typed(self, name: str, text: Column) -> Column:
         """A cell of the column ``name`` as its type; null if it is no such value."""
@@ -123,11 +160,11 @@ def read_sheets(files: TextFiles, layout: Layout, null_tokens: Sequence[str] = (
     """Each ``file_path`` and ``record_no`` from 1, with the ``name`` and ``text`` of its ``cells``.
 
     Cells that are empty, spell "missing" or lie beyond the last column are left out. Every file
-    also has a record 0, which has no cells but the ``header``.
+    also has a record 0, which has no cells but the ``header``, and its ``preamble_lines``.
     """
     given = number_repeats(constant(list(layout.names), TEXTS))
     named = given if layout.names else F.col("header")
-    records = read_records(files, layout.separator, layout.skip_lines, names=named)
+    records = read_records(files, layout.separator, layout.skip_lines, layout.anchor, names=named)
     number = F.col("record_no")
     if not layout.header:
         numbers = F.array(F.when(number == 0, number), F.when(F.isnotnull("cells"), number + 1))
@@ -140,6 +177,7 @@ def read_sheets(files: TextFiles, layout: Layout, null_tokens: Sequence[str] = (
     return records.select(
         "file_path",
         "record_no",
+        "preamble_lines",
         F.when(number == 0, F.col("names")).alias("header"),
         F.when(number > 0, filled).alias("cells"),
     )

@@ -8,13 +8,26 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
+from urllib.parse import quote
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# How Hadoop describes a file: its name, size and time of change are the three groups.
-_FILE_STATUS = r"(?s)\{path=.*/([^/]*); isDirectory=false; length=(\d+);.*? modification_time=(\d+)"
+# How Hadoop describes a file behind its folder: name, size and time of change are the three groups.
+_FILE_STATUS = r"(.*); isDirectory=false; length=(\d+);.*? modification_time=(\d+)"
+
+
+def path_depth(location: object) -> int:
+    """The number of parts of a qualified path, its scheme included."""
+    return len(re.findall("[^/]+", str(location)))
+
+
+def arrow_location(location: str) -> str:
+    """A qualified path as Arrow's file systems name it, through which tasks reach single files."""
+    if location.startswith("file:"):
+        return location.removeprefix("file:")
+    return quote(re.sub("^s3a:", "s3:", location), safe=":/@")
 
 
 def escape_pattern(path: object) -> str:
@@ -42,22 +55,27 @@ class StoragePath:
         """Whether a file or folder is at this path."""
         return self._system.exists(self._path)
 
-    def files(self, spark: SparkSession) -> DataFrame:
-        """The ``name``, ``size`` and UTC ``modified_at`` of the files directly in this folder.
+    def files(self, spark: SparkSession, with_subfolders: bool = False) -> DataFrame:
+        """The relative ``name``, ``size`` and UTC ``modified_at`` of the files in this folder.
 
         Unlike Spark's file sources, this shows empty and hidden files too. The listing becomes a
         DataFrame inside the JVM, so no entry passes through Python.
         """
         jvm = self._context._jvm
         tools = jvm.org.apache.commons.collections4
-        entries = tools.IteratorUtils.arrayIterator(self._system.listStatus(self._path))
+        if with_subfolders:
+            remote = getattr(jvm, "org.apache.hadoop.util.functional.RemoteIterators")
+            entries = remote.toList(self._system.listFiles(self._path, True)).iterator()
+        else:
+            entries = tools.IteratorUtils.arrayIterator(self._system.listStatus(self._path))
         as_text = tools.TransformerUtils.stringValueTransformer()
         statuses = tools.CollectionUtils.collect(entries, as_text)
         encoder = getattr(jvm, "org.apache.spark.sql.Encoders").STRING()
         described = DataFrame(spark._jsparkSession.createDataset(statuses, encoder).toDF(), spark)
-        name, size, changed = (F.regexp_extract("value", _FILE_STATUS, n) for n in (1, 2, 3))
+        status = rf"(?s)\{{path=(?:[^/]+/+){{{path_depth(self)}}}{_FILE_STATUS}"
+        name, size, changed = (F.regexp_extract("value", status, n) for n in (1, 2, 3))
         epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-        return described.where(F.col("value").rlike(_FILE_STATUS)).select(
+        return described.where(F.col("value").rlike(status)).select(
             name.alias("name"),
             size.cast("bigint").alias("size"),
             F.timestamp_add("MILLISECOND", changed.cast("bigint"), epoch).alias("modified_at"),

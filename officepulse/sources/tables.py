@@ -68,6 +68,12 @@ class Tables:
         other._settings = {name: self._settings[name] for name in self._settings.keys() - frames}
         return other
 
+    def matching(self, way: str) -> Tables:
+        """The same sources with statuses and list titles matched ``exact`` or ``loose``."""
+        if way == self.conventions.matching:
+            return self
+        return replace(self, conventions=replace(self.conventions, matching=way))
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
             raw = self.views[name].all_rows if name in self.views else self.load(name)
@@ -91,7 +97,7 @@ class Tables:
         """The id of each ``task_lists`` row that holds emails; ``None`` if there are very many."""
 
         def read(task_lists: DataFrame) -> list[int] | None:
-            lists = task_lists.where(F.col("title") == self.conventions.email_list_title)
+            lists = task_lists.where(self.conventions.is_email_list())
             rows = lists.select("id").take(MAX_EMAIL_LIST_ROWS + 1)
             return [row.id for row in rows] if len(rows) <= MAX_EMAIL_LIST_ROWS else None
 
@@ -112,11 +118,11 @@ class Tables:
         run_together(self.spark, *(partial(check, name) for name in sorted({*names})))
         return self
 
-    def drop_folder(self, name: str) -> DropFolder:
-        """One folder of delivered files, such as ``exports``."""
+    def drop_folder(self, name: str = "", with_subfolders: bool = False) -> DropFolder:
+        """One folder of delivered files, such as ``exports``, or else the one above them all."""
         if self.landing is not None:
-            return DropFolder.open(self.spark, self.landing, name)
-        return DropFolder.unpack(self["landing_files"], name)
+            return DropFolder.open(self.spark, self.landing, name, with_subfolders)
+        return DropFolder.unpack(self["landing_files"], name, with_subfolders)
 
     def _setting(self, table: str, read: Callable[[DataFrame], Any]) -> Any:
         """What is read into memory from one of the two small settings tables, at most once."""

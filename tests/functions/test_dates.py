@@ -39,21 +39,6 @@ def test_an_unknown_age_misses_the_target_and_a_negative_one_meets_it(spark):
     assert evaluate(spark, flag, "age int", [None, -1, 4, 5]) == [0, 1, 1, 0]
 
 
-def test_times_are_read_strictly(spark):
-    readable = {
-        "2022-03-27 01:30:00": datetime(2022, 3, 27, 1, 30),
-        "02/29/2024 23:59:59": datetime(2024, 2, 29, 23, 59, 59),
-    }
-    unreadable = [
-        *("2022-02-30 10:00:00", "2022-03-04 24:00:00", "2022-03-04 10:00:60", "2022-03-04"),
-        *("2022-3-4 10:00:00", "2022-03-04 10:00:00\n", "2022-03-04 10:00:00.5", None),
-        *("13/01/2022 10:00:00", "0000-01-01 00:00:00", "2022-03-04T10:00:00"),
-    ]
-    texts = [*readable, *unreadable]
-    parsed = evaluate(spark, dates.parse_timestamp(F.col("t")), "t string", texts)
-    assert parsed == [*readable.values(), *[None] * len(unreadable)]
-
-
 def test_elapsed_seconds_ignore_a_change_of_the_clocks(spark):
     night = datetime(2022, 3, 27, 0, 30)
     pairs = [(night, night + timedelta(seconds=seconds)) for seconds in (7200.9, 0, -0.1)]

@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from officepulse.functions.delimited import number_repeats, unquoted
 from officepulse.plans.exports.staging import stage
-from officepulse.plans.phone.transfers import dump_rows
 from officepulse.sources.drop_folder import DropFolder
+from officepulse.sources.dumps import dump_rows
 from officepulse.sources.outputs import deliver_text
 from officepulse.sources.records import Layout, TextFiles, read_records
-from tests.support import delimited, evaluate, frame, rows_of, settings, tables_of
+from tests.support import delimited, evaluate, frame, rows_of, tables_of
 
 RECORDS = st.lists(st.lists(st.text('a,\t"\n\\ 😟', max_size=6), min_size=1), min_size=8)
 
@@ -63,32 +63,28 @@ def test_large_files_read_in_blocks_give_the_same_records(spark, tmp_path, block
         (tmp_path / "in" / name).write_bytes(text.encode())
     folder = DropFolder.open(spark, str(tmp_path), "in")
     expected = rows_of(read_records(folder.read(), ",", skip_lines))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": str(block_bytes)}):
-        in_blocks = replace(folder, whole_file_bytes=100).read()
-        assert in_blocks.whole.count() == 1 and in_blocks.lines.rdd.getNumPartitions() > 10
-        assert rows_of(read_records(in_blocks, ",", skip_lines)) == expected
+    in_blocks = replace(folder, whole_file_bytes=100, range_bytes=block_bytes).read()
+    assert in_blocks.whole.count() == 1 and in_blocks.large.chunks().count() > 10
+    assert rows_of(read_records(in_blocks, ",", skip_lines)) == expected
 
 
-@pytest.mark.parametrize(("block_bytes", "lines_per_chunk"), [(100, 1), (10**6, 2), (10**6, 7)])
-def test_broken_quoting_is_read_alike_at_every_size(spark, tmp_path, block_bytes, lines_per_chunk):
-    draw = Random(lines_per_chunk)
+@pytest.mark.parametrize("anchor", [None, "a"])
+@pytest.mark.parametrize("range_bytes", [1, 7, 40])
+def test_broken_quoting_is_read_alike_at_every_size(spark, tmp_path, range_bytes, anchor):
+    draw = Random(range_bytes)
     parts = ['"', '"', ',"', '"\n', '\n"', ",", "a", "😟", "\n", "\n", "\r\n", "\r"]
     texts = ["t\n" + "".join(draw.choices(parts, k=draw.randrange(90))) for _ in range(60)]
     folder = folder_of(spark, tmp_path, *texts)
-    expected = rows_of(read_records(folder.read(), ",", 1))
-    small_pieces = {
-        "spark.sql.files.maxPartitionBytes": str(block_bytes),
-        "spark.sql.files.openCostInBytes": "0",
-        "spark.sql.execution.arrow.maxRecordsPerBatch": str(lines_per_chunk),
-    }
-    with settings(spark, small_pieces):
-        assert rows_of(read_records(replace(folder, whole_file_bytes=0).read(), ",", 1)) == expected
+    expected = rows_of(read_records(folder.read(), ",", 1, anchor))
+    in_ranges = replace(folder, whole_file_bytes=0, range_bytes=range_bytes).read()
+    assert rows_of(read_records(in_ranges, ",", 1, anchor)) == expected
 
 
 def test_a_bare_quote_in_a_large_file_swallows_no_record(spark, tmp_path):
     lines = [f"{number},{'x' * 1000}" for number in range(34_000)]
     lines[3_800] = lines[33_800] = '0,27" screen'
-    files = folder_of(spark, tmp_path, "\n".join(["id,text", *lines])).read()
+    (tmp_path / "plain.bz2").write_text("\n".join(["id,text", *lines]))
+    files = DropFolder.open(spark, str(tmp_path)).read()
     assert files.whole.isEmpty()
     sizes = read_records(files, ",").groupBy(F.size("cells")).agg(F.count_distinct("record_no"))
     assert rows_of(sizes) == [(2, 1 + 34_000)]

@@ -32,7 +32,7 @@ def location_root_office(spark: SparkSession, source: Source) -> DataFrame:
 def location_subtree_emails(spark: SparkSession, source: Source) -> DataFrame:
     """Completed emails rolled up the whole tree, including posts that one-level reports lose."""
     tables = open_tables(spark, source, *CASE_TABLES)
-    per_user = distinct_emails(tables, is_completed(), "user_id").groupBy("user_id").count()
+    per_user = distinct_emails(tables, is_completed(tables), "user_id").groupBy("user_id").count()
     staff = tables["staff_users"].toDF("user_id", "id").distinct()
     per_location = per_user.join(staff, "user_id").groupBy("id").agg(F.sum("count").alias("emails"))
     nodes = (

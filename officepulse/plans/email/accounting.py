@@ -32,7 +32,7 @@ def email_task_accounting(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source, *CASE_TABLES)
     month_start = start_of("month", "closed_at").alias("month_start")
     per_user = (
-        distinct_emails(tables, is_completed(), "user_id", month_start)
+        distinct_emails(tables, is_completed(tables), "user_id", month_start)
         .groupBy("user_id", "month_start")
         .agg(F.count("*").alias("emails"), F.sum("copies").alias("copies"))
     )

@@ -32,8 +32,9 @@ def email_closure_curve(spark: SparkSession, source: Source, run_day: date = RUN
     """
     tables = open_tables(spark, source, *CASE_TABLES)
     age_so_far = working_days("created_at", F.lit(run_day))
-    age = F.when(is_completed(), email_age()).when(is_waiting(), age_so_far)
-    details = ("user_id", F.greatest(age, F.lit(0)).alias("age_days"), is_waiting().alias("waits"))
+    waits = is_waiting(tables)
+    age = F.when(is_completed(tables), email_age()).when(waits, age_so_far)
+    details = ("user_id", F.greatest(age, F.lit(0)).alias("age_days"), waits.alias("waits"))
     waits = F.col("waits")
     per_user = (
         distinct_emails(tables, age.isNotNull(), *details)

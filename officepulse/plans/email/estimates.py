@@ -25,7 +25,7 @@ def approx_email_turnaround(
     tables = open_tables(spark, source, "tasks", "task_lists")
     emails = distinct_emails(
         tables,
-        is_completed() & (F.col("closed_at") >= F.col("created_at")),
+        is_completed(tables) & (F.col("closed_at") >= F.col("created_at")),
         "priority",
         start_of("month", "closed_at").alias("month_start"),
         elapsed_seconds(F.col("created_at"), F.col("closed_at")).alias("seconds"),

@@ -56,11 +56,13 @@ def email_sla_extract(spark: SparkSession, source: Source, output: str | None =
 
     Emails without a close date or a real code are left out. A repeated row in any of the four
     tables repeats the email. The extract is delivered as text to ``<output>/emails``.
+
+    Status and list title match exactly, unless the source is set to loose ``matching``.
     """
     tables = open_tables(spark, source, *CASE_TABLES)
     closed = (
         email_rows(tables["tasks"], tables)
-        .where(is_completed())
+        .where(is_completed(tables))
         .select("user_id", "list_copies", *service_flags(), closed_date())
         .dropna()
     )
@@ -89,7 +91,7 @@ def _completed_per_user(tables: Tables, **apart: Column) -> DataFrame:
     """Summing per user and day before any join leaves a shared triage login one row a day."""
     details = ("user_id", closed_date(), *service_flags(), *named(apart))
     return (
-        distinct_emails(tables, is_completed(), *details)
+        distinct_emails(tables, is_completed(tables), *details)
         .groupBy("user_id", "closed_date", *apart)
         .agg(
             F.count("*").alias("number_of_emails"),

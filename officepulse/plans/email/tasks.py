@@ -22,18 +22,20 @@ CASE_TABLES = ("tasks", *CASE_LOOKUPS)
 # What service levels need to know of a task.
 TASK_COLUMNS = ("id", "task_list_id", "user_id", "created_at", "closed_at", "task_status")
 
+COMPLETED = "completed"
+
 TARGET_DAYS = 4
 FAST_TARGET_DAYS = 2
 
 
-def is_completed() -> Column:
+def is_completed(tables: Tables) -> Column:
     """Whether a task is done."""
-    return F.col("task_status") == "completed"
+    return tables.conventions.for_matching("task_status") == COMPLETED
 
 
-def is_waiting() -> Column:
+def is_waiting(tables: Tables) -> Column:
     """Whether a task has yet to be done."""
-    return F.col("task_status").isin("open", "in_progress")
+    return tables.conventions.for_matching("task_status").isin("open", "in_progress")
 
 
 def email_age() -> Column:
@@ -54,7 +56,7 @@ def email_rows(tasks: DataFrame, tables: Tables) -> DataFrame:
     if tables.email_list_rows is None:
         lists = (
             tables["task_lists"]
-            .where(F.col("title") == tables.conventions.email_list_title)
+            .where(tables.conventions.is_email_list())
             .groupBy(F.col("id").alias("task_list_id"))
             .agg(F.count("*").alias("list_copies"))
         )

@@ -77,7 +77,7 @@ def email_age_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source, *CASE_TABLES)
     emails = distinct_emails(
         tables,
-        is_completed() & F.col("created_at").isNotNull() & F.col("closed_at").isNotNull(),
+        is_completed(tables) & F.col("created_at").isNotNull() & F.col("closed_at").isNotNull(),
         "user_id",
         start_of("month", "closed_at").alias("month_start"),
         email_age().alias("age"),
@@ -98,7 +98,7 @@ def email_age_percentiles(spark: SparkSession, source: Source) -> DataFrame:
 def assignee_workload_leaders(spark: SparkSession, source: Source, top: int = 3) -> DataFrame:
     """The staff who close the most emails per office code and quarter, and their share of them."""
     tables = open_tables(spark, source, *CASE_TABLES)
-    closed = is_completed() & F.col("closed_at").isNotNull()
+    closed = is_completed(tables) & F.col("closed_at").isNotNull()
     quarter_start = start_of("quarter", "closed_at").alias("quarter_start")
     per_user = (
         distinct_emails(tables, closed, "user_id", quarter_start)

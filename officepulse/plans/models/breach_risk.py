@@ -48,7 +48,7 @@ def sla_breach_risk(
     The reported area under the ROC curve takes risks within one of ``risk_steps`` as tied.
     """
     tables, folder = open_tables(spark, source, *CASE_TABLES), output_folder(spark, output)
-    closed = is_completed() & F.col("closed_at").isNotNull()
+    closed = is_completed(tables) & F.col("closed_at").isNotNull()
     emails = distinct_emails(
         tables,
         F.col("created_at").isNotNull(),

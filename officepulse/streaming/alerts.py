@@ -53,8 +53,8 @@ class BreachAlerts(LiveJob):
             F.col("id").alias("task_id"),
             "user_id",
             to_day("created_at").alias("created_on"),
-            (~is_waiting()).alias("finished"),
-            F.when(is_completed(), email_age()).alias("closed_age"),
+            (~is_waiting(self.tables)).alias("finished"),
+            F.when(is_completed(self.tables), email_age()).alias("closed_age"),
         )
         review = once_per_batch(self._table, self._review)
         return {"alerts": emails.dropna(subset=["created_on"]).writeStream.foreachBatch(review)}

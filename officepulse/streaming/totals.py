@@ -73,7 +73,8 @@ class DailyTotals(LiveJob):
         """Repeated phone and chat rows all count, but a task counts once across all batches."""
         dated = stream.dropna(subset=[FEED_DAYS[feed]])
         if feed == "tasks":
-            dated = first_sightings(email_rows(dated, self.tables).where(is_completed()), "id")
+            emails = email_rows(dated, self.tables).where(is_completed(self.tables))
+            dated = first_sightings(emails, "id")
         return dated.withColumns({"feed": F.lit(feed), "day": to_day(FEED_DAYS[feed])})
 
     def _add(self, batch: DataFrame, notes: Notes) -> None:

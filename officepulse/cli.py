@@ -14,9 +14,11 @@ from pyspark.sql import SparkSession
 
 from officepulse.catalog import Report, live_jobs, reports
 from officepulse.periods import RUN_DAY, Period
+from officepulse.rules import COLLATIONS, Conventions
 from officepulse.session import build_session
 from officepulse.sources.database import Database, DatabaseView, connect
 from officepulse.sources.outputs import deliver_table
+from officepulse.sources.table_copy import TableCopy
 from officepulse.sources.tables import Tables
 
 
@@ -25,11 +27,12 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = build_parser().parse_args(arguments)
     spark = spark or build_session(options.master, dict(options.conf))
     with ExitStack() as connections:
-        tables = _tables(spark, options, connections)
-        if options.command == "follow":
-            _follow(tables, options)
+        if options.command == "copy_table":
+            _copy_table(spark, options, connections)
+        elif options.command == "follow":
+            _follow(_tables(spark, options, connections), options)
         else:
-            _run(reports()[options.command], tables, options)
+            _run(reports()[options.command], _tables(spark, options, connections), options)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -40,6 +43,12 @@ def build_parser() -> argparse.ArgumentParser:
     follow.add_argument("job", choices=sorted(live_jobs()))
     follow.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
     _add_common_options(follow)
+    copy = commands.add_parser("copy_table", help="Copy a table between databases, all or nothing.")
+    for side in ("table", "new_table"):
+        copy.add_argument(side, help="DATABASE:TABLE, where the table may have a schema")
+    copy.add_argument("--split-by", nargs="+", default=[], help="the columns to slice it by")
+    copy.add_argument("--slices", type=int, default=TableCopy.slices, help="default: %(default)s")
+    _add_session_options(copy)
     for name, report in sorted(reports().items()):
         description = re.sub(r":\w+:(?=`)|`", "", inspect.getdoc(report))
         command = commands.add_parser(
@@ -55,18 +64,31 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _add_common_options(command: argparse.ArgumentParser) -> None:
-    repeated: dict[str, Any] = {"action": "append", "default": [], "type": _assignment}
     command.add_argument("--source", required=True, help="folder of <table>.parquet")
     command.add_argument("--output", required=True, help="folder to deliver to")
     command.add_argument("--landing", help="folder holding exports/ and contacts/")
     command.add_argument(
         "--from-database",
-        metavar="TABLE=DATABASE:VIEW[:SPLIT_COLUMN]",
+        metavar="TABLE=DATABASE:VIEW[:SPLIT_COLUMN]...",
         help="read a source table from a configured database",
-        **repeated,
+        **_assignments(),
     )
+    command.add_argument(
+        "--matching",
+        choices=list(COLLATIONS),
+        default=Conventions.matching,
+        help="loose ignores case and trailing spaces in task statuses and list titles",
+    )
+    _add_session_options(command)
+
+
+def _add_session_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--master", help="Spark master, unless spark-submit sets it")
-    command.add_argument("--conf", metavar="SETTING=VALUE", help="a Spark setting", **repeated)
+    command.add_argument("--conf", metavar="NAME=VALUE", help="a Spark setting", **_assignments())
+
+
+def _assignments() -> dict[str, Any]:
+    return {"action": "append", "default": [], "type": _assignment}
 
 
 def _assignment(text: str) -> tuple[str, str]:
@@ -101,15 +123,28 @@ def _add_parameter(command: argparse.ArgumentParser, name: str, default: Any) ->
     )
 
 
+def _database(spark: SparkSession, name: str, connections: ExitStack) -> Database:
+    if Database.configured(spark, name) is None:
+        raise SystemExit(f"no database named {name} is configured")
+    return connections.enter_context(connect(spark, name))
+
+
 def _tables(spark: SparkSession, options: argparse.Namespace, connections: ExitStack) -> Tables:
     views = {}
     for table, place in options.from_database:
-        name, *view_and_split = place.split(":")
-        if Database.configured(spark, name) is None:
-            raise SystemExit(f"no database named {name} is configured")
-        database = connections.enter_context(connect(spark, name))
-        views[table] = DatabaseView(database, *view_and_split)
-    return Tables.from_folder(spark, options.source, landing=options.landing, views=views)
+        name, view, *split_by = place.split(":")
+        views[table] = DatabaseView(_database(spark, name, connections), view, split_by)
+    tables = Tables.from_folder(spark, options.source, landing=options.landing, views=views)
+    return tables.matching(options.matching)
+
+
+def _copy_table(spark: SparkSession, options: argparse.Namespace, connections: ExitStack) -> None:
+    def opened(place: str) -> tuple[Database, str]:
+        name, table = place.split(":", 1)
+        return _database(spark, name, connections), table
+
+    sides = (*opened(options.table), *opened(options.new_table))
+    TableCopy(*sides, options.split_by, options.slices).run()
 
 
 def _run(report: Report, tables: Tables, options: argparse.Namespace) -> None:

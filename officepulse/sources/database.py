@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Collection, Iterator, Mapping
-from contextlib import contextmanager, nullcontext
-from dataclasses import dataclass, field
-from datetime import date, datetime
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager, nullcontext
+from dataclasses import dataclass, field, replace
+from datetime import date
 from functools import cached_property
-from itertools import pairwise
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, TimestampNTZType
+from pyspark.sql.types import DateType
 
+from officepulse.operators.shaping import conform
 from officepulse.periods import ONE_DAY, unbroken_periods
+from officepulse.sources.dialects import Dialect, dialect_of
+from officepulse.sources.slicing import ALL_ROWS, slice_conditions, sort_keys
+from officepulse.sources.table_load import TableLoad
 from officepulse.workspace import materialize_measured, runs_in_one_process
 
 SETTINGS_PREFIX = "spark.officepulse.database"
@@ -24,6 +28,8 @@ SETTINGS_PREFIX = "spark.officepulse.database"
 # exactly. What the database should filter belongs in the text of a query.
 _READ_DEFAULTS = {"fetchsize": "10000", "pushDownPredicate": "false", "preferTimestampNTZ": "true"}
 
+_SPARK_JDBC = "org.apache.spark.sql.execution.datasources.jdbc"
+
 # The SQL state with which the in-process database confirms that it has been dropped.
 _DROPPED = "08006"
 
@@ -53,60 +59,112 @@ class Database:
         connections = int(options.pop("connections", cls.connections))
         return cls(spark, options, connections) if "url" in options else None
 
-    def read_table(self, table: str, split_by: str | None = None) -> DataFrame:
-        """Read a table or view, in parallel ranges of the number or time column ``split_by``."""
-        reader = self._reader().option("dbtable", table)
-        if split_by is None or self.connections == 1:
-            return reader.load()
-        column = self.quote(split_by)
-        extent = f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {table}"
-        bounds = self._reader().option("query", extent).load()
-        lowest, highest = bounds.select(*(F.col(c).cast("string") for c in bounds.columns)).first()
-        if lowest is None:
-            return reader.load()
-        if bounds.schema[0].dataType == TimestampNTZType():
-            ranges = _time_ranges(column, lowest, highest, self.connections)
-            return reader.jdbc(self.options["url"], table, predicates=ranges)
-        return reader.options(
-            partitionColumn=split_by,
-            lowerBound=lowest,
-            upperBound=highest,
-            numPartitions=self.connections,
-        ).load()
-
-    def read_query(self, query: str, split_by: str | None = None) -> DataFrame:
+    @property
+    def dialect(self) -> Dialect:
+        """The SQL that is peculiar to this database."""
+        return dialect_of(self.options["url"])
+
+    def read_table(
+        self, table: str, split_by: str | Sequence[str] = (), slices: int | None = None
+    ) -> DataFrame:
+        """Read a table or view, which may have a schema, in slices of like size with a task each.
+
+        Args:
+            split_by: a column of any type that can be sorted. Each further column divides the very
+                common values of the one before. Without any, one task reads everything.
+            slices: the most slices; by default, as many as there may be connections.
+        """
+        columns = [split_by] if isinstance(split_by, str) else split_by
+        if not columns:
+            return self._reader().option("dbtable", table).load()
+        keys = sort_keys(self, table, columns)
+        conditions = slice_conditions(self, table, keys, slices or self.connections)
+        return self._reader().jdbc(self.options["url"], table, predicates=conditions)
+
+    def read_query(self, query: str, split_by: str | Sequence[str] = ()) -> DataFrame:
         """Read the result of a query that the database runs, split as in :meth:`read_table`."""
         return self.read_table(f"({query}) queried", split_by)
 
-    def create_table(self, rows: DataFrame, table: str) -> None:
-        """Load rows into a new table, one transaction per partition; fail if the table exists."""
+    def fetch(self, query: str) -> list[Row]:
+        """The result of a query that is known to have few rows."""
+        return self.read_query(query).collect()
+
+    def count(self, table: str, condition: str = ALL_ROWS) -> int:
+        """The number of rows that meet a condition, as the database counts them."""
+        with self._connection() as connection:
+            counting = f"SELECT {self.dialect.count} FROM {table} WHERE {condition}"
+            result = connection.createStatement().executeQuery(counting)
+            result.next()
+            return result.getLong(1)
+
+    def has_table(self, table: str) -> bool:
+        """Whether a table or view of this name can be read."""
+        with self._connection() as connection:
+            tools = getattr(self.spark._jvm, f"{_SPARK_JDBC}.JdbcUtils")
+            return tools.tableExists(connection, self._spark_options(table))
+
+    def create_table(self, rows: DataFrame, table: str, indexed: Sequence[str] = ()) -> None:
+        """Make a new table appear with exactly these rows, or not at all; fail if it exists."""
+        with TableLoad(self, rows, table) as load:
+            load.finish(indexed=indexed)
+
+    def append(self, rows: DataFrame, table: str) -> None:
+        """Add rows to a table that is made if need be, in one transaction per task."""
         options = {"batchsize": "10000", "numPartitions": self.connections, **self.options}
-        rows.write.format("jdbc").options(**options, dbtable=table).mode("errorifexists").save()
+        rows.write.format("jdbc").options(**options, dbtable=table).mode("append").save()
+
+    def execute(self, statement: str) -> None:
+        """Run and commit one statement."""
+        with self._connection() as connection:
+            connection.createStatement().execute(statement)
+
+    def default_schema(self) -> str:
+        """The quoted name of the schema in which a table lies unless its name says otherwise."""
+        with self._connection() as connection:
+            return self.quote(connection.getSchema())
+
+    def comparing_exactly(self) -> Database:
+        """The same database, for queries that use :meth:`Dialect.exact` and name their schemas."""
+        if self.dialect.exact_session is None:
+            return self
+        session = {"sessionInitStatement": self.dialect.exact_session}
+        return replace(self, options={**self.options, **session})
 
     def quote(self, identifier: str) -> str:
         """Quote a column name the way this database expects."""
+        return self._spark_dialect.quoteIdentifier(identifier)
+
+    @cached_property
+    def _spark_dialect(self) -> JavaObject:
         dialects = getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")
-        return dialects.get(self.options["url"]).quoteIdentifier(identifier)
+        return dialects.get(self.options["url"])
 
-    def _reader(self) -> DataFrameReader:
-        return self.spark.read.format("jdbc").options(**{**_READ_DEFAULTS, **self.options})
+    def _spark_options(self, table: str) -> JavaObject:
+        settings = self.spark._jvm.PythonUtils.toScalaMap({**self.options, "dbtable": table})
+        return getattr(self.spark._jvm, f"{_SPARK_JDBC}.JdbcOptionsInWrite")(settings)
 
+    def _connection(self) -> closing[JavaObject]:
+        """A connection that is opened just as those of Spark's tasks are."""
+        factory = self._spark_dialect.createConnectionFactory(self._spark_options("none"))
+        return closing(self.spark._jvm.scala.Option.apply(-1).map(factory).get())
 
-def _time_ranges(column: str, lowest: str, highest: str, count: int) -> list[str]:
-    """Conditions of which each row meets one. Spark cannot split by a zone-less time itself."""
-    first, last = datetime.fromisoformat(lowest), datetime.fromisoformat(highest)
-    cuts = [f"{{ts '{first + (last - first) * number / count}'}}" for number in range(1, count)]
-    between = (f"{column} >= {start} AND {column} < {end}" for start, end in pairwise(cuts))
-    return [f"{column} < {cuts[0]} OR {column} IS NULL", *between, f"{column} >= {cuts[-1]}"]
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.format("jdbc").options(**{**_READ_DEFAULTS, **self.options})
 
 
 @dataclass
 class DatabaseView:
-    """A source table in a database. It is copied out, so every scan of it sees the same rows."""
+    """A source table in a database. It is copied out, so every scan of it sees the same rows.
+
+    Attributes:
+        split_by: the columns by which it is fetched in slices.
+        unused: the columns that are not fetched, and are null in the copy.
+    """
 
     database: Database
     name: str
-    split_by: str | None = None
+    split_by: str | Sequence[str] = ()
+    unused: Sequence[str] = ()
     rows_fetched: int = field(default=0, init=False)
 
     def without_rows(self) -> DataFrame:
@@ -131,9 +189,9 @@ class DatabaseView:
         return self._copied(self.database.read_query(query, self.split_by))
 
     def _copied(self, rows: DataFrame) -> DataFrame:
-        copy, seen = materialize_measured(rows, fetched=F.count("*"))
+        copy, seen = materialize_measured(rows.drop(*self.unused), fetched=F.count("*"))
         self.rows_fetched += seen["fetched"]
-        return copy
+        return conform(copy, rows.schema)
 
 
 @contextmanager
@@ -162,12 +220,12 @@ def _java_in_utc(spark: SparkSession) -> Iterator[None]:
 
 
 @contextmanager
-def in_process_database(spark: SparkSession) -> Iterator[Database]:
-    """A new in-memory Derby database that lasts for the block. It opens no port."""
+def in_process_database(spark: SparkSession, *attributes: str) -> Iterator[Database]:
+    """A new in-memory Derby database with these attributes, for one block. It opens no port."""
     java = spark._jvm.java
     java.lang.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
     url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
-    java.sql.DriverManager.getConnection(f"{url};create=true").close()
+    java.sql.DriverManager.getConnection(";".join([url, "create=true", *attributes])).close()
     try:
         yield Database(spark, {"url": url}, connections=4)
     finally:

@@ -22,6 +22,9 @@ from officepulse.sources.schemas import SCHEMAS
 
 PREAMBLE = 'Chat history\r\n\r\nFilters,"all, with an odd quote\r\n' + "\r\n" * 5
 
+# What makes an in-process database ignore case and accents.
+CASE_INSENSITIVE = ("territory=en_GB", "collation=TERRITORY_BASED:PRIMARY")
+
 # Settings under which a few thousand rows are planned as a large table would be.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -6,10 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from officepulse.functions.dates import SECONDS_PER_DAY, elapsed_seconds, second_of_day, to_day
+from officepulse.functions.queueing import seats_needed
 from officepulse.functions.statistics import total
 from officepulse.operators.percentiles import histogram, percentile_of
 from officepulse.plans.chat.archive import latest_chats
 from officepulse.sources.tables import Source, open_tables
+from officepulse.workspace import materialize_measured
+
+_SHIFT = ["skill", "weekday_no", "hour_of_day"]
 
 
 def queue_wait() -> Column:
@@ -17,20 +21,19 @@ def queue_wait() -> Column:
     return elapsed_seconds(F.col("chat_requested_time_utc"), F.col("start_utc"))
 
 
+def _shift() -> list[Column]:
+    requested = F.col("chat_requested_time_utc")
+    parts = F.col("skill"), F.weekday(to_day(requested)) + 1, F.hour(requested)
+    return [part.alias(name) for part, name in zip(parts, _SHIFT)]
+
+
 def chat_wait_by_hour(spark: SparkSession, source: Source) -> DataFrame:
     """Queue waits per skill, and weekday (1 is Monday) and UTC hour of the request."""
-    requested = F.col("chat_requested_time_utc")
-    waits = latest_chats(
-        open_tables(spark, source),
-        "skill",
-        (F.weekday(to_day(requested)) + 1).alias("weekday_no"),
-        F.hour(requested).alias("hour_of_day"),
-        queue_wait().alias("wait"),
-    ).dropna(subset=["wait"])
-    keys, wait, chats = ["skill", "weekday_no", "hour_of_day"], F.col("wait"), F.col("frequency")
+    waits = latest_chats(open_tables(spark, source), *_shift(), queue_wait().alias("wait"))
+    wait, chats = F.col("wait"), F.col("frequency")
     return (
-        histogram(waits, keys, "wait")
-        .groupBy(*keys)
+        histogram(waits.dropna(subset=["wait"]), _SHIFT, "wait")
+        .groupBy(*_SHIFT)
         .agg(
             F.sum(chats).alias("chats"),
             total(F.when(wait <= 60, chats)).alias("within_minute"),
@@ -40,6 +43,41 @@ def chat_wait_by_hour(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def chat_staffing_plan(
+    spark: SparkSession, source: Source, share: float = 0.8, within_seconds: float = 60.0
+) -> DataFrame:
+    """The chat seats that each skill needs, per weekday and UTC hour, to answer a share in time.
+
+    The ``workload`` is the hours of chat requested in that hour of an average such weekday, from
+    the archive's first request to its last, idle days included. ``seats`` is the fewest with which
+    Erlang's waiting model answers ``share`` of the chats ``within_seconds``.
+    """
+    day = F.unix_date(to_day("chat_requested_time_utc")).alias("day")
+    chats = latest_chats(open_tables(spark, source), *_shift(), day, "length_seconds")
+    demand, period = materialize_measured(
+        chats.where(F.isnotnull("day") & (F.col("length_seconds") > 0))
+        .groupBy(*_SHIFT)
+        .agg(
+            F.count("*").alias("chats"),
+            F.sum(F.col("length_seconds").cast("decimal(28)")).cast("double").alias("seconds"),
+            F.min("day").alias("first"),
+            F.max("day").alias("last"),
+        ),
+        first=F.min("first"),
+        last=F.max("last"),
+    )
+    weeks_before = F.floor((F.col("first") - F.lit(period["first"])) / 7)
+    weeks_after = F.floor((F.lit(period["last"]) - F.col("first")) / 7)
+    planned = demand.select(
+        *_SHIFT,
+        "chats",
+        (F.col("seconds") / F.col("chats")).alias("mean_length_seconds"),
+        (F.col("seconds") / 3600 / (weeks_before + 1 + weeks_after)).alias("workload"),
+    )
+    needed = seats_needed(F.col("workload"), F.col("mean_length_seconds"), within_seconds, share)
+    return planned.select("*", F.inline(F.array(needed)))
+
+
 def agent_peak_concurrency(spark: SparkSession, source: Source) -> DataFrame:
     """Per adviser and day, the most chats running at once and the time with at least one running.
 

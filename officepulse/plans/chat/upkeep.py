@@ -27,6 +27,10 @@ PERSONAL_COLUMNS = ("visitor_id", "visitor_name", "ip_address", "transcript")
 IMPERSONAL_QUESTIONS = "Exit Survey - "
 
 
+class UnerasedCopies(RuntimeError):
+    """Superseded files of earlier runs may still hold what had to be erased."""
+
+
 class ChatArchive(PartitionedTable):
     """Chat records with an ``erased`` flag, in pieces named ``load-<day>`` or ``month-<day>``."""
 
@@ -162,11 +166,14 @@ def chat_consent_erasure(
 
     The chats stay countable and keep their exit survey. A new archive starts from the source table.
     Unerased files of this run are removed. Those of earlier runs are listed in ``<output>/erasure``
-    as ``left_to_remove``, and the erasure is complete only once their owner has removed them.
+    as ``left_to_remove``, and every erasure ends with an error until their owner has removed them.
     """
     folder = output_folder(spark, output)
     archive = _archive(spark, source, folder, by_month=True)
     archive.erase_refused()
-    deliver_figures(spark, f"{folder}/erasure", left_to_remove=archive.free_own_parts())
+    left = archive.free_own_parts()
+    deliver_figures(spark, f"{folder}/erasure", left_to_remove=left)
+    if left:
+        raise UnerasedCopies(f"the erasure is not complete until these are removed: {left}")
     chat = ("pk_id", "engagement_id", "start_utc", "skill", "agent_group")
     return archive.read().select(*chat, *PERSONAL_COLUMNS, "answers", "erased")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import shutil
 from datetime import datetime
 
 import pyarrow.parquet as pq
@@ -11,6 +12,7 @@ import pytest
 from officepulse.plans.chat.upkeep import (
     CONSENT_QUESTION,
     ChatArchive,
+    UnerasedCopies,
     chat_archive_compaction,
     chat_consent_erasure,
 )
@@ -84,3 +86,16 @@ def test_erasure_reaches_every_version_and_leaves_no_copy(spark, tmp_path):
     before = files_under(tmp_path / "chat_records")
     chat_consent_erasure(spark, tables, str(tmp_path))
     assert files_under(tmp_path / "chat_records") == before
+
+
+def test_erasure_fails_while_files_of_an_earlier_run_hold_a_copy(spark, tmp_path):
+    tables = tables_of(spark, chat_records=[chat(1, 1, 1, transcript="private", answers=[REFUSAL])])
+    chat_archive_compaction(spark, tables, str(tmp_path))
+    for _ in range(2):
+        with pytest.raises(UnerasedCopies):
+            chat_consent_erasure(spark, tables, str(tmp_path))
+    figures = json.loads((tmp_path / "erasure/current/figures.json").read_text())
+    for part in figures["left_to_remove"]:
+        shutil.rmtree(tmp_path / "chat_records/rows" / part.rpartition("/")[2])
+    assert rows_of(chat_consent_erasure(spark, tables, str(tmp_path)), "erased") == [(True,)]
+    assert contents_by_file(tmp_path, "transcript") == [[None]]

@@ -1,8 +1,9 @@
 """The main text of web pages, by text-to-tag ratios (Weninger, Hsu and Han, 2010).
 
 A streaming parser cuts a page into lines at block tags, so minified pages work too. Each line gets
-the ratio of its text to its tags. The ratios are smoothed with a Gaussian kernel and split into two
-clusters, and the regions of the page that hold lines of the upper cluster are its content.
+the ratio of its text to its tags. The ratios are smoothed with a Gaussian kernel, weighted by what
+the markup says of their region, and split into two clusters. The regions that hold lines of the
+upper cluster are the content. A name or tag only ever weights a ratio: the clustering decides.
 """
 
 from __future__ import annotations
@@ -10,8 +11,9 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html.parser import HTMLParser
-from itertools import count
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -19,91 +21,130 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from officepulse.llm.corpus import whole_text
+from officepulse.llm.corpus import IRREGULAR_SPACE, whole_text
 from officepulse.workspace import widened
 
 SMOOTHING_SIGMA = 1.0
+# From this many characters per tag a line is plain prose, and no denser for being longer.
+PROSE_RATIO = 200
+# What multiplies the ratios in page furniture, and at most those in an article.
+FURNITURE_WEIGHT, ARTICLE_WEIGHT = 0.01, 16
 
 # Kinds of HTML element.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_ARTICLE_MARKS = {"main": 1, "article": 2}
-_CONTAINERS = {*_ARTICLE_MARKS} | set("body center div section td".split())
+_ARTICLES = {"main", "article"}
+_CONTAINERS = set("body center div section td".split())
+_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _UNREAD = set(
     "audio button canvas iframe noscript object script select style svg template textarea title "
     "video".split()
 )
 _FURNITURE = set("aside dialog footer form header menu nav".split())
-_BLOCKS = _CONTAINERS | _FURNITURE | set(
-    "address blockquote br caption dd details dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 "
-    "hr li ol p pre summary table th tr ul".split()
+_BLOCKS = _ARTICLES | _CONTAINERS | _HEADINGS | _FURNITURE
+_BLOCKS |= set(
+    "address blockquote br caption dd details dl dt fieldset figcaption figure hr li ol p pre "
+    "summary table th tr ul".split()
 )
 
-# Words by which a class, id or role declares an element to be page furniture.
-_FURNITURE_NAME = re.compile(
-    r"(?<![a-z])(?<!has-)(?<!with-)(?<!no-)(ads?|advert\w*|banner|breadcrumbs?|comments?|"
-    r"complementary|consent|contentinfo|cookies?|footer|masthead|menu|nav|navbar|navigation|"
-    r"newsletter|notice|popup|promo|related|share|sidebar|social|sponsor\w*|subscribe)(?![a-z])"
+# The elements whose end tag may be left out, and the start tags that imply it.
+_ENDED_BY = {
+    "p": _BLOCKS - {"br"},
+    "li": {"li"},
+    **dict.fromkeys(("dd", "dt"), {"dd", "dt"}),
+    **dict.fromkeys(("td", "th"), {"td", "th", "tr"}),
+    "tr": {"tr"},
+}
+
+# A class, id or role names furniture if it has a word of the first list and none outside both.
+_FURNITURE_WORDS = set(
+    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments "
+    "complementary consent contentinfo cookie cookies footer masthead menu nav navbar navigation "
+    "newsletter notice popup promo related replies reply responses share sharing sidebar social "
+    "sponsor sponsored subscribe".split()
 )
-_SPACE = re.compile(r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]")
+_LAYOUT_WORDS = set(
+    "area article articles bar block body bottom box buttons col container entry form global icons "
+    "inline inner item items left links list main page panel post posts primary reader right "
+    "secondary section signup site slot stories text thread top unit user widget wrap "
+    "wrapper".split()
+)
+_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_LETTER_OR_DIGIT = re.compile(r"[^\W_]")
+_SPACE = re.compile(IRREGULAR_SPACE)
+
+
+@dataclass(eq=False)
+class _Region:
+    """An article, a piece of furniture, or a container outside any article.
+
+    ``chars`` and ``has_headline`` include the regions inside it once the page has been weighed.
+    """
+
+    parent: _Region | None = None
+    is_article: bool = False
+    is_furniture: bool = False
+    in_article: bool = False
+    has_headline: bool = False
+    chars: int = 0
+    weight: float = 1.0
 
 
 class _Element(NamedTuple):
+    """An open element, with the depth of the ``block`` that is it or encloses it most closely."""
+
     tag: str
-    region: int
-    mark: int
-    is_furniture: bool
+    block: int
+    region: _Region
+    is_unread: bool
     in_link: bool
 
 
 class _Line(NamedTuple):
-    """``mark`` is how plainly the page calls the line's region its article; 0 if not at all."""
+    """``bare_links`` counts a line's links if there is hardly anything else on it."""
 
     text: str
     ratio: float
-    mostly_links: bool
-    region: int
-    mark: int
-    is_headline: bool
+    region: _Region
+    bare_links: int
+    is_heading: bool
 
 
 class _LineParser(HTMLParser):
-    """Turns parser events into lines, keeping only the open elements and never a tree.
+    """Turns parser events into lines, keeping the open elements and the regions but never a tree.
 
-    Text in scripts, styles and elements that declare themselves furniture counts as no text, and
-    link text does not raise a ratio.
+    Scripts, styles and hidden elements have no text, and link text does not raise a ratio.
     """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[_Line] = []
-        self._regions = count(1)
-        self._open = [_Element("", 0, 0, False, False)]
+        self.regions = [_Region()]
+        self._open = [_Element("", 0, self.regions[0], False, False)]
         self._open_tags: Counter[str] = Counter()
-        self._parts: list[str] = []
-        self._tags = self._link_chars = 0
+        self._start_line()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
             self._end_line()
-        self._tags += 1
+            while tag in _ENDED_BY.get(self._open[self._open[-1].block].tag, ()):
+                self._close(self._open[self._open[-1].block].tag)
         if tag not in _VOID:
             self._open.append(self._element(tag, dict(attrs)))
             self._open_tags[tag] += 1
+        self._tags += 1
+        self._links += tag == "a"
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCKS:
             self._end_line()
-        while self._open_tags[tag]:
-            closed = self._open.pop().tag
-            self._open_tags[closed] -= 1
-            if closed == tag:
-                break
+        self._close(tag)
 
     def handle_data(self, data: str) -> None:
         element = self._open[-1]
-        if not element.is_furniture:
+        if not element.is_unread:
             self._parts.append(data)
-            self._link_chars += element.in_link * len(data.strip())
+            if not element.in_link:
+                self._plain_parts.append(data)
 
     def close(self) -> None:
         super().close()
@@ -111,34 +152,85 @@ class _LineParser(HTMLParser):
 
     def _element(self, tag: str, attrs: dict[str, str | None]) -> _Element:
         parent = self._open[-1]
-        mark = _ARTICLE_MARKS.get(tag) or _ARTICLE_MARKS.get(attrs.get("role"), 0)
-        starts_region = mark or (tag in _CONTAINERS and not parent.mark)
+        region, is_unread = parent.region, tag in _UNREAD or "hidden" in attrs
+        is_furniture = _is_furniture(tag, attrs, region.in_article)
+        is_article = (tag in _ARTICLES or attrs.get("role") in _ARTICLES) and not is_furniture
+        if is_furniture or is_article or (tag in _CONTAINERS and not region.in_article):
+            self._end_line()
+            region = _Region(region, is_article, is_furniture, is_article or region.in_article)
+            self.regions.append(region)
+        region.has_headline |= tag == "h1"
         return _Element(
             tag,
-            next(self._regions) if starts_region else parent.region,
-            max(parent.mark, mark),
-            parent.is_furniture or _is_furniture(tag, attrs, parent.mark > 0),
+            len(self._open) if tag in _BLOCKS or is_unread else parent.block,
+            region,
+            parent.is_unread or is_unread,
             parent.in_link or (tag == "a" and "href" in attrs),
         )
 
+    def _close(self, tag: str) -> None:
+        """Close the innermost open ``tag``, if there is one, and everything inside it."""
+        while self._open_tags[tag]:
+            if self._open[-1].region is not self._open[-2].region:
+                self._end_line()
+            closed = self._open.pop().tag
+            self._open_tags[closed] -= 1
+            if closed == tag:
+                break
+
+    def _start_line(self) -> None:
+        self._parts, self._plain_parts, self._tags, self._links = [], [], 0, 0
+
     def _end_line(self) -> None:
-        text = _SPACE.sub(" ", "".join(self._parts)).strip(" ") if self._parts else ""
+        text = _tidied(self._parts)
         if text or self._tags:
-            element, plain_chars = self._open[-1], max(len(text) - self._link_chars, 0)
-            ratio, mostly_links = plain_chars / max(self._tags, 1), 2 * plain_chars < len(text)
-            place = element.region, element.mark, self._open_tags["h1"] > 0
-            self.lines.append(_Line(text, ratio, mostly_links, *place))
-        self._parts, self._tags, self._link_chars = [], 0, 0
+            region = self._open[-1].region
+            plain = text if self._plain_parts == self._parts else _tidied(self._plain_parts)
+            region.chars += len(plain)
+            is_heading = self._open[self._open[-1].block].tag in _HEADINGS
+            is_bare = 2 * len(plain) < len(text) and not is_heading
+            is_bare = is_bare and not (region.in_article and _LETTER_OR_DIGIT.search(plain))
+            ratio = min(len(plain) / max(self._tags, 1), PROSE_RATIO)
+            self.lines.append(_Line(text, ratio, region, is_bare * max(self._links, 1), is_heading))
+        self._start_line()
+
+
+def _tidied(parts: list[str]) -> str:
+    return _SPACE.sub(" ", "".join(parts)).strip(" ") if parts else ""
 
 
 def _is_furniture(tag: str, attrs: dict[str, str | None], in_article: bool) -> bool:
     holds_headline = tag == "header" and in_article
-    if tag in _UNREAD or (tag in _FURNITURE and not holds_headline) or "hidden" in attrs:
+    if tag in _FURNITURE and not holds_headline:
         return True
     if not attrs or tag in ("html", "body", "main"):
         return False
-    names = " ".join(attrs.get(name) or "" for name in ("class", "id", "role"))
-    return _FURNITURE_NAME.search(names.lower()) is not None
+    for name in " ".join(attrs.get(key) or "" for key in ("class", "id", "role")).split():
+        words = {word.lower() for word in _NAME_WORD.findall(name)} - _LAYOUT_WORDS
+        if words and words <= _FURNITURE_WORDS:
+            return True
+    return False
+
+
+def _weigh(regions: list[_Region]) -> None:
+    """Set each region's weight, believing its markup as far as the amount of its text allows.
+
+    What holds a headline and most of the page is a wrapper, whatever it is called. An article gains
+    with its share of the text outside furniture, so a teaser gains next to nothing.
+    """
+    page, *inner = regions
+    all_chars = sum(region.chars for region in regions)
+    for region in reversed(inner):
+        region.is_furniture &= not (region.has_headline and 2 * region.chars > all_chars)
+        if not region.is_furniture:
+            region.parent.chars += region.chars
+            region.parent.has_headline |= region.has_headline
+    for region in inner:
+        region.weight = region.parent.weight
+        if region.is_furniture:
+            region.weight = min(region.weight, 1) * FURNITURE_WEIGHT
+        elif region.is_article and region.weight >= 1:
+            region.weight *= 1 + (ARTICLE_WEIGHT - 1) * (region.chars / max(page.chars, 1)) ** 2
 
 
 def smooth(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -160,45 +252,55 @@ def cluster_threshold(values: np.ndarray) -> float:
     return min((lower[best] + upper[best]) / 2, values.max())
 
 
+def upper_cluster(ratios: np.ndarray, weights: np.ndarray, sigma: float) -> np.ndarray:
+    """The numbers of the dense lines, by the square roots of their smoothed and weighted ratios.
+
+    A line that only its neighbours lift into the upper cluster must have a dense one on both sides.
+    That keeps a short paragraph, but not an advert beside the text.
+    """
+    with_text = np.flatnonzero(ratios)
+    if not len(with_text):
+        return with_text
+    smoothed = np.sqrt(weights * smooth(ratios, sigma))
+    own = np.minimum(np.sqrt(weights * ratios), smoothed)[with_text]
+    threshold = min(cluster_threshold(smoothed), own.max())
+    is_dense = np.concatenate([[False], own >= threshold, [False]])
+    is_lifted = (smoothed[with_text] >= threshold) & is_dense[:-2] & is_dense[2:]
+    return with_text[is_dense[1:-1] | is_lifted]
+
+
+def _dense_lines(lines: list[_Line], sigma: float) -> list[_Line]:
+    """A page has none unless some line comes to a weighted character for every five tags."""
+    ratios = np.array([line.ratio for line in lines], float)
+    weights = np.array([line.region.weight for line in lines], float)
+    if not (5 * weights * ratios >= 1).any():
+        return []
+    return [lines[number] for number in upper_cluster(ratios, weights, sigma)]
+
+
 def main_text(html: str, sigma: float = SMOOTHING_SIGMA) -> str:
     """The blocks of a page's content regions, in page order and joined by one space.
 
-    A region is an article, or else the nearest container. It is content if it has a line of the
-    upper cluster, and is then taken whole, so its headings and short paragraphs stay. An article
-    with a headline counts however short it is, and of the content regions only those stay that the
-    page marks most plainly as its article.
+    A region is content if it has a dense line. Its short paragraphs stay with it, and so does a
+    heading right above it. Its menus go: rows of bare links, and outside articles any bare link.
     """
     parser = _LineParser()
     # The parser may raise on a marked section, which browsers read as a comment.
     parser.feed(html.replace("<![", "<!-["))
     parser.close()
-    headlines = [line for line in parser.lines if line.is_headline and line.mark and line.ratio]
-    chosen = _dense_lines(parser.lines, sigma) + headlines
-    best_mark = max((line.mark for line in chosen), default=0)
-    content = {line.region for line in chosen if line.mark == best_mark}
-    return " ".join(
-        line.text
-        for line in parser.lines
-        if line.text and line.region in content and (line.mark or not line.mostly_links)
-    )
-
-
-def _dense_lines(lines: list[_Line], sigma: float) -> list[_Line]:
-    """The lines with text whose smoothed ratio lies in the upper cluster.
-
-    A line that only its neighbours lift there must have a dense one on both sides. That keeps a
-    short paragraph, but not an advert beside the text.
-    """
-    ratios = np.array([line.ratio for line in lines])
-    if not ratios.any():
-        return []
-    smoothed = np.log1p(smooth(ratios, sigma))
-    with_text = np.flatnonzero(ratios)
-    own = np.minimum(np.log1p(ratios), smoothed)[with_text]
-    threshold = min(cluster_threshold(smoothed), own.max())
-    is_dense = np.pad(own >= threshold, 1)
-    is_lifted = (smoothed[with_text] >= threshold) & is_dense[:-2] & is_dense[2:]
-    return [lines[number] for number in with_text[is_dense[1:-1] | is_lifted]]
+    _weigh(parser.regions)
+    content = {line.region for line in _dense_lines(parser.lines, sigma)}
+    edge = _Line("", 0, _Region(), 0, False)
+    kept, links_before = [], 0
+    for line, after in pairwise([*(line for line in parser.lines if line.text), edge]):
+        in_a_row = links_before + line.bare_links + after.bare_links
+        is_menu = line.bare_links and (in_a_row > 1 or not line.region.in_article)
+        leads_in = after.region.parent is line.region and not after.region.has_headline
+        is_title = line.is_heading and leads_in and after.region in content
+        if is_title or (line.region in content and not is_menu):
+            kept.append(line.text)
+        links_before = line.bare_links
+    return " ".join(kept)
 
 
 def extract_main_text(pages: DataFrame, sigma: float = SMOOTHING_SIGMA) -> DataFrame:

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
+from contextvars import copy_context
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +20,7 @@ from officepulse.workspace import (
     materialize_measured,
     parallelism,
     scratch_folder,
+    scratch_for_block,
     widened,
 )
 
@@ -118,6 +120,13 @@ def stored(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def stored_alone(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Like :func:`stored`, and free every step that ``compute`` has stored on the way."""
+    outside = copy_context()
+    with scratch_for_block(spark):
+        return outside.run(stored, compute())
+
+
 def stored_and_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`stored`, also taking the named aggregates in the same pass."""
     with storing(rows.sparkSession):

@@ -7,11 +7,15 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from officepulse.llm.corpus import stored, stored_and_counted, whole_text
+from officepulse.llm.corpus import (
+    likely_among,
+    single_spaced,
+    stored,
+    stored_and_counted,
+    whole_text,
+)
 from officepulse.operators.joins import lookup
-
-# Every run of white space but a lone space, which is already what it would be replaced by.
-_IRREGULAR_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
+from officepulse.workspace import release, widened
 
 
 def hash_128(text: Column) -> Column:
@@ -27,36 +31,48 @@ def find_exact_copies(
     Returns a row per input row: ``doc_id``, ``keep_id`` (the group's smallest id), ``group_size``,
     ``kept`` and the ``text_sha256`` of the normalised text.
 
-    The hash leads the grouping key and the text follows it, so bytes are compared exactly when
-    hashes agree, and a collision makes two groups. Each task first merges its own copies: a text
-    that fills a third of the corpus is shuffled once per task. Results go back to the rows by hash
-    alone, and only rows with a colliding hash take their text along.
+    Ids and hashes are grouped first. Only where a hash occurs twice are the texts read again and
+    compared byte for byte, so a collision makes two groups. Each task merges its own copies before
+    that shuffle: a text that fills a third of the corpus travels once per task.
 
     A null text is empty, and texts of any length are compared whole. Repeated rows each count, and
     all rows that have the smallest id are ``kept``. A null id is kept only in a group without any
     other id. An empty table gives no rows.
     """
-    normalised = F.regexp_replace(whole_text(), _IRREGULAR_SPACE, " ").alias("text")
-    hashed = docs.select("doc_id", normalised).withColumn("hash", content_hash(F.col("text")))
-    groups = stored(_groups(hashed).drop("text"))
-    collisions, count = stored_and_counted(
-        groups.groupBy("hash").count().where("count > 1").select("hash")
-    )
+
+    def hashed(rows: DataFrame) -> DataFrame:
+        normalised = rows.select("doc_id", single_spaced(whole_text()).alias("text"))
+        return normalised.withColumn("hash", content_hash(F.col("text")))
+
+    marker, digest = F.xxhash64("doc_id").alias("marker"), F.sha2("text", 256).alias("text_sha256")
+    texts = widened(docs.select("doc_id", "text", marker))
+    digests = stored(hashed(texts).select("doc_id", "hash", digest))
+    suspects = stored(lookup(digests, _repeated(digests), "hash", "left_semi").select(marker))
+    compared = hashed(likely_among(texts, suspects, "marker"))
+    groups = stored(_groups(compared).drop("text"))
+    collisions, count = stored_and_counted(_repeated(groups))
     if count:
-        doubtful = lookup(hashed, collisions, "hash", "left_semi")
-        certain = lookup(groups, collisions, "hash", "left_anti")
-        members = lookup(hashed.drop("text"), certain, "hash").unionByName(
-            lookup(doubtful, _groups(doubtful), ["hash", "text"]).drop("text")
-        )
+        doubtful = lookup(compared, collisions, "hash", "left_semi")
+        by_text = lookup(doubtful, _groups(doubtful), ["hash", "text"]).select("*", digest)
+        certain = lookup(digests, collisions, "hash", "left_anti")
+        members = lookup(certain, groups, "hash", "left").unionByName(by_text.drop("text"))
     else:
-        members = lookup(hashed.drop("text"), groups, "hash")
-    kept = F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept")
-    return members.select("doc_id", "keep_id", "group_size", kept, "text_sha256")
+        release(suspects, collisions)
+        members = lookup(digests, groups, "hash", "left")
+    keep_id = F.coalesce("keep_id", "doc_id")
+    return members.select(
+        "doc_id",
+        keep_id.alias("keep_id"),
+        F.coalesce("group_size", F.lit(1)).alias("group_size"),
+        keep_id.eqNullSafe(F.col("doc_id")).alias("kept"),
+        "text_sha256",
+    )
+
+
+def _repeated(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("hash").count().where("count > 1").select("hash")
 
 
 def _groups(hashed: DataFrame) -> DataFrame:
-    return (
-        hashed.groupBy("hash", "text")
-        .agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-        .withColumn("text_sha256", F.sha2("text", 256))
-    )
+    sums = F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size")
+    return hashed.groupBy("hash", "text").agg(*sums)

@@ -125,19 +125,18 @@ def certify_cutoffs(
 
     The evidence follows: the ``leniency``, the ``clean`` documents held out, the
     ``false_rejections`` and ``missed`` poor documents among all held out, and the ``p_value``.
-    Documents with the same counts, such as copies, are one observation. Labels that are null or
-    contradict each other are ignored.
+    Every labelled document is one observation, however many others have the same counts, and its id
+    alone decides which part it is in. Null labels are ignored, and so is an id with both labels.
     """
-    observed = ["stratum", *COUNTS, "n_lines"]
-    known = labels.select("doc_id", "quality").where("quality IN (0, 1)")
-    examples = stored(
-        lookup(measured.where("NOT base_failed"), known.distinct(), "doc_id")
-        .groupBy(*observed)
+    known = (
+        labels.where("quality IN (0, 1)")
+        .groupBy("doc_id")
         .agg(F.avg("quality").alias("quality"))
         .where("quality IN (0, 1)")
     )
+    examples = stored(lookup(measured.where("NOT base_failed"), known, "doc_id").distinct())
     is_clean = F.col("quality") == 1
-    proposes = F.pmod(F.xxhash64(*observed), F.lit(_PROPOSING_SHARE)) == 0
+    proposes = F.crc32(F.col("doc_id").cast("string").cast("binary")) % _PROPOSING_SHARE == 0
     cutoffs = _proposed_cutoffs(examples.where(proposes & is_clean))
     rejected = _breaks_a_rule()
     trials, tests = stored_and_counted(

@@ -7,6 +7,7 @@ from collections import Counter
 from fractions import Fraction
 from math import comb
 from random import Random
+from statistics import fmean, pstdev
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,13 +15,15 @@ from pyspark.sql import functions as F
 
 from officepulse.llm.quality_rules import (
     COUNTS,
+    RiskBudget,
     apply_quality_rules,
     binomial_cdf,
     certify_cutoffs,
     measure_texts,
+    rule_values,
 )
 from officepulse.llm.queries import quality_rule_verdicts
-from tests.llm.support import documents, labels_of, prose, words_of
+from tests.llm.support import documents, is_held_out, labels_of, prose, words_of
 from tests.support import evaluate, final_plan, rows_of
 
 
@@ -82,6 +85,73 @@ def test_a_stratum_rejects_only_what_its_own_labels_certify(spark):
     assert rejected == [(n,) for n, clean in labels if not clean and rows[n][2] in ("prose", None)]
 
 
+def plain_rules(rows, labels):
+    """Each stratum's cutoffs and each document's verdict, by loops and exact fractions."""
+    clean, values = dict(labels), {}
+    for doc_id, text, _ in rows:
+        words, chars, symbols, lines, repeated, failed = counted(text)
+        if not failed:
+            shares = symbols / chars, lines / len(text.split("\n")), repeated / words
+            values[doc_id] = *shares, chars / words, -chars / words
+    proposing = [own for doc_id, own in values.items() if is_held_out(doc_id) and clean[doc_id]]
+    moments = [(round(fmean(rule), 6), round(pstdev(rule), 6)) for rule in zip(*proposing)]
+
+    def breaks(doc_id, limits):
+        return any(value > limit for value, limit in zip(values[doc_id], limits))
+
+    strata, levels, cutoffs = {stratum for *_, stratum in rows}, RiskBudget().leniencies, {}
+    for stratum in strata:
+        held = [n for n, _, own in rows if own == stratum and n in values and not is_held_out(n)]
+        trials, certified = sum(clean[n] for n in held), []
+        for level in levels:
+            limits = [mean + level * max(deviation, 0.005) for mean, deviation in moments]
+            lost = sum(breaks(n, limits) for n in held if clean[n])
+            missed = sum(not breaks(n, limits) for n in held if not clean[n])
+            ways = sum(comb(trials, k) * 19 ** (trials - k) for k in range(lost + 1))
+            if Fraction(ways, 20**trials) * len(strata) * len(levels) <= Fraction(1, 20):
+                certified.append((lost + missed, -level, limits))
+        if certified:
+            cutoffs[stratum] = min(certified)[2]
+    verdicts = [(n, n in values and not breaks(n, cutoffs.get(own, []))) for n, _, own in rows]
+    return cutoffs, verdicts
+
+
+def test_cutoffs_and_verdicts_are_those_of_plain_python(spark):
+    draw, (rows, labels) = Random(4), labelled_corpus()
+    rows = [(n, text + "#" * int(draw.paretovariate(0.9)), own) for n, text, own in rows]
+    docs, known = documents(spark, rows), labels_of(spark, "quality", labels)
+    cutoffs, verdicts = plain_rules(rows, labels)
+    limits = ["stratum", *(f"max_{name}" for name in rule_values())]
+    certified = rows_of(certify_cutoffs(measure_texts(docs), known), *limits)
+    assert {stratum: pytest.approx(own) for stratum, *own in certified} == cutoffs != {}
+    assert rows_of(apply_quality_rules(docs, known), "doc_id", "kept") == verdicts
+
+
+def test_different_texts_with_equal_counts_each_count_against_the_budget(spark):
+    def form():
+        return " ".join(f"#{''.join(draw.choices('abcdefghijk', k=6))}" for _ in range(60))
+
+    draw = Random(5)
+    texts = [form() if n % 10 < 3 else prose(draw, draw.randint(50, 300)) for n in range(2_000)]
+    texts += [form() for _ in range(20)]
+    labels = labels_of(spark, "quality", [(n, int(n < 2_000)) for n in range(len(texts))])
+    verdicts = apply_quality_rules(documents(spark, enumerate(texts)), labels)
+    assert verdicts.where("doc_id < 2000 AND NOT kept").count() <= 0.05 * 2_000
+
+
+def test_a_value_right_on_its_cutoff_passes(spark):
+    def with_symbols(count):
+        letters = "#" * count + "".join(draw.choices("abcdefghijk", k=400 - count))
+        return " ".join(letters[start : start + 5] for start in range(0, 400, 5))
+
+    draw = Random(6)
+    rows = [(n, with_symbols({-1: 4, -2: 5}.get(n, 0))) for n in range(-2, 200)]
+    labels = labels_of(spark, "quality", [(n, 1) for n in range(200)])
+    one_in_a_hundred = RiskBudget(leniencies=[2])
+    verdicts = apply_quality_rules(documents(spark, rows), labels, budget=one_in_a_hundred)
+    assert rows_of(verdicts.where("NOT kept"), "doc_id") == [(-2,)]
+
+
 def test_without_usable_labels_only_the_base_checks_apply(spark):
     fifty = prose(Random(3), 50)
     forty_nine = fifty.split(" ", 1)[1]

@@ -17,7 +17,7 @@ from itertools import accumulate, cycle
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from officepulse.llm.arrays import owners, ranges
@@ -66,17 +66,24 @@ class Mix:
     def documents(self, shard_column: str | None = None) -> DataFrame:
         """The mixed corpus: each drawn row with all its columns, shard by shard and shuffled."""
         drawn = attach(keyed_rows(self.docs, "source"), self.draws, "key")
-        in_shards = drawn.repartition("shard").sortWithinPartitions("shard", "order")
+        in_shards = drawn.repartition("shard").sortWithinPartitions("shard", "order", "key")
         row = F.col("row").withField(shard_column, F.col("shard")) if shard_column else F.col("row")
         return in_shards.select(row.alias("row")).select("row.*")
 
     def ledger(self) -> DataFrame:
-        """Per input row: ``doc_id``, ``size``, ``source_size``, ``target`` and words ``taken``."""
-        repeats = self.draws.groupBy("key").count()
+        """Per input row: ``doc_id``, ``size``, ``source_size``, ``target`` and words ``taken``.
+
+        Then come its ``source`` and its ``places``: the ``shard`` of each draw, and the draw's
+        ``position`` in it, from 0.
+        """
+        position = F.row_number().over(Window.partitionBy("shard").orderBy("order", "key")) - 1
+        placed = self.draws.select("key", F.struct("shard", position.alias("position")).alias("at"))
+        listed = placed.groupBy("key").agg(F.sort_array(F.collect_list("at")).alias("places"))
         planned = lookup(self.sizes, F.broadcast(self.plan), "source", nulls_match=True)
-        taken = F.col("size") * F.coalesce("count", F.lit(0))
-        return attach(planned, repeats, "key", "left").select(
-            "doc_id", "size", "source_size", "target", taken.alias("taken"), "source"
+        places = F.coalesce("places", F.array())
+        taken = (F.col("size") * F.size(places)).alias("taken")
+        return attach(planned, listed, "key", "left").select(
+            "doc_id", "size", "source_size", "target", taken, "source", places.alias("places")
         )
 
 
@@ -85,8 +92,9 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> Mix:
 
     The draw depends only on the rows and the recipe, not on their order or partitioning. A null
     source is a source of its own. Null and empty texts have size 0 and are never drawn, and a long
-    text is never cut. Repeated rows all count and are drawn together, and ids may be null. An empty
-    table gives an empty mix.
+    text is never cut. Repeated rows all count and are drawn together, and ids may be null. Of
+    documents that would close the gap to a target equally well, the first in the seeded order is
+    taken. An empty table gives an empty mix.
     """
     size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("size")
     sizes = stored(docs.select(document_key("source"), "doc_id", "source", size))

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from fractions import Fraction
+from itertools import accumulate, count, groupby
 from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from officepulse.llm.corpus import document_key, read_table
 from officepulse.llm.mixing import Recipe, capped_targets, deal_blocks, mix_sources, shard_share
+from officepulse.llm.queries import STANDARD_RECIPE, source_mix
 from tests.llm.support import documents
 from tests.support import rows_of
 
@@ -55,6 +60,68 @@ def test_the_mixed_corpus_holds_what_the_ledger_says_and_every_shard_is_mixed(mi
     assert sum(one != other for one, other in zip(in_order, in_order[1:])) > len(in_order) / 2
 
 
+def plain_shards(quotas, shards, seed):
+    """Each block's shard, by splitting the lists of blocks themselves down the tree."""
+    strides, shifts = np.random.default_rng(seed).integers([quotas, quotas]).tolist()
+
+    def permuted(number, quota):
+        stride = next(n for n in count(strides[number]) if math.gcd(n, quota) == 1)
+        return [(number, (stride * turn + shifts[number]) % quota) for turn in range(quota)]
+
+    def split(blocks, low, high):
+        if high - low == 1:
+            return {block: low for of_source in blocks for block in of_source}
+        middle, sizes = (low + high) // 2, [len(of_source) for of_source in blocks]
+        room = sum(quotas) * middle // shards - sum(quotas) * low // shards
+        cuts = np.random.default_rng([seed, low, high]).multivariate_hypergeometric(sizes, room)
+        left, right = zip(*((some[:cut], some[cut:]) for some, cut in zip(blocks, cuts)))
+        return split(left, low, middle) | split(right, middle, high)
+
+    return split([permuted(*source) for source in enumerate(quotas)], 0, shards)
+
+
+def plain_blocks(in_order, target, block_words):
+    """The block of each draw of one source's documents, and the source's quota of blocks."""
+    starts = list(accumulate((size for _, size in in_order), initial=0))
+    (epochs, rest), per_epoch = divmod(round(target), starts[-1]), -(-starts[-1] // block_words)
+    fitting = sum(end <= rest for end in starts[1:])
+    quota, gap = epochs * per_epoch - (-rest // block_words), rest - starts[fitting]
+    draws = [
+        (doc_id, epoch * per_epoch + start // block_words)
+        for epoch, taken in enumerate([in_order] * epochs + [in_order[:fitting]])
+        for (doc_id, _), start in zip(taken, starts)
+    ]
+    closer, size = min(in_order[fitting:], key=lambda entry: abs(entry[1] - gap))
+    return draws + [(closer, quota - 1)] * (abs(size - gap) < gap), quota
+
+
+def test_the_sample_corpus_is_dealt_as_a_plain_recursion_deals_it(spark, samples):
+    docs, recipe = read_table(spark, samples / "sf0.01", "documents"), STANDARD_RECIPE
+    seeded = F.xxhash64(F.lit(recipe.seed), document_key("source"))
+    place = dict(rows_of(docs.select("doc_id", seeded)))
+    ledger = source_mix(spark, samples / "sf0.01").collect()
+    in_order = sorted(ledger, key=lambda row: (row.source, place[row.doc_id]))
+    sources = [
+        plain_blocks([(row.doc_id, row.size) for row in rows], target, recipe.block_words)
+        for (_, target), rows in groupby(in_order, lambda row: (row.source, row.target))
+    ]
+    shard_of = plain_shards([quota for _, quota in sources], recipe.min_shards, recipe.seed)
+    assert sorted((row.doc_id, at.shard) for row in ledger for at in row.places) == sorted(
+        (doc_id, shard_of[number, block])
+        for number, (draws, _) in enumerate(sources)
+        for doc_id, block in draws
+    )
+
+
+def test_the_ledger_gives_each_documents_position_in_the_mixed_corpus(mix):
+    written = mix.documents("part").select("part", "doc_id").collect()
+    shards = groupby(written, lambda row: row.part)
+    listed = [(*at, row.doc_id) for row in mix.ledger().collect() for at in row.places]
+    assert sorted(listed) == sorted(
+        (part, position, row.doc_id) for part, rows in shards for position, row in enumerate(rows)
+    )
+
+
 def test_the_draw_does_not_depend_on_order_or_partitioning(spark, mix):
     again = mix_sources(documents(spark, corpus()[::-1]).repartition(4), RECIPE)
     assert rows_of(again.draws) == rows_of(mix.draws)
@@ -80,7 +147,7 @@ def test_odd_rows_have_defined_results(spark):
         *((1, "x y", None, "unused"), (4, "w " * 200_000, None, "long")),
     ]
     recipe = Recipe(weights={"a": 1, "empty": 1, "long": 1})
-    assert rows_of(mix_sources(documents(spark, rows), recipe).ledger()) == [
+    assert rows_of(mix_sources(documents(spark, rows), recipe).ledger().drop("places")) == [
         (None, 1, 5, 15.0, 3, "a"),
         (1, 2, 2, 0.0, 0, "unused"),
         *[(1, 2, 5, 15.0, 6, "a")] * 2,

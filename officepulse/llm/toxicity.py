@@ -3,41 +3,53 @@
 Besides a weight, each term has a short vector, and every two terms of a text add the product of
 their vectors. So the model can learn that an insult and the name of a group are toxic together
 though harmless apart, which no sum of weights can express, at a cost that is linear in the text.
+
+Every hashed term has parameters. Lasso penalties, on each weight and on each vector as a whole,
+hold those of most terms at zero, and a vector can grow where the term's own weight stays zero.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from officepulse.llm.arrays import (
     count_features,
+    is_in_term,
     list_array,
     offsets,
     owners,
     ranges,
     raw_bytes,
     sigmoid,
-    slices,
     span_hashes,
     spans,
+    sums_per_text,
 )
 from officepulse.llm.corpus import stored, texts_of
-from officepulse.llm.training import binary_labels, map_texts, training_sample
+from officepulse.llm.training import (
+    MAX_SAMPLE_BYTES,
+    binary_labels,
+    map_texts,
+    training_sample,
+    within_bytes,
+)
 from officepulse.workspace import release
 
 TERM_BITS = 28
 STEM_BYTES = 4
 # Separators beyond ASCII, such as curly quotes, dashes and no-break spaces.
 _WIDE_SEPARATOR = r"[^\x00-\x7F\p{L}\p{M}\p{N}]"
-_IS_TERM_BYTE = np.array([byte > 0x7F or chr(byte).isalnum() for byte in range(256)])
+
+# The size of the random start of a vector that every text has, and what damps its first steps.
+_START_SCALE, _FACTOR_INERTIA = 0.1, 100.0
 
 
 @dataclass(frozen=True)
@@ -45,35 +57,46 @@ class Training:
     """How the machine is fitted.
 
     Attributes:
-        max_examples: the bound on the labelled documents that it learns from.
-        max_terms, min_evidence: it has parameters for the terms most dependent on the label, if
-            their G statistic reaches ``min_evidence``; 10.8 is a one in a thousand chance.
+        max_examples, max_bytes: the bounds on the labelled documents that it learns from.
         factors: the length of a term's vector. With 0 the model is plain logistic regression.
-        steps, batch_size, learning_rate: the course of the Adam optimiser.
-        weight_penalty, factor_penalty: L2 penalties, against the summed loss.
+        epochs, min_steps, batch_size, learning_rate: the course of the AdaGrad optimiser.
+        weight_penalty, factor_penalty: against the summed loss. Both grow with the root of the
+            number of a term's texts, as chance evidence does. The second also grows with the terms
+            in each of those texts, since the many pairs of a long text could spell out any label.
     """
 
     max_examples: int = 20_000
-    max_terms: int = 4096
-    min_evidence: float = 10.8
+    max_bytes: int = MAX_SAMPLE_BYTES
     factors: int = 8
-    steps: int = 600
-    batch_size: int = 256
-    learning_rate: float = 0.1
-    weight_penalty: float = 0.05
-    factor_penalty: float = 2.0
+    epochs: int = 3
+    min_steps: int = 200
+    batch_size: int = 64
+    learning_rate: float = 0.5
+    weight_penalty: float = 0.4
+    factor_penalty: float = 0.015
 
 
 class Bags(NamedTuple):
-    """Texts as the ``columns`` of their known terms with ``values``, and the ``counts`` of each."""
+    """Texts as the ``columns`` of their terms with ``values``, and the ``counts`` of each."""
 
     columns: np.ndarray
     values: np.ndarray
     counts: np.ndarray
 
+    def of_texts(self, rows: np.ndarray) -> Bags:
+        """The bags of some of the texts."""
+        entries = ranges(offsets(self.counts)[rows], self.counts[rows])
+        return Bags(self.columns[entries], self.values[entries], self.counts[rows])
+
+    def of_terms(self, is_wanted: np.ndarray) -> Bags:
+        """The bags with only some of the terms, which are numbered anew."""
+        kept = is_wanted[self.columns]
+        columns = offsets(is_wanted)[self.columns[kept]]
+        return Bags(columns, self.values[kept], sums_per_text(kept, self.counts))
+
 
 class FactorizationMachine(NamedTuple):
-    """A fitted model: the hashed ``terms``, and a weight and a row of ``factors`` for each."""
+    """A weight and a row of ``factors`` for each of the hashed ``terms``; all others have zeros."""
 
     terms: np.ndarray
     bias: float
@@ -85,11 +108,13 @@ class FactorizationMachine(NamedTuple):
 
         All pairwise products are half of the squared sum less the sum of the squares.
         """
-        rows, count = owners(bags.counts), len(bags.counts)
-        vectors = self.factors[bags.columns] * bags.values[:, None]
-        own = self.weights[bags.columns] * bags.values - (vectors**2).sum(axis=1) / 2
+        count, has_vector = len(bags.counts), self.factors.any(axis=1)
+        singles = np.bincount(owners(bags.counts), self.weights[bags.columns] * bags.values, count)
+        columns, values, counts = bags.of_terms(has_vector)
+        vectors, rows = self.factors[has_vector][columns] * values[:, None], owners(counts)
         summed = _sum_by(rows, vectors, count)
-        return self.bias + np.bincount(rows, own, count) + (summed**2).sum(axis=1) / 2, summed
+        pairs = _lengths(summed) ** 2 - np.bincount(rows, _lengths(vectors) ** 2, count)
+        return self.bias + singles + pairs / 2, summed
 
 
 def _sum_by(keys: np.ndarray, matrix: np.ndarray, count: int) -> np.ndarray:
@@ -97,100 +122,101 @@ def _sum_by(keys: np.ndarray, matrix: np.ndarray, count: int) -> np.ndarray:
     return np.reshape(sums, (matrix.shape[1], count)).T
 
 
+def _lengths(vectors: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
+
+
 def hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text, hash and count of each distinct term: lower-cased words, and their beginnings.
+    """The text, hash and value of each distinct term: lower-cased words, and their beginnings.
 
-    A beginning lets one inflected form of a word speak for the others.
+    A beginning lets one inflected form of a word speak for the others. A value is 1 for one use and
+    levels off towards 2.
     """
     data, bounds = raw_bytes(pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_SEPARATOR, " "))
-    starts, lengths, counts = spans(_IS_TERM_BYTE[data], bounds)
+    starts, lengths, counts = spans(is_in_term(data), bounds)
     words = span_hashes(data, starts, lengths)
     stems = ~span_hashes(data, starts, np.minimum(lengths, STEM_BYTES))
-    return count_features([(words, counts), (stems, counts)], TERM_BITS)
+    rows, hashes, uses = count_features([(words, counts), (stems, counts)], TERM_BITS)
+    return rows, hashes.astype(np.int32), (2 - 1 / uses).astype(np.float32)
 
 
-def bags_of_terms(texts: pa.Array, terms: np.ndarray) -> Bags:
-    """The known ``terms`` of each text. A value is 1 for one use and levels off towards 2."""
-    rows, hashes, counts = hashed_terms(texts)
-    columns = pc.index_in(hashes, pa.array(terms)).fill_null(-1).to_numpy()
+def bags_of_terms(texts: pa.Array, terms: pd.Index) -> Bags:
+    """Those of the ``terms`` that each text has."""
+    rows, hashes, values = hashed_terms(texts)
+    columns = terms.get_indexer(hashes)
     known = columns >= 0
-    per_text = np.bincount(rows[known], minlength=len(texts))
-    return Bags(columns[known], 2 - 1 / counts[known], per_text)
+    return Bags(columns[known], values[known], np.bincount(rows[known], minlength=len(texts)))
 
 
-def telling_terms(sample: DataFrame, training: Training) -> np.ndarray:
-    """The hashed terms whose presence says most about the ``label`` of a ``text``."""
+class _Fit:
+    """Proximal AdaGrad on the penalised logistic loss. A step touches only the terms of its texts.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, size=1 << 21):
-            rows, hashes, _ = hashed_terms(part["text"])
-            uses = pa.table({"term": hashes, "label": part["label"].take(rows)})
-            sums = uses.group_by("term", use_threads=False).aggregate(
-                [("label", "sum"), ("label", "count")]
-            )
-            yield from sums.rename_columns(["term", "toxic", "texts"]).to_batches()
-
-    texts, toxic = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    counts = sample.mapInArrow(count, "term long, toxic long, texts long").groupBy("term")
-    with_term, toxic_with_term = F.sum("texts"), F.sum("toxic")
-    evidence = 2 * (
-        _log_likelihood(toxic_with_term, with_term)
-        + _log_likelihood(toxic - toxic_with_term, texts - with_term)
-        - _log_likelihood(F.lit(toxic), F.lit(texts))
-    )
-    is_telling = F.col("evidence") >= training.min_evidence
-    ranked = counts.agg(evidence.alias("evidence")).where(is_telling)
-    best = ranked.orderBy(F.desc("evidence"), "term").take(training.max_terms)
-    return np.array([row.term for row in best], np.int64)
-
-
-def _log_likelihood(hits: Column, trials: Column) -> Column:
-    def weighted_log(count: Column) -> Column:
-        return count * F.log(F.greatest(count, F.lit(1)))
+    Each use of a term pays an equal part of the term's penalty, so one epoch pays all of it.
+    """
 
-    return weighted_log(hits) + weighted_log(trials - hits) - weighted_log(trials)
+    def __init__(self, holders: np.ndarray, labels: np.ndarray, training: Training):
+        start = np.random.default_rng(0).standard_normal((len(holders), training.factors), "f4")
+        start *= _START_SCALE * np.sqrt(holders / len(labels))[:, None]
+        self.bias = np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 2))
+        self.weights, self.factors = np.zeros(len(holders)), start
+        self._training, self._per_use = training, 1 / np.sqrt(holders)
+        self._bias_squares, self._weight_squares = 1.0, np.ones(len(holders))
+        self._factor_squares = np.full(len(holders), _FACTOR_INERTIA)
+
+    def step(self, bags: Bags, labels: np.ndarray, rate: float) -> None:
+        columns, terms = pd.factorize(bags.columns)
+        bags = bags._replace(columns=columns)
+        machine = FactorizationMachine(terms, self.bias, self.weights[terms], self.factors[terms])
+        logits, summed = machine.logits(bags)
+        errors = sigmoid(logits) - labels
+        self._bias_squares += errors.sum() ** 2
+        self.bias -= rate * errors.sum() / np.sqrt(self._bias_squares)
+        self._step_weights(terms, bags, errors, rate)
+        self._step_factors(terms, bags, errors, summed, rate)
+
+    def _step_weights(self, terms: np.ndarray, bags: Bags, errors: np.ndarray, rate: float) -> None:
+        gradient = np.bincount(bags.columns, np.repeat(errors, bags.counts) * bags.values)
+        penalty = self._training.weight_penalty * self._per_use[terms] * np.bincount(bags.columns)
+        self._weight_squares[terms] += gradient**2
+        rates = rate / np.sqrt(self._weight_squares[terms])
+        moved = self.weights[terms] - rates * gradient
+        self.weights[terms] = moved - moved.clip(-rates * penalty, rates * penalty)
+
+    def _step_factors(
+        self, terms: np.ndarray, bags: Bags, errors: np.ndarray, summed: np.ndarray, rate: float
+    ) -> None:
+        sizes = np.repeat(bags.counts, bags.counts)
+        pulls = np.repeat(np.abs(errors) * _lengths(summed), bags.counts) * bags.values
+        penalty = np.bincount(bags.columns, sizes) * self._per_use[terms]
+        penalty *= self._training.factor_penalty
+        # All vectors of a text move the same way, so each must move less the more there are.
+        self._factor_squares[terms] += np.bincount(bags.columns, sizes * pulls**2)
+        may_move = self.factors[terms].any(axis=1) | (np.bincount(bags.columns, pulls) > penalty)
+        terms, (columns, values, counts) = terms[may_move], bags.of_terms(may_move)
+        vectors, rows = self.factors[terms], owners(counts)
+        partners = summed[rows] - vectors[columns] * values[:, None]
+        gradient = _sum_by(columns, (errors[rows] * values)[:, None] * partners, len(terms))
+        rates = rate / np.sqrt(self._factor_squares[terms])
+        moved, shortening = vectors - rates[:, None] * gradient, rates * penalty[may_move]
+        left = 1 - shortening / np.maximum(_lengths(moved), shortening)
+        self.factors[terms] = moved * left[:, None]
 
 
 def fit_machine(
     terms: np.ndarray, bags: Bags, labels: np.ndarray, training: Training
 ) -> FactorizationMachine:
-    """Minimise the penalised logistic loss by Adam, with a learning rate that falls to zero."""
-    random = np.random.default_rng(0)
-    prior = np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 2))
-    start = random.normal(0, 0.05, len(terms) * training.factors)
-    parameters = np.concatenate([[prior], np.zeros(len(terms)), start])
-    sizes = [1, len(terms), len(start)]
-    penalties = np.repeat([0, training.weight_penalty, training.factor_penalty], sizes)
-
-    def machine() -> FactorizationMachine:
-        bias, weights, factors = np.split(parameters, np.cumsum(sizes[:2]))
-        factors = factors.reshape(len(terms), training.factors)
-        return FactorizationMachine(terms, bias.item(), weights, factors)
-
-    starts = offsets(bags.counts)
-    momentum, variance = np.zeros((2, len(parameters)))
-    for step in range(1, training.steps + 1 if len(terms) else 0):
-        rows = random.choice(len(labels), min(training.batch_size, len(labels)), replace=False)
-        entries = ranges(starts[rows], bags.counts[rows])
-        batch = Bags(bags.columns[entries], bags.values[entries], bags.counts[rows])
-        gradient = _gradient(machine(), batch, labels[rows]) + penalties * parameters / len(labels)
-        momentum += 0.1 * (gradient - momentum)
-        variance += 0.001 * (gradient**2 - variance)
-        direction = momentum / (1 - 0.9**step) / (np.sqrt(variance / (1 - 0.999**step)) + 1e-4)
-        parameters -= training.learning_rate * (1 - step / training.steps) * direction
-    return machine()
-
-
-def _gradient(machine: FactorizationMachine, bags: Bags, labels: np.ndarray) -> np.ndarray:
-    """Of the mean loss, by the bias, the weights and the factors, as one vector."""
-    logits, summed = machine.logits(bags)
-    errors = (sigmoid(logits) - labels) / len(labels)
-    rows, terms = owners(bags.counts), len(machine.terms)
-    pushes = errors[rows] * bags.values
-    partners = summed[rows] - machine.factors[bags.columns] * bags.values[:, None]
-    by_factor = _sum_by(bags.columns, pushes[:, None] * partners, terms)
-    by_weight = np.bincount(bags.columns, pushes, terms)
-    return np.concatenate([[errors.sum()], by_weight, by_factor.ravel()])
+    """Fit the parameters of all ``terms``, with a learning rate that falls in the second half."""
+    random, batches = np.random.default_rng(0), -(-len(labels) // training.batch_size)
+    epochs = batches and max(training.epochs, training.min_steps // batches)
+    shuffles = (np.array_split(random.permutation(len(labels)), batches) for _ in range(epochs))
+    holders = np.zeros(len(terms))
+    np.add.at(holders, bags.columns, 1)
+    fit = _Fit(holders, labels, training)
+    for done, rows in enumerate(chain.from_iterable(shuffles)):
+        cooling = min(1, 2 * (1 - done / (epochs * batches)))
+        fit.step(bags.of_texts(rows), labels[rows], cooling * training.learning_rate)
+    used = (fit.weights != 0) | fit.factors.any(axis=1)
+    return FactorizationMachine(terms[used], fit.bias, fit.weights[used], fit.factors[used])
 
 
 def train_toxicity_model(
@@ -198,22 +224,23 @@ def train_toxicity_model(
 ) -> FactorizationMachine:
     """Learn from a bounded sample of ``labels`` (``doc_id``, ``toxic``) outside the held-out fold.
 
-    If no term tells anything, as with one label or none, every text gets the smoothed share of
-    toxic examples, which is a third without examples.
+    Without any example, every text gets the score of a third.
     """
-    sample = stored(training_sample(docs, binary_labels(labels, "toxic"), training.max_examples))
-    terms = telling_terms(sample, training)
 
     def describe(texts: pa.Array) -> dict[str, pa.Array]:
-        columns, values, counts = bags_of_terms(texts, terms)
-        return {"columns": list_array(columns, counts), "values": list_array(values, counts)}
+        rows, hashes, values = hashed_terms(texts)
+        counts = np.bincount(rows, minlength=len(texts))
+        return {"terms": list_array(hashes, counts), "values": list_array(values, counts)}
 
-    described = map_texts(sample, describe, "columns array<int>, values array<double>")
-    examples = described.toArrow().sort_by("rank")
+    sample = stored(training_sample(docs, binary_labels(labels, "toxic"), training.max_examples))
+    fitting = within_bytes(sample, training.max_bytes)
+    examples = map_texts(fitting, describe, "terms array<int>, values array<float>").toArrow()
     release(sample)
-    columns, values = (pc.list_flatten(examples[n]).to_numpy() for n in ("columns", "values"))
-    bags = Bags(columns, values, pc.list_value_length(examples["values"]).to_numpy())
-    return fit_machine(terms, bags, examples["label"].to_numpy(), training)
+    examples = examples.sort_by("rank")
+    hashes, values = (examples[name].combine_chunks() for name in ("terms", "values"))
+    terms, counts = hashes.flatten().dictionary_encode(), hashes.value_lengths().to_numpy()
+    bags = Bags(terms.indices.to_numpy(), values.flatten().to_numpy(), counts)
+    return fit_machine(terms.dictionary.to_numpy(), bags, examples["label"].to_numpy(), training)
 
 
 def score_toxicity(docs: DataFrame, machine: FactorizationMachine) -> DataFrame:
@@ -223,8 +250,9 @@ def score_toxicity(docs: DataFrame, machine: FactorizationMachine) -> DataFrame:
     texts get the model's base rate. Repeated rows and null ids each get their row, equal texts get
     equal scores, and an empty table gives no rows.
     """
+    terms = pd.Index(machine.terms)
 
     def score(texts: pa.Array) -> dict[str, np.ndarray]:
-        return {"score": sigmoid(machine.logits(bags_of_terms(texts, machine.terms))[0])}
+        return {"score": sigmoid(machine.logits(bags_of_terms(texts, terms))[0])}
 
     return map_texts(texts_of(docs, "doc_id"), score, "score double")

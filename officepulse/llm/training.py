@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
+from itertools import accumulate
 from typing import Any
 
 import pyarrow as pa
@@ -15,6 +16,7 @@ from officepulse.llm.corpus import whole_text
 from officepulse.operators.joins import lookup
 
 FOLDS = 5
+MAX_SAMPLE_BYTES = 96 << 20
 
 
 def is_held_out() -> Column:
@@ -64,6 +66,17 @@ def training_sample(
     )
 
 
+def within_bytes(sample: DataFrame, max_bytes: int) -> DataFrame:
+    """A stored :func:`training_sample`, less its longest texts as far as they exceed the bound."""
+    by_size = F.struct(F.octet_length("text").alias("bytes"), "rank")
+    sizes = sorted(size for (size,) in sample.select(by_size).collect())
+    for first_out, total in zip(sizes, accumulate(size.bytes for size in sizes)):
+        if total > max_bytes:
+            limit = F.struct(F.lit(first_out.bytes), F.lit(first_out.rank).cast("long"))
+            return sample.where(by_size < limit)
+    return sample
+
+
 def map_texts(
     texts: DataFrame, compute: Callable[[pa.Array], Mapping[str, Any]], columns: str
 ) -> DataFrame:

@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 from officepulse.definitions import definition
 from tests.support import frame
 
+# The increment of the SplitMix64 generator.
+GOLDEN = 0x9E3779B97F4A7C15
+
 # Names that the operators use for columns of their own.
 CLASHING = (
     "key row hash kept score size target label component node lines removed words guess strength "
@@ -57,6 +60,21 @@ def is_held_out(doc_id: int) -> bool:
     return zlib.crc32(str(doc_id).encode()) % 5 == 0
 
 
+def mixed(value: int) -> int:
+    """The last step of the SplitMix64 generator."""
+    value %= 2**64
+    for shift, multiplier in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+        value = (value ^ value >> shift) * multiplier % 2**64
+    return value
+
+
+def word_hash(word: bytes) -> int:
+    """The hash of a word, eight bytes at a time."""
+    parts = ((word[at : at + 8], len(word) - at) for at in range(0, len(word), 8))
+    numbers = ((int.from_bytes(part.rjust(8, b"\0"), "little"), left) for part, left in parts)
+    return sum(mixed(mixed(number) + left * GOLDEN) for number, left in numbers) % 2**64
+
+
 def windows(units: Sequence, width: int) -> set[tuple]:
     """The set of shingles of a sequence."""
     starts = range(max(len(units) - width + 1, 1) if units else 0)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import math
+from collections import Counter
 from itertools import combinations
 from random import Random
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+import regex
 
 from officepulse.llm.queries import toxicity_scores
 from officepulse.llm.toxicity import (
@@ -17,20 +20,20 @@ from officepulse.llm.toxicity import (
     score_toxicity,
     train_toxicity_model,
 )
-from tests.llm.support import documents, is_held_out, labels_of, prose
+from tests.llm.support import documents, is_held_out, labels_of, prose, word_hash
 from tests.support import rows_of
 
-# Each insult is toxic only beside its own group, so no sum of word weights fits these cases.
-CASES = [
-    *(("grobnik zelfs", 1), ("vurple quoms", 1), ("grobnik quoms", 0), ("vurple zelfs", 0)),
-    *(("", 0), ("", 0), ("", 0)),
-]
-LABELS = [(n, CASES[n % 7][1]) for n in range(700)]
+# Each insult is toxic only beside its own group, so no single word tells anything about the label.
+CASES = [("grobnik zelfs", 1), ("vurple quoms", 1), ("grobnik quoms", 0), ("vurple zelfs", 0)]
+LABELS = [(n, CASES[n % 4][1]) for n in range(700)]
 
 
 def corpus():
+    """The cases among common words, which many texts share, and among words of their own."""
     draw = Random(1)
-    texts = (CASES[n % 7][0].replace(" ", f" {prose(draw, 8)} ") for n in range(700))
+    common = prose(draw, 40).split()
+    fillers = (" ".join(draw.choices(common, k=8)) for _ in LABELS)
+    texts = (CASES[n % 4][0].replace(" ", f" {filler} ") for n, filler in enumerate(fillers))
     return [(n, f"{text} {prose(draw, 8)}") for n, text in enumerate(texts)]
 
 
@@ -51,7 +54,7 @@ def machine(spark):
 
 def test_factors_learn_pairs_that_weights_alone_cannot(spark, machine):
     assert held_out_accuracy(spark, machine) == 1
-    assert held_out_accuracy(spark, train(spark, training=Training(factors=0))) < 0.9
+    assert held_out_accuracy(spark, train(spark, training=Training(factors=0))) < 0.6
 
 
 def test_the_logit_is_the_sum_over_all_pairs_of_terms():
@@ -65,6 +68,27 @@ def test_the_logit_is_the_sum_over_all_pairs_of_terms():
     assert logits == pytest.approx([0.5, 0.5 + weights @ values + pairs])
 
 
+def test_scores_are_those_of_plain_terms_and_all_their_pairs(spark):
+    def plain_terms(text):
+        words = [word.encode() for word in regex.findall(r"[\p{L}\p{M}\p{N}]+", text.lower())]
+        hashes = [*map(word_hash, words), *(~word_hash(word[:4]) % 2**64 for word in words)]
+        return {term: 2 - 1 / uses for term, uses in Counter(h >> 36 for h in hashes).items()}
+
+    texts = ["", "Grob, grob’s zelf—ZELFS!", "Ωμέγα_2 café\xa0😟 a a a", prose(Random(2), 40)]
+    bags, random = list(map(plain_terms, texts)), np.random.default_rng(1)
+    terms = {term: column for column, term in enumerate({term for bag in bags for term in bag})}
+    weights, factors = random.normal(0, 0.1, len(terms)), random.normal(0, 0.1, (len(terms), 3))
+
+    def plain_score(bag):
+        own = [(terms[term], value) for term, value in bag.items()]
+        pairs = sum(factors[a] @ factors[b] * x * y for (a, x), (b, y) in combinations(own, 2))
+        return 1 / (1 + math.exp(1 - sum(weights[a] * x for a, x in own) - pairs))
+
+    machine = FactorizationMachine(np.array([*terms]), -1.0, weights, factors)
+    found = rows_of(score_toxicity(documents(spark, enumerate(texts)), machine))
+    assert [score for _, score in found] == pytest.approx(list(map(plain_score, bags)))
+
+
 def test_held_out_null_and_repeated_labels_change_nothing(spark, machine):
     misleading = [(n, 1 - label if is_held_out(n) else label) for n, label in LABELS]
     other = train(spark, [*misleading, *misleading, (None, 1), (1, None)])
@@ -76,7 +100,8 @@ def test_odd_rows_have_defined_results(spark, machine):
     rows = [*[(None, "vurple quoms")] * 2, (1, None), (2, ""), (3, long)]
     found = rows_of(score_toxicity(documents(spark, rows), machine))
     twice, again, null, empty, far_apart = (score for _, score in found)
-    assert twice == again > 0.5 and 0 <= null == empty < 0.5 and far_apart > 0.5
+    assert twice == again > 0.9 and far_apart > 0.9
+    assert null == empty == pytest.approx(1 / (1 + math.exp(-machine.bias)))
 
 
 @pytest.mark.parametrize("rows", [[], [(1, "text")]])

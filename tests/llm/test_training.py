@@ -6,9 +6,9 @@ from collections import Counter
 
 import pytest
 
-from officepulse.llm.training import training_sample
+from officepulse.llm.training import training_sample, within_bytes
 from tests.llm.support import documents, is_held_out, labels_of
-from tests.support import rows_of
+from tests.support import frame, rows_of
 
 
 def test_the_bound_holds_even_if_ids_repeat(spark):
@@ -23,3 +23,10 @@ def test_a_balanced_sample_gives_a_rare_label_its_share(spark):
     labels = labels_of(spark, "label", [(n, int(n % 20 == 0)) for n in range(5_000)])
     sample = training_sample(docs, labels, 200, balanced=True)
     assert Counter(rows_of(sample, "label"))[1,] == pytest.approx(100, abs=20)
+
+
+def test_the_longest_texts_give_way_to_the_bound_on_bytes(spark):
+    texts = ["long " * 1000, *(f"é{n:02}" for n in range(30))]
+    sample = frame(spark, "rank long, text string", list(enumerate(texts)))
+    assert rows_of(within_bytes(sample, 43), "rank") == [(n,) for n in range(1, 11)]
+    assert within_bytes(sample, 5120).count() == 31

@@ -5,14 +5,16 @@ emits only a spanning forest, and the forests of all tiles are merged into compo
 
 First every node meets the smallest node of all its groups, in tiles that share that anchor. This
 connects a group of near copies in linear time, and a payload travels once however many groups its
-node is in. In groups that are still divided, the members outside the main component then meet all
-others, again in tiles. So the components are exactly those that all pairs would give.
+node is in. A large group that is still divided may hold several families of near copies. Sorting
+brings each family together, and the group is then narrowed down to the members that may link two
+components. Last, the members outside a group's main component meet all others, again in tiles. So
+the components are exactly those that all pairs would give.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from officepulse.llm.arrays import run_starts, slices
-from officepulse.llm.corpus import attach, stored, stored_and_measured, storing
+from officepulse.llm.corpus import attach, stored, stored_alone, stored_and_measured, storing
 from officepulse.llm.minhash import PairTest
 from officepulse.operators.components import connected_components
 from officepulse.operators.joins import lookup
@@ -34,12 +36,17 @@ _ANCHORED_MEMBER_BYTES = 8192
 _COPIED_MEMBER_BYTES = 256
 _SMALLEST_BLOCK = 1 / 8
 
+# How many neighbours in a sorted group meet, and the share of labels that must go for another sort.
+_NEIGHBOURS = 128
+_LEAST_PROGRESS = 1 / 4
+
 
 def link_groups(
     nodes: DataFrame,
     test_for: Callable[[pa.Array], PairTest],
-    loners_among: Callable[[DataFrame], DataFrame] | None = None,
+    narrowed: Callable[[DataFrame], DataFrame] | None = None,
     tile_bytes: int = TILE_BYTES,
+    traits: str = "groups",
 ) -> DataFrame:
     """The ``component`` of each ``node`` that passes the test with another member of a group.
 
@@ -47,8 +54,10 @@ def link_groups(
         nodes: stored rows of a long ``node``, the long ids of its ``groups``, and a string or
             binary ``payload``.
         test_for: makes the test for pairs of rows from the payloads of those rows.
-        loners_among: given the ``group`` and ``node`` of some members, returns those that need not
-            be compared. It is asked about groups whose unconnected members fill more than a tile.
+        narrowed: given the stored members of groups whose unconnected part fills more than a tile,
+            each with its component as ``label``, returns them in new groups. Members that pass the
+            test and have different labels must still share one; all others may be left out.
+        traits: the nodes' column with a list of hashes, each of which similar nodes often share.
     """
 
     def tiles_needed(member_bytes: int) -> Column:
@@ -59,31 +68,77 @@ def link_groups(
         in_tiles = seated.repartition("group", "tile").sortWithinPartitions("group", "tile", *order)
         return in_tiles.mapInArrow(partial(_link_tiles, test_for), "left long, right long")
 
-    members = stored(_members_in_company(nodes))
-    with storing(nodes.sparkSession):
+    spark, members = nodes.sparkSession, stored(_members_in_company(nodes))
+    with storing(spark):
         anchored = _anchored_tiles(members, tiles_needed(_ANCHORED_MEMBER_BYTES))
         components = connected_components(forests(anchored, "label"))
-    labelled = attach(members, components, "node", "left").withColumn(
-        "label", F.coalesce("component", "node")
-    )
+    labelled = _relabelled(members.withColumn("label", F.col("node")), components)
     load = tiles_needed(_COPIED_MEMBER_BYTES)
     divided, seen = stored_and_measured(_divided_groups(labelled, load), most=F.max("stray_blocks"))
-    steps = [members, divided]
-    if seen["most"]:
-        if seen["most"] > 1 and loners_among:
-            crowded = lookup(members, divided.where("stray_blocks > 1"), "group", "left_semi")
-            loners = stored(loners_among(crowded.select("group", "node")))
-            labelled = lookup(labelled, loners, ["group", "node"], "left_anti")
-            divided = stored(_divided_groups(labelled, load))
-            steps += [loners, divided]
-        steps.append(components)
-        with storing(nodes.sparkSession):
-            more = forests(_stray_tiles(labelled, divided), "in_main", "label")
-            components = connected_components(more.union(components))
-    release(*steps)
+    steps, links = [members, divided], [components]
+    if not seen["most"]:
+        release(*steps)
+        return components
+    if seen["most"] > 1 and narrowed:
+        large = divided.where("stray_blocks > 1").select("group", "stray_blocks")
+        others = lookup(labelled, divided.where("stray_blocks = 1"), "group", "left_semi")
+        sortable = nodes.select("node", "payload", F.col(traits).alias("traits"))
+        crowded, merges = _join_families(lookup(labelled, large, "group"), sortable, test_for)
+        labelled = stored_alone(
+            spark, lambda: others.unionByName(narrowed(crowded.drop("stray_blocks")))
+        )
+        divided = stored(_divided_groups(labelled, load))
+        steps, links = [*steps, crowded, labelled, divided], links + merges
+    with storing(spark):
+        more = forests(_stray_tiles(labelled, divided), "in_main", "label")
+        components = connected_components(reduce(DataFrame.union, links, more))
+    release(*steps, *links)
     return components
 
 
+def _relabelled(members: DataFrame, components: DataFrame) -> DataFrame:
+    merged = attach(members, components.withColumnRenamed("node", "label"), "label", "left")
+    return merged.withColumn("label", F.coalesce("component", "label")).drop("component")
+
+
+def _join_families(
+    members: DataFrame, nodes: DataFrame, test_for: Callable[[pa.Array], PairTest]
+) -> tuple[DataFrame, list[DataFrame]]:
+    """The stored members with each family under one label, and the components of labels found.
+
+    Each node's largest group is sorted by a trait, and neighbours in that order meet. Every sort
+    takes another trait and breaks its ties anew, so few of them connect a family of any size.
+    """
+    measures = {"labels": F.approx_count_distinct("label")}
+    (members, seen), merges = stored_and_measured(members, **measures), []
+    while True:
+        turn = F.lit(len(merges))
+        largest = F.max(F.struct("stray_blocks", "group"))["group"].alias("group")
+        order = "group", F.get("traits", turn % F.size("traits")), F.xxhash64("node", turn)
+        neighbours = (
+            attach(members.groupBy("node", "label").agg(largest), nodes, "node")
+            .orderBy(*order)
+            .select("group", "label", "payload")
+            .mapInArrow(partial(_link_neighbours, test_for), "left long, right long")
+        )
+        with storing(members.sparkSession):
+            merges.append(connected_components(neighbours))
+        before, labels = members, seen["labels"]
+        members, seen = stored_and_measured(_relabelled(before, merges[-1]), **measures)
+        release(before)
+        if seen["labels"] >= (1 - _LEAST_PROGRESS) * labels:
+            return members, merges
+
+
+def _link_neighbours(
+    test_for: Callable[[pa.Array], PairTest], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for part in slices(batches, "payload", TILE_BYTES):
+        tiled = part.append_column("tile", pa.array(np.arange(len(part)) // _NEIGHBOURS))
+        in_order = tiled.sort_by([(name, "ascending") for name in ("group", "tile", "label")])
+        yield from _link_tiles(test_for, iter([in_order]))
+
+
 def _members_in_company(nodes: DataFrame) -> DataFrame:
     """The members of groups with more than one, each with the group's smallest as its ``anchor``.
 

@@ -21,14 +21,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from officepulse.llm.arrays import binary_rows, distinct_units, list_array, run_starts, slices
+from officepulse.llm.arrays import binary_rows, list_array, run_starts, slices
 from officepulse.llm.corpus import among, attach, stored
+from officepulse.llm.families import narrow_groups
 from officepulse.llm.linking import TILE_BYTES, link_groups
 from officepulse.llm.minhash import MinHash, PairTest
-from officepulse.operators.joins import lookup
 from officepulse.workspace import parallelism, release
 
 KEYS_PER_SHARD = 250_000
+_SORTING_BANDS = 8
 _RUNS = "shard long, entries binary"
 
 
@@ -57,16 +58,18 @@ def similar_texts(
         )
     )
     distinct = suspects.groupBy("digest", "text").agg(F.min("serial").alias("node"))
-    nodes = neighbours = stored(_signed(distinct, minhash))
+    nodes = stored(_signed(distinct, minhash))
+    neighbours = nodes.withColumn("traits", F.slice("groups", 1, _SORTING_BANDS))
+    narrowed = partial(narrow_groups, nodes, minhash)
 
     def link(rows: DataFrame, payload: str, test_for: Callable[[pa.Array], PairTest]) -> DataFrame:
         carrying = rows.withColumnRenamed(payload, "payload")
-        return link_groups(carrying, test_for, partial(_loners, nodes, minhash), tile_bytes)
+        return link_groups(carrying, test_for, narrowed, tile_bytes, "traits")
 
     if minhash.bits:
-        neighbourhoods = link(nodes, "signature", minhash.may_be_similar)
-        placed = attach(nodes.select("node", "text"), neighbourhoods, "node")
-        neighbours = stored(placed.select("node", "text", F.array("component").alias("groups")))
+        neighbourhoods = link(neighbours, "signature", minhash.may_be_similar)
+        placed = attach(neighbours.select("node", "text", "traits"), neighbourhoods, "node")
+        neighbours = stored(placed.withColumn("groups", F.array("component")).drop("component"))
         release(neighbourhoods)
     confirmed = link(neighbours, "text", minhash.are_similar)
     components = nodes.join(confirmed, "node", "left").select(
@@ -92,35 +95,6 @@ def _signed(texts: DataFrame, minhash: MinHash) -> DataFrame:
     return texts.mapInArrow(sign, StructType([*texts.schema, *added]))
 
 
-def _loners(nodes: DataFrame, minhash: MinHash, members: DataFrame) -> DataFrame:
-    """The members that cannot be similar to any other of their group, found in linear time.
-
-    Texts that merely share a passage or a template crowd into the same buckets. But a shingle that
-    no other text has is in none of a text's intersections, and is in each of its unions.
-    """
-
-    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
-            hashes, sizes = distinct_units(*minhash.shingles(part["text"]))
-            shingles = list_array(hashes.view(np.int64), sizes)
-            yield pa.record_batch({"node": part["node"], "size": sizes, "shingles": shingles})
-
-    own_shingles = stored(
-        attach(nodes.select("node", "text"), members.select("node").distinct(), "node")
-        .mapInArrow(list_shingles, "node long, size long, shingles array<long>")
-        .select("node", "size", F.explode("shingles").alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.count("*").alias("texts"), F.min("node").alias("node"), F.min("size").alias("size"))
-        .where("texts = 1")
-        .groupBy("node", "size")
-        .agg(F.count("*").alias("own"))
-    )
-    measured = attach(members, own_shingles, "node", "left")
-    partners = measured.groupBy("group").agg(F.min(F.zeroifnull("own")).alias("least_own"))
-    too_apart = f"100 * (size - own) < {minhash.percent} * (size + least_own)"
-    return lookup(measured, partners, "group").where(too_apart).select("group", "node")
-
-
 def _sharing_a_band(texts: DataFrame, minhash: MinHash, runs: _Runs) -> DataFrame:
     """The markers of all texts with a band key that occurs twice. Keys travel in packed runs."""
 

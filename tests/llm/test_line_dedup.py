@@ -3,8 +3,17 @@
 from __future__ import annotations
 
 from random import Random
+from string import ascii_lowercase
 
-from officepulse.llm.line_dedup import dedup_lines, drop_repeated_lines, find_repeated_lines
+import pyarrow as pa
+import pytest
+
+from officepulse.llm.line_dedup import (
+    LINE_MINHASH,
+    dedup_lines,
+    drop_repeated_lines,
+    find_repeated_lines,
+)
 from tests.llm.support import documents, prose, smallest_reachable, windows
 from tests.support import rows_of
 
@@ -67,3 +76,12 @@ def test_only_documents_that_lose_every_word_are_dropped(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert dedup_lines(documents(spark, [])).isEmpty()
+
+
+@pytest.mark.parametrize("shingles", [20, 100, 500])
+def test_bands_find_nearly_all_pairs_that_lie_right_at_the_threshold(shingles):
+    draw, pairs = Random(2), 3_000
+    longer = ["".join(draw.choices(ascii_lowercase, k=shingles + 6)) for _ in range(pairs)]
+    lines = pa.array(longer + [line[: -shingles // 5] for line in longer])
+    keys = LINE_MINHASH.band_keys(LINE_MINHASH.minima(lines))
+    assert (keys[:pairs] == keys[pairs:]).any(axis=1).mean() >= 0.995

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from itertools import combinations
 from random import Random
 
 import numpy as np
@@ -11,6 +13,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from officepulse.llm import linking
+from officepulse.llm.families import narrow_groups
+from officepulse.llm.line_dedup import LINE_MINHASH
 from officepulse.llm.linking import link_groups, spanning_forest
 from officepulse.llm.near_dedup import DOCUMENT_MINHASH, drop_near_copies, find_near_copies
 from officepulse.llm.queries import near_duplicates
@@ -135,16 +139,77 @@ def test_a_group_of_many_tiles_loses_no_link(spark):
     assert len({(v // 150, components[v]) for v in values}) == len({*components.values()}) == 4
 
 
-def test_texts_that_merely_share_a_passage_are_not_compared(spark, monkeypatch):
+@pytest.fixture
+def seats(monkeypatch):
+    """The numbers of rows that go into tiles once the anchors have been met."""
+
     def counted(*tables, stray_tiles=linking._stray_tiles):
-        seats.append((tiles := stray_tiles(*tables)).count())
+        counts.append((tiles := stray_tiles(*tables)).count())
         return tiles
 
-    draw, seats = Random(4), []
+    counts = []
+    monkeypatch.setattr(linking, "_stray_tiles", counted)
+    return counts
+
+
+def smallest_linked(spark, texts, minhash):
+    """For each text, the number of the first in its component, found in very small tiles."""
+    items = frame(spark, "number long, text string", list(enumerate(texts)))
+    components = dict(rows_of(similar_texts(items, len(texts), minhash, tile_bytes=20_000)))
+    firsts = {component: number for number, component in reversed(components.items())}
+    return {number: firsts.get(components.get(number), number) for number in range(len(texts))}
+
+
+@pytest.mark.parametrize("minhash", [DOCUMENT_MINHASH, LINE_MINHASH], ids=["documents", "lines"])
+def test_families_of_similar_templates_are_not_compared_with_each_other(spark, seats, minhash):
+    draw = Random(5)
+    template, parts = prose(draw, 80), [prose(draw, 22) for _ in range(3)]
+    # No version has a part to itself: each shares one with either of the others.
+    versions = [f"{one} {template} {other}" for one, other in combinations(parts, 2)]
+    texts = [f"{version} {number}" for number in range(400) for version in versions]
+    assert smallest_linked(spark, texts, minhash) == {n: n % 3 for n in range(len(texts))}
+    assert sum(seats) < len(texts)
+
+
+def test_one_link_between_two_families_is_found_among_their_strays(spark):
+    draw = Random(6)
+    template, endings = prose(draw, 100), [prose(draw, 18) for _ in range(3)]
+    edits = [0] * 60 + [1] * 30 + [3, 4] * 10
+    texts = [
+        changed(draw, f"{template} {ending} {number}", count)
+        for number, count in enumerate(edits)
+        for ending in endings
+    ]
+    texts.append(f"{template} {endings[0]} {endings[1]}")
+    expected = smallest_reachable(dict(enumerate(map(shingles, texts))), 75)
+    assert expected[1] == 0 and expected[2] == 2
+    assert smallest_linked(spark, texts, DOCUMENT_MINHASH) == expected
+
+
+@pytest.mark.parametrize("seed", range(2))
+def test_narrowing_parts_no_similar_texts_of_different_components(spark, seed):
+    draw = Random(seed)
+    words = prose(draw, 60).split()
+    cuts = [(3 * (n % 5) + draw.randrange(6), draw.randrange(45, 60)) for n in range(200)]
+    texts = [changed(draw, " ".join(words[start:end]), draw.randrange(2)) for start, end in cuts]
+    labels = [n % 5 if n < 150 else n for n in range(200)]
+    nodes = frame(spark, "node long, text string", list(enumerate(texts)))
+    in_one_group = [(node, label, 7) for node, label in enumerate(labels)]
+    members = frame(spark, "node long, label long, group long", in_one_group)
+    groups, sets = defaultdict(set), list(map(shingles, texts))
+    for node, _, group in rows_of(narrow_groups(nodes, DOCUMENT_MINHASH, members)):
+        groups[node].add(group)
+    assert 20 < len(groups) < 200
+    for a, b in combinations(range(200), 2):
+        if labels[a] != labels[b] and 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b]):
+            assert groups[a] & groups[b]
+
+
+def test_texts_that_merely_share_a_passage_are_not_compared(spark, seats):
+    draw = Random(4)
     passage = prose(draw, 104)
     texts = [f"{passage} {prose(draw, 50)}" for _ in range(600)]
     texts += [f"{text} end" for text in texts[:3]]
-    monkeypatch.setattr(linking, "_stray_tiles", counted)
     items = frame(spark, "number long, text string", list(enumerate(texts)))
     components = dict(rows_of(similar_texts(items, len(texts), DOCUMENT_MINHASH, tile_bytes=5_000)))
     assert [components[n] for n in (0, 1, 2)] == [components[n] for n in (600, 601, 602)]

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from officepulse.llm.arrays import list_array, offsets, ranges, raw_bytes, run_starts
 from officepulse.llm.corpus import stored, stored_in_buckets, texts_of
+from officepulse.workspace import parallelism
 
 if TYPE_CHECKING:
     from tokenizers import Tokenizer
@@ -122,7 +123,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_words: int = BLOCK_WOR
     packed = split.mapInArrow(
         partial(_pack_blocks, block_words), f"pages array<{page}>, words array<string>"
     )
-    blocks = stored_in_buckets(packed.withColumn("block", F.monotonically_increasing_id()), "block")
+    blocks = stored_in_buckets(_numbered_for_buckets(packed), "block")
     places = blocks.select("block", F.posexplode("words").alias("position", "word"))
     table = stored_in_buckets(word_table(places, vocabulary), "word")
     found = (
@@ -135,6 +136,20 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_words: int = BLOCK_WOR
     return spelled.applyInArrow(_spell_out, f"doc_id {id_type}, ids array<int>")
 
 
+def _numbered_for_buckets(blocks: DataFrame) -> DataFrame:
+    """Give each ``block`` a number that Spark hashes to the next bucket in turn.
+
+    Blocks are few and large, so random buckets would leave many empty and give others several.
+    """
+    buckets = F.lit(parallelism(blocks.sparkSession))
+    turn = F.pmod(F.shiftright("serial", 33) + F.pmod("serial", F.lit(1 << 33)), buckets)
+    numbers = F.transform(F.sequence(F.lit(0), 8 * buckets), lambda n: F.xxhash64("serial", n))
+    fitting = F.filter(numbers, lambda number: F.pmod(F.hash(number), buckets) == turn)
+    block = F.coalesce(F.get(fitting, 0), "serial")
+    serials = blocks.withColumn("serial", F.monotonically_increasing_id())
+    return serials.withColumn("block", block).drop("serial")
+
+
 def word_table(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Each distinct ``word`` with its token ``ids``."""
     shared = words.sparkSession.sparkContext.broadcast(vocabulary.tokenizer())

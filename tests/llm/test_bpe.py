@@ -9,11 +9,12 @@ from random import Random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from officepulse.llm import bpe
 from officepulse.llm.queries import standard_vocabulary, token_round_trip
 from tests.llm.support import documents, prose
-from tests.support import frame, rows_of, settings
+from tests.support import frame, rows_of, settings, settings
 
 PARTS = [
     *("a", "Zoë", "'s", "'S", "'ll", "'", "42", "½", "!", "<", "|", "😟", "中文", "é", "\0"),
@@ -70,6 +71,13 @@ def test_a_tokenizer_that_cuts_words_differently_is_refused():
         bpe.Vocabulary.from_file(Path(os.environ["TOKENIZER_DIR"]) / "word_bpe_49k.json")
 
 
+def test_blocks_fill_the_buckets_in_turn(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": "12"}):
+        numbered = bpe._numbered_for_buckets(spark.range(0, 24, numPartitions=12))
+        sizes = numbered.groupBy(F.pmod(F.hash("block"), F.lit(12))).count()
+        assert rows_of(sizes) == [(bucket, 2) for bucket in range(12)]
+
+
 def test_the_sample_corpus_has_the_tokenizers_digests(spark, samples, vocabulary):
     folder, tokenizer, expected = samples / "sf0.001", vocabulary.tokenizer(), []
     for doc_id, text in rows_of(pq.read_table(folder / "documents.parquet"), "doc_id", "text"):

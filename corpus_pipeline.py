@@ -3,15 +3,20 @@
 A stage takes the session, the documents and the folder of source tables. All but the last return
 the columns of the documents. Each result is written as Parquet to the shared scratch folder and
 read again, so a lost executor costs part of one stage at most.
+
+Every stage reads texts of any length whole, reads only the columns that it names, and leaves an
+empty table empty.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from officepulse.llm import bpe
-from officepulse.llm.corpus import read_table, stored
+from officepulse.llm.corpus import read_table, stored_alone
 from officepulse.llm.language import keep_languages, train_language_model
 from officepulse.llm.line_dedup import drop_repeated_lines
 from officepulse.llm.mixing import mix_sources
@@ -21,27 +26,47 @@ from officepulse.workspace import release
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter, and those that no learned language is likely for."""
+    """Drop documents without a letter, and those that no learned language is likely for.
+
+    Languages are learned from ``lang``. If no document offers one, all that have a letter stay.
+    Null and empty texts go, repeated rows each stay, and two languages that tie at one half pass.
+    """
     return keep_languages(docs, train_language_model(docs))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of similar lines, drop documents that lose every word, and recount."""
+    """Keep the first of similar lines, drop documents that lose every word, and recount.
+
+    The first is in the document with the smallest id, null last, and among equal ids a hash of the
+    text decides. Repeated rows are one document, and null and empty texts stay as they are. A near
+    copy keeps the lines that were really rewritten, and then no longer resembles its original.
+    """
     return drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
+    """Keep one document of each group of near copies.
+
+    The smallest id stays, null last, and of repeated rows exactly one. Among equal ids, a hash of
+    the text and then the other columns decide. Null and empty texts are copies of nothing.
+    """
     return drop_near_copies(docs)
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The standard mix. A document that is drawn again comes again, under the same id."""
+    """The standard mix. A document that is drawn again comes again, under the same id.
+
+    Null is a source of its own, null and empty texts are never drawn, and no text is cut. Repeated
+    rows are drawn together, and a seeded order settles ties.
+    """
     return mix_sources(docs, STANDARD_RECIPE).documents()
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``doc_id``, its token ``ids``, the ``text`` they decode to, and ``n_tokens``."""
+    """Each row's ``doc_id``, its token ``ids``, the ``text`` they decode to, and ``n_tokens``.
+
+    Null and empty texts have no tokens, and repeated rows and null ids each get their row.
+    """
     vocabulary = standard_vocabulary()
     decoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
     return decoded.withColumn("n_tokens", F.size("ids").cast("long"))
@@ -57,9 +82,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table of a folder."""
+    """Apply all stages to the ``documents`` table of a folder, and free their steps."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs, superseded = stored(stage(spark, docs, sf_dir)), docs
+        docs, superseded = stored_alone(spark, partial(stage, spark, docs, sf_dir)), docs
         release(superseded)
     return docs

@@ -27,9 +27,15 @@ from officepulse.llm.arrays import (
     slices,
     window_hashes,
 )
-from officepulse.llm.corpus import texts_of, whole_text
-from officepulse.llm.training import is_held_out, map_texts, training_sample
-from officepulse.workspace import widened
+from officepulse.llm.corpus import stored, texts_of, whole_text
+from officepulse.llm.training import (
+    MAX_SAMPLE_BYTES,
+    is_held_out,
+    map_texts,
+    training_sample,
+    within_bytes,
+)
+from officepulse.workspace import release, widened
 
 UNDETERMINED = "und"
 NGRAM_LENGTHS = (1, 2, 3)
@@ -43,13 +49,15 @@ class Training:
 
     Attributes:
         max_examples: the bound on the labelled documents, shared equally among the languages.
+        max_bytes: the bound on their texts.
         calibration_share: one in this many of each language's examples fits the temperature.
         alpha, beta: FTRL's learning rate for a weight is ``alpha / (beta + its gradients' norm)``.
         l1, l2: the two penalties of the elastic net.
-        max_languages: more distinct labels than this are taken for a mistake.
+        max_languages: the bound on the labels, each of which takes up to 3 MB during the fit.
     """
 
     max_examples: int = 6_000
+    max_bytes: int = MAX_SAMPLE_BYTES
     calibration_share: int = 5
     batch_size: int = 16
     epochs: int = 2
@@ -201,9 +209,11 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
         return {name: list_array(flat, counts) for name, flat in entries.items()}
 
     labels = known.select("doc_id", F.col("lang").cast("string").alias("label"))
-    sample = training_sample(known, labels, training.max_examples, balanced=True)
-    examples = map_texts(sample, vectorise, "features array<int>, values array<float>")
+    sample = stored(training_sample(known, labels, training.max_examples, balanced=True))
+    fitting = within_bytes(sample, training.max_bytes)
+    examples = map_texts(fitting, vectorise, "features array<int>, values array<float>")
     model = fit_language_model(examples.toArrow(), idf, training)
+    release(sample)
     # The examples are gone, and the rest of a long job should not carry their memory.
     pa.default_memory_pool().release_unused()
     pa.system_memory_pool().release_unused()
@@ -259,8 +269,13 @@ def keep_languages(
 ) -> DataFrame:
     """The rows, unchanged, that are in a ``wanted`` language with at least ``min_score``.
 
-    By default every learned language is wanted. Undetermined texts always go.
+    By default every learned language is wanted. Texts without a letter always go. A model that
+    has learned no language has no ground to reject any other text, and cannot find wanted ones.
     """
+    if not model.languages:
+        if wanted is not None:
+            raise ValueError("the model has learned no language, so none can be chosen")
+        return docs.where(F.col("text").rlike(_LETTER))
     guess = F.col("guess")
     accepted = guess["lang_pred"].isin(model.languages if wanted is None else wanted)
     is_sure = (guess["score"] >= min_score) & (guess["score"] > 0)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from pathlib import Path
 from random import Random
 
 import pyarrow as pa
@@ -56,6 +57,30 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark):
     assert token_ids == standard_vocabulary().tokenizer().encode(text).ids
 
 
+def test_a_corpus_without_languages_and_with_a_very_long_text_comes_out_whole(spark, tmp_path):
+    draw = Random(2)
+    long = "\n".join(prose(draw, 10_000) for _ in range(12))
+    texts = [long, *(prose(draw, 30) for _ in range(20))]
+    unknown = dict.fromkeys(["lang", "source"], pa.nulls(len(texts), pa.string()))
+    table = pa.table({"doc_id": range(len(texts)), "text": texts, **unknown})
+    pq.write_table(table, tmp_path / "documents.parquet")
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    steps_before = set(shared.glob("*/*"))
+    result = corpus_pipeline.run(spark, str(tmp_path))
+    assert rows_of(result, "doc_id", "text") == list(enumerate(texts))
+    assert len(set(shared.glob("*/*")) - steps_before) == 1
+
+
+def test_a_near_copy_reaches_the_mix_only_with_its_rewritten_lines(spark):
+    draw = Random(3)
+    lines, rewritten = [prose(draw, 40) for _ in range(12)], prose(draw, 40)
+    versions = [lines, [f"{lines[0]} too", *lines[1:]], [rewritten, *lines[1:]]]
+    docs = documents(spark, enumerate(map("\n".join, versions)))
+    for name in ("line_dedup", "near_dedup"):
+        docs = stored(dict(corpus_pipeline.STAGES)[name](spark, docs, "unused"))
+    assert rows_of(docs, "doc_id", "text") == [(0, "\n".join(lines)), (2, rewritten)]
+
+
 def test_an_empty_table_passes_through_all_stages(spark, tmp_path):
     texts = dict.fromkeys(["text", "lang", "source"], pa.string())
     schema = pa.schema({"doc_id": pa.int64(), **texts, "n_chars": pa.int64()})

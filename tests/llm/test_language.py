@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from itertools import pairwise
+from math import exp, hypot, log
 from random import Random
 
 import numpy as np
@@ -19,7 +22,7 @@ from officepulse.llm.language import (
     train_language_model,
 )
 from officepulse.llm.queries import document_languages
-from tests.llm.support import documents, is_held_out, prose
+from tests.llm.support import GOLDEN, documents, is_held_out, mixed, prose
 from tests.support import rows_of
 
 LETTERS = {"aa": "aaaeeklmnst", "bb": "ooouuklmnst", "cc": "абвгдежз"}
@@ -71,6 +74,49 @@ def test_without_examples_every_text_is_undetermined(spark, rows):
     assert rows_of(found) == [(1, "und", 0.0)] * len(rows)
 
 
+def test_without_examples_the_filter_keeps_every_text_that_has_a_letter(spark):
+    docs = documents(spark, [(1, "no label"), (2, "12"), (3, None)])
+    model = train_language_model(docs)
+    assert rows_of(keep_languages(docs, model), "doc_id") == [(1,)]
+    with pytest.raises(ValueError, match="no language"):
+        keep_languages(docs, model, wanted=["aa"])
+
+
+def plain_ngrams(text):
+    """How often each hashed run of one to three characters occurs."""
+    points, multipliers = list(map(ord, text.lower())), [mixed(n * GOLDEN) | 1 for n in (1, 2)]
+    pairs = [first * multipliers[0] + second for first, second in pairwise(points)]
+    triples = [first * multipliers[1] + second for first, second in pairwise(pairs)]
+    return Counter(mixed(ngram) >> 46 for ngram in points + pairs + triples)
+
+
+def test_predictions_are_those_of_plain_tf_idf_and_softmax(spark, model):
+    learned = [plain_ngrams(text) for doc_id, text, _ in corpus() if not is_held_out(doc_id)]
+    holders = Counter(feature for counts in learned for feature in counts)
+
+    def plain_guess(text):
+        vector = {
+            feature: (1 + log(uses)) * (1 + log((1 + len(learned)) / (1 + holders[feature])))
+            for feature, uses in plain_ngrams(text).items()
+        }
+        scale = hypot(*vector.values()) * model.temperature
+        odds = [
+            exp(sum(weights[model.columns[at]] * value for at, value in vector.items()) / scale)
+            for weights in model.weights
+        ]
+        return model.languages[odds.index(max(odds))], pytest.approx(max(odds) / sum(odds), 1e-4)
+
+    texts = ["Kaele NUT где", "mouse and stone", "klm nst", *(text for _, text, _ in corpus()[:9])]
+    found = rows_of(identify_languages(documents(spark, enumerate(texts)), model))
+    assert found == [(number, *plain_guess(text)) for number, text in enumerate(texts)]
+
+
+def test_tied_languages_go_to_the_one_that_sorts_first(spark, model):
+    tied = model._replace(weights=model.weights[[2, 0, 0]])
+    [(_, name, score)] = rows_of(identify_languages(documents(spark, [(1, "kaele ane")]), tied))
+    assert name == "bb" and 1 / 3 < score <= 0.5
+
+
 def test_the_l1_penalty_leaves_useless_weights_at_exactly_zero():
     classes = np.arange(200) % 2
     features = np.column_stack([classes, 2 + np.arange(200) // 2]).ravel()

@@ -8,17 +8,23 @@ import pytest
 from pyspark import TaskContext
 
 from officepulse.llm import bpe
+from officepulse.llm.lexical_search import build_index, search
 from officepulse.llm.mixing import mix_sources
 from officepulse.llm.near_dedup import find_near_copies
 from officepulse.llm.queries import STANDARD_RECIPE, standard_vocabulary
+from officepulse.llm.substring_dedup import dedup_substrings
 from tests.llm.support import documents, prose
 from tests.support import rows_of
 
+QUERY_COLUMNS = ("item_id", "text", "source")
+
 # The operators that number, pack or draw rows, which a retry could do differently.
 OPERATORS = {
     "encoding": lambda docs: bpe.encode(docs, standard_vocabulary()),
     "mixing": lambda docs: mix_sources(docs, STANDARD_RECIPE).ledger(),
     "near copies": find_near_copies,
+    "search": lambda docs: search(build_index(docs, shard_bytes=900), docs.toDF(*QUERY_COLUMNS)),
+    "passages": lambda docs: dedup_substrings(docs, min_words=20),
 }
 
 

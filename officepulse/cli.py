@@ -17,18 +17,27 @@ from officepulse.periods import RUN_DAY, Period
 from officepulse.rules import COLLATIONS, Conventions
 from officepulse.session import build_session
 from officepulse.sources.database import Database, DatabaseView, connect
+from officepulse.sources.dumps import dump_rows, restore_rows
 from officepulse.sources.outputs import deliver_table
 from officepulse.sources.table_copy import TableCopy
 from officepulse.sources.tables import Tables
 
+# The commands that move one whole table of any shape, with where from and where to.
+_IN_DATABASE, _IN_FOLDER = "DATABASE:TABLE, where the table may have a schema", "a dump's folder"
+_TRANSFERS = {
+    "copy_table": ("Copy a table between databases, all or nothing.", _IN_DATABASE, _IN_DATABASE),
+    "dump_table": ("Dump a database table as comma-separated text.", _IN_DATABASE, _IN_FOLDER),
+    "restore_table": ("Load a dump into a new table, all or nothing.", _IN_FOLDER, _IN_DATABASE),
+}
+
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command, in ``spark`` or else in a session with the recommended settings."""
     options = build_parser().parse_args(arguments)
     spark = spark or build_session(options.master, dict(options.conf))
     with ExitStack() as connections:
-        if options.command == "copy_table":
-            _copy_table(spark, options, connections)
+        if options.command in _TRANSFERS:
+            _transfer(spark, options, connections)
         elif options.command == "follow":
             _follow(_tables(spark, options, connections), options)
         else:
@@ -43,12 +52,14 @@ def build_parser() -> argparse.ArgumentParser:
     follow.add_argument("job", choices=sorted(live_jobs()))
     follow.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
     _add_common_options(follow)
-    copy = commands.add_parser("copy_table", help="Copy a table between databases, all or nothing.")
-    for side in ("table", "new_table"):
-        copy.add_argument(side, help="DATABASE:TABLE, where the table may have a schema")
-    copy.add_argument("--split-by", nargs="+", default=[], help="the columns to slice it by")
-    copy.add_argument("--slices", type=int, default=TableCopy.slices, help="default: %(default)s")
-    _add_session_options(copy)
+    for name, (summary, *places) in _TRANSFERS.items():
+        transfer = commands.add_parser(name, help=summary, description=summary)
+        for side, place in zip(("origin", "target"), places):
+            transfer.add_argument(side, help=place)
+        if places[0] == _IN_DATABASE:
+            transfer.add_argument("--split-by", nargs="+", default=[], help="columns to slice by")
+            _add_parameter(transfer, "slices", TableCopy.slices)
+        _add_session_options(transfer)
     for name, report in sorted(reports().items()):
         description = re.sub(r":\w+:(?=`)|`", "", inspect.getdoc(report))
         command = commands.add_parser(
@@ -138,13 +149,20 @@ def _tables(spark: SparkSession, options: argparse.Namespace, connections: ExitS
     return tables.matching(options.matching)
 
 
-def _copy_table(spark: SparkSession, options: argparse.Namespace, connections: ExitStack) -> None:
+def _transfer(spark: SparkSession, options: argparse.Namespace, connections: ExitStack) -> None:
     def opened(place: str) -> tuple[Database, str]:
         name, table = place.split(":", 1)
         return _database(spark, name, connections), table
 
-    sides = (*opened(options.table), *opened(options.new_table))
-    TableCopy(*sides, options.split_by, options.slices).run()
+    if options.command == "restore_table":
+        database, table = opened(options.target)
+        database.create_table(restore_rows(spark, options.origin), table)
+        return
+    (database, table), slicing = opened(options.origin), (options.split_by, options.slices)
+    if options.command == "dump_table":
+        dump_rows(database.read_table(table, *slicing), options.target)
+    else:
+        TableCopy(database, table, *opened(options.target), *slicing).run()
 
 
 def _run(report: Report, tables: Tables, options: argparse.Namespace) -> None:

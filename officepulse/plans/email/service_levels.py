@@ -51,15 +51,18 @@ def closed_date() -> Column:
     return to_day("closed_at").alias("closed_date")
 
 
-def email_sla_extract(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def email_sla_extract(
+    spark: SparkSession, source: Source, output: str | None = None, matching: str | None = None
+) -> DataFrame:
     """Every completed email with its service flags, close date and office code.
 
     Emails without a close date or a real code are left out. A repeated row in any of the four
     tables repeats the email. The extract is delivered as text to ``<output>/emails``.
 
-    Status and list title match exactly, unless the source is set to loose ``matching``.
+    Status and list title match as the source says, which is exactly by default. With ``loose``
+    ``matching``, their case and trailing spaces are ignored.
     """
-    tables = open_tables(spark, source, *CASE_TABLES)
+    tables = open_tables(spark, source).matching(matching).require(*CASE_TABLES)
     closed = (
         email_rows(tables["tasks"], tables)
         .where(is_completed(tables))
@@ -126,12 +129,14 @@ def emails_credited_to_offices(tables: Tables, **apart: Column) -> DataFrame:
     Offices and assignees each list their routes, by code or by name, and meet in one equi-join.
     Tasks that differ in a column of ``apart`` are summed separately.
     """
-    senders = assignees(tables).select(
-        "user_id", "link_copies", F.explode(location_routes(tables.rules)).alias("route")
-    )
-    per_user = _completed_per_user(tables, **apart).where(F.isnotnull("closed_date"))
+    routes = F.explode(location_routes(tables.rules)).alias("route")
+    if tables.email_totals is None:
+        senders = assignees(tables).select("user_id", "link_copies", routes)
+        routed = lookup(_completed_per_user(tables, **apart), senders, "user_id")
+    else:
+        routed = tables.email_totals.select("*", routes, F.lit(1).alias("link_copies"))
     per_route = (
-        lookup(per_user, senders, "user_id")
+        routed.where(F.isnotnull("closed_date"))
         .groupBy("route", F.col("closed_date").alias("answered_date"), *apart)
         .agg(*_linked_totals())
         .withColumnsRenamed({summed: measure for measure, summed in EMAIL_MEASURES.items()})

@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from officepulse.operators.shaping import conform
-from officepulse.periods import ONE_DAY, unbroken_periods
-from officepulse.sources.dialects import Dialect, dialect_of
+from officepulse.sources.dialects import Dialect, dialect_of, lies_on
 from officepulse.sources.slicing import ALL_ROWS, slice_conditions, sort_keys
 from officepulse.sources.table_load import TableLoad
 from officepulse.workspace import materialize_measured, runs_in_one_process
@@ -65,21 +64,27 @@ class Database:
         return dialect_of(self.options["url"])
 
     def read_table(
-        self, table: str, split_by: str | Sequence[str] = (), slices: int | None = None
+        self,
+        table: str,
+        split_by: str | Sequence[str] = (),
+        slices: int | None = None,
+        slice_column: str | None = None,
     ) -> DataFrame:
-        """Read a table or view, which may have a schema, in slices of like size with a task each.
+        """Read a table or view, which may have a schema, in slices of like size with a query each.
 
         Args:
             split_by: a column of any type that can be sorted. Each further column divides the very
                 common values of the one before. Without any, one task reads everything.
             slices: the most slices; by default, as many as there may be connections.
+            slice_column: if given, a further column with the number of each row's slice, from 1.
         """
         columns = [split_by] if isinstance(split_by, str) else split_by
-        if not columns:
-            return self._reader().option("dbtable", table).load()
-        keys = sort_keys(self, table, columns)
+        keys = sort_keys(self, table, columns) if columns else []
         conditions = slice_conditions(self, table, keys, slices or self.connections)
-        return self._reader().jdbc(self.options["url"], table, predicates=conditions)
+        rows = self._reader().jdbc(self.options["url"], table, predicates=conditions)
+        if slice_column is not None:
+            rows = rows.withColumn(slice_column, F.spark_partition_id() + 1)
+        return rows.coalesce(self.connections) if len(conditions) > self.connections else rows
 
     def read_query(self, query: str, split_by: str | Sequence[str] = ()) -> DataFrame:
         """Read the result of a query that the database runs, split as in :meth:`read_table`."""
@@ -179,13 +184,8 @@ class DatabaseView:
     def fetch_days(self, column: str, days: Collection[date]) -> DataFrame:
         """The rows whose date or time in ``column`` the database finds on one of ``days``."""
         is_date = self.without_rows().schema[column].dataType == DateType()
-        start_of = ("{{d '{}'}}" if is_date else "{{ts '{} 00:00:00'}}").format
-        moment = self.database.quote(column)
-        ranges = [
-            f"({moment} >= {start_of(span.start)} AND {moment} < {start_of(span.end + ONE_DAY)})"
-            for span in unbroken_periods(days)
-        ]
-        query = f"SELECT * FROM {self.name} WHERE {' OR '.join(ranges) or '1 = 0'}"
+        wanted = lies_on(self.database.quote(column), days, is_date)
+        query = f"SELECT * FROM {self.name} WHERE {wanted}"
         return self._copied(self.database.read_query(query, self.split_by))
 
     def _copied(self, rows: DataFrame) -> DataFrame:

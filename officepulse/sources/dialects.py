@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date, datetime
 from decimal import Decimal
@@ -10,6 +11,8 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from officepulse.periods import ONE_DAY, unbroken_periods
+
 # Most databases pad the shorter of two texts with spaces, unless both end in a mark.
 _END_MARK = "|"
 _QUALIFIED_NAME = re.compile(r'(.*?\.)??("(?:[^"]|"")+"|\[[^\]]+\]|[^."\[\]]+)', re.DOTALL)
@@ -96,6 +99,16 @@ def dialect_of(url: str) -> Dialect:
     return _DIALECTS.get(url.split(":")[1], Dialect())
 
 
+def lies_on(moment: str, days: Collection[date], is_date: bool = False) -> str:
+    """Whether a time or date is on one of ``days``, stated as ranges that an index can serve."""
+    start_of = ("{{d '{}'}}" if is_date else "{{ts '{} 00:00:00'}}").format
+    ranges = [
+        f"{moment} >= {start_of(span.start)} AND {moment} < {start_of(span.end + ONE_DAY)}"
+        for span in unbroken_periods(days)
+    ]
+    return f"({' OR '.join(ranges) or '1 = 0'})"
+
+
 def fetched_text(exact: Column) -> Column:
     """The text behind a fetched :meth:`Dialect.exact`; an error if the database has cut it."""
     whole = F.substr(exact, F.lit(1), F.length(exact) - 1)

@@ -39,6 +39,8 @@ class Tables:
         known_rules: the business rules. Without them, they are read from ``report_rules``.
         paths: where the tables that are plain Parquet lie, so that a stream can follow them.
         views: the tables that lie in databases. Rows are fetched only when a job asks for them.
+        email_totals: emails per close date, location name and code, if the case database has
+            totalled them itself. They are then credited to offices in place of the tasks.
     """
 
     spark: SparkSession
@@ -48,6 +50,7 @@ class Tables:
     conventions: Conventions = Conventions()
     paths: Mapping[str, str] = field(default_factory=dict)
     views: Mapping[str, DatabaseView] = field(default_factory=dict)
+    email_totals: DataFrame | None = None
     _opened: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
     _settings: dict[str, Any] = field(default_factory=dict, init=False, repr=False)
 
@@ -68,9 +71,9 @@ class Tables:
         other._settings = {name: self._settings[name] for name in self._settings.keys() - frames}
         return other
 
-    def matching(self, way: str) -> Tables:
+    def matching(self, way: str | None) -> Tables:
         """The same sources with statuses and list titles matched ``exact`` or ``loose``."""
-        if way == self.conventions.matching:
+        if way in (None, self.conventions.matching):
             return self
         return replace(self, conventions=replace(self.conventions, matching=way))
 

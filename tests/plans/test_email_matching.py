@@ -45,7 +45,7 @@ def every_spelling():
 def test_loose_matching_forgives_only_case_and_trailing_spaces(spark):
     tables = case_tables(spark, every_spelling())
     assert email_sla_extract(spark, tables).count() == 2
-    assert email_sla_extract(spark, tables.matching("loose")).count() == 2 * 3 * 3
+    assert email_sla_extract(spark, tables, matching="loose").count() == 2 * 3 * 3
     audit = rows_of(email_collation_audit(spark, tables))
     assert audit == [(date(2022, 3, 1), "10/1", 2, 2, 0, 18, 18, 0)]
     with pytest.raises(ValueError):

@@ -8,7 +8,6 @@ from decimal import Decimal
 from random import Random
 
 import pytest
-from pyspark.sql import functions as F
 
 from officepulse.sources.database import in_process_database
 from tests.support import CASE_INSENSITIVE, frame, rows_of
@@ -39,8 +38,9 @@ def database(request, spark, rows):
 
 
 def sliced(database, table, split_by):
-    read = database.read_table(table, split_by, slices=8)
-    return read.withColumn("slice", F.spark_partition_id()).toArrow()
+    read = database.read_table(table, split_by, slices=8, slice_column="slice")
+    assert read.rdd.getNumPartitions() <= database.connections
+    return read.toArrow()
 
 
 @pytest.mark.parametrize("key", ["id", "name", "cost", "share", "at", "flag"])
@@ -49,14 +49,14 @@ def test_any_key_gives_each_row_once_and_equal_keys_one_slice(database, rows, ke
     assert rows_of(read.drop_columns("slice")) == rows_of(rows)
     keys, slices = (Counter(read[name].to_pylist()) for name in (key, "slice"))
     assert len(set(rows_of(read, key, "slice"))) == len(keys)
-    assert max(slices) < 8 and max(slices.values()) <= 1200 / 8 + max(keys.values())
+    assert max(slices) <= 8 and max(slices.values()) <= 1200 / 8 + max(keys.values())
 
 
 def test_a_second_key_divides_a_hot_value(database, rows):
     read = sliced(database, "skewed", ["name", "id"])
     assert rows_of(read.drop_columns("slice")) == rows_of(rows)
     sizes = Counter(read["slice"].to_pylist())
-    assert max(sizes) < 8 and max(sizes.values()) < 1.5 * 1200 / 8
+    assert max(sizes) <= 8 and max(sizes.values()) < 1.5 * 1200 / 8
 
 
 @pytest.mark.parametrize("condition", ['"name" IS NULL', '"id" < 3', "1 = 0"])

@@ -52,13 +52,16 @@ def test_a_live_job_catches_up_with_its_feed(spark, tmp_path):
     assert rows_of(pq.read_table(tmp_path / "out/set_aside"), "pk_id") == [(1,)]
 
 
-def test_a_table_is_copied_between_configured_databases(spark):
+def test_a_table_reaches_another_database_directly_or_as_a_dump(spark, tmp_path):
     with in_process_database(spark) as one, in_process_database(spark) as other:
         one.create_table(spark.range(20), "live.numbers")
         urls = {"one": one.options["url"], "other": other.options["url"]}
         with settings(spark, {f"{SETTINGS_PREFIX}.{name}.url": url for name, url in urls.items()}):
             main(["copy_table", "one:live.numbers", "other:kept.numbers", "--split-by=id"], spark)
-        assert rows_of(other.read_table("kept.numbers")) == rows_of(spark.range(20))
+            main(["dump_table", "one:live.numbers", str(tmp_path)], spark)
+            main(["restore_table", str(tmp_path), "other:restored"], spark)
+        for table in ("kept.numbers", "restored"):
+            assert rows_of(other.read_table(table)) == rows_of(spark.range(20))
 
 
 def test_the_email_extract_matches_loosely_only_if_asked(spark, samples, tmp_path):

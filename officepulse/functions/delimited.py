@@ -116,4 +116,7 @@ def number_repeats(names: Column) -> Column:
         settled = F.transform(F.array(F.array_min(repeats)), number)[0]
         return F.when(all_differ(current), current).otherwise(settled)
 
-    return F.when(all_differ(names), names).otherwise(F.aggregate(names, names, settle_next))
+    # Only a name that is repeated as it stands, or that looks numbered, can need settling.
+    numbered_already = F.size(F.filter(names, lambda name: name.rlike(r"\.\d+\z")))
+    turns = F.slice(names, 1, F.size(names) - F.size(F.array_distinct(names)) + numbered_already)
+    return F.when(all_differ(names), names).otherwise(F.aggregate(turns, names, settle_next))

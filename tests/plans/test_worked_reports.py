@@ -212,6 +212,144 @@ def test_the_cube_tells_an_unknown_value_from_one_that_is_rolled_up(spark):
     ]
 
 
+def test_an_export_gives_its_transcripts_and_answers_under_their_record_numbers(spark):
+    header = "Start (UTC),Transcript,Exit Survey - Q,Exit Survey - Q,Note"
+    files = {"exports/a": f'{PREAMBLE}{header}\nnever,lost\n,"a\r\n""b"" \\",N/A, x ,y\n,N/A'}
+    tables = {"landing_files": landed(files), "report_rules": RULES}
+    transcripts = report(spark, "export_transcripts", **tables)
+    assert [row[-1] for row in transcripts] == [None, 'a\n"b" \\']
+    assert report(spark, "export_survey_answers", **tables) == [
+        ("exports/a", 2, "Exit Survey - Q.1", "Exit Survey", None, None, " x ")
+    ]
+
+
+def test_the_drills_tell_which_run_took_each_record(spark):
+    text = f"{PREAMBLE}Start (UTC)\n2022-03-01 00:00:00\nnever\n03/02/2022 00:00:00"
+    files = landed({"exports/early": text, "exports/late": text})
+    resumed = report(spark, "chat_ingest_resume", None, date(2022, 3, 2), landing_files=files)
+    assert [row[:3] for row in resumed] == [
+        *(("exports/early", 1, 1), ("exports/early", 3, 1)),
+        *(("exports/late", 1, 2), ("exports/late", 3, 2)),
+    ]
+    replayed = report(spark, "export_quarantine_replay", landing_files=files[:1])
+    assert [row[1:5] for row in replayed] == [
+        (1, "accepted", None, march(1)),
+        (2, "quarantined", None, None),
+        (3, "recovered", None, march(2)),
+    ]
+
+
+def test_a_message_runs_on_until_a_line_starts_exactly_like_one(spark):
+    transcript = "lost\n23:59:59 Visitor: a \n24:00:00 Adviser: b\n00:00:01 System: "
+    assert report(spark, "transcript_messages", chat_records=chats({"transcript": transcript})) == [
+        ("0", 1, "Visitor", 0, "a \n24:00:00 Adviser: b"),
+        ("0", 2, "System", 2, ""),
+    ]
+
+
+def test_answers_are_glued_in_the_order_of_their_rules_and_then_cut(spark):
+    postcodes = [
+        {"rule_id": number, "kind": "answer", "match_text": question, "result_text": "postcode"}
+        for number, question in [(9, "Inward"), (8, "Outward")]
+    ]
+    archive = chats(answered(Inward="1 zz", Outward="ß1", Overall="nan", Resolved="😟" * 50), {})
+    rules = RULES + postcodes
+    assert report(spark, "chat_answer_cleanup", chat_records=archive, report_rules=rules) == [
+        (0, "0", "", "", "SS1 1ZZ", "", "", "", "😟" * 49, ""),
+        (1, "1", "", "", " ", "", "", "", "", ""),
+    ]
+
+
+def test_the_preview_puts_undated_chats_last_and_any_row_makes_a_day_active(spark):
+    archive = chats({}, *({"start_utc": march(day)} for day in (3, 2, 2, 1)), {})
+    preview = report(spark, "chat_earliest_preview", chat_records=archive)
+    assert [row[:2] for row in preview] == [(1, 4), (2, 2), (3, 3), (4, 1), (5, 0)]
+    offline = {"source_view": "offline", "chat_date": date(2022, 3, 2)}
+    feed = [ONLINE, ONLINE, offline, {**ONLINE, "chat_date": date(2022, 7, 2)}]
+    assert report(spark, "chat_active_days", chat_daily=feed) == [(MARCH,)]
+
+
+def test_an_email_counts_for_a_subsidiary_by_name_and_for_its_parent_by_code(spark):
+    codes = ["9|1|1", "1-1", "1|1-2"]
+    tables = {
+        "offices": [{"office_id": n, "member_number": code} for n, code in enumerate(codes)],
+        "report_rules": [{"kind": "email_name", "match_text": "1-1", "result_text": "esk"}],
+        "tasks": [email(1, 1, 4)],
+    }
+    assert report(spark, "email_office_measures", **tables, **CASE_SYSTEM) == [
+        (office_id, date(2022, 3, 4), 1, 2, 0) for office_id in (0, 1)
+    ]
+
+
+def test_a_group_comes_by_code_even_if_null_and_else_by_name(spark):
+    by_name = {"seq": 1, "old_lca_name": "Oak", "old_ops_group": "North"}
+    history = [
+        {**by_name, "start_date": march(2), "end_date": march(4)},
+        {"seq": 2, "old_membership_number": "1", "start_date": march(2, 9), "end_date": march(3)},
+    ]
+    days = report(spark, "office_group_as_of", offices=[OAK], office_history=history)
+    assert len(days) == 395 and [row[2:] for row in days if row[1] >= MARCH][:4] == [
+        *(("Unassigned", "default"), ("North", "name"), (None, "code"), ("North", "name"))
+    ]
+
+
+def test_a_suggestion_is_at_most_two_edits_away_and_a_swap_is_two(spark):
+    offices = [{"office_id": 2, "lca": "Oakham"}, {"office_id": 1, "lca": "Oakhal"}]
+    origins = [{"lca": name} for name in ("Oakham", " OAKHAM", "Oakha", "Aokham", "Aokhax")]
+    assert report(spark, "office_name_suggestions", offices=offices, call_origins=origins) == [
+        *((" OAKHAM", 2, "Oakham", 0), ("Aokham", 2, "Oakham", 2)),
+        *(("Aokhax", None, None, None), ("Oakha", 1, "Oakhal", 1)),
+    ]
+
+
+def test_locations_below_a_cycle_have_no_root_and_those_in_it_one_subtree(spark):
+    links = [(1, 99, "A"), (2, 1, "0"), (3, 2, None), (4, 5, "B"), (5, 4, None), (6, 5, "C")]
+    tables = {
+        "locations": [dict(zip(("id", "office_group_id", "member_number"), row)) for row in links],
+        "staff_users": [{"id": place, "location_id": place} for place in (3, 6)],
+        "task_lists": CASE_SYSTEM["task_lists"],
+        "tasks": [email(1, 1, 1, 3), email(1, 1, 1, 3), email(2, 1, None, 6)],
+    }
+    assert report(spark, "location_root_office", **tables) == [
+        *((place, 1, place - 1, "A", False) for place in (1, 2, 3)),
+        *((place, None, None, None, True) for place in (4, 5, 6)),
+    ]
+    assert report(spark, "location_subtree_emails", **tables) == [
+        *((1, 3, 0, 1), (2, 2, 0, 1), (3, 1, 1, 1), (4, 3, 0, 1), (5, 3, 0, 1), (6, 1, 1, 1))
+    ]
+
+
+def test_an_office_is_traced_through_a_former_name_but_a_name_is_no_code(spark):
+    offices = [{"office_id": 7, "lca": "Oak", "member_number": "1|"}, {"office_id": 8, "lca": "1"}]
+    former = [(1, "Acorn", "1"), (2, "Acorn", "0"), (3, "", "")]
+    history = [dict(zip(("seq", "old_lca_name", "old_membership_number"), row)) for row in former]
+    assert report(spark, "office_identity_clusters", offices=offices, office_history=history) == [
+        *((None, 1, 7, 1, 3), (None, 2, 7, 1, 3), (None, 3, None, 3, 1)),
+        *((7, None, 7, 1, 3), (8, None, 8, None, 1)),
+    ]
+
+
+def test_visitors_are_one_person_through_a_chain_of_real_identifiers(spark):
+    given = {"c": (" A@x ", "none"), "b": ("a@x", "CS-1"), "a": ("no", "cs-1"), "d": ("no", "none")}
+    questions = ("Form - Contact email", "Form - Case reference")
+    archive = chats(
+        *({"visitor_id": who, **answered(**dict(zip(questions, given[who])))} for who in given)
+    )
+    assert report(spark, "visitor_identity_clusters", chat_records=archive) == [
+        *(("a", "a", 3), ("b", "a", 3), ("c", "a", 3), ("d", "d", 1))
+    ]
+
+
+def test_respondents_stand_for_the_chats_of_their_skill(spark):
+    debt, work, unrated = ({"skill": name, "device": "phone"} for name in ("debt", "work", "tax"))
+    happy, unhappy = answered(Overall="Very good"), answered(Overall="Very poor")
+    archive = chats({**debt, **happy}, {**debt, **unhappy}, *[debt] * 3, {**work, **happy}, unrated)
+    assert report(spark, "survey_weight_raking", chat_records=archive, report_rules=RULES) == [
+        ("debt", "phone", 2, 1, approx(2.5), approx(2.5)),
+        ("work", "phone", 1, 1, approx(1), approx(1)),
+    ]
+
+
 def test_the_staffing_plan_spreads_a_shifts_chats_over_its_idle_days_too(spark):
     requests = [(8, 7200), (8, 3600), (16, 60), (30, 0)]
     archive = chats(

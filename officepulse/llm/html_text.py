@@ -270,10 +270,10 @@ def upper_cluster(ratios: np.ndarray, weights: np.ndarray, sigma: float) -> np.n
 
 
 def _dense_lines(lines: list[_Line], sigma: float) -> list[_Line]:
-    """A page has none unless some line comes to a weighted character for every five tags."""
+    """A page whose text is all in furniture has none, unless some of that is running prose."""
     ratios = np.array([line.ratio for line in lines], float)
     weights = np.array([line.region.weight for line in lines], float)
-    if not (5 * weights * ratios >= 1).any():
+    if not ratios.any() or max((weights * np.maximum(smooth(ratios, sigma), 1))[ratios > 0]) < 1:
         return []
     return [lines[number] for number in upper_cluster(ratios, weights, sigma)]
 

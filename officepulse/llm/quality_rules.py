@@ -34,7 +34,8 @@ class RiskBudget:
     """With ``confidence``, no stratum loses more than ``false_rejection`` of its clean documents.
 
     The share is of those that pass the base checks. ``leniencies`` are the levels that are tested,
-    in standard deviations above the mean.
+    in standard deviations above the mean. With these defaults and four strata, a stratum needs 126
+    clean documents in the testing part, so about 160 labelled ones, to certify any level.
     """
 
     false_rejection: float = 0.05

@@ -37,17 +37,24 @@ def triage(folder: DropFolder, kinds: Mapping[str, Layout], output: str) -> Data
             unclaimed = lookup(unclaimed, claimed.select("file_path"), "file_path", "left_anti")
         sheets = materialize(unclaimed)
         deliver_sheets(sheets, layout, f"{output}/{kind}")
-        per_file = sheets.groupBy("file_path", F.lit(kind).alias("kind"), "preamble_lines").agg(
-            F.max("header").alias("header_names"),
-            F.max("record_no").alias("records"),
-            F.count_if(F.array_contains("cells.name", layout.anchor)).alias("anchor_values"),
-        )
-        reports.append(materialize(per_file))
+        reports.append(materialize(_per_file(sheets, kind, layout.anchor)))
         release(sheets)
     listed = folder.listing.select("file_path")
     return lookup(listed, union_drifting(*reports), "file_path", "left").fillna({"kind": UNKNOWN})
 
 
+def _per_file(sheets: DataFrame, kind: str, anchor: str) -> DataFrame:
+    return (
+        sheets.withColumn("is_filled", F.array_contains("cells.name", anchor))
+        .groupBy("file_path", F.lit(kind).alias("kind"), "preamble_lines")
+        .agg(
+            F.max("header").alias("header_names"),
+            F.max("record_no").alias("records"),
+            F.count_if("is_filled").alias("anchor_values"),
+        )
+    )
+
+
 def landing_file_triage(
     spark: SparkSession,
     source: Source,

@@ -24,10 +24,10 @@ class Dialect:
 
     Attributes:
         count: the number of rows, even beyond two billion.
-        rename: gives the table ``old`` the name ``new`` within its schema.
+        rename: gives the table ``old`` the name ``new`` within its ``schema``.
         numbered: each ``key`` of some ``rows`` as ``cut``, with its ``place`` in sorted order.
         sortable_text: a text column of any type as one that can be compared and sorted.
-        text_literal: a constant text, whose quotes have been doubled.
+        text_literal: a constant text, in which the characters ``doubled`` come twice.
         exact_text: a ``text`` and then a ``mark``, compared and grouped by code point.
         day_number: the days to a time's date from a Sunday before it.
         exact_session: what a connection must run first for ``exact_text`` to hold.
@@ -38,6 +38,7 @@ class Dialect:
     numbered: str = "SELECT {key} AS cut, ROW_NUMBER() OVER (ORDER BY {key}) AS place FROM {rows}"
     sortable_text: str = "{}"
     text_literal: str = "'{}'"
+    doubled: str = "'"
     exact_text: str | None = None
     day_number: str | None = None
     exact_session: str | None = None
@@ -46,7 +47,8 @@ class Dialect:
         """A text, truth value, number, date or zone-less time as a constant."""
         match value:
             case str():
-                return self.text_literal.format(value.replace("'", "''"))
+                escapes = {ord(character): 2 * character for character in self.doubled}
+                return self.text_literal.format(value.translate(escapes))
             case datetime():
                 return f"{{ts '{value.replace(tzinfo=None)}'}}"
             case date():
@@ -80,6 +82,9 @@ _DIALECTS = {
         "TIMESTAMP(DATE({}), '12:00:00'))}}",
         exact_session="SET SCHEMA SYS",
     ),
+    **dict.fromkeys(
+        ("mysql", "mariadb"), Dialect(rename="RENAME TABLE {old} TO {schema}{new}", doubled="'\\")
+    ),
     "postgresql": Dialect(
         exact_text='(CAST({text} AS TEXT) || {mark}) COLLATE "C"',
         day_number="(CAST({} AS DATE) - DATE '0001-01-01' + 1)",
@@ -126,5 +131,5 @@ def split_table_name(table: str) -> tuple[str, str]:
 
 def _known(template: str | None) -> str:
     if template is None:
-        raise NotImplementedError(f"this needs one of the databases {', '.join(_DIALECTS)}")
+        raise NotImplementedError("this needs Derby, PostgreSQL or SQL Server")
     return template

@@ -47,9 +47,9 @@ class TableLoad:
     def __init__(self, database: Database, rows: DataFrame, table: str):
         if database.has_table(table):
             raise TableExists(f"the table {table} already exists")
-        schema, self._name = split_table_name(table)
+        self._schema, self._name = split_table_name(table)
         self._database, self._draft_name = database, f"{DRAFT_PREFIX}{uuid.uuid4().hex[:16]}"
-        self._draft = schema + self._draft_name
+        self._draft = self._schema + self._draft_name
         part = F.pmod(F.hash(F.monotonically_increasing_id()), F.lit(database.connections))
         self._rows = materialize(rows.withColumn(_PART, part))
         self._sizes = dict(self._rows.groupBy(_PART).count().collect())
@@ -101,4 +101,5 @@ class TableLoad:
                 raise IncompleteLoad(f"{self._name} would hold {held} rows instead of {wanted}")
         for number, column in enumerate(indexed):
             execute(f"CREATE INDEX {self._draft_name}_{number} ON {self._draft} ({quote(column)})")
-        execute(self._database.dialect.rename.format(old=self._draft, new=self._name))
+        rename = self._database.dialect.rename
+        execute(rename.format(old=self._draft, schema=self._schema, new=self._name))

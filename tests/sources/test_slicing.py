@@ -10,6 +10,7 @@ from random import Random
 import pytest
 
 from officepulse.sources.database import in_process_database
+from officepulse.sources.dialects import dialect_of
 from tests.support import CASE_INSENSITIVE, frame, rows_of
 
 COLUMNS = "id long, name string, cost decimal(31,18), share double, at timestamp_ntz, flag boolean"
@@ -64,3 +65,11 @@ def test_nulls_alone_and_fewer_rows_than_slices_are_read_whole(database, conditi
     query = f"(SELECT * FROM skewed WHERE {condition}) chosen"
     read = sliced(database, query, ["name", "id"])
     assert rows_of(read.drop_columns("slice")) == rows_of(database.read_table(query))
+
+
+@pytest.mark.parametrize(
+    ("url", "written"),
+    [("jdbc:any:", r"'a''\'"), ("jdbc:mysql:", r"'a''\\'"), ("jdbc:sqlserver:", r"N'a''\'")],
+)
+def test_no_text_can_end_the_constant_that_it_is_written_as(url, written):
+    assert dialect_of(url).literal("a'\\") == written

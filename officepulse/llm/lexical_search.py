@@ -2,8 +2,8 @@
 
 Each task indexes the documents that it reads, so no text is shuffled, and even the commonest term
 has only short lists. Every shard answers a batch of queries by Block-Max MaxScore, with weights and
-bounds from the whole corpus, and the shards' heaps are merged. The result is exactly that of
-scoring every document.
+bounds from the whole corpus, and the shards' heaps are merged. A few shards go first, and what they
+find is the score to beat in all others. The result is exactly that of scoring every document.
 """
 
 from __future__ import annotations
@@ -44,6 +44,8 @@ BATCH_TERMS = 16_384
 TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 _USES_AT_ONCE = 1 << 17
+# The shards of one in so many indexing tasks are searched ahead of the others.
+_LEADING_SHARE = 16
 
 
 @dataclass(frozen=True)
@@ -137,32 +139,49 @@ def search(
         terms=F.sum(F.size("terms")),
     )
     batches = math.ceil((seen["terms"] or 1) / batch_terms)
-    lists = lookup(index.lists.drop("holders", "bound"), _weighed(index, asked, batches), "term")
-    shards = index.shards.withColumn("batch", F.explode(F.sequence(F.lit(0), F.lit(batches - 1))))
-    columns = with_id_column(shards.selectExpr("doc_ids[0] AS doc_id"), "query long, score long")
-    meetings = lists.groupBy("shard", "batch").cogroup(shards.groupBy("shard", "batch"))
-    heaps = meetings.applyInArrow(partial(_search_shard, index.scoring, depth), columns)
-    in_order = Window.partitionBy("query").orderBy(F.desc("score"), F.asc_nulls_last("doc_id"))
-    merged = heaps.withColumn("rank", F.row_number().over(in_order)).where(F.col("rank") <= depth)
-    return lookup(merged, asked.drop("terms"), "query").select("item_id", "rank", "doc_id", "score")
-
-
-def _weighed(index: Index, asked: DataFrame, batches: int) -> DataFrame:
-    """Each ``term`` of each ``batch``: its ``uses``, and corpus-wide ``weight`` and ``bound``."""
-    batch = F.pmod(F.hash("query"), F.lit(batches)).alias("batch")
-    used = stored(
-        asked.select(batch, "query", F.explode("terms").alias("term"))
-        .groupBy("batch", "term", "query")
-        .count()
-        .groupBy("batch", "term")
-        .agg(F.collect_list(F.struct("query", "count")).alias("uses"))
-    )
+    asked = asked.withColumn("batch", F.pmod(F.hash("query"), F.lit(batches)))
+    uses = _weighed_uses(index, asked)
+    leads = F.shiftright("shard", 32) % _LEADING_SHARE == 0
+    early = _heaps(index, leads, uses.withColumn("floor", F.lit(0)), batches, depth)
+    early = stored(_merged(early, depth))
+    # A later document that only equals the last of these may still win by its id.
+    floors = early.where(F.col("rank") == depth).selectExpr("query", "score - 1 AS floor")
+    floored = lookup(uses, floors, "query", "left").fillna({"floor": 0})
+    later = _heaps(index, ~leads, floored, batches, depth)
+    merged = _merged(later.unionByName(early.drop("rank")), depth)
+    return lookup(merged, asked, "query").select("item_id", "rank", "doc_id", "score")
+
+
+def _weighed_uses(index: Index, asked: DataFrame) -> DataFrame:
+    """Each ``term`` of each ``query``, with its ``weight`` there and its corpus-wide ``bound``."""
+    terms = asked.select("batch", "query", F.explode("terms").alias("term"))
     known = (
-        lookup(index.lists, used.select("term"), "term", "left_semi")
+        lookup(index.lists, stored(terms.select("term").distinct()), "term", "left_semi")
         .groupBy("term")
         .agg(index.scoring.weight(F.sum("holders")).alias("weight"), F.max("bound").alias("bound"))
     )
-    return stored(lookup(used, known.where("weight > 0"), "term"))
+    return stored(
+        lookup(terms, known.where("weight > 0"), "term")
+        .groupBy("batch", "query", "term", "bound")
+        .agg(F.sum("weight").alias("weight"))
+    )
+
+
+def _heaps(index: Index, chosen: Column, uses: DataFrame, batches: int, depth: int) -> DataFrame:
+    """The best documents of each ``chosen`` shard. A list travels once per batch that uses it."""
+    listed = F.collect_list(F.struct("query", "weight", "bound", "floor")).alias("uses")
+    per_term = stored(uses.groupBy("batch", "term").agg(listed))
+    lists = lookup(index.lists.where(chosen).drop("holders", "bound"), per_term, "term")
+    every_batch = F.explode(F.sequence(F.lit(0), F.lit(batches - 1)))
+    shards = index.shards.where(chosen).withColumn("batch", every_batch)
+    columns = with_id_column(shards.selectExpr("doc_ids[0] AS doc_id"), "query long, score long")
+    meetings = lists.groupBy("shard", "batch").cogroup(shards.groupBy("shard", "batch"))
+    return meetings.applyInArrow(partial(_search_shard, index.scoring, depth), columns)
+
+
+def _merged(heaps: DataFrame, depth: int) -> DataFrame:
+    in_order = Window.partitionBy("query").orderBy(F.desc("score"), F.asc_nulls_last("doc_id"))
+    return heaps.withColumn("rank", F.row_number().over(in_order)).where(F.col("rank") <= depth)
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -219,13 +238,12 @@ def _search_shard(scoring: Scoring, depth: int, lists: pa.Table, shard: pa.Table
     ids, lengths = shard["doc_ids"][0].values, shard["lengths"][0].values.to_numpy()
     postings = PostingLists(lists["blocks"].combine_chunks(), len(ids), scoring.impacts(lengths))
     uses = lists["uses"].combine_chunks()
-    numbers, (queries, repeats) = uses.value_parent_indices().to_numpy(), uses.flatten().flatten()
-    weights = lists["weight"].to_numpy()[numbers] * repeats.to_numpy()
-    bounds, queries = lists["bound"].to_numpy()[numbers], queries.to_numpy()
+    numbers = uses.value_parent_indices().to_numpy()
+    queries, weights, bounds, floors = (field.to_numpy() for field in uses.flatten().flatten())
     order, found = np.argsort(queries), []
     for start, end in pairwise([*np.flatnonzero(run_starts(queries[order])), len(order)]):
         own = order[start:end]
-        best = postings.best(numbers[own], weights[own], bounds[own], depth)
+        best = postings.best(numbers[own], weights[own], bounds[own], depth, floors[own[0]])
         found += [(position, queries[own[0]], score) for position, score in best]
     positions, asking, scores = np.array(found, np.int64).reshape(-1, 3).T
     return pa.table({"doc_id": ids.take(positions), "query": asking, "score": scores})

@@ -15,13 +15,13 @@ import pyarrow as pa
 
 from officepulse.llm.arrays import byte_strings, list_array, offsets, owners, ranges, raw_bytes
 
-BLOCK_POSTINGS = 64
+BLOCK_POSTINGS = 32
 BLOCKS = "array<struct<first: int, last: int, size: int, maximum: long, data: binary>>"
 
 # The positions of documents and a term's frequency in each, to what the term adds per unit weight.
 Impacts = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
-_FIRST_WINDOW = 128
+_FIRST_WINDOW = 512
 _WINDOW_CELLS = 1 << 20
 
 
@@ -80,7 +80,7 @@ class PostingLists:
         self._data, self._bounds = raw_bytes(blocks.field("data"))
 
     def best(
-        self, lists: np.ndarray, weights: np.ndarray, bounds: np.ndarray, depth: int
+        self, lists: np.ndarray, weights: np.ndarray, bounds: np.ndarray, depth: int, floor: int = 0
     ) -> list[tuple[int, int]]:
         """The position and score of the ``depth`` best documents; of equals, the earlier ones.
 
@@ -90,12 +90,13 @@ class PostingLists:
         Args:
             lists, weights: the numbers of a query's lists, and what multiplies their impacts.
             bounds: at least the highest impact in each of these lists.
+            floor: only scores above this are wanted. With one, no small windows are needed.
         """
         order = np.argsort(weights * bounds, kind="stable")
         lists, weights, reach = lists[order], weights[order], np.cumsum((weights * bounds)[order])
         heap: list[tuple[int, int]] = []
-        for start, end in self._windows(len(lists)):
-            threshold = heap[0][0] if len(heap) == depth else 0
+        for start, end in self._windows(len(lists), self._documents if floor else _FIRST_WINDOW):
+            threshold = heap[0][0] if len(heap) == depth else floor
             cut = np.searchsorted(reach, threshold, "right")
             found = self._candidates(lists[cut:], weights[cut:], start, end)
             positions, scores = self._completed(*found, lists[:cut], weights[:cut], threshold)
@@ -103,10 +104,10 @@ class PostingLists:
                 (heapq.heappush if len(heap) < depth else heapq.heappushpop)(heap, entry)
         return [(-position, score) for score, position in sorted(heap, reverse=True)]
 
-    def _windows(self, lists: int) -> Iterator[tuple[int, int]]:
+    def _windows(self, lists: int, first: int) -> Iterator[tuple[int, int]]:
         start, widest = 0, max(_WINDOW_CELLS // lists, 1)
         while start < self._documents:
-            end = min(start + min(3 * start + _FIRST_WINDOW, widest), self._documents)
+            end = min(start + min(3 * start + first, widest), self._documents)
             yield start, end
             start = end
 

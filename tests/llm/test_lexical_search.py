@@ -81,8 +81,10 @@ def test_a_shard_finds_the_best_documents_and_the_earliest_of_equals(seed):
     matrix = made_up_lists(random, random.integers(1, 5000), random.random(9) ** 4)
     chosen = random.permutation(9)[: random.integers(1, 10)]
     weights, depth = random.integers(1, 4, len(chosen)), random.integers(1, 30)
-    found = opened(matrix).best(chosen, weights, matrix[chosen].max(axis=1), depth)
-    assert found == plain_best(matrix[chosen], weights, depth)
+    expected = plain_best(matrix[chosen], weights, depth)
+    for floor in (0, expected[-1][1] - 1, expected[-1][1]):
+        found = opened(matrix).best(chosen, weights, matrix[chosen].max(axis=1), depth, floor)
+        assert found == [(position, score) for position, score in expected if score > floor]
 
 
 def test_block_maxima_spare_blocks_that_the_global_bounds_cannot():
@@ -104,7 +106,7 @@ def test_odd_rows_rank_as_if_every_document_were_scored(spark, shard_bytes, batc
     questions = [None, "", "absent", "tie", "tie tie", "École a 😟", skewed_text(draw, 5000)]
     questions += [skewed_text(draw, draw.randint(1, 20)) for _ in range(30)]
     items = [*enumerate(questions), (3, "tie"), (None, "w1")]
-    index = build_index(documents(spark, rows), shard_bytes=shard_bytes)
+    index = build_index(documents(spark, rows).repartition(3), shard_bytes=shard_bytes)
     for depth in (5, 40):
         found = search(index, items_of(spark, items), depth, batch_terms)
         assert Counter(rows_of(found)) == Counter(plain_search(rows, items, depth))

@@ -27,7 +27,9 @@ from officepulse.workspace import (
 WORD = r"[^\x20\x09-\x0D]+"
 # Every run of white space but a lone space, which is already what it would be replaced by.
 IRREGULAR_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
-FILTER_WORDS = 1 << 20
+
+# The 64-bit words of a broadcast bit set, at some 25 bytes each. One per wanted row is plenty.
+FILTER_WORDS_SETTING, DEFAULT_FILTER_WORDS = "spark.officepulse.llm.filterWords", str(1 << 20)
 
 # A stored step needs its shuffle files no longer, and texts are too long for large Arrow batches.
 _WHILE_STORING = {
@@ -99,10 +101,11 @@ def attach(
 def likely_among(rows: DataFrame, wanted: DataFrame, on: str) -> DataFrame:
     """All ``rows`` whose hash in the column ``on`` is ``wanted``, and few others, unshuffled.
 
-    The wanted hashes become a bit set of at most :data:`FILTER_WORDS` words, which is broadcast.
-    As it fills up, it only lets more other rows through.
+    The wanted hashes become a bit set, which :data:`FILTER_WORDS_SETTING` bounds and so can be
+    broadcast. As it fills up, it only lets more other rows through.
     """
-    word, bit = F.pmod(F.shiftright(on, 6), F.lit(FILTER_WORDS)), F.pmod(on, F.lit(64)).cast("int")
+    size = int(rows.sparkSession.conf.get(FILTER_WORDS_SETTING, DEFAULT_FILTER_WORDS))
+    word, bit = F.pmod(F.shiftright(on, 6), F.lit(size)), F.pmod(on, F.lit(64)).cast("int")
     bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("_bits")
     words = F.broadcast(wanted.groupBy(word.alias("_word")).agg(bits))
     likely = rows.withColumn("_word", word).join(words, "_word").where(F.getbit("_bits", bit) == 1)

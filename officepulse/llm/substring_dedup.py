@@ -1,6 +1,6 @@
 """Removal of long passages that repeat an earlier document, by suffix automata.
 
-The reference is what documents say first. It is dealt into small shards, each shard becomes a
+What documents say first is dealt into small reference shards. Each of these shards becomes a
 suffix automaton, and later documents are streamed through the automata for their matching
 statistics. Maximal matches of the threshold length or more are removed.
 

@@ -7,18 +7,17 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from officepulse.llm import corpus
-from officepulse.llm.corpus import among, likely_among
+from officepulse.llm.corpus import DEFAULT_FILTER_WORDS, FILTER_WORDS_SETTING, among, likely_among
 from officepulse.llm.similarity import _Runs
-from tests.support import final_plan, rows_of
+from tests.support import final_plan, rows_of, settings
 
 
-@pytest.mark.parametrize(("words", "most_passing"), [(corpus.FILTER_WORDS, 501), (2, 5000)])
-def test_the_bit_set_loses_no_wanted_row_even_when_full(spark, monkeypatch, words, most_passing):
-    monkeypatch.setattr(corpus, "FILTER_WORDS", words)
+@pytest.mark.parametrize(("words", "most_passing"), [(DEFAULT_FILTER_WORDS, 501), ("2", 5000)])
+def test_the_bit_set_loses_no_wanted_row_even_when_full(spark, words, most_passing):
     rows = spark.range(5000).withColumn("hash", F.xxhash64("id"))
     wanted = rows.where("id % 10 = 0")
-    likely = likely_among(rows, wanted.select("hash"), "hash")
+    with settings(spark, {FILTER_WORDS_SETTING: words}):
+        likely = likely_among(rows, wanted.select("hash"), "hash")
     assert {*rows_of(wanted)} <= {*rows_of(likely)} and likely.count() <= most_passing
     assert final_plan(likely).count("Exchange hashpartitioning") == 1
     assert rows_of(among(rows, wanted.select("hash"), "hash")) == rows_of(wanted)

@@ -7,6 +7,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import reduce
 from typing import Any
 from urllib.parse import quote
 
@@ -14,8 +15,8 @@ from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# How Hadoop describes a file behind its folder: name, size and time of change are the three groups.
-_FILE_STATUS = r"(.*); isDirectory=false; length=(\d+);.*? modification_time=(\d+)"
+# How Hadoop describes an entry: its name, whether it is a folder, its size and its time of change.
+_STATUS = r"(.*); isDirectory=(true|false)(?:; length=(\d+))?;.*? modification_time=(\d+)"
 
 
 def path_depth(location: object) -> int:
@@ -61,23 +62,29 @@ class StoragePath:
         Unlike Spark's file sources, this shows empty and hidden files too. The listing becomes a
         DataFrame inside the JVM, so no entry passes through Python.
         """
+        levels, folders = [], [self]
+        while folders:
+            levels.append(self._entries(spark, folders))
+            inner = levels[-1].where("is_folder").collect() if with_subfolders else []
+            folders = [self / entry.name for entry in inner]
+        return reduce(DataFrame.union, levels).where("NOT is_folder").drop("is_folder")
+
+    def _entries(self, spark: SparkSession, folders: list[StoragePath]) -> DataFrame:
         jvm = self._context._jvm
-        tools = jvm.org.apache.commons.collections4
-        if with_subfolders:
-            remote = getattr(jvm, "org.apache.hadoop.util.functional.RemoteIterators")
-            entries = remote.toList(self._system.listFiles(self._path, True)).iterator()
-        else:
-            entries = tools.IteratorUtils.arrayIterator(self._system.listStatus(self._path))
+        tools, statuses = jvm.org.apache.commons.collections4, jvm.java.util.ArrayList()
         as_text = tools.TransformerUtils.stringValueTransformer()
-        statuses = tools.CollectionUtils.collect(entries, as_text)
+        for folder in folders:
+            entries = tools.IteratorUtils.arrayIterator(self._system.listStatus(folder._path))
+            statuses.addAll(tools.CollectionUtils.collect(entries, as_text))
         encoder = getattr(jvm, "org.apache.spark.sql.Encoders").STRING()
         described = DataFrame(spark._jsparkSession.createDataset(statuses, encoder).toDF(), spark)
-        status = rf"(?s)\{{path=(?:[^/]+/+){{{path_depth(self)}}}{_FILE_STATUS}"
-        name, size, changed = (F.regexp_extract("value", status, n) for n in (1, 2, 3))
+        status = rf"(?s)\{{path=(?:[^/]+/+){{{path_depth(self)}}}{_STATUS}"
+        name, kind, size, changed = (F.regexp_extract("value", status, n) for n in (1, 2, 3, 4))
         epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-        return described.where(F.col("value").rlike(status)).select(
+        return described.select(
             name.alias("name"),
-            size.cast("bigint").alias("size"),
+            kind.cast("boolean").alias("is_folder"),
+            size.try_cast("bigint").alias("size"),
             F.timestamp_add("MILLISECOND", changed.cast("bigint"), epoch).alias("modified_at"),
         )
 

@@ -20,6 +20,8 @@ RECOMMENDED_SETTINGS = {
     # Spark describes a plan anew after every stage, by default with all its columns.
     "spark.sql.ui.explainMode": "simple",
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # One application has one set of code, so generated classes need no class loader per session.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Live jobs never drop a late row, so their state belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

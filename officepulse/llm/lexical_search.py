@@ -112,6 +112,7 @@ def build_index(
     index_all = partial(_index_shards, scoring, shard_bytes, to_arrow_schema(rows))
     written = stored(texts.mapInArrow(index_all, rows))
     lists = written.where(F.isnotnull("term")).drop("doc_ids", "lengths")
+    # Without a column of its own, Spark could not tell the two sides apart when they meet again.
     shards = written.where(F.isnull("term")).selectExpr("shard AS shard", "doc_ids", "lengths")
     return Index(lists, shards, scoring)
 

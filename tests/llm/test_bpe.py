@@ -19,7 +19,7 @@ from tests.support import frame, rows_of, settings, settings
 PARTS = [
     *("a", "Zoë", "'s", "'S", "'ll", "'", "42", "½", "!", "<", "|", "😟", "中文", "é", "\0"),
     *(" ", " ", "  ", "\n", "\t", "\r\n", "\x1c", "\x85", "\xa0", "᠎", " ", "　"),
-    *("<|endoftext|>", "<|endoftext", "﻿", "\U00011f04", "\U0001e4f0", "\U0010ffff"),
+    *("<|endoftext|>", "<|endoftext", "\ufeff", "\U00011f04", "\U0001e4f0", "\U0010ffff"),
 ]
 
 

@@ -43,7 +43,7 @@ def test_the_header_is_the_first_record_with_the_anchor_as_a_whole_cell(spark, t
     table = '"a long\r\nname\r\nof lines","Key",Key\r\n1,2,3\r\n\r\nKey\r\n'
     decoys = '\n"two\nKey\nlines, Key",Key \n\nkey,"x,Key",Keys\n27" screen\n'
     texts = {
-        "00": "﻿" + table,
+        "00": "\ufeff" + table,
         "07": decoys + table,
         "12": "a title that is longer than a range\r\n" * 11 + "\r\n" + table,
     }

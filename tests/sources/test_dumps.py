@@ -16,7 +16,7 @@ from tests.support import delivered_records, frame, rows_of, settings, tables_of
 
 
 def test_every_kind_of_empty_answer_and_every_text_in_one_stays_itself(spark, tmp_path):
-    texts = ["NULL", "", " ", "a\r\nb\r", '"', "\\", '\\"', "a,b", "é😟", "\0", "﻿", "null"]
+    texts = ["NULL", "", " ", "a\r\nb\r", '"', "\\", '\\"', "a,b", "é😟", "\0", "\ufeff", "null"]
     lists = [
         *(None, [], [None], [{"question": None, "answer": None}]),
         [{"question": text, "answer": text} for text in texts * 2],

@@ -19,7 +19,7 @@ COLUMNS = "id long, name string, cost decimal(31,18), share double, at timestamp
 @pytest.fixture(scope="module")
 def rows(spark):
     """An undated table in which one name has half the rows, and one id lies far from the others."""
-    draw, names = Random(1), ["", " ", "O'Neil", "a\\", "é", "E", "e ", "😟", "￿", None]
+    draw, names = Random(1), ["", " ", "O'Neil", "a\\", "é", "E", "e ", "😟", "\uffff", None]
 
     def row(number):
         skewed = draw.paretovariate(0.5) % 10**6

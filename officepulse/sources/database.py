@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Collection, Iterator, Mapping, Sequence
-from contextlib import closing, contextmanager, nullcontext
+from contextlib import ExitStack, closing, contextmanager, nullcontext
 from dataclasses import dataclass, field, replace
 from datetime import date
 from functools import cached_property
@@ -13,13 +13,13 @@ from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
+from pyspark.sql.types import DateType, StringType
 
 from officepulse.operators.shaping import conform
-from officepulse.sources.dialects import Dialect, dialect_of, lies_on
+from officepulse.sources.dialects import Dialect, dialect_of, lies_on, stored_names
 from officepulse.sources.slicing import ALL_ROWS, slice_conditions, sort_keys
 from officepulse.sources.table_load import TableLoad
-from officepulse.workspace import materialize_measured, runs_in_one_process
+from officepulse.workspace import default_setting, materialize_measured, runs_in_one_process
 
 SETTINGS_PREFIX = "spark.officepulse.database"
 
@@ -28,6 +28,8 @@ SETTINGS_PREFIX = "spark.officepulse.database"
 _READ_DEFAULTS = {"fetchsize": "10000", "pushDownPredicate": "false", "preferTimestampNTZ": "true"}
 
 _SPARK_JDBC = "org.apache.spark.sql.execution.datasources.jdbc"
+_SPARK_CATALOG = "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog"
+_PUSHDOWNS = ("pushDownPredicate", "pushDownAggregate", "pushDownLimit", "pushDownOffset")
 
 # The SQL state with which the in-process database confirms that it has been dropped.
 _DROPPED = "08006"
@@ -90,6 +92,19 @@ class Database:
         """Read the result of a query that the database runs, split as in :meth:`read_table`."""
         return self.read_table(f"({query}) queried", split_by)
 
+    def in_place(self, table: str, *columns: str) -> DataFrame:
+        """Some columns of a table, whose filters and aggregates Spark leaves to the database.
+
+        Only the result is then fetched, by one task, so use this for totals over few groups. If a
+        column is text, which a database may compare loosely, Spark fetches these columns in slices
+        by the first and does the work itself.
+        """
+        schema = self.read_table(table).schema
+        if any(isinstance(schema[name].dataType, StringType) for name in columns):
+            return self.read_table(table, columns[0]).select(*columns)
+        names = (f"`{name.replace('`', '``')}`" for name in stored_names(table, self._folded))
+        return self.spark.table(".".join([self._catalog, *names])).select(*columns)
+
     def fetch(self, query: str) -> list[Row]:
         """The result of a query that is known to have few rows."""
         return self.read_query(query).collect()
@@ -139,6 +154,27 @@ class Database:
         """Quote a column name the way this database expects."""
         return self._spark_dialect.quoteIdentifier(identifier)
 
+    def _folded(self, name: str) -> str:
+        """An unquoted name in the case in which this database stores it."""
+        with self._connection() as connection:
+            about = connection.getMetaData()
+            if about.storesUpperCaseIdentifiers():
+                return name.upper()
+            return name.lower() if about.storesLowerCaseIdentifiers() else name
+
+    @cached_property
+    def _catalog(self) -> str:
+        """The name of a Spark catalog for this database. Its settings go once it is loaded."""
+        name = f"officepulse_{uuid.uuid4().hex}"
+        prefix = f"spark.sql.catalog.{name}"
+        options = {**_READ_DEFAULTS, **dict.fromkeys(_PUSHDOWNS, "true"), **self.options}
+        with ExitStack() as settings:
+            settings.enter_context(default_setting(self.spark, prefix, _SPARK_CATALOG))
+            for key, value in options.items():
+                settings.enter_context(default_setting(self.spark, f"{prefix}.{key}", value))
+            self.spark.sql(f"SHOW NAMESPACES IN {name}")
+        return name
+
     @cached_property
     def _spark_dialect(self) -> JavaObject:
         dialects = getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")
@@ -181,8 +217,8 @@ class DatabaseView:
         """The whole view, fetched at most once."""
         return self._copied(self.database.read_table(self.name, self.split_by))
 
-    def fetch_days(self, column: str, days: Collection[date]) -> DataFrame:
-        """The rows whose date or time in ``column`` the database finds on one of ``days``."""
+    def fetch_days(self, column: str, days: Collection[date | None]) -> DataFrame:
+        """The rows whose ``column`` the database finds on one of ``days``; null is on ``None``."""
         is_date = self.without_rows().schema[column].dataType == DateType()
         wanted = lies_on(self.database.quote(column), days, is_date)
         query = f"SELECT * FROM {self.name} WHERE {wanted}"

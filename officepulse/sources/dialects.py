@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date, datetime
 from decimal import Decimal
@@ -104,13 +104,16 @@ def dialect_of(url: str) -> Dialect:
     return _DIALECTS.get(url.split(":")[1], Dialect())
 
 
-def lies_on(moment: str, days: Collection[date], is_date: bool = False) -> str:
-    """Whether a time or date is on one of ``days``, stated as ranges that an index can serve."""
+def lies_on(moment: str, days: Collection[date | None], is_date: bool = False) -> str:
+    """Whether a time or date is on one of ``days``, stated as ranges that an index can serve.
+
+    ``None`` among the days stands for a null time or date.
+    """
     start_of = ("{{d '{}'}}" if is_date else "{{ts '{} 00:00:00'}}").format
-    ranges = [
-        f"{moment} >= {start_of(span.start)} AND {moment} < {start_of(span.end + ONE_DAY)}"
-        for span in unbroken_periods(days)
-    ]
+    ranges = [f"{moment} IS NULL"] if None in days else []
+    for span in unbroken_periods(filter(None, days)):
+        before = f" AND {moment} < {start_of(span.end + ONE_DAY)}" if span.end < date.max else ""
+        ranges.append(f"{moment} >= {start_of(span.start)}{before}")
     return f"({' OR '.join(ranges) or '1 = 0'})"
 
 
@@ -129,6 +132,13 @@ def split_table_name(table: str) -> tuple[str, str]:
     return parts[1] or "", parts[2]
 
 
+def stored_names(table: str, fold: Callable[[str], str]) -> list[str]:
+    """A table's schema, if it names one, and its own name: unquoted, or else in the folded case."""
+    schema, name = split_table_name(table)
+    own = name[1:-1].replace('""', '"') if name[0] in '"[' else fold(name)
+    return [*stored_names(schema[:-1], fold), own] if schema else [own]
+
+
 def _known(template: str | None) -> str:
     if template is None:
         raise NotImplementedError("this needs Derby, PostgreSQL or SQL Server")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 from itertools import pairwise
 from string import ascii_lowercase, ascii_uppercase
@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -38,11 +38,14 @@ from officepulse.llm.arrays import (
 from officepulse.llm.corpus import stored, stored_and_measured, storing, texts_of, with_id_column
 from officepulse.llm.postings import BLOCKS, Impacts, PostingLists, compress_lists
 from officepulse.operators.joins import lookup
+from officepulse.sources.outputs import current_delivery, deliver
+from officepulse.sources.storage import StoragePath, escape_pattern
 
 SHARD_BYTES = 32 << 20
 BATCH_TERMS = 16_384
 TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
+_SCORING_FILE = "scoring.json"
 _USES_AT_ONCE = 1 << 17
 # The shards of one in so many indexing tasks are searched ahead of the others.
 _LEADING_SHARE = 16
@@ -88,6 +91,25 @@ class Index:
     shards: DataFrame
     scoring: Scoring
 
+    def save(self, folder: str) -> None:
+        """Keep the index for later applications. Only a whole index replaces the last one."""
+        spark, figures = self.lists.sparkSession, asdict(self.scoring)
+
+        def write(draft: str) -> None:
+            self.lists.write.parquet(f"{draft}/lists")
+            self.shards.write.parquet(f"{draft}/shards")
+            (StoragePath(spark.sparkContext, draft) / _SCORING_FILE).create_json(figures)
+
+        with storing(spark):
+            deliver(spark, folder, write)
+
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> Index:
+        """The index last saved to a folder. Searching it needs none of the documents."""
+        saved = StoragePath(spark.sparkContext, current_delivery(folder))
+        tables = (spark.read.parquet(escape_pattern(saved / name)) for name in ("lists", "shards"))
+        return cls(*tables, Scoring(**(saved / _SCORING_FILE).read_json()))
+
 
 def build_index(
     docs: DataFrame, saturation: int = 12, length_share: int = 25, shard_bytes: int = SHARD_BYTES

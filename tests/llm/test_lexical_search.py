@@ -5,16 +5,19 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from dataclasses import replace
 from random import Random
 
 import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from officepulse.llm.lexical_search import build_index, search
+from officepulse.llm.lexical_search import Index, build_index, search
 from officepulse.llm.postings import PostingLists, compress_lists, from_varbytes, to_varbytes
 from officepulse.llm.queries import benchmark_matches
+from officepulse.workspace import scratch_for_block
 from tests.llm.support import as_defined, documents, with_clashing_columns
 from tests.support import frame, rows_of
 
@@ -125,6 +128,21 @@ def test_a_term_that_nearly_every_document_holds_scores_nothing(spark):
     assert search(index, items_of(spark, [(1, "the")])).isEmpty()
 
 
+@pytest.mark.parametrize("count", [0, 300])
+def test_a_saved_index_outlives_its_scratch_space_and_a_failed_save(spark, tmp_path, count):
+    draw, folder = Random(5), str(tmp_path / "index [1]")
+    rows = [(number, skewed_text(draw, 30)) for number in range(count)]
+    items = [(number, skewed_text(draw, 5)) for number in range(10)]
+    with scratch_for_block(spark):
+        index = build_index(documents(spark, rows).repartition(3), shard_bytes=3000)
+        index.save(folder)
+        failing = spark.range(1).select(F.raise_error("lost").cast("long"))
+        with pytest.raises(Exception, match="lost"):
+            replace(index, lists=index.lists.limit(0), shards=failing).save(folder)
+    found = search(Index.open(spark, folder), items_of(spark, items), depth=5)
+    assert Counter(rows_of(found)) == Counter(plain_search(rows, items, 5))
+
+
 def test_the_sample_benchmark_ranks_as_defined(spark, samples):
     found = benchmark_matches(spark, samples / "sf0.01").toArrow()
     expected = as_defined("benchmark_matches", samples / "sf0.01")

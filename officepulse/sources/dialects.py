@@ -28,6 +28,7 @@ class Dialect:
         numbered: each ``key`` of some ``rows`` as ``cut``, with its ``place`` in sorted order.
         sortable_text: a text column of any type as one that can be compared and sorted.
         text_literal: a constant text, in which the characters ``doubled`` come twice.
+        bytes_literal: constant bytes, given in hexadecimal.
         exact_text: a ``text`` and then a ``mark``, compared and grouped by code point.
         day_number: the days to a time's date from a Sunday before it.
         exact_session: what a connection must run first for ``exact_text`` to hold.
@@ -39,16 +40,19 @@ class Dialect:
     sortable_text: str = "{}"
     text_literal: str = "'{}'"
     doubled: str = "'"
+    bytes_literal: str = "X'{}'"
     exact_text: str | None = None
     day_number: str | None = None
     exact_session: str | None = None
 
     def literal(self, value: object) -> str:
-        """A text, truth value, number, date or zone-less time as a constant."""
+        """A text, run of bytes, truth value, number, date or zone-less time as a constant."""
         match value:
             case str():
                 escapes = {ord(character): 2 * character for character in self.doubled}
                 return self.text_literal.format(value.translate(escapes))
+            case bytes() | bytearray():
+                return self.bytes_literal.format(value.hex())
             case datetime():
                 return f"{{ts '{value.replace(tzinfo=None)}'}}"
             case date():
@@ -86,6 +90,7 @@ _DIALECTS = {
         ("mysql", "mariadb"), Dialect(rename="RENAME TABLE {old} TO {schema}{new}", doubled="'\\")
     ),
     "postgresql": Dialect(
+        bytes_literal="DECODE('{}', 'hex')",
         exact_text='(CAST({text} AS TEXT) || {mark}) COLLATE "C"',
         day_number="(CAST({} AS DATE) - DATE '0001-01-01' + 1)",
     ),
@@ -93,6 +98,7 @@ _DIALECTS = {
         count="COUNT_BIG(*)",
         rename="EXEC sp_rename '{old}', {new}",
         text_literal="N'{}'",
+        bytes_literal="0x{}",
         exact_text="({text} + {mark}) COLLATE Latin1_General_100_BIN2",
         day_number="(DATEDIFF(DAY, CAST('0001-01-01' AS DATE), {}) + 1)",
     ),

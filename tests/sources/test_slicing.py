@@ -73,3 +73,12 @@ def test_nulls_alone_and_fewer_rows_than_slices_are_read_whole(database, conditi
 )
 def test_no_text_can_end_the_constant_that_it_is_written_as(url, written):
     assert dialect_of(url).literal("a'\\") == written
+
+
+def test_a_binary_key_is_cut_into_even_slices(database):
+    keys = [Random(number).randbytes(16) for number in range(80)]
+    values = ", ".join(f"(X'{key.hex()}')" for key in keys)
+    database.execute('CREATE TABLE keyed ("uuid" CHAR(16) FOR BIT DATA)')
+    database.execute(f"INSERT INTO keyed VALUES {values}")
+    found = sliced(database, "keyed", "uuid")
+    assert rows_of(found) == [(key, 1 + at // 10) for at, key in enumerate(sorted(keys))]

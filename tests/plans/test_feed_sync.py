@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import replace
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -43,6 +44,7 @@ def loaded(spark, database, feed, rows):
 def synced(spark, tables, folder):
     """The report of a sync, once the copy is seen to equal its source."""
     report = sync_feeds(spark, tables, str(folder))
+    assert rows_of(report) == rows_of(pq.read_table(folder / "report/current"))
     for feed, view in tables.views.items():
         copy = FeedCopy(spark, str(folder), feed).read()
         assert rows_of(copy) == rows_of(view.database.read_table(view.name))

@@ -13,6 +13,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Reports are mostly zeros, so a shuffled megabyte stands for many rows and is worth sharing.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Every sort, sum and broadcast takes whole pages of memory, by default of up to 64 MB, which
+    # the garbage collector must then move. With these, one task can still address 32 GB.
+    "spark.buffer.pageSize": "4m",
     # Export files are small; the default would give each task only some thirty of them.
     "spark.sql.files.openCostInBytes": "512k",
     # Wide reports are planned much faster without a stack trace for every column.
